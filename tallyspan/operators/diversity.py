@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tallyspan.operators.coresets import checked_selection, partition_coreset
 from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.traversal import k_center_by
 from tallyspan.plans.blocks import from_block, map_in_place, point_fields, with_group
+from tallyspan.plans.joins import union_all
 from tallyspan.plans.reuse import cached, materialize
 
 _NEWCOMERS_PER_PASS = 256
@@ -53,7 +54,7 @@ def diversity_sweep(points: DataFrame, ks: Sequence[int], bucket_counts: Sequenc
         .withColumn("n_buckets", each_bucket_count)
     )
     return (
-        reduce(DataFrame.unionByName, map(picks, ks))
+        union_all(map(picks, ks))
         .unionByName(combinations, allowMissingColumns=True)
         .groupBy("k", "n_buckets")
         .agg(F.zeroifnull(F.max("n_points")).alias("n_coreset"), F.max("avg_distance").alias("avg_distance"))

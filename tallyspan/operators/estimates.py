@@ -120,7 +120,9 @@ def frequent_words(documents: DataFrame, min_share: float, error: float) -> Data
         occurrences(documents)
         .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .agg(F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(n) AS n_tokens")
+        # Without a grouping key, Spark would also try to merge where there is no sketch, and fail.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("n").alias("n_tokens"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_words})) AS (word, n_estimate)", "n_tokens")
         .where(F.col("n_estimate") / F.col("n_tokens") >= min_share)
     )

@@ -13,7 +13,7 @@ Points that all lie on a sphere defeat the first two stages. The work is then qu
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -35,13 +35,16 @@ from tallyspan.plans.blocks import (
     width_of,
     with_group,
 )
-from tallyspan.plans.joins import Lookup
+from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import materialize
 from tallyspan.settings import PRUNE_ABOVE_PAIRS
 
 _KEEP = ["group", "n_points"]
 
+# Thinning is repeated for as long as it divides the number of pairs by this much.
+_WORTHWHILE_SHRINKAGE = 10
+
 # The distance that a pick must reach is cut into this many shells.
 _SHELLS = 256
 
@@ -63,7 +66,8 @@ def farthest_pair(
     if exclude is not None:
         points = materialize(points.select("id", "v", *by).join(exclude.select("id").distinct(), "id", "left_anti"))
     contenders = _contenders(with_group(points, by), 2, max_group_size)
-    pairs = map_blocks(contenders, matching.farthest_pair, ["points"], ["i long, j long, d2 double"], _KEEP)
+    output = ["i long, j long, d2 double"]
+    pairs = union_all(map_blocks(some, matching.farthest_pair, ["points"], output, _KEEP) for some in contenders)
     return pairs.select(*group_keys(by), "n_points", "i", "j", F.sqrt("d2").alias("distance"))
 
 
@@ -79,29 +83,26 @@ def greedy_diverse_subset(
     require_positive(k=k)
     rows = with_group(points, by)
     output = [*point_fields(rows), "avg_distance double, step int"]
-    contenders = _contenders(rows, k, max_group_size)
-    picks = map_blocks(contenders, partial(matching.pick_diverse, k=k), ["points", "n_points"], output, _KEEP)
+    contenders, pick = _contenders(rows, k, max_group_size), partial(matching.pick_diverse, k=k)
+    picks = union_all(map_blocks(some, pick, ["points", "n_points"], output, _KEEP) for some in contenders)
     return picks.select(*group_keys(by), "step", "id", "v", "avg_distance", "n_points")
 
 
-def _contenders(rows: DataFrame, k: int, max_group_size: int | None) -> DataFrame:
-    """One block per group, holding every point that a greedy selection of ``k`` picks."""
+def _contenders(rows: DataFrame, k: int, max_group_size: int | None) -> Iterator[DataFrame]:
+    """Tables that together have one block per group, holding every point that a selection of ``k`` picks."""
     budget = PRUNE_ABOVE_PAIRS.of(rows.sparkSession)
     thin, weighted = partial(outline.thin, k=max(k, 2)), [*point_fields(rows), "weight long"]
     if max_group_size is None and width_of(rows) == 2:
         rows = materialize(map_in_place(rows, thin, weighted))
 
-    blocks = pack_for_pairs(rows, max_group_size)
-    small, pairs_before = blocks.whole, math.inf
-    while budget < blocks.n_pairs < pairs_before / 2:
+    blocks, pairs_before = pack_for_pairs(rows, max_group_size), math.inf
+    yield blocks.whole
+    while budget < blocks.n_pairs < pairs_before / _WORTHWHILE_SHRINKAGE:
         pairs_before = blocks.n_pairs
         blocks = pack_for_pairs(materialize(map_blocks(blocks.split, thin, ["points"], weighted)))
-        small = small.unionByName(blocks.whole)
-    if blocks.split is None:
-        return small
-    if blocks.n_pairs > budget:
-        blocks = _repack_by_shell(blocks, matching.depth_for(k))
-    return small.unionByName(_search_tiles(blocks, k))
+        yield blocks.whole
+    if blocks.split is not None:
+        yield _search_tiles(_repack_by_shell(blocks, matching.depth_for(k)) if blocks.n_pairs > budget else blocks, k)
 
 
 def _search_tiles(blocks: Blocks, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ continues from those centers.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,7 @@ from tallyspan.kernels.batches import take, to_block
 from tallyspan.kernels.traversal import nominate, revise, traverse
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.plans.blocks import from_block, group_keys, map_blocks, map_in_place, pack, point_fields, with_group
-from tallyspan.plans.joins import Lookup
+from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.reuse import cached, materialize
 
 _NOMINATION = "step int, lane int, score double, n_points long"
@@ -130,7 +130,7 @@ def cover_to_radius(points: DataFrame, radius: float) -> DataFrame:
         leg = k_center(uncovered, _CENTERS_PER_LEG, min_gap=radius).drop("n_points")
         legs.append(leg.withColumn("step", F.col("step") + len(legs) * _CENTERS_PER_LEG))
         if leg.where(F.col("step") == _CENTERS_PER_LEG).isEmpty():
-            return reduce(DataFrame.unionByName, legs)
+            return union_all(legs)
         earlier = F.col("min_d2") if len(legs) > 1 else F.lit(np.inf)
         measured = nearest_center(uncovered.select("id", "v", earlier.alias("earlier")), leg)
         measured = measured.select("id", "v", F.least("earlier", "min_d2").alias("min_d2"))
@@ -161,7 +161,7 @@ def _traverse_split_groups(blocks: DataFrame, fields: list[T.StructField], k: in
             guesses = revised.where("NOT settled").select("group", "guess")
             unsettled = Lookup(guesses, ["group"])
             if not unsettled.totals.n_rows:
-                return reduce(DataFrame.unionByName, finished)
+                return union_all(finished)
             active = unsettled.join(blocks)
 
 

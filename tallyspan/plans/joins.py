@@ -1,8 +1,9 @@
-"""Joins of a large, possibly skewed table with a table that has few rows per key."""
+"""Combining tables, above all a large and possibly skewed one with one that has few rows per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ class Lookup:
         return _salted_join(rows, self._table, self._keys, how)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which a key with several partitions' worth of rows is spread over that many."""
     n_partitions = shuffle_partitions(rows.sparkSession)

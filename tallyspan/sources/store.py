@@ -16,13 +16,13 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspan.plans.joins import union_all
 from tallyspan.sources.filesystem import SharedPath
 
 # Upserts write only the changed rows, and are folded into one folder once there are this many.
@@ -121,4 +121,4 @@ def _newest_per_key(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> D
     columns = oldest_first[-1].columns
     layers = (rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(oldest_first))
     newest = (F.max_by(name, "_layer").alias(name) for name in columns if name not in keys)
-    return reduce(DataFrame.unionByName, layers).groupBy(*keys).agg(*newest).select(*columns)
+    return union_all(layers).groupBy(*keys).agg(*newest).select(*columns)
