@@ -33,7 +33,7 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
 
 def to_block(table: pa.Table) -> Block:
     """The columns of ``table`` as numpy arrays, in the same row order."""
-    return {name: _to_numpy(name, table[name].combine_chunks()) for name in table.column_names}
+    return {name: _to_numpy(table[name].combine_chunks()) for name in table.column_names}
 
 
 def to_table(block: Block, schema: pa.Schema) -> pa.Table:
@@ -69,42 +69,56 @@ def apply_kernel(
 
 
 def local_blocks(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Turn each stretch of about ``capacity`` grouped rows into one ``group, points`` row per group."""
+    """Turn each stretch of about ``capacity`` points into a block, or into one per ``group`` if they have that."""
     pending, n_rows = [], 0
     for batch in batches:
         pending.append(batch)
         n_rows += batch.num_rows
         if n_rows >= capacity:
-            yield _group_rows(pa.concat_batches(pending))
+            yield _pack_rows(pa.concat_batches(pending))
             pending, n_rows = [], 0
     if n_rows:
-        yield _group_rows(pa.concat_batches(pending))
+        yield _pack_rows(pa.concat_batches(pending))
 
 
-def _group_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys = {f"key{position}": key for position, key in enumerate(batch["group"].flatten())}
-    groups = pa.table({**keys, "row": np.arange(batch.num_rows)}).group_by(list(keys), use_threads=False)
+def _pack_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    if "group" not in rows.schema.names:
+        return pa.record_batch({"points": _block_column(rows, np.array([0, rows.num_rows]))})
+    keys = {f"key{position}": key for position, key in enumerate(rows["group"].flatten())}
+    groups = pa.table({**keys, "row": np.arange(rows.num_rows)}).group_by(list(keys), use_threads=False)
     members = groups.aggregate([("row", "list")])["row_list"].combine_chunks()
-    points = batch.drop_columns("group").take(members.values).to_struct_array()
-    first_members = members.values.take(members.offsets[:-1])
-    return pa.record_batch(
-        {"group": batch["group"].take(first_members), "points": pa.ListArray.from_arrays(members.offsets, points)}
+    rows, bounds = rows.take(members.values), members.offsets.to_numpy()
+    points = _block_column(rows.drop_columns("group"), bounds)
+    return pa.record_batch({"group": rows["group"].take(bounds[:-1]), "points": points})
+
+
+def _block_column(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.StructArray:
+    """One block, as Spark stores it, for each range of rows between consecutive ``bounds``."""
+    lists = (
+        pa.ListArray.from_arrays(column.offsets.take(bounds), column.values)
+        if name == "v"
+        else pa.ListArray.from_arrays(bounds, column)
+        for name, column in zip(rows.schema.names, rows.columns)
     )
+    return pa.StructArray.from_arrays(lists, rows.schema.names)
 
 
 def _values(column: pa.Array) -> Iterable:
-    """One value per row: a block for an array of structs (None if it is empty), else the plain value."""
-    if not (pa.types.is_list(column.type) and pa.types.is_struct(column.type.value_type)):
+    """One value per row: a block for a struct (None if it has no points), else the plain value."""
+    if not pa.types.is_struct(column.type):
         return column.to_pylist()
-    sizes = column.value_lengths().fill_null(0).to_numpy()
-    points = to_block(pa.Table.from_struct_array(column.flatten()))
-    points = take(points, np.lexsort((points["id"], np.repeat(np.arange(len(sizes)), sizes))))
+    lists = dict(zip(column.type.names, column.flatten()))
+    sizes = lists["id"].value_lengths().fill_null(0).to_numpy()
+    points = {name: _to_numpy(values.flatten()) for name, values in lists.items()}
+    points["v"] = points["v"].reshape(sizes.sum(), -1 if sizes.any() else 0)
+    if (points["id"][1:] < points["id"][:-1]).any():
+        points = take(points, np.lexsort((points["id"], np.repeat(np.arange(len(sizes)), sizes))))
     bounds = pairwise([0, *np.cumsum(sizes).tolist()])
     return (take(points, slice(start, end)) if start < end else None for start, end in bounds)
 
 
-def _to_numpy(name: str, column: pa.Array) -> np.ndarray:
-    if name == "v":
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
         return to_matrix(column)
     if column.null_count == 0 and (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)):
         return column.to_numpy()
@@ -119,9 +133,8 @@ def _to_arrow(parts: list, kind: pa.DataType) -> pa.Array:
             return pa.array(values, kind)
         return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel(), kind)
     values = list(chain.from_iterable(parts))
-    if not pa.types.is_list(kind):
+    if not pa.types.is_struct(kind):
         return pa.array(values, kind)
-    fields = list(kind.value_type)
-    columns = [_to_arrow([block[field.name] for block in values], field.type) for field in fields]
-    offsets = np.cumsum([0, *(len(block["id"]) for block in values)])
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=fields), kind)
+    kinds = {field.name: field.type if field.name == "v" else field.type.value_type for field in kind}
+    rows = pa.record_batch({name: _to_arrow([block[name] for block in values], kinds[name]) for name in kinds})
+    return _block_column(rows, np.cumsum([0, *(len(block["id"]) for block in values)]))

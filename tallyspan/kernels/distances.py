@@ -17,8 +17,9 @@ from tallyspan.kernels.batches import Block
 _STRIP_CELLS = 1 << 16
 _STRIP_COLUMNS = 1024
 
-# Below this many terms, the cost of a numpy call outweighs the arithmetic.
+# Up to these sizes, the cost of a numpy call outweighs the arithmetic that a shortcut would save.
 _FEW_TERMS = 1 << 13
+_FEW_POINTS = 64
 
 # A screened distance this many times its error bound is accurate enough to be added up.
 _TRUSTED_RATIO = 1e9
@@ -65,19 +66,17 @@ def sum_distances(points: Block, others: Block | None = None) -> dict[str, list[
 
     A point with a ``weight`` stands for that many coincident points.
     """
-    partners = points if others is None else others
+    a, weight_a = _merge_coincident(points)
+    b, weight_b = (a, weight_a) if others is None else _merge_coincident(others)
     total = max_d2 = 0.0
-    for columns in _slices(len(partners["id"]), _STRIP_COLUMNS):
-        b = partners["v"][columns]
-        for rows, d2, error in _screened_strips(points["v"], b, 1.0):
+    for columns in _slices(len(b), _STRIP_COLUMNS):
+        for rows, d2, error in _screened_strips(a, b[columns], 1.0):
             if error is not None:
-                doubtful = (d2 < _TRUSTED_RATIO * error[:, None]) | (d2 >= max(max_d2, d2.max()) - 2 * error.max())
-                row, column = np.divmod(np.flatnonzero(doubtful), len(b))
-                d2[row, column] = squared_distances(points["v"][rows][row], b[column])
+                _measure_again(d2, d2 < _TRUSTED_RATIO * error.max(), a[rows], b[columns])
+                if (highest := d2.max()) >= max_d2 - error.max():
+                    _measure_again(d2, d2 >= highest - 2 * error.max(), a[rows], b[columns])
             max_d2 = max(max_d2, d2.max())
-            distances = np.sqrt(d2, out=d2)
-            weighted = "weight" in points
-            total += points["weight"][rows] @ distances @ partners["weight"][columns] if weighted else distances.sum()
+            total += weight_a[rows] @ np.sqrt(d2, out=d2) @ weight_b[columns]
     return {"total": [total / 2 if others is None else total], "max_d2": [max_d2]}
 
 
@@ -89,7 +88,28 @@ def mean_distance(points: Block) -> float | None:
     return sum_distances({"id": points["id"], "v": points["v"]})["total"][0] / (n * (n - 1) / 2)
 
 
+def _measure_again(d2: np.ndarray, doubtful: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    row, column = np.divmod(np.flatnonzero(doubtful), len(b))
+    d2[row, column] = squared_distances(a[row], b[column])
+
+
+def _spots(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row at each distinct spot, and every row's spot. Coincident points tie, which defeats screening."""
+    keys = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    return np.unique(keys, return_index=True, return_inverse=True)[1:]
+
+
+def _merge_coincident(points: Block) -> tuple[np.ndarray, np.ndarray]:
+    vectors, weight = points["v"], points.get("weight", np.ones(len(points["v"])))
+    if len(vectors) <= _FEW_POINTS:
+        return vectors, weight
+    first, spot = _spots(vectors)
+    return vectors[first], np.bincount(spot, weight)
+
+
 def _best_partners(a: np.ndarray, b: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
+    candidates = np.arange(len(b)) if len(b) <= _FEW_POINTS else np.sort(_spots(b)[0])
+    b = b[candidates]
     partners = np.zeros(len(a), dtype=np.int64)
     scores = np.full(len(a), np.inf)
     for columns in _slices(len(b), _STRIP_COLUMNS):
@@ -106,7 +126,7 @@ def _best_partners(a: np.ndarray, b: np.ndarray, sign: float) -> tuple[np.ndarra
             best[rows] = winners + columns.start
         exact = sign * squared_distances(a, b[best])
         better = exact < scores
-        partners[better], scores[better] = best[better], exact[better]
+        partners[better], scores[better] = candidates[best[better]], exact[better]
     return partners, sign * scores
 
 

@@ -15,15 +15,14 @@ from tallyspan.kernels.batches import Block, to_block
 from tallyspan.kernels.clustering import centers_despite_outliers, cluster_sums
 from tallyspan.operators.coresets import partition_coreset
 from tallyspan.operators.nearest import coverage, nearest_center
-from tallyspan.operators.traversal import k_center_by
-from tallyspan.plans.blocks import from_block, map_blocks, map_in_place, with_group
+from tallyspan.operators.traversal import k_center, k_center_by
+from tallyspan.plans.blocks import collect_block, from_block, map_blocks, pack_in_place
 from tallyspan.plans.ranking import rank_rows
 from tallyspan.plans.reuse import cached, materialize
 from tallyspan.settings import DEFAULT_SEED
 
 # Representatives from which centers are chosen when there are outliers.
-_OUTLINE_BUCKETS = 8
-_OUTLINE_PER_BUCKET = 48
+_OUTLINE_REPRESENTATIVES = 48
 _SAMPLED_REPRESENTATIVES = 800
 
 
@@ -58,11 +57,11 @@ def k_means(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame
     """
     fields = ["cluster_no int", points.schema["v"], "n_points long, cost double"]
     means = to_block(centers.select("step", "v").toArrow().sort_by("step"))["v"]
-    with cached(with_group(points, ())) as rows:
-        sums = _sum_clusters(rows, means)
+    with cached(pack_in_place(points.select("id", "v"))) as blocks:
+        sums = _sum_clusters(blocks, means)
         for _ in range(iterations):
             means = means + sums["v"] / np.maximum(sums["n_points"], 1)[:, None]
-            sums = _sum_clusters(rows, means)
+            sums = _sum_clusters(blocks, means)
     return from_block(points.sparkSession, {**sums, "cluster_no": np.arange(len(means)) + 1, "v": means}, fields)
 
 
@@ -71,23 +70,23 @@ def k_center_with_outliers(points: DataFrame, k: int, n_outliers: int, seed: int
 
     A plain traversal spends its centers on the most remote points. Here the centers are chosen among
     representatives, each weighted by the number of points nearest to it (after Ceccarello, Pietracaprina and
-    Pucci, 2019). A coreset makes sure that every region is represented, and a sample adds detail where the
-    points are dense. Runs jobs.
+    Pucci, 2019). A longer traversal makes sure that every region is represented, and a sample adds detail
+    where the points are dense. Runs jobs.
     """
     require_positive(k=k)
     if n_outliers < 0:
         raise ValueError(f"n_outliers must not be negative, got {n_outliers}")
     points = points.select("id", "v")
-    coreset = materialize(partition_coreset(points, k + _OUTLINE_PER_BUCKET, _OUTLINE_BUCKETS, seed=seed))
-    n_points = coreset.where("step = 1").agg(F.sum("n_points")).collect()[0][0] or 1
+    outline = k_center(points, k + _OUTLINE_REPRESENTATIVES, seed)
+    n_points = max((center.n_points for center in outline.collect()), default=1)
     sample = points.where(uniform(seed, "id") < _SAMPLED_REPRESENTATIVES / n_points)
-    representatives = materialize(coreset.select("id", "v").unionByName(sample).distinct())
+    representatives = materialize(outline.select("id", "v").unionByName(sample).distinct())
 
     weights = nearest_center(points, representatives).groupBy("center").count().toDF("id", "weight")
-    weighted = representatives.join(weights, "id").agg(F.collect_list(F.struct("id", "v", "weight")).alias("points"))
+    weighted = representatives.join(weights, "id").agg(collect_block(["id", "v", "weight"]))
     choose = partial(centers_despite_outliers, k=k, n_outliers=n_outliers)
     output = ["step int", *points.schema]
-    return materialize(map_blocks(weighted.where(F.size("points") > 0), choose, ["points"], output, keep=()))
+    return materialize(map_blocks(weighted.where(F.size("points.id") > 0), choose, ["points"], output, keep=()))
 
 
 def cluster_sizes_without_outliers(points: DataFrame, centers: DataFrame, n_outliers: int) -> DataFrame:
@@ -124,14 +123,14 @@ def flag_outliers(assigned: DataFrame, n_outliers: int) -> DataFrame:
     return banded.where(band != cut.band).withColumn("is_outlier", band > cut.band).unionByName(at_cut).drop("_band")
 
 
-def _sum_clusters(rows: DataFrame, means: np.ndarray) -> Block:
+def _sum_clusters(blocks: DataFrame, means: np.ndarray) -> Block:
     """``n_points``, ``cost`` and the summed offsets ``v`` of each mean's points."""
     sums = {"n_points": np.zeros(len(means), dtype=np.int64), "cost": np.zeros(len(means)), "v": np.zeros_like(means)}
     if not len(means):
         return sums
     output = ["cluster int, n_points long, cost double, v array<double>"]
     found = to_block(
-        map_in_place(rows, partial(cluster_sums, centers=means), output)
+        map_blocks(blocks, partial(cluster_sums, centers=means), ["points"], output, keep=())
         .groupBy("cluster")
         .agg(F.sum("n_points"), F.sum("cost"), per_dimension("sum", "v", means.shape[1]))
         .toDF("cluster", *sums)

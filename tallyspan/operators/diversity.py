@@ -15,7 +15,7 @@ from tallyspan.kernels.exchanges import best_newcomers, exchange_until_stable
 from tallyspan.operators.coresets import checked_selection, partition_coreset
 from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.traversal import k_center_by
-from tallyspan.plans.blocks import from_block, map_in_place, point_fields, with_group
+from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
 from tallyspan.plans.joins import union_all
 from tallyspan.plans.reuse import cached, materialize
 
@@ -71,14 +71,14 @@ def refine_by_exchanges(points: DataFrame, selection: DataFrame, tolerance: floa
     if not tolerance > 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
     chosen = distinct(to_block(selection.select("id", "v").toArrow()))
-    with cached(with_group(points, ())) as rows:
-        fields = point_fields(rows)
+    points = points.select("id", "v")
+    with cached(pack_in_place(points)) as blocks:
         while len(chosen["id"]) > 1:
             score = partial(best_newcomers, chosen=chosen, tolerance=tolerance, limit=_NEWCOMERS_PER_PASS)
-            scored = map_in_place(rows, score, [*fields, "gain double"])
+            scored = map_blocks(blocks, score, ["points"], [*points.schema, "gain double"], keep=())
             newcomers = scored.orderBy(F.desc("gain"), "id").limit(_NEWCOMERS_PER_PASS).select("id", "v").toArrow()
             if not newcomers.num_rows:
                 break
             chosen = exchange_until_stable(chosen, to_block(newcomers), tolerance)
     avg_distance = F.lit(mean_distance(chosen)).cast("double")
-    return from_block(points.sparkSession, chosen, fields).withColumn("avg_distance", avg_distance)
+    return from_block(points.sparkSession, chosen, points.schema).withColumn("avg_distance", avg_distance)

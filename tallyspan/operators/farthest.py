@@ -25,6 +25,8 @@ from tallyspan.functions.vectors import per_dimension, squared_distance
 from tallyspan.kernels import matching, outline
 from tallyspan.plans.blocks import (
     Blocks,
+    as_block,
+    collect_block,
     group_keys,
     map_blocks,
     map_in_place,
@@ -127,7 +129,7 @@ def _search_tiles(blocks: Blocks, k: int) -> DataFrame:
     if k != 2:
         smallest_ids = top_per_group(blocks.split_rows, ["group"], ["id"], k)
         ends = ends.unionByName(smallest_ids.select(*ends.columns))
-    return ends.groupBy(*_KEEP).agg(F.collect_set(F.struct("id", "v")).alias("points"))
+    return ends.groupBy(*_KEEP).agg(as_block(F.collect_set(F.struct("id", "v"))).alias("points"))
 
 
 def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:
@@ -135,25 +137,29 @@ def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:
     rows = _with_shell(blocks.split_rows, depth)
     capacity = tile_capacity(rows)
     group = Window.partitionBy("group")
+    # A shell's points take the positions from `start` on, and can pair only with the first `reach` positions.
+    far_enough = f"shell + other.shell >= {_SHELLS - 1}"
     shells = (
         rows.groupBy("group", "shell")
         .agg(F.count("*").alias("size"))
         .withColumn("start", F.sum("size").over(group.orderBy(F.desc("shell"))) - F.col("size"))
         .withColumn("shells", F.collect_list(F.struct("shell", "size")).over(group))
-        .withColumn("reach", F.expr(f"reduce(shells, 0L, (n, s) -> n + if(s.shell + shell >= {_SHELLS - 1}, s.size, 0))"))
+        .withColumn("reach", F.expr(f"reduce(shells, 0L, (n, other) -> n + if({far_enough}, other.size, 0))"))
         .where("reach > 0")
         .drop("shells")
     )
-    useful = Lookup(materialize(shells), ["group", "shell"], n_pairs=F.expr("sum(size / 2 * reach)"))
+    n_partners = F.ceil(F.col("reach") / capacity)
+    n_tiles = F.sum(F.col("size") / capacity * (n_partners + 1) / 2) + F.count_distinct("group")
+    useful = Lookup(materialize(shells), ["group", "shell"], n_tiles=n_tiles)
     position = F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
     split = (
         useful.join(rows)
         .withColumn("block", F.floor(position / capacity))
         .repartition("group", "block")
         .groupBy(*_KEEP, "block")
-        .agg(F.ceil(F.max("reach") / capacity).alias("n_partners"), F.collect_list(F.struct("id", "v")).alias("points"))
+        .agg(F.max(n_partners).alias("n_partners"), collect_block())
     )
-    return replace(blocks, split=split, n_pairs=useful.totals.n_pairs, n_tiles=useful.totals.n_pairs / capacity**2)
+    return replace(blocks, split=split, n_tiles=useful.totals.n_tiles)
 
 
 def _with_shell(rows: DataFrame, depth: int) -> DataFrame:
@@ -171,7 +177,7 @@ def _with_shell(rows: DataFrame, depth: int) -> DataFrame:
         rows.groupBy("group", *orthant, F.pmod(F.xxhash64("id"), F.lit(_OUTERMOST_PER_ORTHANT + depth)))
         .agg(F.max_by(F.struct("id", "v"), "radius").alias("point"))
         .groupBy("group")
-        .agg(F.collect_list("point").alias("points"))
+        .agg(as_block(F.collect_list("point")).alias("points"))
     )
     floors = map_blocks(outermost, partial(matching.distance_floor, depth=depth), ["points"], ["floor double"])
 

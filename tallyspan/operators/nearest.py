@@ -57,11 +57,8 @@ def nearest_center(points: DataFrame, centers: DataFrame, key: str | Column = "i
     if few is None:
         return points.join(_nearest_by_tiles(points.select("id", "v"), centers, result_type), "id")
 
-    few = few.sort_by("center").combine_chunks()
-    # Of coincident centers only the first can win, and leaving out the others avoids needless ties.
-    coordinates = to_matrix(few["v"].combine_chunks())
-    first = np.sort(np.unique(coordinates, axis=0, return_index=True)[1])
-    keys, coordinates = few["center"].combine_chunks().take(first), coordinates[first]
+    keys, vectors = (column.combine_chunks() for column in few.sort_by("center").columns)
+    coordinates = to_matrix(vectors)
 
     @F.arrow_udf(result_type)
     def find(vectors: pa.Array) -> pa.Array:

@@ -26,15 +26,25 @@ from tallyspan.functions.draws import uniform
 from tallyspan.kernels.batches import take, to_block
 from tallyspan.kernels.traversal import nominate, revise, traverse
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import from_block, group_keys, map_blocks, map_in_place, pack, point_fields, with_group
+from tallyspan.plans.blocks import (
+    as_block,
+    block_field,
+    from_block,
+    group_keys,
+    map_blocks,
+    pack,
+    pack_in_place,
+    point_fields,
+    with_group,
+)
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.reuse import cached, materialize
 
-_NOMINATION = "step int, lane int, score double, n_points long"
+_KEEP = ["group", "n_points"]
 _STEP = [T.StructField("step", T.IntegerType()), T.StructField("gap_d2", T.DoubleType())]
 
 # Centers that ``cover_to_radius`` chooses before it sets aside the points that they cover.
-_CENTERS_PER_LEG = 128
+_CENTERS_PER_LEG = 64
 
 
 def k_center(
@@ -60,7 +70,7 @@ def k_center(
     """
     require_positive(k=k)
     spark = points.sparkSession
-    rows = _walkers(points, (), seed, first_id)
+    rows = points.select("id", "v", *_steering(points, seed, first_id))
     fields = point_fields(rows)
     guess, n_points, n_confirmed, settled = None, 0, 0, False
 
@@ -68,10 +78,10 @@ def k_center(
         chosen = from_block(spark, guess and take(guess, slice(start, end)), [*fields, *_STEP])
         return chosen.select("step", "id", "v", _gap(rows), F.lit(n_points).cast("long").alias("n_points"))
 
-    with cached(rows):
+    with cached(pack_in_place(rows)) as blocks:
         while not settled:
-            nominations = map_in_place(rows, partial(nominate, guess=guess, k=k), [*fields, _NOMINATION])
-            nominees = to_block(_best_nominees(nominations, fields).select("point.*", "n_points").toArrow())
+            best = _best_nominees(blocks, partial(nominate, guess=guess, k=k), fields)
+            nominees = to_block(best.select("point.*", "n_points").toArrow())
             n_points = int(nominees["n_points"].sum())
             if not n_points:
                 break
@@ -94,12 +104,12 @@ def k_center_by(
     kept in a table, so there may be any number of them.
     """
     require_positive(k=k)
-    rows = _walkers(points, by, seed, None, carry)
+    rows = with_group(points, by, *carry, *_steering(points, seed))
     fields = point_fields(rows)
     blocks = pack(rows)
-    centers = map_blocks(blocks.whole, partial(traverse, k=k), ["points"], [*fields, *_STEP], ["group", "n_points"])
-    if blocks.split is not None:
-        centers = centers.unionByName(_traverse_split_groups(blocks.split, fields, k))
+    small = [blocks.whole] if blocks.split is None else [blocks.whole, _settle_guesses(blocks.split, fields, k)]
+    walk = partial(traverse, k=k)
+    centers = union_all(map_blocks(some, walk, ["points"], [*fields, *_STEP], _KEEP) for some in small)
     return centers.select(*group_keys(by), "step", "id", "v", *carry, _gap(rows), "n_points")
 
 
@@ -137,27 +147,27 @@ def cover_to_radius(points: DataFrame, radius: float) -> DataFrame:
         uncovered = materialize(measured.where(F.sqrt("min_d2") > radius))
 
 
-def _traverse_split_groups(blocks: DataFrame, fields: list[T.StructField], k: int) -> DataFrame:
-    guess = T.StructField("guess", T.ArrayType(T.StructType([*fields, *_STEP])))
+def _settle_guesses(blocks: DataFrame, fields: list[T.StructField], k: int) -> DataFrame:
+    """Reduce each split group to one block that holds its centers. A group drops out once it has settled."""
+    guess = block_field("guess", [*fields, *_STEP])
     finished = []
     with cached(blocks):
         active = blocks.withColumn("guess", F.lit(None).cast(guess.dataType))
         guesses = active.select("group", "guess").limit(0)
         while True:
-            nominations = map_blocks(active, partial(nominate, k=k), ["points", "guess"], [*fields, _NOMINATION])
             pools = (
-                _best_nominees(nominations, fields)
+                _best_nominees(active, partial(nominate, k=k), fields)
                 .unionByName(guesses, allowMissingColumns=True)
                 .groupBy("group")
                 .agg(
                     F.sum("n_points").alias("n_points"),
-                    F.collect_list("point").alias("nominees"),
+                    as_block(F.collect_list("point"), [field.name for field in fields]).alias("nominees"),
                     F.first("guess", ignorenulls=True).alias("guess"),
                 )
             )
-            output, keep = [guess, "settled boolean"], ["group", "n_points"]
-            revised = materialize(map_blocks(pools, partial(revise, k=k), ["nominees", "guess"], output, keep))
-            finished.append(revised.where("settled").select(*keep, F.inline("guess")))
+            output = [guess, "settled boolean"]
+            revised = materialize(map_blocks(pools, partial(revise, k=k), ["nominees", "guess"], output, _KEEP))
+            finished.append(revised.where("settled").withColumnRenamed("guess", "points"))
             guesses = revised.where("NOT settled").select("group", "guess")
             unsettled = Lookup(guesses, ["group"])
             if not unsettled.totals.n_rows:
@@ -165,26 +175,26 @@ def _traverse_split_groups(blocks: DataFrame, fields: list[T.StructField], k: in
             active = unsettled.join(blocks)
 
 
-def _best_nominees(nominations: DataFrame, fields: list[T.StructField]) -> DataFrame:
-    """The best ``point`` of each step and lane, over all blocks of a group."""
+def _best_nominees(blocks: DataFrame, kernel: Callable, fields: list[T.StructField]) -> DataFrame:
+    """The best ``point`` of each step and lane over all blocks. Blocks with a ``group`` bring their ``guess``."""
+    keys, inputs = (["group"], ["points", "guess"]) if "group" in blocks.columns else ([], ["points"])
     point = F.struct(*(field.name for field in fields))
     return (
-        nominations.groupBy("group", "step", "lane")
+        map_blocks(blocks, kernel, inputs, [*fields, "step int, lane int, score double, n_points long"], keys)
+        .groupBy(*keys, "step", "lane")
         .agg(F.min_by(point, F.struct(-F.col("score"), "id")).alias("point"), F.sum("n_points").alias("n_points"))
         .drop("step", "lane")
     )
 
 
-def _walkers(
-    points: DataFrame, by: Sequence[str], seed: int | None, first_id: int | None, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The grouped points with the columns that steer the first step."""
-    columns: list[str | Column] = [*carry, *(["min_d2"] if "min_d2" in points.columns else [])]
+def _steering(points: DataFrame, seed: int | None, first_id: int | None = None) -> list[Column]:
+    """The columns that steer the first step."""
+    columns = [F.col("min_d2")] if "min_d2" in points.columns else []
     if first_id is not None:
         columns.append((F.col("id") == first_id).cast("double").alias("priority"))
     elif seed is not None:
         columns.append((-uniform(seed, "id")).alias("priority"))
-    return with_group(points, by, *columns)
+    return columns
 
 
 def _gap(rows: DataFrame) -> Column:

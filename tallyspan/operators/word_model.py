@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.text import term_counts
 from tallyspan.plans.joins import Lookup
+from tallyspan.plans.ranking import rank_rows
 from tallyspan.plans.reuse import materialize
 
 # An occurrence outweighs the smoothing that every word gets by this factor.
@@ -15,6 +16,9 @@ _OCCURRENCE_WEIGHT = 10
 # No real word contains a space. Every document gets this one, to meet classes that share no word with it.
 _EVERY_DOCUMENT = " "
 
+_CHUNK_SIZE = 32
+_COMMON_WORDS = 10_000
+
 
 def undisputed_labels(records: DataFrame) -> DataFrame:
     """``doc_id, label`` of the ids to which the records give exactly one distinct label."""
@@ -42,43 +46,67 @@ def predict_by_words(documents: DataFrame, word_counts: DataFrame, classes: Data
 
     A class scores the log of its share of documents plus, for each occurrence of a known word,
     ``ln((10c + 1) / (10t + V))``: ``c`` counts the word in the class, ``t`` all words in it, and ``V`` is the
-    size of the vocabulary. The numerator is 1 for a word that the class lacks, so a document is joined only
-    with the classes that have its words.
+    size of the vocabulary.
+
+    Classes are scored a *chunk* at a time, as the slots of one array. The numerator is 1 for a word that a
+    class lacks, so a word is joined only with the chunks in which it occurs.
     """
-    weights = Lookup(
-        materialize(_word_weights(word_counts, classes)), ["word"], n_words=F.count_if(F.isnull("label"))
+    slots = materialize(
+        rank_rows(classes, [F.desc("n_tokens"), "label"]).selectExpr(
+            *classes.columns, f"(place - 1) DIV {_CHUNK_SIZE} AS chunk", f"int((place - 1) % {_CHUNK_SIZE}) AS slot"
+        )
     )
-    sizes = Lookup(classes, ["label"], n_training=F.zeroifnull(F.sum("n_documents")))
+    placed = Lookup(slots, ["label"], n_training=F.zeroifnull(F.sum("n_documents")))
+    weights = materialize(_word_weights(placed.join(word_counts), slots))
+    model = Lookup(weights, ["word"], n_words=F.count_if(F.isnull("chunk")))
 
     marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("word"), F.lit(0).cast("long").alias("n"))
     terms = documents.select("doc_id", F.inline(F.array_append(term_counts(F.col("text")), marker)))
-    n_known = F.max(F.when(F.isnull("label"), F.col("evidence"))).over(Window.partitionBy("doc_id"))
     evidence = (
-        weights.join(terms)
-        .groupBy("doc_id", "label")
-        .agg(F.sum(F.col("n") * F.col("weight")).alias("evidence"))
-        .withColumn("n_known", n_known)
+        (model.join(terms) if model.is_small else _join_large_model(terms, weights))
+        .groupBy("doc_id", "chunk")
+        .agg(_per_slot("sum(n * coalesce(get(weights, {slot}), 0))").alias("evidence"), F.sum("n").alias("n"))
+        .withColumn("n_known", F.max(F.when(F.isnull("chunk"), F.col("n"))).over(Window.partitionBy("doc_id")))
     )
 
-    prior = F.log(F.col("n_documents") / max(1, sizes.totals.n_training))
-    denominators = F.col("n_known") * F.log(_OCCURRENCE_WEIGHT * F.col("n_tokens") + weights.totals.n_words)
-    scored = sizes.join(evidence).withColumn("score", prior + F.col("evidence") - F.zeroifnull(denominators))
-    # Scores that differ only through the order of summation are ties.
-    best_first = F.struct(-F.rint(F.col("score") * 1e9), "label")
-    best = F.min_by(F.struct(F.col("label").alias("predicted"), "score"), best_first)
-    return scored.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
-
-
-def _word_weights(word_counts: DataFrame, classes: DataFrame) -> DataFrame:
-    """``word, label, weight``: what one occurrence of a word adds to a document's evidence for a label."""
-    numerators = word_counts.select("word", "label", F.log(_OCCURRENCE_WEIGHT * F.col("n") + 1).alias("weight"))
-    # The evidence for the null label counts the document's known words.
-    known = word_counts.select("word").distinct().withColumn("weight", F.lit(1.0))
-    # Among equally common classes that share no word with a document, only two can win: the one with the
-    # least text and, if the document has no known word, the one with the smallest label.
-    fallbacks = (
-        classes.groupBy("n_documents")
-        .agg(F.array(F.min("label"), F.min_by("label", F.struct("n_tokens", "label"))).alias("labels"))
-        .select(F.lit(_EVERY_DOCUMENT), F.explode(F.array_distinct("labels")), F.lit(0.0))
+    prior = F.log(F.col("n_documents") / max(1, placed.totals.n_training)).alias("prior")
+    denominator = F.log(_OCCURRENCE_WEIGHT * F.col("n_tokens") + model.totals.n_words).alias("denominator")
+    chunks = slots.groupBy("chunk").agg(F.collect_list(F.struct("slot", "label", prior, denominator)).alias("classes"))
+    return (
+        Lookup(materialize(chunks), ["chunk"])
+        .join(evidence)
+        .groupBy("doc_id")
+        .agg(F.min(F.array_min(F.transform("classes", _ranked_score))).alias("best"))
+        .select("doc_id", "best.predicted", "best.score")
     )
-    return numerators.union(fallbacks).unionByName(known, allowMissingColumns=True)
+
+
+def _word_weights(word_counts: DataFrame, slots: DataFrame) -> DataFrame:
+    """``word, chunk, weights, frequency``: the log numerators of a word, without trailing zeros."""
+    numerators = _per_slot(f"ln({_OCCURRENCE_WEIGHT} * sum(if(slot = {{slot}}, n, 0)) + 1)")
+    # Each word also gets a row with a null chunk, by which a document's known words are counted.
+    in_chunk = F.when(F.isnotnull("chunk"), F.slice(numerators, 1, F.max("slot") + 1))
+    words = word_counts.groupingSets([["word", "chunk"], ["word"]], "word", "chunk")
+    markers = slots.where("slot = 0").select(F.lit(_EVERY_DOCUMENT).alias("word"), "chunk")
+    weights = words.agg(in_chunk.alias("weights"), F.sum("n").alias("frequency"))
+    return weights.unionByName(markers, allowMissingColumns=True)
+
+
+def _join_large_model(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Join the commonest words apart. They make up most terms, which need no shuffle if those words are broadcast."""
+    by_frequency = weights.where("chunk IS NULL").orderBy(F.desc("frequency"), "word")
+    common = Lookup(materialize(by_frequency.limit(_COMMON_WORDS).select("word")), ["word"])
+    common_terms = Lookup(materialize(common.join(weights)), ["word"]).join(terms)
+    return common_terms.unionByName(Lookup(weights, ["word"]).join(materialize(common.join(terms, "left_anti"))))
+
+
+def _per_slot(expression: str) -> Column:
+    return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in range(_CHUNK_SIZE))})")
+
+
+def _ranked_score(class_: Column) -> Column:
+    """A document's score for a class, in a struct that sorts the best class first."""
+    denominators = F.zeroifnull(F.col("n_known") * class_["denominator"])
+    score = class_["prior"] + F.col("evidence")[class_["slot"]] - denominators
+    # Scores that differ only through the order of summation are ties.
+    return F.struct((-F.rint(score * 1e9)).alias("rank"), class_["label"].alias("predicted"), score.alias("score"))

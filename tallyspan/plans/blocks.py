@@ -1,8 +1,9 @@
 """Blocks and tiles: the units in which Spark hands points to numpy.
 
-A *block* is one row that holds a bounded number of a group's points. A small group is a single block, and
-a large one is split by a hash of the id, so no task ever holds a whole large group. A *tile* is a pair of
-blocks from one group; every pair of points lies in exactly one tile.
+A *block* is one value that holds a bounded number of a group's points: a struct with an array per column, in
+which the vectors lie end to end. A small group is a single block, and a large one is split by a hash of the
+id, so no task ever holds a whole large group. A *tile* is a pair of blocks from one group; every pair of
+points lies in exactly one tile.
 
 The group's key travels as one struct column, ``group``. Structs compare null fields as equal, so a null
 key is a group like any other, also in joins.
@@ -10,8 +11,10 @@ key is a group like any other, also in joins.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ _POINT_OVERHEAD_BYTES = 48
 
 # A group is cut into up to this many blocks to occupy more cores. Beyond that its blocks grow instead,
 # since each block is shuffled once for every other block.
-_BLOCKS_FOR_PARALLELISM = 4
+_BLOCKS_FOR_PARALLELISM = 5
 _MAX_TILE_GROWTH = 16
 _TILES_PER_TASK = 8
 
@@ -84,6 +87,28 @@ def point_fields(rows: DataFrame) -> list[T.StructField]:
     return [field for field in rows.schema if field.name != "group"]
 
 
+def as_block(points: Column, names: Sequence[str] = ("id", "v")) -> Column:
+    """The block for an array of structs with the given fields."""
+    return F.struct(*((F.flatten(points[name]) if name == "v" else points[name]).alias(name) for name in names))
+
+
+def collect_block(names: Sequence[str] = ("id", "v")) -> Column:
+    """Aggregate: the block ``points`` of a group that is known to be small."""
+    return as_block(F.collect_list(F.struct(*names)), names).alias("points")
+
+
+def block_field(name: str, fields: Sequence[T.StructField]) -> T.StructField:
+    """A column of blocks whose points have the given fields."""
+    kinds = {field.name: field.dataType if field.name == "v" else T.ArrayType(field.dataType) for field in fields}
+    return T.StructField(name, T.StructType([T.StructField(*field) for field in kinds.items()]))
+
+
+def pack_in_place(points: DataFrame) -> DataFrame:
+    """Pack ungrouped points into blocks where they lie. Cached, these reach numpy many times faster than rows."""
+    schema = T.StructType([block_field("points", points.schema)])
+    return points.mapInArrow(partial(batches.local_blocks, capacity=_capacity(points)), schema)
+
+
 def pack(rows: DataFrame, max_group_size: int | None = None) -> Blocks:
     """Pack grouped rows into blocks as large as a task may hold.
 
@@ -120,14 +145,17 @@ def tiles(split: DataFrame, n_tiles: float) -> DataFrame:
         F.when(block <= partner, F.col("points")).alias("points"),
         F.when(block > partner, F.col("points")).alias("others"),
     )
-    # Tiles are small in bytes for the work they cause, so their number sets the number of tasks.
-    n_tasks = max(split.sparkSession.sparkContext.defaultParallelism, int(n_tiles / _TILES_PER_TASK))
+    # Tiles are small in bytes for the work they cause, so they are dealt out evenly by number.
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores * math.ceil(n_tiles / cores / _TILES_PER_TASK), math.ceil(n_tiles))
+    task = F.expr(f"int(pmod(hash(group) + column * (column + 1) DIV 2 + row, {n_tasks}))")
     return (
-        copies.repartition(n_tasks, "group", "row", "column")
-        .groupBy("group", "n_points", "row", "column")
+        copies.withColumn("task", task)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "group", "n_points", "row", "column")
         .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("points", "others")))
         .where("row = column OR (points IS NOT NULL AND others IS NOT NULL)")
-        .drop("row", "column")
+        .select("group", "n_points", "points", "others")
     )
 
 
@@ -185,7 +213,7 @@ def _capacity(points: DataFrame) -> int:
 
 def _pack(rows: DataFrame, smallest: int, largest: int, max_group_size: int | None) -> Blocks:
     n_points = (F.sum("weight") if "weight" in rows.columns else F.count("*")).alias("n_points")
-    points = F.collect_list(F.struct(*(field.name for field in point_fields(rows)))).alias("points")
+    points = collect_block([field.name for field in point_fields(rows)])
 
     def one_block_each(small: DataFrame) -> DataFrame:
         # Shuffling first spares the partial lists, which would shrink nothing.

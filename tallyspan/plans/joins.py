@@ -29,10 +29,11 @@ class Lookup:
         row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
         totals = {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(row_bytes), F.lit(0)), **totals}
         self.totals = table.agg(*(total.alias(name) for name, total in totals.items())).collect()[0]
+        self.is_small = self.totals.n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, with the table: by broadcast if it is small, else by a salted shuffle."""
-        if self.totals.n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
         return _salted_join(rows, self._table, self._keys, how)
 

@@ -37,22 +37,22 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Data
 
 def rank_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """All rows with their ``place`` from 1, through a range-partitioned sort. Runs jobs."""
-    ordered = materialize(rows.orderBy(*order)).withColumn("_range", F.spark_partition_id())
-    return number_rows(ordered, ["_range"], place=[]).drop("_range")
+    return number_rows(materialize(rows.orderBy(*order)), [], place=[])
 
 
 def number_rows(rows: DataFrame, run: Sequence[str], **numberings: Sequence[str]) -> DataFrame:
-    """Number materialized rows from 1 in the order in which they lie, without moving them. Runs jobs.
+    """Number materialized rows from 1 without moving them. Runs jobs.
 
-    Rows that agree on the ``run`` columns must be adjacent within one partition; runs follow each other in
-    the order of those columns. Each keyword adds a column and lists the keys at which it starts again.
+    Rows are ordered by the ``run`` columns, and otherwise as they lie. Those that agree on these columns must
+    be adjacent within their partition. Each keyword adds a column, and lists the keys at which it starts again.
     Only one row per run passes through a window.
     """
-    rows = rows.withColumn("_at", F.monotonically_increasing_id())
-    runs = rows.groupBy(*run).agg(F.max("_at").alias("_last"), F.count("*").alias("_rows"))
+    markers = {"_partition": F.spark_partition_id(), "_run": F.xxhash64(F.lit(0), *run)}
+    rows = rows.withColumns({**markers, "_at": F.monotonically_increasing_id()})
+    runs = rows.groupBy(*run, *markers).agg(F.max("_at").alias("_last"), F.count("*").alias("_rows"))
     shifts = [
-        (F.sum("_rows").over(Window.partitionBy(*restart).orderBy(*run)) - F.col("_last")).alias(name)
+        (F.sum("_rows").over(Window.partitionBy(*restart).orderBy(*run, "_partition")) - F.col("_last")).alias(name)
         for name, restart in numberings.items()
     ]
-    shifted = Lookup(materialize(runs.select(*run, *shifts)), run).join(rows)
-    return shifted.withColumns({name: F.col(name) + F.col("_at") for name in numberings}).drop("_at")
+    shifted = Lookup(materialize(runs.select(*markers, *shifts)), markers).join(rows)
+    return shifted.withColumns({name: F.col(name) + F.col("_at") for name in numberings}).drop(*markers, "_at")

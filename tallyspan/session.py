@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,32 @@ def build_session(app_name: str = "tallyspan", conf: Mapping[str, str] | None =
     return spark
 
 
+def local_session(app_name: str, cores: int, memory: str) -> SparkSession:
+    """Start a session on this machine, tuned for many short jobs."""
+    conf = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        # Small pages and a fixed young generation keep reusing the same memory instead of growing the heap.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+    }
+    return build_session(app_name, conf)
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, apply those SQL settings for which the session has no value of its own."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions for which the session's shuffles are sized."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspan.sources.filesystem import SharedPath
 
@@ -25,6 +26,9 @@ SCHEMAS = {
 # Parquet splits only between row groups, which are usually about this large.
 _ROW_GROUP_BYTES = 128 << 20
 
+# Spark gives no task less than this to read.
+_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, use_all_cores: bool = False) -> DataFrame:
     """Read a table with its declared schema.
@@ -35,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, use_all_cores: boo
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if use_all_cores and len(table.inputFiles()) < cores and SharedPath(spark, path).size() < cores * _ROW_GROUP_BYTES:
+    if use_all_cores and _has_few_splits(table, SharedPath(spark, path), cores // 2):
         return table.repartition(cores, table.columns[0])
     return table
 
@@ -43,3 +47,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, use_all_cores: boo
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet files that arrive in ``folder`` as a stream with the schema of table ``name``."""
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+
+
+def _has_few_splits(table: DataFrame, path: SharedPath, few: int) -> bool:
+    if len(table.inputFiles()) > few or path.size() > few * _ROW_GROUP_BYTES:
+        return False
+    return path.size() <= few * _SPLIT_BYTES or table.select(F.spark_partition_id()).distinct().count() <= few

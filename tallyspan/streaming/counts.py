@@ -8,10 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspan.operators.classes import class_count, mark_most_frequent, sum_class_counts
 from tallyspan.operators.words import word_count
+from tallyspan.session import unless_configured
 from tallyspan.sources.store import Draft
 from tallyspan.sources.text_files import rejected, stream_labeled
 from tallyspan.streaming.sink import commit_batches
 
+# A vocabulary never stops growing, so its state must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_word_counts(documents: DataFrame, store_path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``word_counts`` (``word, n``) current. A batch writes only the words that occur in it."""
@@ -19,7 +28,8 @@ def stream_word_counts(documents: DataFrame, store_path: str, interval: str | No
     def write(changed: DataFrame, draft: Draft) -> None:
         draft.upsert("word_counts", changed, ["word"])
 
-    return commit_batches(word_count(documents), store_path, write, interval)
+    with unless_configured(documents.sparkSession, _STATE_ON_DISK):
+        return commit_batches(word_count(documents), store_path, write, interval)
 
 
 def stream_hourly_class_counts(

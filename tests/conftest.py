@@ -2,14 +2,13 @@
 
 import pytest
 
-from tallyspan.session import build_session
+from tallyspan.session import local_session
 from tests.support import LARGE_TABLE_PLANS, configured
 
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    return build_session("tallyspan tests", conf)
+    return local_session("tallyspan tests", cores=8, memory="6g")
 
 
 @pytest.fixture(params=["small-table plans", "large-table plans"])
