@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyspan.errors import require_none_rejected
 from tallyspan.operators.classes import filter_label
-from tallyspan.operators.partitions import partition_sizes, rebalance
+from tallyspan.operators.partitions import partition_sizes, rebalance, with_partition_id
 from tallyspan.operators.points import with_vector_status
-from tallyspan.plans.reuse import materialize
 from tallyspan.sources.store import Store
 from tallyspan.sources.text_files import accepted, rejected
 
@@ -28,7 +27,6 @@ def split_by_label(records: DataFrame, label: str, store_path: str) -> Store:
 
 
 def store_rebalanced(rows: DataFrame, n_partitions: int, store_path: str) -> DataFrame:
-    """Store ``rows`` as that table, in evenly filled files, and return their ``partition_sizes``."""
-    rebalanced = materialize(rebalance(rows, n_partitions))
-    Store(rows.sparkSession, store_path).replace(rows=rebalanced)
-    return partition_sizes(rebalanced, n_partitions)
+    """Store the table ``rows`` in evenly filled files, with ``partition_id``, and return its ``partition_sizes``."""
+    store = Store(rows.sparkSession, store_path).replace(rows=with_partition_id(rebalance(rows, n_partitions)))
+    return partition_sizes(store.read("rows"), n_partitions)

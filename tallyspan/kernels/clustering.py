@@ -11,7 +11,7 @@ _MAX_ITERATIONS = 25
 _SUMMARY_SIZE = 64
 
 # A prototype has to stand for several points, or it would memorize wrong labels.
-_POINTS_PER_PROTOTYPE = 12
+_POINTS_PER_PROTOTYPE = 8
 _MIN_PROTOTYPE_WEIGHT = 3
 
 _RADIUS_SEARCH_STEPS = 12

@@ -71,11 +71,13 @@ def sum_distances(points: Block, others: Block | None = None) -> dict[str, list[
     total = max_d2 = 0.0
     for columns in _slices(len(b), _STRIP_COLUMNS):
         for rows, d2, error in _screened_strips(a, b[columns], 1.0):
+            highest = d2.max()
             if error is not None:
                 _measure_again(d2, d2 < _TRUSTED_RATIO * error.max(), a[rows], b[columns])
-                if (highest := d2.max()) >= max_d2 - error.max():
+                if highest + error.max() >= max_d2:
                     _measure_again(d2, d2 >= highest - 2 * error.max(), a[rows], b[columns])
-            max_d2 = max(max_d2, d2.max())
+                    highest = d2.max()
+            max_d2 = max(max_d2, highest)
             total += weight_a[rows] @ np.sqrt(d2, out=d2) @ weight_b[columns]
     return {"total": [total / 2 if others is None else total], "max_d2": [max_d2]}
 
@@ -89,8 +91,9 @@ def mean_distance(points: Block) -> float | None:
 
 
 def _measure_again(d2: np.ndarray, doubtful: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    row, column = np.divmod(np.flatnonzero(doubtful), len(b))
-    d2[row, column] = squared_distances(a[row], b[column])
+    if doubtful.any():
+        row, column = np.divmod(np.flatnonzero(doubtful), len(b))
+        d2[row, column] = squared_distances(a[row], b[column])
 
 
 def _spots(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

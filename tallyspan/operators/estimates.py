@@ -96,8 +96,10 @@ def vocabulary_growth(documents: DataFrame, delivery: str = "batch_no") -> DataF
     word_hash = F.when(F.isnotnull("word"), F.xxhash64("word"))
     return (
         documents.select(delivery, F.explode_outer(words(F.col("text"))).alias("word"))
+        .groupBy(delivery, _merge_group())
+        .agg(F.count("word").alias("n"), F.hll_sketch_agg(word_hash, _REGISTER_BITS).alias("sketch"))
         .groupBy(delivery)
-        .agg(F.count("word").alias("n_tokens"), F.hll_sketch_agg(word_hash, _REGISTER_BITS).alias("sketch"))
+        .agg(F.sum("n").alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
         .select(
             delivery,
             "n_tokens",
@@ -118,7 +120,7 @@ def frequent_words(documents: DataFrame, min_share: float, error: float) -> Data
     size, most_words = math.ceil(_SKETCH_ERROR / error), math.ceil(1 / (min_share - error))
     return (
         occurrences(documents)
-        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch"), F.count("*").alias("n"))
         # Without a grouping key, Spark would also try to merge where there is no sketch, and fail.
         .groupBy(F.lit(True))
@@ -126,3 +128,8 @@ def frequent_words(documents: DataFrame, min_share: float, error: float) -> Data
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_words})) AS (word, n_estimate)", "n_tokens")
         .where(F.col("n_estimate") / F.col("n_tokens") >= min_share)
     )
+
+
+def _merge_group() -> Column:
+    """A key under which the tasks' sketches are merged first, so that no one task has to merge them all."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)

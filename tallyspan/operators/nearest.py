@@ -35,7 +35,8 @@ def cross_distances(points: DataFrame, probes: DataFrame) -> DataFrame:
     """``id, probe_id, d2`` for every point and probe."""
     spark = points.sparkSession
     points = points.select("id", "v")
-    few = _fetch_if_small(probes.select("id", "v"), min(_MAX_LITERAL_BYTES, BROADCAST_BYTES.of(spark)))
+    max_bytes = min(_MAX_LITERAL_BYTES, BROADCAST_BYTES.of(spark))
+    few = _fetch_if_small(probes.select("id", "v"), max_bytes // point_bytes(points))
     if few is not None:
         listed = F.from_json(F.lit(json.dumps(few.to_pylist())), "array<struct<id: long, v: array<double>>>")
         paired = points.select("*", F.inline(listed).alias("probe_id", "probe"))
@@ -53,7 +54,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, key: str | Column = "i
     """
     centers = centers.select(key, "v").toDF("center", "v")
     result_type = T.StructType([centers.schema["center"], T.StructField("min_d2", T.DoubleType())])
-    few = _fetch_if_small(centers, BROADCAST_BYTES.of(points.sparkSession))
+    few = _fetch_if_small(centers, BROADCAST_BYTES.of(points.sparkSession) // point_bytes(points))
     if few is None:
         return points.join(_nearest_by_tiles(points.select("id", "v"), centers, result_type), "id")
 
@@ -101,9 +102,8 @@ def coverage(points: DataFrame, centers: DataFrame, key: str | Column = "id", la
     )
 
 
-def _fetch_if_small(points: DataFrame, max_bytes: int) -> pa.Table | None:
-    max_rows = max_bytes // point_bytes(points)
-    table = points.limit(max_rows + 1).toArrow()
+def _fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    table = rows.limit(max_rows + 1).toArrow()
     return table if table.num_rows <= max_rows else None
 
 

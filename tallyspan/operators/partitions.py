@@ -43,12 +43,17 @@ def rebalance(rows: DataFrame, n_partitions: int, cache: bool = False) -> DataFr
     return rebalanced.persist() if cache else rebalanced
 
 
+def with_partition_id(rows: DataFrame) -> DataFrame:
+    """Add ``partition_id``, the physical partition in which each row lies."""
+    return rows.withColumn("partition_id", F.spark_partition_id())
+
+
 def partition_sizes(rows: DataFrame, n_partitions: int) -> DataFrame:
-    """``partition_id, n, max_n, n_total`` for each of the ``n_partitions`` partitions of ``rows``, empty ones too."""
+    """``partition_id, n, max_n, n_total`` for rows ``with_partition_id``. Empty partitions are listed too."""
     empty = rows.sparkSession.range(n_partitions, numPartitions=1).selectExpr("int(id) AS partition_id", "0 AS n")
     everything = Window.partitionBy()
     return (
-        rows.select(F.spark_partition_id().alias("partition_id"), F.lit(1).alias("n"))
+        rows.select("partition_id", F.lit(1).alias("n"))
         .unionByName(empty)
         .groupBy("partition_id")
         .agg(F.sum("n").alias("n"))

@@ -8,29 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
+from tallyspan.functions.draws import uniform
 from tallyspan.kernels.clustering import prototypes, summarize
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.plans.blocks import group_keys, map_blocks, pack, point_fields, with_group
 from tallyspan.plans.reuse import materialize
 from tallyspan.settings import DEFAULT_SEED
 
+_TRIAL_SHARE = 0.2
+
 
 def learn_prototypes(points: DataFrame, max_centers: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``label, v, n_points``: up to ``max_centers`` cluster means for each ``label``. Runs jobs.
 
-    A class too large for one block is clustered block by block, and the weighted means are clustered again
-    (Guha, Mishra, Motwani and O'Callaghan, 2000). Every point contributes.
+    Several centers suit classes made of several clouds, but only add noise where each class is a single one.
+    So they are first tried out on a part of the points, and unless they win there, each class gets just its mean.
     """
     require_positive(max_centers=max_centers)
-    rows = with_group(points.where("label IS NOT NULL"), ["label"], F.lit(1).cast("long").alias("weight"))
-    fields = point_fields(rows)
-    blocks = pack(rows)
-    small = blocks.whole
-    while blocks.split is not None:
-        blocks = pack(materialize(map_blocks(blocks.split, partial(summarize, seed=seed), ["points"], fields)))
-        small = small.unionByName(blocks.whole)
-    centers = map_blocks(small, partial(prototypes, max_centers=max_centers, seed=seed), ["points"], fields)
-    return centers.select(*group_keys(["label"]), "v", F.col("weight").alias("n_points"))
+    labeled = points.where("label IS NOT NULL").select("id", "v", "label")
+    is_trial = uniform(seed, "id") < _TRIAL_SHARE
+    classes, trial = materialize(_one_block_per_class(labeled.where(~is_trial), seed)), labeled.where(is_trial)
+    for name, limit in (("by_mean", 1), ("by_several", max_centers)):
+        trial = nearest_center(trial, _cluster(classes, limit, seed), "label")
+        trial = trial.withColumnRenamed("center", name).drop("min_d2")
+    several_win = trial.selectExpr("count_if(by_several = label) > count_if(by_mean = label)").collect()[0][0]
+    return _cluster(_one_block_per_class(labeled, seed), max_centers if several_win else 1, seed)
 
 
 def predict_by_prototype(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -50,3 +52,24 @@ def accuracy(predictions: DataFrame) -> DataFrame:
         "count_if(label = predicted) AS n_correct",
         "try_divide(count_if(label = predicted), count(label)) AS accuracy",
     )
+
+
+def _one_block_per_class(points: DataFrame, seed: int) -> DataFrame:
+    """Shrink a class that is too large by replacing each of its blocks with weighted cluster means.
+
+    Every point contributes (Guha, Mishra, Motwani and O'Callaghan, 2000).
+    """
+    rows = with_group(points, ["label"], F.lit(1).cast("long").alias("weight"))
+    blocks = pack(rows)
+    small = blocks.whole
+    while blocks.split is not None:
+        means = map_blocks(blocks.split, partial(summarize, seed=seed), ["points"], point_fields(rows))
+        blocks = pack(materialize(means))
+        small = small.unionByName(blocks.whole)
+    return small
+
+
+def _cluster(classes: DataFrame, max_centers: int, seed: int) -> DataFrame:
+    kernel = partial(prototypes, max_centers=max_centers, seed=seed)
+    centers = map_blocks(classes, kernel, ["points"], ["v array<double>, weight long"])
+    return centers.select(*group_keys(["label"]), "v", F.col("weight").alias("n_points"))

@@ -137,7 +137,7 @@ def cover_to_radius(points: DataFrame, radius: float) -> DataFrame:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
     uncovered, legs = points.select("id", "v"), []
     while True:
-        leg = k_center(uncovered, _CENTERS_PER_LEG, min_gap=radius).drop("n_points")
+        leg = materialize(k_center(uncovered, _CENTERS_PER_LEG, min_gap=radius).drop("n_points").coalesce(1))
         legs.append(leg.withColumn("step", F.col("step") + len(legs) * _CENTERS_PER_LEG))
         if leg.where(F.col("step") == _CENTERS_PER_LEG).isEmpty():
             return union_all(legs)

@@ -1,7 +1,7 @@
 """Readers for the three line formats: documents, ``id label`` records and comma-separated points.
 
-Files are UTF-8, and LF, CRLF and CR all end a line. A path may be a file, a folder or a pattern. Large
-files are read in splits, and no result depends on where those fall.
+Files are UTF-8, with or without a byte order mark, and LF, CRLF and CR all end a line. A path may be a file, a
+folder or a pattern. Large files are read in splits, and no result depends on where those fall.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ Paths = str | Sequence[str]
 OK = "ok"
 
 _SPLIT = ["file_path", "split_start"]
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The visible files in ``folder`` by name, each with a path that matches it and nothing else."""
     paths = sorted(unquote(uri) for uri in spark.read.text(folder).inputFiles())
-    return {path.rpartition("/")[2]: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths}
+    return {path.rpartition("/")[2]: _PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths}
 
 
 def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -59,6 +60,19 @@ def stream_labeled(spark: SparkSession, folder: str) -> DataFrame:
     return _parse_labeled(spark.readStream.text(folder))
 
 
+def each_file_once(batch: DataFrame, folder: str) -> DataFrame:
+    """A micro-batch of ``stream_labeled`` with the lines of each of its files exactly once.
+
+    If a file's name has a pattern character such as ``[``, Spark's file stream delivers the other files of the
+    batch twice. In a folder with such a name, the batch's files are therefore read again by escaped paths.
+    """
+    paths = list_files(batch.sparkSession, folder)
+    if not any(_PATTERN_CHARACTER.search(name) for name in paths):
+        return batch
+    names = batch.select("file_name").distinct().collect()
+    return read_labeled(batch.sparkSession, [paths[name] for (name,) in names])
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows whose ``status`` is ``ok``."""
     return rows.where(F.col("status") == OK).drop("status")

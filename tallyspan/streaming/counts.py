@@ -10,7 +10,7 @@ from tallyspan.operators.classes import class_count, mark_most_frequent, sum_cla
 from tallyspan.operators.words import word_count
 from tallyspan.session import unless_configured
 from tallyspan.sources.store import Draft
-from tallyspan.sources.text_files import rejected, stream_labeled
+from tallyspan.sources.text_files import each_file_once, rejected, stream_labeled
 from tallyspan.streaming.sink import commit_batches
 
 # A vocabulary never stops growing, so its state must not live on the heap.
@@ -57,7 +57,8 @@ def stream_class_files(spark: SparkSession, folder: str, store_path: str, interv
     Malformed lines go to the table ``rejected`` in the same commit.
     """
 
-    def write(lines: DataFrame, draft: Draft) -> None:
+    def write(batch: DataFrame, draft: Draft) -> None:
+        lines = each_file_once(batch, folder)
         counts = sum_class_counts(draft.together_with("class_counts", class_count(lines)))
         draft.replace("class_counts", mark_most_frequent(counts))
         draft.append("rejected", rejected(lines).drop("record_id", "label"))

@@ -85,6 +85,14 @@ def test_prototypes_separate_classes_whose_means_coincide(spark, either_plan):
     assert rows(prototypes.accuracy(prototypes.predict_by_prototype(labeled(50, 100), centers))) == [(200, 200, 1.0)]
 
 
+def test_classes_of_one_cloud_get_just_their_mean(spark):
+    generator = np.random.default_rng(0)
+    groups = {str(no): numbered(generator.normal(generator.normal(0, 0.3, 32), 1, (300, 32)), no) for no in range(5)}
+    centers = prototypes.learn_prototypes(grouped_points_frame(spark, groups).withColumnRenamed("key", "label"), 16)
+    means = [(label, pytest.approx(np.mean(list(points.values()), axis=0)), 300) for label, points in groups.items()]
+    assert rows(centers) == means
+
+
 def test_nothing_is_predicted_without_training_points(spark):
     unlabeled = grouped_points_frame(spark, {None: {1: [0, 0]}}).withColumnRenamed("key", "label")
     predictions = prototypes.predict_by_prototype(unlabeled, prototypes.learn_prototypes(unlabeled, 4))

@@ -73,7 +73,8 @@ def test_class_files_are_picked_up_while_the_stream_runs(spark, inbox, store_pat
         query.stop()
     assert rows(Store(spark, store_path).read("class_counts")) == [("a", 1, False), ("b", 2, True)]
 
-    deliver("3.txt", "3 a\n4\n")
+    deliver("3.txt", "4\n")
+    deliver("4 [copy].txt", "3 a\n")
     counts.stream_class_files(spark, str(inbox), store_path).awaitTermination()
     store = Store(spark, store_path)
     assert rows(store.read("class_counts")) == [("a", 2, True), ("b", 2, False)]
