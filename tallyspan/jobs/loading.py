@@ -58,7 +58,9 @@ def load_points(spark: SparkSession, folder: str, store_path: str, strict: bool
     return _load_new_files(spark, folder, store_path, load)
 
 
-def _load_new_files(spark: SparkSession, folder: str, store_path: str, load: Callable[[list[str], Draft], None]) -> Store:
+def _load_new_files(
+    spark: SparkSession, folder: str, store_path: str, load: Callable[[list[str], Draft], None]
+) -> Store:
     store = Store(spark, store_path)
     # The names are no more than the listing that Spark holds in order to plan the scan.
     loaded = set(store.read("files").toArrow()["file_name"].to_pylist()) if "files" in store else set()

@@ -20,9 +20,14 @@ def take(block: Block, rows) -> Block:
     return {name: column[rows] for name, column in block.items()}
 
 
+def concat(*blocks: Block) -> Block:
+    """The rows of all ``blocks``, with the columns of the first."""
+    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+
+
 def distinct(*blocks: Block) -> Block:
-    """The points of all ``blocks`` in id order, each once, with the columns of the first."""
-    merged = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+    """The points of all ``blocks`` in id order, each once."""
+    merged = concat(*blocks)
     return take(merged, np.unique(merged["id"], return_index=True)[1])
 
 

@@ -19,7 +19,7 @@ _STRIP_COLUMNS = 1024
 
 # Up to these sizes, the cost of a numpy call outweighs the arithmetic that a shortcut would save.
 _FEW_TERMS = 1 << 13
-_FEW_POINTS = 64
+_FEW_POINTS = 200
 
 # A screened distance this many times its error bound is accurate enough to be added up.
 _TRUSTED_RATIO = 1e9
@@ -111,7 +111,7 @@ def _merge_coincident(points: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_partners(a: np.ndarray, b: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
-    candidates = np.arange(len(b)) if len(b) <= _FEW_POINTS else np.sort(_spots(b)[0])
+    candidates = np.arange(len(b)) if min(len(a), len(b)) <= _FEW_POINTS else np.sort(_spots(b)[0])
     b = b[candidates]
     partners = np.zeros(len(a), dtype=np.int64)
     scores = np.full(len(a), np.inf)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyspan.kernels.batches import Block, distinct, take
+from tallyspan.kernels.batches import Block, concat, distinct, take
 from tallyspan.kernels.distances import farthest, mean_distance, squared_distances
 
+_LOOKING_AT_ONCE = 128
+
 
 def depth_for(k: int) -> int:
     """The depth of a greedy selection of ``k`` points."""
@@ -50,23 +52,22 @@ def contending_pairs(points: Block, others: Block | None, depth: int) -> Block:
     shares a point with one of them, and it is among that point's ``depth`` best pairs.
     """
     tile = points if others is None else distinct(points, others)
-    ids, coordinates = tile["id"], tile["v"]
+    ids, coordinates = tile["id"], np.asfortranarray(tile["v"])
     left = ids.searchsorted(points["id"])
     right = left if others is None else ids.searchsorted(others["id"])
-    matched = _match(coordinates, left, right, depth)
+    matched = _match(tile["v"], left, right, depth)
     floor = matched[-1][2] if len(matched) == depth else 0.0
 
-    found = set()
-    for end in {row for low, high, _ in matched for row in (low, high)}:
+    found = [{"i": ids[:0], "j": ids[:0], "d2": np.empty(0)}]
+    for end in (row for low, high, _ in matched for row in (low, high)):
         partners = right[right != end] if end in left else left
-        d2 = squared_distances(coordinates[partners], coordinates[end])
-        far = np.flatnonzero(d2 >= floor)
-        best = partners[far[np.argsort(-d2[far], kind="stable")[:depth]]]
-        found.update((min(end, partner), max(end, partner)) for partner in best)
-
-    low, high = np.array(list(found), dtype=np.int64).reshape(-1, 2).T
-    v_i, v_j = coordinates[low], coordinates[high]
-    return {"i": ids[low], "j": ids[high], "v_i": v_i, "v_j": v_j, "d2": squared_distances(v_i, v_j)}
+        d2 = squared_distances(coordinates, coordinates[end])
+        partners = partners[d2[partners] >= floor]
+        best = partners[np.argsort(-d2[partners], kind="stable")[:depth]]
+        found.append({"i": ids[np.minimum(end, best)], "j": ids[np.maximum(end, best)], "d2": d2[best]})
+        # All of this point's pairs that can be picked are now reported.
+        left, right = left[left != end], right[right != end]
+    return concat(*found)
 
 
 def _match_within(points: Block, n_pairs: int) -> list[tuple[int, int, float]]:
@@ -77,20 +78,26 @@ def _match_within(points: Block, n_pairs: int) -> list[tuple[int, int, float]]:
 def _match(coordinates: np.ndarray, left: np.ndarray, right: np.ndarray, n_pairs: int) -> list[tuple[int, int, float]]:
     """Greedy disjoint pairs between two sets of rows, as ``(lower row, higher row, d2)``.
 
-    Every row remembers its farthest partner, and looks again only when that partner is taken.
+    Every row remembers its farthest partner. Once that partner is taken, the row's reach is only an upper
+    bound, and it looks again when that bound comes near the top.
     """
     partner = np.zeros(len(coordinates), dtype=np.int64)
     reach = np.zeros(len(coordinates))
-    pairs, stale = [], left
+    taken = np.zeros(len(coordinates), dtype=bool)
+    pairs, looking = [], left
     while len(pairs) < n_pairs and len(left) and len(right):
-        if len(stale):
-            found, reach[stale] = farthest(coordinates[stale], coordinates[right])
-            partner[stale] = right[found]
+        if len(looking):
+            found, reach[looking] = farthest(coordinates[looking], coordinates[right])
+            partner[looking] = right[found]
         best = left[(reach[left] == reach[left].max()) & (partner[left] != left)]
-        if not len(best):
+        if taken[partner[best]].any():
+            stale = left[taken[partner[left]]]
+            looking = stale[reach[stale] >= np.sort(reach[stale])[-_LOOKING_AT_ONCE:][0]]
+        elif len(best):
+            low, high = min(zip(np.minimum(best, partner[best]), np.maximum(best, partner[best])))
+            pairs.append((low, high, reach[best[0]]))
+            taken[[low, high]] = True
+            left, right, looking = left[~taken[left]], right[~taken[right]], left[:0]
+        else:
             break
-        low, high = min(zip(np.minimum(best, partner[best]), np.maximum(best, partner[best])))
-        pairs.append((low, high, reach[best[0]]))
-        left, right = (rows[(rows != low) & (rows != high)] for rows in (left, right))
-        stale = left[(partner[left] == low) | (partner[left] == high)]
     return pairs

@@ -2,54 +2,56 @@
 
 Two optional columns steer the first step. ``min_d2`` is a point's squared distance to centers that exist
 already, and the point with the highest ``priority`` goes first. With neither, the smallest id does.
+
+A *guess* is a block of centers with their ``step``, of which the leading ones are marked ``certain``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from tallyspan.kernels.batches import Block, distinct, take
-from tallyspan.kernels.distances import squared_distances
+from tallyspan.kernels.batches import Block, concat, distinct, take
+from tallyspan.kernels.distances import nearest, squared_distances
+
+# One pass checks this many steps of a guess.
+_WINDOW = 64
 
 # Nominees per step. Runners-up make it likely that a corrected step finds its successors among them.
-LANES = 64
+_LANES = 64
 
 _TAKEN = -np.inf
 
 
-def traverse(points: Block, k: int) -> Block:
-    """The first ``k`` points of the block's traversal, with their ``step`` and squared gap ``gap_d2``."""
+def traverse(points: Block, k: int, after: Block | None = None) -> Block:
+    """Up to ``k`` centers with their ``step`` and squared gap ``gap_d2``, following those chosen as ``after``."""
     coordinates = np.asfortranarray(points["v"])
-    min_d2 = points.get("min_d2", np.full(len(coordinates), np.inf))
-    scores = points.get("priority", min_d2)
+    min_d2, scores = _standing(points, after)
     picks, gaps = [], []
-    for _ in range(min(k, len(coordinates))):
-        pick = scores.argmax()
+    while len(picks) < k and scores[pick := scores.argmax()] > _TAKEN:
         picks.append(pick)
         gaps.append(min_d2[pick])
         scores = min_d2 = np.minimum(min_d2, squared_distances(coordinates, coordinates[pick]))
         min_d2[pick] = _TAKEN
-    return {**take(points, picks), "step": np.arange(1, len(picks) + 1), "gap_d2": np.array(gaps)}
+    return {**take(points, picks), "step": np.arange(len(picks)) + _size(after) + 1, "gap_d2": np.array(gaps)}
 
 
 def nominate(points: Block, guess: Block | None, k: int) -> Block:
-    """For each step, the block's best points if the guessed centers before that step are right.
+    """For each step of the window, the block's best points if the guessed centers before that step are right.
 
     The block is cut into lanes, and each lane nominates its best untaken point with its ``score``. Where
-    the guess ends, the block goes on with its own best point. ``n_points`` adds up to the block's size.
+    the guess ends, the block goes on with its own best point. ``n_seen`` adds up to the block's size.
     """
     ids, coordinates = points["id"], np.asfortranarray(points["v"])
-    route = [] if guess is None else np.argsort(guess["step"])
-    lanes = np.full((LANES, -(-len(ids) // LANES)), _TAKEN)
+    certain, guessed = _split(guess)
+    lanes = np.full((_LANES, -(-len(ids) // _LANES)), _TAKEN)
     scores = lanes.reshape(-1)[: len(ids)]
-    min_d2 = points.get("min_d2", np.inf)
-    scores[:] = points.get("priority", min_d2)
+    min_d2, scores[:] = _standing(points, certain)
 
     rows, best_scores = [], []
-    for step in range(min(k, len(route) + len(ids))):
-        rows.append(lanes.argmax(axis=1) + np.arange(LANES) * lanes.shape[1])
+    for step in range(min(_WINDOW, k - _size(certain))):
+        rows.append(lanes.argmax(axis=1) + np.arange(_LANES) * lanes.shape[1])
         best_scores.append(lanes.take(rows[-1]))
-        source, at = (guess, route[step]) if step < len(route) else (points, rows[-1][best_scores[-1].argmax()])
+        source, at = (guessed, step) if step < _size(guessed) else (points, rows[-1][best_scores[-1].argmax()])
         min_d2 = np.minimum(min_d2, squared_distances(coordinates, source["v"][at]), out=scores)
         scores[ids.searchsorted(source["id"][at]) : ids.searchsorted(source["id"][at], "right")] = _TAKEN
 
@@ -57,22 +59,53 @@ def nominate(points: Block, guess: Block | None, k: int) -> Block:
     step, lane = np.nonzero(best_scores > _TAKEN)
     return {
         **take(points, rows[step, lane]),
-        "step": step + 1,
+        "step": step + _size(certain) + 1,
         "lane": lane,
         "score": best_scores[step, lane],
-        "n_points": np.where(np.arange(len(step)) == 0, len(ids), 0),
+        "n_seen": np.where(np.arange(len(step)) == 0, len(ids), 0),
     }
 
 
-def revise(nominees: Block, guess: Block | None, k: int) -> dict[str, list]:
-    """Traverse the nominees: the new ``guess``, its ``n_certain`` steps, and whether it is ``settled``.
+def revise(nominees: Block | None, guess: Block | None, k: int) -> tuple[Block, bool]:
+    """Traverse the nominees. Returns the new guess, and whether it is the whole traversal.
 
     The true center of a step is among the nominees whenever the old guess was right up to that step. So
     the leading steps on which both guesses agree are certain, and so is the one after them.
     """
-    revised = traverse(distinct(nominees), k)
-    new = revised["id"]
-    old = new[:0] if guess is None else guess["id"][np.argsort(guess["step"])]
-    shared = min(len(old), len(new))
-    n_certain = int(np.cumprod(old[:shared] == new[:shared]).sum()) + 1
-    return {"guess": [revised], "n_certain": [n_certain], "settled": [n_certain >= k or n_certain > len(new)]}
+    certain, guessed = _split(guess)
+    if not _size(nominees):
+        return certain, True
+    n_open = k - _size(certain)
+    revised = traverse(distinct(nominees), min(n_open, 2 * _WINDOW), certain)
+    n_compared = min(_size(guessed), _size(revised), _WINDOW - 1)
+    n_agreed = next((at for at in range(n_compared) if guessed["id"][at] != revised["id"][at]), n_compared)
+    revised["certain"] = np.arange(_size(revised)) <= n_agreed
+    return concat(certain, revised) if certain else revised, n_agreed + 1 >= n_open or n_agreed == _size(revised)
+
+
+def revise_group(nominees: Block | None, guess: Block | None, k: int) -> dict[str, list]:
+    """``revise`` as one row of ``guess, settled``."""
+    guess, settled = revise(nominees, guess, k)
+    return {"guess": [guess], "settled": [settled]}
+
+
+def _standing(points: Block, centers: Block | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's squared distance to its nearest center so far, and its score for the next step."""
+    min_d2 = points.get("min_d2", np.full(_size(points), np.inf))
+    if centers is None:
+        return min_d2, points.get("priority", min_d2)
+    min_d2 = np.minimum(min_d2, nearest(points["v"], centers["v"])[1])
+    min_d2[np.isin(points["id"], centers["id"])] = _TAKEN
+    return min_d2, min_d2
+
+
+def _split(guess: Block | None) -> tuple[Block | None, Block | None]:
+    """The certain centers and the others, both in step order."""
+    if guess is None:
+        return None, None
+    order, n_certain = np.argsort(guess["step"]), np.count_nonzero(guess["certain"])
+    return take(guess, order[:n_certain]), take(guess, order[n_certain:])
+
+
+def _size(block: Block | None) -> int:
+    return 0 if block is None else len(block["id"])

@@ -13,7 +13,7 @@ from tallyspan.functions.vectors import per_dimension, projections
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.pairs import pair_count
 from tallyspan.operators.words import occurrences
-from tallyspan.plans.blocks import group_keys, width_of, with_group
+from tallyspan.plans.groups import group_keys, width_of, with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 

@@ -1,7 +1,7 @@
 """Exact farthest pairs, and greedy selections made of them.
 
-Every group is narrowed to one block of *contenders*, on which the selection comes out as it would on the
-whole group. Nothing is sampled; each stage drops only what provably cannot be picked:
+A large group is narrowed to a few contenders, on which the selection comes out as it would on the whole
+group. Nothing is sampled; each stage drops only what provably cannot be picked:
 
 1. Thinning drops surplus coincident points and, in the plane, points inside the convex hull.
 2. Shells around the centroid rule out pairs whose distances from it add up to too little.
@@ -13,7 +13,7 @@ Points that all lie on a sphere defeat the first two stages. The work is then qu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -23,26 +23,19 @@ from pyspark.sql import functions as F
 from tallyspan.errors import require_positive
 from tallyspan.functions.vectors import per_dimension, squared_distance
 from tallyspan.kernels import matching, outline
-from tallyspan.plans.blocks import (
-    Blocks,
-    as_block,
-    collect_block,
-    group_keys,
-    map_blocks,
-    map_in_place,
-    pack_for_pairs,
-    point_fields,
-    tile_capacity,
-    tiles,
-    width_of,
-    with_group,
-)
+from tallyspan.plans.blocks import Blocks, as_block, collect_block, map_blocks, map_in_place
+from tallyspan.plans.groups import group_keys, point_fields, width_of, with_group
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import materialize
+from tallyspan.plans.tiles import pack_for_pairs, tile_capacity, tiles
 from tallyspan.settings import PRUNE_ABOVE_PAIRS
 
 _KEEP = ["group", "n_points"]
+_PAIR = "i long, j long, d2 double"
+
+# A tile can rule pairs out only if it has many more points than are picked, so tiles grow with k.
+_PICKS_PER_TILE_SIZE = 32
 
 # Thinning is repeated for as long as it divides the number of pairs by this much.
 _WORTHWHILE_SHRINKAGE = 10
@@ -67,9 +60,10 @@ def farthest_pair(
     """
     if exclude is not None:
         points = materialize(points.select("id", "v", *by).join(exclude.select("id").distinct(), "id", "left_anti"))
-    contenders = _contenders(with_group(points, by), 2, max_group_size)
-    output = ["i long, j long, d2 double"]
-    pairs = union_all(map_blocks(some, matching.farthest_pair, ["points"], output, _KEEP) for some in contenders)
+    small, large = _narrow(with_group(points, by), 2, max_group_size)
+    pairs = union_all(map_blocks(some, matching.farthest_pair, ["points"], [_PAIR], _KEEP) for some in small)
+    if large is not None:
+        pairs = pairs.unionByName(_contending_pairs(large, depth=1))
     return pairs.select(*group_keys(by), "n_points", "i", "j", F.sqrt("d2").alias("distance"))
 
 
@@ -85,51 +79,52 @@ def greedy_diverse_subset(
     require_positive(k=k)
     rows = with_group(points, by)
     output = [*point_fields(rows), "avg_distance double, step int"]
-    contenders, pick = _contenders(rows, k, max_group_size), partial(matching.pick_diverse, k=k)
-    picks = union_all(map_blocks(some, pick, ["points", "n_points"], output, _KEEP) for some in contenders)
+    small, large = _narrow(rows, k, max_group_size)
+    if large is not None:
+        small.append(_contending_points(large, k))
+    pick = partial(matching.pick_diverse, k=k)
+    picks = union_all(map_blocks(some, pick, ["points", "n_points"], output, _KEEP) for some in small)
     return picks.select(*group_keys(by), "step", "id", "v", "avg_distance", "n_points")
 
 
-def _contenders(rows: DataFrame, k: int, max_group_size: int | None) -> Iterator[DataFrame]:
-    """Tables that together have one block per group, holding every point that a selection of ``k`` picks."""
+def _narrow(rows: DataFrame, k: int, max_group_size: int | None) -> tuple[list[DataFrame], Blocks | None]:
+    """Rule out points and tiles. Returns tables of the groups that are down to one block, and any other groups."""
     budget = PRUNE_ABOVE_PAIRS.of(rows.sparkSession)
     thin, weighted = partial(outline.thin, k=max(k, 2)), [*point_fields(rows), "weight long"]
     if max_group_size is None and width_of(rows) == 2:
         rows = materialize(map_in_place(rows, thin, weighted))
 
-    blocks, pairs_before = pack_for_pairs(rows, max_group_size), math.inf
-    yield blocks.whole
+    scale = math.ceil(k / _PICKS_PER_TILE_SIZE)
+    blocks = pack_for_pairs(rows, max_group_size, scale)
+    small, pairs_before = [blocks.whole], math.inf
     while budget < blocks.n_pairs < pairs_before / _WORTHWHILE_SHRINKAGE:
         pairs_before = blocks.n_pairs
-        blocks = pack_for_pairs(materialize(map_blocks(blocks.split, thin, ["points"], weighted)))
-        yield blocks.whole
-    if blocks.split is not None:
-        yield _search_tiles(_repack_by_shell(blocks, matching.depth_for(k)) if blocks.n_pairs > budget else blocks, k)
-
-
-def _search_tiles(blocks: Blocks, k: int) -> DataFrame:
-    """Reduce the split groups to blocks whose size depends on ``k`` alone."""
-    depth = matching.depth_for(k)
-    pairs = map_blocks(
-        tiles(blocks.split, blocks.n_tiles),
-        partial(matching.contending_pairs, depth=depth),
-        ["points", "others"],
-        ["i long, j long, v_i array<double>, v_j array<double>, d2 double"],
-        _KEEP,
-    )
+        blocks = pack_for_pairs(materialize(map_blocks(blocks.split, thin, ["points"], weighted)), scale=scale)
+        small.append(blocks.whole)
+    if blocks.split is None:
+        return small, None
+    return small, _repack_by_shell(blocks, matching.depth_for(k)) if blocks.n_pairs > budget else blocks
+
+
+def _contending_pairs(blocks: Blocks, depth: int) -> DataFrame:
+    """Those pairs of the split groups that can be picked. Their number per group is bounded by the depth alone."""
+    search = partial(matching.contending_pairs, depth=depth)
+    pairs = map_blocks(tiles(blocks.split, blocks.n_tiles), search, ["points", "others"], [_PAIR], _KEEP)
     # A pick is among the best `depth` pairs of both its ends. Once only those are left, each of the fewer
     # than `depth` points picked earlier spoils at most 2 * depth better pairs.
     best_first = [F.desc("d2"), "i", "j"]
     if depth > 1:
         for end in ("i", "j"):
             pairs = top_per_group(pairs, ["group", end], best_first, depth)
-    pairs = top_per_group(pairs, ["group"], best_first, 2 * depth * (depth - 1) + 1)
+    return top_per_group(pairs, ["group"], best_first, 2 * depth * (depth - 1) + 1).drop("place")
+
 
-    ends = pairs.selectExpr(*_KEEP, "inline(array(struct(i AS id, v_i AS v), struct(j AS id, v_j AS v)))")
-    if k != 2:
-        smallest_ids = top_per_group(blocks.split_rows, ["group"], ["id"], k)
-        ends = ends.unionByName(smallest_ids.select(*ends.columns))
-    return ends.groupBy(*_KEEP).agg(as_block(F.collect_set(F.struct("id", "v"))).alias("points"))
+def _contending_points(blocks: Blocks, k: int) -> DataFrame:
+    """One block for each split group: the ends of its contending pairs, and its smallest ids for an odd last pick."""
+    ends = _contending_pairs(blocks, matching.depth_for(k)).select("group", F.explode(F.array("i", "j")).alias("id"))
+    smallest = top_per_group(blocks.split_rows.select("group", "id"), ["group"], ["id"], k).drop("place")
+    wanted = Lookup(materialize(ends.unionByName(smallest).distinct()), ["group", "id"])
+    return wanted.join(blocks.split_rows).groupBy(*_KEEP).agg(collect_block())
 
 
 def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:

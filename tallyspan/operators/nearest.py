@@ -20,8 +20,9 @@ from tallyspan.functions.vectors import squared_distance
 from tallyspan.kernels.batches import to_matrix
 from tallyspan.kernels.distances import nearest
 from tallyspan.operators.classes import most_frequent
-from tallyspan.plans.blocks import grid, point_bytes, tile_capacity, width_of
+from tallyspan.plans.groups import point_bytes, width_of
 from tallyspan.plans.ranking import top_rows
+from tallyspan.plans.tiles import grid, tile_capacity
 from tallyspan.session import shuffle_partitions
 from tallyspan.settings import BROADCAST_BYTES
 

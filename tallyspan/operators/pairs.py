@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.kernels.distances import list_pairs, sum_distances
-from tallyspan.plans.blocks import group_keys, map_blocks, pack_for_pairs, tiles, with_group
+from tallyspan.plans.blocks import map_blocks
+from tallyspan.plans.groups import group_keys, with_group
 from tallyspan.plans.reuse import materialize
+from tallyspan.plans.tiles import pack_for_pairs, tiles
 from tallyspan.settings import PRUNE_ABOVE_PAIRS
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspan.errors import require_positive
 from tallyspan.functions.draws import uniform
 from tallyspan.functions.vectors import is_finite, vector_status
-from tallyspan.plans.blocks import with_width
+from tallyspan.plans.groups import with_width
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 from tallyspan.settings import DEFAULT_SEED

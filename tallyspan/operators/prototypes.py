@@ -11,7 +11,8 @@ from tallyspan.errors import require_positive
 from tallyspan.functions.draws import uniform
 from tallyspan.kernels.clustering import prototypes, summarize
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import group_keys, map_blocks, pack, point_fields, with_group
+from tallyspan.plans.blocks import map_blocks, pack
+from tallyspan.plans.groups import group_keys, point_fields, with_group
 from tallyspan.plans.reuse import materialize
 from tallyspan.settings import DEFAULT_SEED
 

@@ -2,13 +2,10 @@
 
 Its first ``k`` centers cover all points within twice the best possible radius (Gonzalez, 1985).
 
-Taken literally, that is one pass over the data per center. Here a pass checks a guess of the *whole*
-traversal instead. Every block nominates its best points for each step of the guess, Spark keeps the best
-nominees, and their traversal is the next guess. Each pass confirms at least one more center, so the result
-is exactly that of the literal method; in practice a handful of passes confirm dozens of centers.
-
-If the points have a column ``min_d2``, their squared distance to centers that exist already, the traversal
-continues from those centers.
+Taken literally, that is one pass over the data per center. Here a pass checks a guess of *many* steps instead.
+Every block nominates its best points for each of them, Spark keeps the best nominees, and their traversal is
+the next guess. Each pass confirms at least one more center, so the result is exactly that of the literal
+method; in practice a handful of passes confirm dozens of centers.
 """
 
 from __future__ import annotations
@@ -24,19 +21,10 @@ from pyspark.sql import types as T
 from tallyspan.errors import require_positive
 from tallyspan.functions.draws import uniform
 from tallyspan.kernels.batches import take, to_block
-from tallyspan.kernels.traversal import nominate, revise, traverse
+from tallyspan.kernels.traversal import nominate, revise, revise_group, traverse
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import (
-    as_block,
-    block_field,
-    from_block,
-    group_keys,
-    map_blocks,
-    pack,
-    pack_in_place,
-    point_fields,
-    with_group,
-)
+from tallyspan.plans.blocks import as_block, block_field, from_block, map_blocks, pack, pack_in_place, unpack
+from tallyspan.plans.groups import group_keys, point_fields, with_group
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.reuse import cached, materialize
 
@@ -44,24 +32,27 @@ _KEEP = ["group", "n_points"]
 _STEP = [T.StructField("step", T.IntegerType()), T.StructField("gap_d2", T.DoubleType())]
 
 # Centers that ``cover_to_radius`` chooses before it sets aside the points that they cover.
-_CENTERS_PER_LEG = 64
+_CENTERS_PER_LEG = 256
 
 
 def k_center(
     points: DataFrame,
     k: int,
     seed: int | None = None,
+    *,
     first_id: int | None = None,
-    min_gap: float | None = None,
+    min_d2: str | None = None,
+    min_gap: float = -np.inf,
     on_confirmed: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """The first ``k`` centers of the traversal, or all points if there are fewer. Runs jobs.
 
-    The points are never shuffled, and each pass collects at most ``LANES`` nominees per step.
+    The points are never shuffled, and a pass collects at most 4,096 nominees however many points there are.
 
     Args:
         seed: start from a point drawn with this seed, and not from the smallest id.
         first_id: start from this point, if it exists.
+        min_d2: continue from existing centers. This column holds the squared distance to the nearest of them.
         min_gap: stop before the first center whose gap would not exceed this.
         on_confirmed: called after each pass with the centers that it confirmed.
 
@@ -69,29 +60,27 @@ def k_center(
         ``step, id, v, gap, n_points``. The gap is the distance to the nearest earlier center, if there is one.
     """
     require_positive(k=k)
-    spark = points.sparkSession
-    rows = points.select("id", "v", *_steering(points, seed, first_id))
+    rows = points.select("id", "v", *_steering(seed, first_id, min_d2))
     fields = point_fields(rows)
     guess, n_points, n_confirmed, settled = None, 0, 0, False
 
     def centers(start: int, end: int) -> DataFrame:
-        chosen = from_block(spark, guess and take(guess, slice(start, end)), [*fields, *_STEP])
+        chosen = from_block(points.sparkSession, guess and take(guess, slice(start, end)), [*fields, *_STEP])
         return chosen.select("step", "id", "v", _gap(rows), F.lit(n_points).cast("long").alias("n_points"))
 
     with cached(pack_in_place(rows)) as blocks:
         while not settled:
             best = _best_nominees(blocks, partial(nominate, guess=guess, k=k), fields)
-            nominees = to_block(best.select("point.*", "n_points").toArrow())
-            n_points = int(nominees["n_points"].sum())
+            nominees = to_block(best.select("point.*", "n_seen").toArrow())
+            n_points = n_points or int(nominees["n_seen"].sum())
             if not n_points:
                 break
-            (guess,), (n_certain,), (settled,) = revise(nominees, guess, k).values()
-            if min_gap is not None:
-                n_apart = int((np.sqrt(guess["gap_d2"]) > min_gap).sum())
-                n_certain, settled = min(n_certain, n_apart), settled or n_apart < n_certain
+            guess, settled = revise(nominees, guess, k)
+            far_enough = np.sqrt(guess["gap_d2"][guess["certain"]]) > min_gap
+            settled = settled or not far_enough.all()
             if on_confirmed:
-                on_confirmed(centers(n_confirmed, n_certain))
-            n_confirmed = n_certain
+                on_confirmed(centers(n_confirmed, far_enough.sum()))
+            n_confirmed = far_enough.sum()
     return centers(0, n_confirmed)
 
 
@@ -104,12 +93,12 @@ def k_center_by(
     kept in a table, so there may be any number of them.
     """
     require_positive(k=k)
-    rows = with_group(points, by, *carry, *_steering(points, seed))
+    rows = with_group(points, by, *carry, *_steering(seed))
     fields = point_fields(rows)
     blocks = pack(rows)
-    small = [blocks.whole] if blocks.split is None else [blocks.whole, _settle_guesses(blocks.split, fields, k)]
-    walk = partial(traverse, k=k)
-    centers = union_all(map_blocks(some, walk, ["points"], [*fields, *_STEP], _KEEP) for some in small)
+    centers = map_blocks(blocks.whole, partial(traverse, k=k), ["points"], [*fields, *_STEP], _KEEP)
+    if blocks.split is not None:
+        centers = centers.unionByName(_traverse_split_groups(blocks.split, fields, k))
     return centers.select(*group_keys(by), "step", "id", "v", *carry, _gap(rows), "n_points")
 
 
@@ -122,9 +111,9 @@ def k_center_with_radius(points: DataFrame, by: Sequence[str], k: int) -> DataFr
 
 def extend_centers(points: DataFrame, centers: DataFrame, k: int, **options) -> DataFrame:
     """``k`` more centers, continuing the traversal from existing ones. Takes the options of ``k_center``."""
-    if not centers.isEmpty():
-        points = nearest_center(points.select("id", "v"), centers)
-    return k_center(points, k, **options)
+    if centers.isEmpty():
+        return k_center(points, k, **options)
+    return k_center(nearest_center(points.select("id", "v"), centers), k, min_d2="min_d2", **options)
 
 
 def cover_to_radius(points: DataFrame, radius: float) -> DataFrame:
@@ -135,61 +124,58 @@ def cover_to_radius(points: DataFrame, radius: float) -> DataFrame:
     """
     if not 0 <= radius < np.inf:
         raise ValueError(f"radius must be finite and not negative, got {radius}")
-    uncovered, legs = points.select("id", "v"), []
+    uncovered, legs = points.select("id", "v", F.lit(np.inf).alias("earlier")), []
     while True:
-        leg = materialize(k_center(uncovered, _CENTERS_PER_LEG, min_gap=radius).drop("n_points").coalesce(1))
-        legs.append(leg.withColumn("step", F.col("step") + len(legs) * _CENTERS_PER_LEG))
-        if leg.where(F.col("step") == _CENTERS_PER_LEG).isEmpty():
-            return union_all(legs)
-        earlier = F.col("min_d2") if len(legs) > 1 else F.lit(np.inf)
-        measured = nearest_center(uncovered.select("id", "v", earlier.alias("earlier")), leg)
-        measured = measured.select("id", "v", F.least("earlier", "min_d2").alias("min_d2"))
-        uncovered = materialize(measured.where(F.sqrt("min_d2") > radius))
-
-
-def _settle_guesses(blocks: DataFrame, fields: list[T.StructField], k: int) -> DataFrame:
-    """Reduce each split group to one block that holds its centers. A group drops out once it has settled."""
-    guess = block_field("guess", [*fields, *_STEP])
+        leg = k_center(uncovered, _CENTERS_PER_LEG, min_d2="earlier" if legs else None, min_gap=radius)
+        numbered = leg.withColumn("step", F.col("step") + len(legs) * _CENTERS_PER_LEG).drop("n_points")
+        if len(leg.collect()) < _CENTERS_PER_LEG:
+            return union_all([*legs, numbered])
+        legs.append(materialize(numbered.coalesce(1)))
+        measured = nearest_center(uncovered, leg).select("id", "v", F.least("earlier", "min_d2").alias("earlier"))
+        uncovered = materialize(measured.where(F.sqrt("earlier") > radius))
+
+
+def _traverse_split_groups(blocks: DataFrame, fields: list[T.StructField], k: int) -> DataFrame:
+    """Revise the guesses of all groups in the same passes. A group drops out once its guess has settled."""
+    guess = block_field("guess", [*fields, *_STEP, T.StructField("certain", T.BooleanType())])
     finished = []
     with cached(blocks):
         active = blocks.withColumn("guess", F.lit(None).cast(guess.dataType))
-        guesses = active.select("group", "guess").limit(0)
-        while True:
+        guesses = active.select(*_KEEP, "guess").limit(0)
+        while active is not None:
             pools = (
                 _best_nominees(active, partial(nominate, k=k), fields)
                 .unionByName(guesses, allowMissingColumns=True)
-                .groupBy("group")
+                .groupBy(*_KEEP)
                 .agg(
-                    F.sum("n_points").alias("n_points"),
                     as_block(F.collect_list("point"), [field.name for field in fields]).alias("nominees"),
                     F.first("guess", ignorenulls=True).alias("guess"),
                 )
             )
             output = [guess, "settled boolean"]
-            revised = materialize(map_blocks(pools, partial(revise, k=k), ["nominees", "guess"], output, _KEEP))
-            finished.append(revised.where("settled").withColumnRenamed("guess", "points"))
-            guesses = revised.where("NOT settled").select("group", "guess")
-            unsettled = Lookup(guesses, ["group"])
-            if not unsettled.totals.n_rows:
-                return union_all(finished)
-            active = unsettled.join(blocks)
+            revised = materialize(map_blocks(pools, partial(revise_group, k=k), ["nominees", "guess"], output, _KEEP))
+            finished.append(revised.where("settled"))
+            guesses = revised.where("NOT settled").drop("settled")
+            unsettled = Lookup(guesses, _KEEP)
+            active = unsettled.join(blocks) if unsettled.totals.n_rows else None
+    return unpack(union_all(finished), "guess", [*fields, *_STEP], _KEEP)
 
 
 def _best_nominees(blocks: DataFrame, kernel: Callable, fields: list[T.StructField]) -> DataFrame:
     """The best ``point`` of each step and lane over all blocks. Blocks with a ``group`` bring their ``guess``."""
-    keys, inputs = (["group"], ["points", "guess"]) if "group" in blocks.columns else ([], ["points"])
+    keys, inputs = (_KEEP, ["points", "guess"]) if "group" in blocks.columns else ([], ["points"])
     point = F.struct(*(field.name for field in fields))
     return (
-        map_blocks(blocks, kernel, inputs, [*fields, "step int, lane int, score double, n_points long"], keys)
+        map_blocks(blocks, kernel, inputs, [*fields, "step int, lane int, score double, n_seen long"], keys)
         .groupBy(*keys, "step", "lane")
-        .agg(F.min_by(point, F.struct(-F.col("score"), "id")).alias("point"), F.sum("n_points").alias("n_points"))
+        .agg(F.min_by(point, F.struct(-F.col("score"), "id")).alias("point"), F.sum("n_seen").alias("n_seen"))
         .drop("step", "lane")
     )
 
 
-def _steering(points: DataFrame, seed: int | None, first_id: int | None = None) -> list[Column]:
+def _steering(seed: int | None, first_id: int | None = None, min_d2: str | None = None) -> list[Column]:
     """The columns that steer the first step."""
-    columns = [F.col("min_d2")] if "min_d2" in points.columns else []
+    columns = [F.col(min_d2).alias("min_d2")] if min_d2 else []
     if first_id is not None:
         columns.append((F.col("id") == first_id).cast("double").alias("priority"))
     elif seed is not None:

@@ -1,12 +1,8 @@
-"""Blocks and tiles: the units in which Spark hands points to numpy.
+"""Blocks: the units in which Spark hands points to numpy.
 
 A *block* is one value that holds a bounded number of a group's points: a struct with an array per column, in
 which the vectors lie end to end. A small group is a single block, and a large one is split by a hash of the
-id, so no task ever holds a whole large group. A *tile* is a pair of blocks from one group; every pair of
-points lies in exactly one tile.
-
-The group's key travels as one struct column, ``group``. Structs compare null fields as equal, so a null
-key is a group like any other, also in joins.
+id, so no task ever holds a whole large group.
 """
 
 from __future__ import annotations
@@ -22,17 +18,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspan.kernels import batches
+from tallyspan.plans.groups import point_bytes
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
-from tallyspan.settings import BLOCK_BYTES, TILE_POINTS
-
-_POINT_OVERHEAD_BYTES = 48
+from tallyspan.session import shuffle_partitions
+from tallyspan.settings import BLOCK_BYTES
 
-# A group is cut into up to this many blocks to occupy more cores. Beyond that its blocks grow instead,
-# since each block is shuffled once for every other block.
+# A group is cut into up to this many blocks just to occupy more cores. Beyond that its blocks grow instead,
+# since work on pairs shuffles each block once for every other block.
 _BLOCKS_FOR_PARALLELISM = 5
-_MAX_TILE_GROWTH = 16
-_TILES_PER_TASK = 8
+_BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -55,36 +50,9 @@ class Blocks:
     n_tiles: float = 0
 
 
-def width_of(points: DataFrame) -> int:
-    """The number of coordinates per point, from the column's metadata or else from the first row."""
-    return points.schema["v"].metadata.get("width") or (points.select(F.size("v")).first() or [1])[0]
-
-
-def with_width(vector: Column, width: int) -> Column:
-    """``vector`` as the column ``v``, labeled with its width."""
-    return vector.alias("v", metadata={"width": width})
-
-
-def point_bytes(points: DataFrame) -> int:
-    """Roughly the memory that one point takes."""
-    return _POINT_OVERHEAD_BYTES + 8 * width_of(points)
-
-
-def with_group(points: DataFrame, by: Sequence[str], *columns: str | Column) -> DataFrame:
-    """Select ``group, id, v`` and ``columns``. Without ``by``, all points form one group."""
-    # A literal key would be folded away, turning joins on it into nested loops.
-    keys = by or [F.size("v").alias("width")]
-    return points.select(F.struct(*keys).alias("group"), "id", "v", *columns)
-
-
-def group_keys(by: Sequence[str]) -> list[Column]:
-    """The columns that ``with_group`` folded into ``group``."""
-    return [F.col("group")[key].alias(key) for key in by]
-
-
-def point_fields(rows: DataFrame) -> list[T.StructField]:
-    """The fields that each of the grouped ``rows`` has inside a block."""
-    return [field for field in rows.schema if field.name != "group"]
+def block_capacity(points: DataFrame) -> int:
+    """The number of points that a task may hold at a time."""
+    return max(2, BLOCK_BYTES.of(points.sparkSession) // point_bytes(points))
 
 
 def as_block(points: Column, names: Sequence[str] = ("id", "v")) -> Column:
@@ -106,70 +74,50 @@ def block_field(name: str, fields: Sequence[T.StructField]) -> T.StructField:
 def pack_in_place(points: DataFrame) -> DataFrame:
     """Pack ungrouped points into blocks where they lie. Cached, these reach numpy many times faster than rows."""
     schema = T.StructType([block_field("points", points.schema)])
-    return points.mapInArrow(partial(batches.local_blocks, capacity=_capacity(points)), schema)
+    return points.mapInArrow(partial(batches.local_blocks, capacity=block_capacity(points)), schema)
 
 
-def pack(rows: DataFrame, max_group_size: int | None = None) -> Blocks:
-    """Pack grouped rows into blocks as large as a task may hold.
+def pack(
+    rows: DataFrame, max_group_size: int | None = None, split_above: int | None = None, capacity: int | None = None
+) -> Blocks:
+    """Pack grouped rows into blocks of about ``capacity`` points at most, by default as many as a task may hold.
 
-    The groups are counted first, which runs jobs, unless ``max_group_size`` proves them small. A row with
-    a ``weight`` adds that much to ``n_points``.
+    Groups with more than ``split_above`` points are split even if they would fit. The groups are counted
+    first, which runs jobs, unless ``max_group_size`` proves them small. A row with a ``weight`` adds that much
+    to ``n_points``.
     """
-    capacity = _capacity(rows)
-    return _pack(rows, capacity, capacity, max_group_size)
-
-
-def pack_for_pairs(rows: DataFrame, max_group_size: int | None = None, grow: bool = True) -> Blocks:
-    """Like ``pack``, with smaller blocks that suit quadratic work. They stay smallest unless they may ``grow``."""
-    largest = tile_capacity(rows)
-    smallest = min(largest, TILE_POINTS.of(rows.sparkSession))
-    return _pack(rows, smallest, largest if grow else smallest, max_group_size)
-
-
-def tile_capacity(points: DataFrame) -> int:
-    """The most points on one side of a tile."""
-    return min(_capacity(points), _MAX_TILE_GROWTH * TILE_POINTS.of(points.sparkSession))
-
-
-def tiles(split: DataFrame, n_tiles: float) -> DataFrame:
-    """Pair up blocks into rows of ``group, n_points, points, others``.
+    capacity = capacity or block_capacity(rows)
+    split_above = split_above or capacity
+    n_points = (F.sum("weight") if "weight" in rows.columns else F.count("*")).alias("n_points")
+    if max_group_size is not None and max_group_size <= split_above:
+        return Blocks(_gather(rows, ["group"], 0, n_points))
 
-    ``others`` is null in the tile that covers the pairs within one block.
-    """
-    block, partner = F.col("block"), F.col("partner")
-    copies = split.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
-        "group",
-        "n_points",
-        F.least(block, partner).alias("row"),
-        F.greatest(block, partner).alias("column"),
-        F.when(block <= partner, F.col("points")).alias("points"),
-        F.when(block > partner, F.col("points")).alias("others"),
+    size = F.count("*")
+    n_blocks = F.greatest(F.ceil(size / capacity), F.least(F.ceil(size / split_above), F.lit(_BLOCKS_FOR_PARALLELISM)))
+    # All groups that fit in a block collapse into one row with a null group, which joins with nothing.
+    sizes = (
+        rows.groupBy("group")
+        .agg(n_points, size.cast("double").alias("size"), n_blocks.alias("n_partners"))
+        .groupBy(F.when(F.col("n_partners") > 1, F.col("group")).alias("group"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_points", "size", "n_partners")))
     )
-    # Tiles are small in bytes for the work they cause, so they are dealt out evenly by number.
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores * math.ceil(n_tiles / cores / _TILES_PER_TASK), math.ceil(n_tiles))
-    task = F.expr(f"int(pmod(hash(group) + column * (column + 1) DIV 2 + row, {n_tasks}))")
-    return (
-        copies.withColumn("task", task)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "group", "n_points", "row", "column")
-        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("points", "others")))
-        .where("row = column OR (points IS NOT NULL AND others IS NOT NULL)")
-        .select("group", "n_points", "points", "others")
+    large = Lookup(
+        materialize(sizes),
+        ["group"],
+        n_whole=F.expr("sum(size) FILTER (WHERE group IS NULL)"),
+        n_split=F.expr("sum(size) FILTER (WHERE group IS NOT NULL)"),
+        n_pairs=F.expr("sum(size * size / 2) FILTER (WHERE group IS NOT NULL)"),
+        n_tiles=F.expr("sum(n_partners / 2 * (n_partners + 1)) FILTER (WHERE group IS NOT NULL)"),
     )
+    n_whole, n_split = large.totals.n_whole or 0, large.totals.n_split
+    if not n_split:
+        return Blocks(_gather(rows, ["group"], n_whole, n_points))
 
-
-def grid(left: DataFrame, right: DataFrame, n_rows: int, n_columns: int) -> tuple[DataFrame, DataFrame]:
-    """Copy two tables onto a grid, so that each left row meets each right row in exactly one ``_row, _column``."""
-
-    def place(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return side.select(
-            "*",
-            F.pmod(F.xxhash64(*side.columns), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-        )
-
-    return place(left, "_row", n_rows, "_column", n_columns), place(right, "_column", n_columns, "_row", n_rows)
+    whole = _gather(large.join(rows, "left_anti") if n_whole else rows.limit(0), ["group"], n_whole, n_points)
+    split_rows = large.join(rows).drop("size")
+    numbered = split_rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_partners")))
+    split = _gather(numbered, ["group", "n_points", "block", "n_partners"], n_split)
+    return Blocks(whole, split, split_rows.drop("n_partners"), large.totals.n_pairs, large.totals.n_tiles)
 
 
 def map_blocks(
@@ -191,7 +139,7 @@ def map_in_place(rows: DataFrame, kernel: Callable, output: Sequence[str | T.Str
     """Call ``kernel`` on blocks formed from grouped rows where they lie, without a shuffle."""
     schema = _schema([rows.schema["group"], *output])
     arrow_schema = to_arrow_schema(schema)
-    capacity = _capacity(rows)
+    capacity = block_capacity(rows)
     return rows.mapInArrow(
         lambda points: batches.apply_kernel(
             batches.local_blocks(points, capacity), kernel, ["points"], ["group"], arrow_schema
@@ -200,6 +148,11 @@ def map_in_place(rows: DataFrame, kernel: Callable, output: Sequence[str | T.Str
     )
 
 
+def unpack(blocks: DataFrame, column: str, fields: Sequence[T.StructField], keep: Sequence[str]) -> DataFrame:
+    """One row for each point of the blocks in ``column``."""
+    return map_blocks(blocks, lambda points: points, [column], fields, keep)
+
+
 def from_block(spark: SparkSession, block: batches.Block | None, fields: Sequence[str | T.StructField]) -> DataFrame:
     """A small block, such as ``k`` centers, as a DataFrame. None gives no rows."""
     schema = _schema(fields)
@@ -207,50 +160,13 @@ def from_block(spark: SparkSession, block: batches.Block | None, fields: Sequenc
     return spark.createDataFrame(batches.to_table(block, arrow_schema) if block else arrow_schema.empty_table(), schema)
 
 
-def _capacity(points: DataFrame) -> int:
-    return max(2, BLOCK_BYTES.of(points.sparkSession) // point_bytes(points))
-
-
-def _pack(rows: DataFrame, smallest: int, largest: int, max_group_size: int | None) -> Blocks:
-    n_points = (F.sum("weight") if "weight" in rows.columns else F.count("*")).alias("n_points")
-    points = collect_block([field.name for field in point_fields(rows)])
-
-    def one_block_each(small: DataFrame) -> DataFrame:
-        # Shuffling first spares the partial lists, which would shrink nothing.
-        return small.repartition("group").groupBy("group").agg(n_points, points)
-
-    if max_group_size is not None and max_group_size <= smallest:
-        return Blocks(one_block_each(rows))
-
-    size = F.count("*")
-    n_blocks = F.greatest(F.ceil(size / largest), F.least(F.ceil(size / smallest), F.lit(_BLOCKS_FOR_PARALLELISM)))
-    # All groups that fit in a block collapse into one row with a null group, which joins with nothing.
-    sizes = (
-        rows.groupBy("group")
-        .agg(n_points, size.cast("double").alias("size"), n_blocks.alias("n_partners"))
-        .groupBy(F.when(F.col("n_partners") > 1, F.col("group")).alias("group"))
-        .agg(*(F.max(name).alias(name) for name in ("n_points", "size", "n_partners")))
-    )
-    large = Lookup(
-        materialize(sizes),
-        ["group"],
-        n_large=F.count("group"),
-        n_pairs=F.expr("sum(size * size / 2) FILTER (WHERE n_partners > 1)"),
-        n_tiles=F.expr("sum(n_partners / 2 * (n_partners + 1)) FILTER (WHERE n_partners > 1)"),
-    )
-    if not large.totals.n_large:
-        return Blocks(one_block_each(rows))
-
-    any_small = large.totals.n_rows > large.totals.n_large
-    whole = one_block_each(large.join(rows, "left_anti") if any_small else rows.limit(0))
-    split_rows = large.join(rows)
-    split = (
-        split_rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_partners")))
-        .repartition("group", "block")
-        .groupBy("group", "n_points", "block", "n_partners")
-        .agg(points)
-    )
-    return Blocks(whole, split, split_rows.drop("size", "n_partners"), large.totals.n_pairs, large.totals.n_tiles)
+def _gather(rows: DataFrame, keys: list[str], n_rows: float, *totals: Column) -> DataFrame:
+    """One block per key, in more tasks than the session asks for if ``n_rows`` would overfill those."""
+    n_tasks = math.ceil(n_rows and n_rows / block_capacity(rows) / _BLOCKS_PER_TASK)
+    # Shuffling first spares the partial lists, which would shrink nothing.
+    overfilled = n_tasks > shuffle_partitions(rows.sparkSession)
+    shuffled = rows.repartition(n_tasks, *keys) if overfilled else rows.repartition(*keys)
+    return shuffled.groupBy(*keys).agg(*totals, collect_block([name for name in rows.columns if name not in keys]))
 
 
 def _schema(parts: Sequence[str | T.StructField]) -> T.StructType:

@@ -5,6 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default, Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 class SharedPath:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.sources.filesystem import SharedPath
+from tallyspan.sources.filesystem import SharedPath, file_stream
 
 SCHEMAS = {
     "corpus_lines": "doc_id long, file_name string, publisher string, batch_no int, text string",
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, use_all_cores: boo
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet files that arrive in ``folder`` as a stream with the schema of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+    return file_stream(spark).schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _has_few_splits(table: DataFrame, path: SharedPath, few: int) -> bool:

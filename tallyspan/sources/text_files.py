@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.text import label_field, record_id_field
 from tallyspan.functions.vectors import is_finite, parse_decimals
-from tallyspan.plans.blocks import with_width
+from tallyspan.plans.groups import with_width
 from tallyspan.plans.ranking import number_rows
 from tallyspan.plans.reuse import materialize
-from tallyspan.sources.filesystem import SharedPath
+from tallyspan.sources.filesystem import SharedPath, file_stream
 
 Paths = str | Sequence[str]
 
@@ -57,7 +57,7 @@ def read_labeled(spark: SparkSession, paths: Paths) -> DataFrame:
 def stream_labeled(spark: SparkSession, folder: str) -> DataFrame:
     """``read_labeled`` for the files that arrive in ``folder``, as a stream. The folder is made if it is missing."""
     SharedPath(spark, folder).make_folder()
-    return _parse_labeled(spark.readStream.text(folder))
+    return _parse_labeled(file_stream(spark).text(folder))
 
 
 def each_file_once(batch: DataFrame, folder: str) -> DataFrame:
@@ -126,10 +126,10 @@ def read_points(spark: SparkSession, paths: Paths, width: int | None = None) ->
 
 def _parse_labeled(text: DataFrame) -> DataFrame:
     line = F.col("line")
-    fields = _located(text).select(_file_name(), line, record_id_field(line).alias("id"), label_field(line).alias("field"))
+    fields = _located(text).withColumns({"id": record_id_field(line), "field": label_field(line)})
     status = F.when(F.isnull("id"), "bad_id").when(F.isnull("field"), "no_label").otherwise(OK)
     return fields.select(
-        "file_name",
+        _file_name(),
         "line",
         status.alias("status"),
         F.when(F.isnotnull("field"), F.col("id")).alias("record_id"),

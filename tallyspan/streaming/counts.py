@@ -51,7 +51,9 @@ def stream_hourly_class_counts(
     return commit_batches(counts.selectExpr("window.start AS hour_start", "label", "n"), store_path, write, interval)
 
 
-def stream_class_files(spark: SparkSession, folder: str, store_path: str, interval: str | None = None) -> StreamingQuery:
+def stream_class_files(
+    spark: SparkSession, folder: str, store_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Watch ``folder`` for files of ``id label`` lines, and keep ``class_counts`` (``label, n, is_top``) current.
 
     Malformed lines go to the table ``rejected`` in the same commit.

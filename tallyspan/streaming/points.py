@@ -16,7 +16,7 @@ from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.points import as_points, with_vector_status
 from tallyspan.operators.traversal import k_center
-from tallyspan.plans.blocks import width_of
+from tallyspan.plans.groups import width_of
 from tallyspan.sources.store import Draft
 from tallyspan.sources.text_files import rejected
 from tallyspan.streaming.sink import commit_batches
@@ -127,7 +127,8 @@ def stream_diversity(
 
 
 def _longest_span(summaries: DataFrame) -> DataFrame:
-    ends = summaries.select("date", "n_points", "any_ids", F.inline("spans")).selectExpr("*", "a.v AS v_a", "b.v AS v_b")
+    ends = summaries.select("date", "n_points", "any_ids", F.inline("spans"))
+    ends = ends.withColumns({"v_a": F.col("a.v"), "v_b": F.col("b.v")})
     d2 = squared_distance("v_a", "v_b", 2)
     # Where all points coincide, one of them is outermost on both sides, and any two will do.
     ids = F.when(F.col("a.id") != F.col("b.id"), F.sort_array(F.array("a.id", "b.id"))).otherwise(F.col("any_ids"))

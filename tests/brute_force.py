@@ -87,8 +87,9 @@ def k_means(points, k, iterations):
         clusters = {number: [] for number in means}
         for v in points.values():
             clusters[nearest(v, means)[0]].append(v)
-        if remaining:
-            means |= {n: [math.fsum(dim) / len(members) for dim in zip(*members)] for n, members in clusters.items() if members}
+        for number, members in clusters.items():
+            if remaining and members:
+                means[number] = [math.fsum(dim) / len(members) for dim in zip(*members)]
     return [(means[n], len(members), sum(d2(v, means[n]) for v in members)) for n, members in clusters.items()]
 
 

@@ -80,7 +80,10 @@ def _stopped(n_good_commits: int, publish_last: bool) -> Iterator[None]:
         if is_last:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(SharedPath, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(SharedPath, "publish_text", publish_or_stop),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

@@ -6,7 +6,7 @@ import pytest
 from tallyspan.operators import classes, partitions
 from tests.support import assert_rows, configured, frame, rows
 
-RECORDS = [(0, "pear"), (1, "apple"), (2, "pear"), (3, "apple"), (-7, "Zest"), (5, ""), (6, "maxPartitionSize"), (7, None)]
+RECORDS = [(0, "pear"), (1, "apple"), (2, "pear"), (3, "apple"), (-7, "Zest"), (5, ""), (6, "null"), (7, None)]
 COUNTS = Counter(label for _, label in RECORDS if label is not None)
 
 
@@ -28,7 +28,7 @@ def test_buckets_are_never_negative(spark):
 
 def test_summary_sorts_by_code_point_and_gives_ties_to_the_smaller_label(records):
     counts = classes.class_count(records)
-    pairs = "(,1) (Zest,1) (apple,2) (maxPartitionSize,1) (pear,2)"
+    pairs = "(,1) (Zest,1) (apple,2) (null,1) (pear,2)"
     assert rows(classes.class_count_summary(counts)) == [(7, 5, pairs, "apple", 2)]
     assert rows(classes.most_frequent_class(counts)) == [("apple", 2, 7)]
 
@@ -69,7 +69,8 @@ def test_the_latest_labeling_wins(spark):
         *[(4, "a", None, 1), (4, "b", None, 2), (5, None, late, 1)],
     ]
     records = frame(spark, "record_id long, label string, labeled_at timestamp, batch_no int", labelings)
-    assert rows(classes.current_labels(records), "record_id", "label") == [(1, "newer"), (2, "timed"), (3, "b"), (4, "b")]
+    current = classes.current_labels(records)
+    assert rows(current, "record_id", "label") == [(1, "newer"), (2, "timed"), (3, "b"), (4, "b")]
 
 
 def test_rebalancing_evens_out_identical_rows(spark):

@@ -23,7 +23,8 @@ def test_points_join_the_earliest_of_their_nearest_centers(spark, either_plan):
         rows(clustering.assign_clusters(table, found).drop("v")),
         [(id_, step, chosen[step - 1], math.sqrt(d2)) for id_, (step, d2) in nearest.items()],
     )
-    assert rows(clustering.cluster_sizes(table, found)) == [(step, chosen[step - 1], sizes[step], 0.0) for step in centers]
+    expected_sizes = [(step, chosen[step - 1], sizes[step], 0.0) for step in centers]
+    assert rows(clustering.cluster_sizes(table, found)) == expected_sizes
 
 
 @pytest.mark.parametrize(

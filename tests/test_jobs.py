@@ -54,7 +54,8 @@ def test_a_strict_load_stores_nothing(spark, inbox, store_path, load):
 
 
 def test_validation_keeps_every_row_unchanged(spark, store_path):
-    table = frame(spark, "id long, fleet string, v array<double>", [(1, None, [1.0, 2.0]), (2, "a", [1.0]), (3, "a", None)])
+    pickups = [(1, None, [1.0, 2.0]), (2, "a", [1.0]), (3, "a", None)]
+    table = frame(spark, "id long, fleet string, v array<double>", pickups)
     store = routing.validate_points(table, 2, store_path)
     assert rows(store.read("points")) == [(1, None, [1, 2])]
     assert rows(store.read("rejected")) == [(2, "a", [1], "wrong_width"), (3, "a", None, "null_vector")]
@@ -89,7 +90,8 @@ def test_upserts_keep_labels_and_counts_in_step(spark, store_path):
 
 def test_a_coreset_is_refreshed_from_itself_and_the_new_delivery(spark, either_plan, store_path):
     old, new = (brute_force.subset(CITY, list(CITY)[half::2]) for half in (0, 1))
-    first, second = (points_frame(spark, p).withColumn("batch_no", F.lit(no)) for no, p in enumerate((old, new), start=1))
+    first = points_frame(spark, old).withColumn("batch_no", F.lit(1))
+    second = points_frame(spark, new).withColumn("batch_no", F.lit(2))
     incremental.refresh_coreset(first, 4, 2, store_path)
     with stopped_before_commit():
         incremental.refresh_coreset(second, 4, 2, store_path)

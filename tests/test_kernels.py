@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyspan.kernels import distances, matching, outline, traversal
-from tallyspan.kernels.batches import distinct, take
+from tallyspan.kernels.batches import concat, distinct, take
 from tests import brute_force
 
 examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -33,8 +33,13 @@ def cut(block, n_parts):
     return [take(block, slice(part, None, n_parts)) for part in range(min(n_parts, len(block["id"])))]
 
 
+def tiles(block, n_parts):
+    parts = cut(block, n_parts)
+    return [(part, None) for part in parts] + list(combinations(parts, 2))
+
+
 @examples
-@given(blocks())
+@given(blocks(max_size=420))
 def test_screened_search_finds_the_first_best_partner(block):
     a, b = block["v"], block["v"][::-2]
     exact = np.array([[brute_force.d2(x, y) for y in b.tolist()] for x in a.tolist()])
@@ -44,24 +49,23 @@ def test_screened_search_finds_the_first_best_partner(block):
 
 def test_search_over_more_partners_than_fit_in_a_strip():
     generator = np.random.default_rng(0)
-    a, b = generator.integers(0, 30, (200, 2)) / 10, generator.integers(0, 30, (2500, 2)) / 10
+    a, b = generator.integers(0, 30, (300, 2)) / 10, generator.integers(0, 90, (2500, 2)) / 10
     exact = distances.squared_distance_matrix(a, b)
     assert np.array_equal(distances.nearest(a, b)[0], exact.argmin(axis=1))
     assert np.array_equal(distances.farthest(a, b)[0], exact.argmax(axis=1))
 
 
 @examples
-@given(blocks())
+@given(blocks(max_size=420))
 def test_tile_sums_add_up_to_the_whole(block):
-    parts = cut(block, 2)
-    sums = [distances.sum_distances(part) for part in parts] + [distances.sum_distances(*two) for two in combinations(parts, 2)]
+    sums = [distances.sum_distances(*tile) for tile in tiles(block, 2)]
     expected = [d2 for _, _, d2 in brute_force.pairs(as_dict(block))]
     assert max(tile["max_d2"][0] for tile in sums) == max(expected, default=0.0)
     assert math.isclose(sum(tile["total"][0] for tile in sums), math.fsum(map(math.sqrt, expected)), rel_tol=1e-11)
 
 
 @examples
-@given(blocks(), st.integers(1, 9))
+@given(blocks(max_size=300), st.sampled_from([1, 2, 3, 8, 69, 250]))
 def test_greedy_selection(block, k):
     picks = matching.pick_diverse(block, len(block["id"]), k)
     assert picks["id"].tolist() == brute_force.greedy_selection(as_dict(block), k)
@@ -70,9 +74,7 @@ def test_greedy_selection(block, k):
 @examples
 @given(blocks(), st.sampled_from([2, 4, 8]), st.integers(1, 5))
 def test_tiles_report_every_pair_that_gets_picked(block, k, n_parts):
-    parts, depth = cut(block, n_parts), matching.depth_for(k)
-    tiles = [(part, None) for part in parts] + list(combinations(parts, 2))
-    reports = [matching.contending_pairs(*tile, depth) for tile in tiles]
+    reports = [matching.contending_pairs(*tile, matching.depth_for(k)) for tile in tiles(block, n_parts)]
     reported = {pair for report in reports for pair in zip(report["i"].tolist(), report["j"].tolist())}
     if len(block["id"]) > k:
         picks = brute_force.greedy_selection(as_dict(block), k)
@@ -94,21 +96,22 @@ def test_thinning_leaves_little_more_than_the_hull():
 
 
 @examples
-@given(blocks(), st.sampled_from([1, 2, 9, 100]), st.integers(1, 4))
-def test_guesses_settle_on_the_traversal_and_never_confirm_a_wrong_step(block, k, n_parts):
+@given(blocks(), st.sampled_from([1, 2, 9, 64, 65, 100, 200]), st.integers(1, 4), st.booleans())
+def test_guesses_settle_on_the_traversal_and_never_confirm_a_wrong_step(block, k, n_parts, only_the_best):
     expected = [id_ for id_, _ in brute_force.traversal(as_dict(block), k)]
     guess, settled, n_passes = None, False, 0
     while not settled:
-        nominees = [traversal.nominate(part, guess, k) for part in cut(block, n_parts)]
-        # Only the best nominee of each step is passed on, the least that the proof relies on.
-        pool = {name: np.concatenate([some[name] for some in nominees]) for name in nominees[0]}
-        pool = take(pool, np.lexsort((pool["id"], -pool["score"])))
-        pool = take(pool, np.unique(pool["step"], return_index=True)[1])
-        (guess,), (n_certain,), (settled,) = traversal.revise(pool, guess, k).values()
+        pool = concat(*(traversal.nominate(part, guess, k) for part in cut(block, n_parts)))
+        if only_the_best:
+            # The best nominee of each step is the least that the proof relies on.
+            pool = take(pool, np.lexsort((pool["id"], -pool["score"])))
+            pool = take(pool, np.unique(pool["step"], return_index=True)[1])
+        guess, settled = traversal.revise(pool, guess, k)
+        certain = guess["id"][guess["certain"]].tolist()
         n_passes += 1
-        assert guess["id"][:n_certain].tolist() == expected[:n_certain]
+        assert certain == expected[: len(certain)]
         assert n_passes <= k
-    assert guess["id"].tolist() == expected
+    assert certain == guess["id"].tolist() == expected
 
 
 @pytest.mark.parametrize("scale", [1e-200, 1e153, 1e200])

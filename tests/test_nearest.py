@@ -18,7 +18,8 @@ def test_ties_go_to_the_smallest_center(spark, either_plan):
     points = shapes.plane()["grid with ties"]
     centers = numbered(np.random.default_rng(0).integers(0, 4, (230, 2)) * 2 - 1, seed=9)
     assigned = nearest.nearest_center(points_frame(spark, points), points_frame(spark, centers))
-    assert rows(assigned, "id", "center", "min_d2") == sorted((i, *brute_force.nearest(v, centers)) for i, v in points.items())
+    expected = sorted((id_, *brute_force.nearest(v, centers)) for id_, v in points.items())
+    assert rows(assigned, "id", "center", "min_d2") == expected
 
 
 def test_few_centers_are_searched_once_without_a_shuffle(spark):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyspan.operators import diameter, farthest, pairs
-from tallyspan.plans.blocks import tiles
+from tallyspan.plans.tiles import tiles
 from tallyspan.settings import BLOCK_BYTES, PRUNE_ABOVE_PAIRS, TILE_POINTS
 from tests import brute_force, shapes
 from tests.support import assert_rows, configured, frame, grouped_points_frame, numbered, points_frame, rows
@@ -70,7 +70,8 @@ def test_shells_rule_out_most_tiles(spark, monkeypatch):
 
 @pytest.mark.parametrize(("k", "picks"), [(1, [0]), (3, [0, 3, 1]), (4, [0, 3, 1, 2]), (5, [0, 1, 2, 3, 4])])
 def test_greedy_selection_by_hand(spark, k, picks):
-    assert rows(farthest.greedy_diverse_subset(points_frame(spark, RECTANGLE), k), "step", "id") == list(enumerate(picks, 1))
+    found = farthest.greedy_diverse_subset(points_frame(spark, RECTANGLE), k)
+    assert rows(found, "step", "id") == list(enumerate(picks, 1))
 
 
 def test_excluded_points_are_left_out(spark):

@@ -7,10 +7,12 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from tallyspan.plans import blocks
+from tallyspan.plans.blocks import pack
+from tallyspan.plans.groups import with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import cached
+from tallyspan.plans.tiles import pack_for_pairs, tiles
 from tallyspan.settings import BROADCAST_BYTES
 from tests.support import LARGE_TABLE_PLANS, configured, frame, physical_plan, rows
 
@@ -24,7 +26,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_plan, skewed, how):
-    table = frame(spark, "key long, note string", [(1, "hot"), (1, "twice"), (3, "cold"), (None, "never"), (-5, "unused")])
+    notes = [(1, "hot"), (1, "twice"), (3, "cold"), (None, "never"), (-5, "unused")]
+    table = frame(spark, "key long, note string", notes)
     assert rows(Lookup(table, ["key"]).join(skewed, how)) == rows(skewed.join(table, "key", how))
 
 
@@ -51,7 +54,7 @@ def test_top_rows_beyond_the_limit_that_spark_trims(skewed):
 
 def test_no_block_holds_a_large_group(spark, skewed):
     with configured(spark, LARGE_TABLE_PLANS):
-        packed = blocks.pack(blocks.with_group(skewed, ["key"]))
+        packed = pack(with_group(skewed, ["key"]))
         split, whole = (rows(some, "group.key", "n_points", "points.id") for some in (packed.split, packed.whole))
     assert {(key, n_points) for key, n_points, _ in split} == {(None, 2000), (1, 1000)}
     assert max(len(ids) for _, _, ids in split) < 150
@@ -60,11 +63,10 @@ def test_no_block_holds_a_large_group(spark, skewed):
 
 def test_tiles_cover_every_pair_once(spark, skewed):
     with configured(spark, LARGE_TABLE_PLANS):
-        packed = blocks.pack_for_pairs(blocks.with_group(skewed.where("id < 70"), []), grow=False)
-        tiles = rows(blocks.tiles(packed.split, packed.n_tiles), "points.id", "others.id")
-    covered = Counter(
-        tuple(sorted(pair)) for ids, others in tiles for pair in (product(ids, others) if others else combinations(ids, 2))
-    )
+        packed = pack_for_pairs(with_group(skewed.where("id < 70"), []), grow=False)
+        tiled = rows(tiles(packed.split, packed.n_tiles), "points.id", "others.id")
+    pairs = (pair for ids, others in tiled for pair in (product(ids, others) if others else combinations(ids, 2)))
+    covered = Counter(tuple(sorted(pair)) for pair in pairs)
     assert covered == Counter(combinations(range(70), 2))
 
 

@@ -83,7 +83,8 @@ def test_rebalanced_partitions_are_even(run, ask):
 def test_random_buckets_spread_every_fleet(run):
     found = run("random_buckets", "fleet", "bucket")
     sizes, fleets = Counter(found), Counter(fleet for fleet, _ in found)
-    assert all(abs(sizes[fleet, bucket] - n / 7) <= 3 * math.sqrt(n) for fleet, n in fleets.items() for bucket in range(7))
+    for fleet, n in fleets.items():
+        assert all(abs(sizes[fleet, bucket] - n / 7) <= 3 * math.sqrt(n) for bucket in range(7))
 
 
 def test_sample_points(run, ask):
@@ -160,5 +161,6 @@ def test_diversity_local_search(run, features):
     total = brute_force.mean_distance(brute_force.subset(features, chosen)) * 28
     assert len(chosen) == 8
     for old in chosen:
-        sums = {id_: sum(brute_force.distance(v, features[kept]) for kept in chosen - {old}) for id_, v in features.items()}
+        kept = [features[id_] for id_ in chosen - {old}]
+        sums = {id_: sum(brute_force.distance(v, other) for other in kept) for id_, v in features.items()}
         assert max(sums[id_] for id_ in set(features) - chosen) - sums[old] <= 0.001 * total

@@ -82,7 +82,9 @@ def test_commands_print_their_report(spark, inbox, capsys, command, content, pri
     assert printed in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["", "word-count 7", "class-count 0 x", "diameter x", "diameter x -1", "diversity x 2 0"])
+@pytest.mark.parametrize(
+    "command", ["", "word-count 7", "class-count 0 x", "diameter x", "diameter x -1", "diversity x 2 0"]
+)
 def test_missing_and_senseless_arguments_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())

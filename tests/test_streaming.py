@@ -1,6 +1,7 @@
 """Streams are fed in increments, restarted after each, and made to fail on both sides of a commit."""
 
 import math
+import os
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -75,6 +76,7 @@ def test_class_files_are_picked_up_while_the_stream_runs(spark, inbox, store_pat
 
     deliver("3.txt", "4\n")
     deliver("4 [copy].txt", "3 a\n")
+    os.utime(inbox / "3.txt", (0, MONDAY.timestamp()))
     counts.stream_class_files(spark, str(inbox), store_path).awaitTermination()
     store = Store(spark, store_path)
     assert rows(store.read("class_counts")) == [("a", 2, True), ("b", 2, False)]
@@ -94,7 +96,7 @@ def test_far_points(spark, replay):
 
 def test_daily_diameter_within_one_percent(spark, replay):
     days = {date(2024, 5, day): group for day, group in enumerate(shapes.plane().values(), start=1)}
-    pickups = [(id_, datetime(2024, 5, day.day, id_ % 24), v) for day, group in days.items() for id_, v in group.items()]
+    pickups = [(id_, datetime(2024, 5, day.day, id_ % 24), v) for day in days for id_, v in days[day].items()]
     with configured(spark, OFF_THE_HOUR_ZONE):
         store = replay(
             "id long, at timestamp, v array<double>",
@@ -146,4 +148,5 @@ def test_diversity_ignores_the_order_of_deliveries(replay):
     )
     coreset = {id_: v for delivery in deliveries for id_, v in brute_force.coreset(delivery, 4, 2).items()}
     assert rows(store.read("coreset"), "id", "v") == sorted(coreset.items())
-    assert rows(store.read("selection"), "step", "id") == list(enumerate(brute_force.greedy_selection(coreset, 4), start=1))
+    picks = brute_force.greedy_selection(coreset, 4)
+    assert rows(store.read("selection"), "step", "id") == list(enumerate(picks, start=1))

@@ -18,7 +18,7 @@ LABELED_LINES = [
     ("9223372036854775808 high", "bad_id", None, None),
     ("1.0 decimal", "bad_id", None, None),
     ("٣ other-digits", "bad_id", None, None),
-    ("4  separator", "bad_id", None, None),
+    ("4\u2028 separator", "bad_id", None, None),
     ("4\t tab", "bad_id", None, None),
     (" 4 leading", "bad_id", None, None),
     ("", "bad_id", None, None),
@@ -27,8 +27,16 @@ LABELED_LINES = [
 ]
 
 # Made up for the test: lines that are points, and deliberately corrupted ones.
-READABLE_POINTS = {"1,2": [1, 2], " +1.5e1 , -.5 ": [15, -0.5], "3.,4,,,": [3, 4], "0.10000000000000000555,1e-999": [0.1, 0]}
-NOT_NUMERIC = ["", " ", ",", "x,y", "1,,2", ",1", "1;2", "NaN,1", "1,-Infinity", "1e999,1", "1d,2", "0x1p3,2", "1 2,3", "1,e"]
+READABLE_POINTS = {
+    "1,2": [1, 2],
+    " +1.5e1 , -.5 ": [15, -0.5],
+    "3.,4,,,": [3, 4],
+    "0.10000000000000000555,1e-999": [0.1, 0],
+}
+NOT_NUMERIC = [
+    *["", " ", ",", "x,y", "1,,2", ",1", "1;2", "1 2,3", "1,e"],
+    *["NaN,1", "1,-Infinity", "1e999,1", "1d,2", "0x1p3,2"],
+]
 WRONG_WIDTH = ["1", "1,2,3", ",".join(["7"] * 3000)]
 
 
@@ -39,7 +47,7 @@ def write_lines(path, lines, ending="\n"):
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_line_numbers_ignore_splits_and_line_endings(spark, tmp_path, ending):
     files = {
-        "a b+c%41é[1].txt": [f' "line"\\ {number}\t  ' * (number % 3) for number in range(70)],
+        "a b+c%41é[1].txt": [f' "line"\\ {number}\t\u2028 ' * (number % 3) for number in range(70)],
         "z.txt": ["x" * 400, "", "", "same", "same"],
     }
     for name, lines in files.items():
@@ -52,7 +60,8 @@ def test_line_numbers_ignore_splits_and_line_endings(spark, tmp_path, ending):
 
 def test_compressed_files_and_a_last_line_without_ending(spark, either_plan, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"one\ntwo"))
-    assert rows(text_files.read_documents(spark, str(tmp_path))) == [(1, "a.txt.gz", 1, "one"), (2, "a.txt.gz", 2, "two")]
+    documents = text_files.read_documents(spark, str(tmp_path))
+    assert rows(documents) == [(1, "a.txt.gz", 1, "one"), (2, "a.txt.gz", 2, "two")]
 
 
 def test_labeled_lines(spark, tmp_path):

@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_rows, frame, physical_plan, rows
 
 # Made up for the test: odd spacing, a decomposed accent, a line separator and a character above U+FFFF.
-TEXTS = ["a bb a", "a  cccccccccc ", "", "  ", " A", "x\ty", None, "é é 𝐙 p q r\ns  ", "a bb a"]
+TEXTS = ["a bb a", "a  cccccccccc ", "", "  ", " A", "x\ty", None, "é e\u0301 𝐙 p\u2028q r\ns\u00a0 ", "a bb a"]
 COUNTS = Counter(word for text in TEXTS for word in brute_force.words(text))
 
 
@@ -76,7 +76,8 @@ def test_vocabulary_without_words(spark, texts):
 
 
 def test_word_lengths(spark):
-    assert rows(words.word_length_distribution(documents_of(spark, ["a a 𝐙  bb"]))) == [(0, 1, 1), (1, 2, 3), (2, 1, 1)]
+    lengths = words.word_length_distribution(documents_of(spark, ["a a 𝐙  bb"]))
+    assert rows(lengths) == [(0, 1, 1), (1, 2, 3), (2, 1, 1)]
 
 
 def test_top_words_break_ties_by_code_point(spark):
@@ -97,7 +98,8 @@ def test_a_document_counts_once_per_label(spark, either_plan):
 
 
 def test_disputed_and_missing_labels_do_not_train(spark):
-    records = frame(spark, "record_id long, label string", [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "A"), (3, None)])
+    labelings = [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "A"), (3, None)]
+    records = frame(spark, "record_id long, label string", labelings)
     assert rows(undisputed_labels(records)) == [(1, "a")]
 
 
