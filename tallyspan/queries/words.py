@@ -15,7 +15,7 @@ from tallyspan.sources.tables import read_table
 
 def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of documents in the corpus."""
-    return partitions.row_count(read_table(spark, data_dir, "corpus_lines"))
+    return partitions.row_count(_corpus(spark, data_dir))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's frequency table, after evening out the documents over the shuffle partitions."""
-    return words.word_count_partitioned(read_table(spark, data_dir, "corpus_lines"), shuffle_partitions(spark))
+    return words.word_count_partitioned(_corpus(spark, data_dir), shuffle_partitions(spark))
 
 
 def word_count_salted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for the documents whose label is missing or disputed, learned from the words of the others."""
-    corpus = _corpus(spark, data_dir).select("doc_id", "text")
+    corpus = read_table(spark, data_dir, "corpus_lines", use_all_cores=True).select("doc_id", "text")
     labels = materialize(undisputed_labels(read_table(spark, data_dir, "class_records")))
     store_path = fresh_path(spark, "word-model")
     train_word_model(corpus.join(labels, "doc_id"), store_path)
@@ -101,7 +101,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines", use_all_cores=True)
+    return read_table(spark, data_dir, "corpus_lines")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,9 @@ def commit_batches(
     The batch's number is committed together with its tables, so a batch that Spark replays after a failure is
     recognized. The store must have been begun with the same ``parameters``.
     """
-    Store(stream.sparkSession, store_path).require_parameters(**parameters)
+    store = Store(stream.sparkSession, store_path).require_parameters(**parameters)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, store_path).require_parameters(**parameters)
         if batch_id <= store.notes.get("batch_id", -1):
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from tallyspan.cli import named_queries
-from tallyspan.queries import distances_sql, shared_sql, words_sql
+from tallyspan.operators.farthest import farthest_pair, greedy_diverse_subset
+from tallyspan.operators.pairs import average_pairwise_distance
+from tallyspan.operators.traversal import k_center
+from tallyspan.queries import distances_sql, inputs, shared_sql, words_sql
 from tests import brute_force
 from tests.support import assert_matches_sql, data_dir, physical_plan, rows, run_sql
 
@@ -48,6 +51,30 @@ def test_query_matches_its_sql_without_slow_operators(spark, folder, name):
     assert not any(operator in plan for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
+def test_known_answers_for_the_sample_embeddings(spark, folder):
+    embeddings = inputs.embeddings(spark, folder)
+    assert rows(farthest_pair(embeddings)) == [(500, 139, 220, pytest.approx(1.759898))]
+    assert rows(average_pairwise_distance(embeddings)) == [(500, 124_750, pytest.approx(1.411115))]
+
+    centers = rows(k_center(embeddings, 8, first_id=497), "step", "id")
+    assert centers == list(enumerate([497, 252, 474, 45, 320, 485, 177, 171], start=1))
+    picks = rows(greedy_diverse_subset(embeddings, 8), "step", "id", "avg_distance")
+    assert [id_ for _, id_, _ in picks] == [139, 220, 291, 412, 231, 357, 415, 463]
+    assert picks[0][2] == pytest.approx(1.475609)
+
+
+@pytest.mark.parametrize(
+    "name", ["tokenize_documents", "document_term_counts", "random_buckets", "probe_distances", "nearest_station"]
+)
+def test_row_by_row_queries_do_not_shuffle(spark, folder, name):
+    assert "Exchange" not in physical_plan(QUERIES[name](spark, folder))
+
+
+def test_filters_and_columns_reach_the_scan(spark, folder):
+    plan = physical_plan(QUERIES["most_frequent_class"](spark, folder))
+    assert "PushedFilters: [IsNotNull(label)]" in plan and "ReadSchema: struct<label:string>" in plan
+
+
 def test_word_count_salted(run, ask):
     found = run("word_count_salted")
     expected = ask(f"SELECT word, sum(n)::BIGINT, count(*) FROM ({words_sql.DOCUMENT_TERM_COUNTS}) GROUP BY word")

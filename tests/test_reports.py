@@ -105,6 +105,21 @@ def test_commands_explain_their_failure(spark, point_files, capsys, command, com
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("load-documents", "documents"),
+        ("load-labeled", "records"),
+        ("load-points", "points"),
+        ("watch-classes", "class_counts"),
+    ],
+)
+def test_commands_that_fill_a_store(spark, inbox, store_path, command, table):
+    (inbox / "input.txt").write_text("1 ,2\n")
+    assert main([command, str(inbox), store_path]) == 0
+    assert Store(spark, store_path).read(table).count() == 1
+
+
 def test_a_named_query_from_the_command_line(spark, store_path):
     assert main(["query", "k_center", data_dir("sf0.001"), "--output", store_path]) == 0
     assert spark.read.parquet(store_path).count() == 8

@@ -60,6 +60,16 @@ def test_late_rows_correct_their_utc_hour(spark, replay):
     assert rows(store.read("hourly_counts")) == [(MONDAY, "", 1), (MONDAY, "a", 2), (much_later, "a", 1)]
 
 
+def test_a_maximum_delay_closes_old_hours(replay):
+    much_later = MONDAY + timedelta(days=400)
+    store = replay(
+        "label string, labeled_at timestamp",
+        [[("a", MONDAY), ("a", much_later)], [("a", MONDAY), ("a", much_later)]],
+        lambda stream, path: counts.stream_hourly_class_counts(stream, path, max_delay="30 days"),
+    )
+    assert rows(store.read("hourly_counts")) == [(MONDAY, "a", 1), (much_later, "a", 2)]
+
+
 def test_class_files_are_picked_up_while_the_stream_runs(spark, inbox, store_path, tmp_path):
     def deliver(name, text):
         (tmp_path / name).write_text(text)

@@ -36,6 +36,12 @@ def test_far_fewer_passes_than_centers(spark):
     assert 2 < len(passes) <= 10
 
 
+def test_losing_the_cached_blocks_between_passes_changes_nothing(spark):
+    points = points_frame(spark, CITY).repartition(3)
+    centers = traversal.k_center(points, 70, on_confirmed=lambda _: spark.catalog.clearCache())
+    assert rows(centers, "step", "id", "gap") == steps(brute_force.traversal(CITY, 70))
+
+
 def test_a_seed_fixes_the_start_whatever_the_layout(spark, either_plan):
     points = points_frame(spark, CITY)
     found = rows(traversal.k_center(points, 6, seed=5), "step", "id", "gap")
