@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.text import words
 from tallyspan.functions.vectors import per_dimension, projections
+from tallyspan.kernels.distances import sum_distances
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.pairs import pair_count
 from tallyspan.operators.words import occurrences
+from tallyspan.plans.blocks import map_blocks, pack
 from tallyspan.plans.groups import group_keys, width_of, with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
@@ -21,6 +23,8 @@ from tallyspan.plans.reuse import materialize
 _DIRECTIONS = 8
 _BIN_GROWTH = 1.03
 
+_MIN_BLOCK_SIZE = 8
+
 # 2 ** 15 registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
 
@@ -40,7 +44,7 @@ def average_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     accounted for as well as the crowd, which a sample of pairs could not promise.
     """
     if width_of(points) != 2:
-        raise ValueError("the estimate needs points with 2 coordinates")
+        raise ValueError("this estimate needs points with 2 coordinates; average_distance_in_blocks takes any")
     rows = with_group(points, by)
     centroids = rows.groupBy("group").agg(per_dimension("avg", "v", 2).alias("centroid"))
     x, y = (F.col("v")[dim] - F.col("centroid")[dim] for dim in (0, 1))
@@ -67,6 +71,27 @@ def average_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return bins.groupBy(*by, "n_points").agg(pair_count("n_points").alias("n_pairs"), mean.alias("avg_distance"))
 
 
+def average_distance_in_blocks(points: DataFrame, by: Sequence[str] = (), block_size: int = 256) -> DataFrame:
+    """``n_points, n_pairs, n_measured, avg_distance`` for points of any width, in linear time. Runs jobs.
+
+    Each group is split at random into blocks, and only the ``n_measured`` pairs within a block are visited.
+    Since every point takes part about equally often, the standard error is roughly that of as many random
+    pairs, or less. A group that fits in one block gets its exact mean.
+    """
+    if block_size < _MIN_BLOCK_SIZE:
+        raise ValueError(f"block_size must be at least {_MIN_BLOCK_SIZE}, got {block_size}")
+    packed = pack(with_group(points, by), capacity=block_size)
+    blocks = packed.whole if packed.split is None else packed.whole.unionByName(packed.split, allowMissingColumns=True)
+    sized = blocks.withColumn("size", F.size("points.id"))
+    return (
+        map_blocks(sized, sum_distances, ["points"], ["total double"], ["group", "n_points", "size"])
+        .groupBy(*group_keys(by), "n_points", pair_count("n_points").alias("n_pairs"))
+        .agg(F.sum(pair_count("size")).alias("n_measured"), F.sum("total").alias("total"))
+        .withColumn("avg_distance", F.try_divide("total", "n_measured"))
+        .drop("total")
+    )
+
+
 def coverage_quantiles(
     points: DataFrame, centers: DataFrame, quantiles: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:

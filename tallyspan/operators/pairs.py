@@ -38,7 +38,7 @@ def spread(points: DataFrame, by: Sequence[str] = (), max_group_size: int | None
     """``n_points, diameter, avg_distance`` of every group that has a point, both exact. Runs jobs.
 
     Each tile is reduced to two numbers inside its task. For the diameter alone, ``farthest.farthest_pair``
-    does far less work, and ``estimates.average_distance`` estimates the mean in linear time.
+    does far less work, and ``estimates`` approximates the mean in linear time.
     """
     rows = with_group(points, by)
     blocks = pack_for_pairs(rows, max_group_size)

@@ -118,3 +118,9 @@ def class_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance between two pickups of each fleet, within 3%."""
     return estimates.average_distance(inputs.pickups(spark, data_dir, "fleet"), ["fleet"])
+
+
+def approx_class_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated mean distance between two feature vectors of each class, in linear time."""
+    labeled = inputs.features(spark, data_dir, "label").where("label IS NOT NULL")
+    return estimates.average_distance_in_blocks(labeled, ["label"])

@@ -27,6 +27,18 @@ def test_average_distance_refuses_other_widths(spark):
         estimates.average_distance(points_frame(spark, {1: [1, 2, 3]}))
 
 
+def test_average_distance_from_random_blocks(spark, either_plan):
+    generator = np.random.default_rng(0)
+    two_clouds = generator.normal(size=(900, 5)) + np.repeat([[0], [4]], [600, 300], axis=0)
+    groups = {"large": dict(enumerate(two_clouds.tolist())), None: numbered(two_clouds[:30]), "one": {-1: [0] * 5}}
+    small, large, one = rows(estimates.average_distance_in_blocks(grouped_points_frame(spark, groups), ["key"], 64))
+
+    assert small == (None, 30, 435, 435, pytest.approx(brute_force.mean_distance(groups[None])))
+    assert one == ("one", 1, 0, 0, None)
+    assert large[:3] == ("large", 900, 404_550) and large[3] < 404_550 / 10
+    assert large[4] == pytest.approx(brute_force.mean_distance(groups["large"]), rel=0.01)
+
+
 def test_coverage_quantiles_are_real_distances_of_nearly_the_right_rank(spark):
     points = spark.range(1, 100_001).repartition(16).selectExpr("id", "array(double(id), 0d) AS v")
     found = estimates.coverage_quantiles(points, points_frame(spark, {1: [0, 0]}), {"half": 0.5, "most": 0.99}).first()

@@ -138,6 +138,12 @@ def test_approx_average_distance(run, ask):
     assert found == pytest.approx(means, rel=0.03)
 
 
+def test_approx_class_distance(run, ask):
+    exact = dict(ask(f"SELECT label, coalesce(avg_distance, 0) FROM ({distances_sql.CLASS_SPREAD})"))
+    found = {label: mean or 0 for label, mean in run("approx_class_distance", "label", "avg_distance")}
+    assert found == pytest.approx(exact, rel=0.01)
+
+
 def test_diameter_sampled(run, features):
     found = run("diameter_sampled", "vec_id", "reach")
     assert len(found) == 8
