@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         "n_partitions": {"metavar": "K", "type": _positive, "help": "the number of partitions"},
         "k": {"type": _positive, "help": "the number of points to choose"},
         "n_buckets": {"metavar": "L", "type": _positive, "help": "the number of coreset buckets"},
-        "name": {"metavar": "NAME", "choices": sorted(named_queries()), "help": "one of %(choices)s"},
+        "name": {"metavar": "NAME", "choices": sorted(named_queries()), "help": "one of the queries below"},
         "data_dir": {"metavar": "DATA_DIR", "help": "the folder of Parquet tables"},
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random choices"},
         "--quarantine": {"metavar": "STORE", "help": "where to keep malformed lines"},
@@ -58,13 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyspan", description="Frequency and spread analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, job: Callable, summary: str, usage: str) -> None:
-        command = commands.add_parser(name, help=summary, description=summary)
+    def add(name: str, job: Callable, summary: str, usage: str, epilog: str | None = None) -> None:
+        command = commands.add_parser(
+            name, help=summary, description=summary, epilog=epilog, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for option in usage.split():
             command.add_argument(option, **options[option])
 
     malformed = "--quarantine --strict"
+    catalogue = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
     add("word-count", reports.word_count_report, "report on the words of documents", "n_partitions paths")
     add("class-count", reports.class_count_report, "count the classes of records", f"n_partitions paths {malformed}")
     add("diameter", reports.diameter_report, "find the largest distance", f"paths k --seed {malformed}")
@@ -73,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-labeled", loading.load_labeled, "load new files of labeled records", "folder store_path --strict")
     add("load-points", loading.load_points, "load new files of points", "folder store_path --strict")
     add("watch-classes", _watch_classes, "keep class counts current as files arrive", "folder store_path --interval")
-    add("query", _run_query, "run a named query on Parquet tables", "name data_dir --output")
+    add("query", _run_query, "run a named query on Parquet tables", "name data_dir --output", catalogue)
     return parser
 
 

@@ -7,25 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.operators.classes import class_count, current_labels
+from tallyspan.operators.classes import current_labels, sum_class_counts
 from tallyspan.operators.coresets import partition_coreset
 from tallyspan.operators.words import occurrences
+from tallyspan.plans.reuse import materialize
 from tallyspan.sources.store import Draft, Store
 
 
 def merge_word_counts(documents: DataFrame, store_path: str) -> DataFrame:
     """Add whole deliveries to the table ``word_counts`` and return it: ``word, n, first_batch, last_batch``.
 
-    Deliveries that are merged already are skipped.
+    Only the words of the new deliveries are written. Deliveries that are merged already are skipped.
     """
 
+    def add_up(partial: DataFrame) -> DataFrame:
+        totals = partial.groupBy("word").agg(F.sum("n"), F.min("first_batch"), F.max("last_batch"))
+        return totals.toDF(*partial.columns)
+
     def merge(new: DataFrame, draft: Draft) -> None:
-        added = occurrences(new, ["batch_no"]).selectExpr(
-            "word", "1L AS n", "batch_no AS first_batch", "batch_no AS last_batch"
-        )
-        totals = F.sum("n"), F.min("first_batch"), F.max("last_batch")
-        merged = draft.together_with("word_counts", added).groupBy("word").agg(*totals)
-        draft.replace("word_counts", merged.toDF(*added.columns))
+        each = occurrences(new, ["batch_no"])
+        counts = add_up(each.selectExpr("word", "1L AS n", "batch_no AS first_batch", "batch_no AS last_batch"))
+        if "word_counts" in draft:
+            added = materialize(counts)
+            counts = add_up(added.unionByName(draft.read_matching("word_counts", added)))
+        draft.upsert("word_counts", counts, ["word"])
 
     store = Store(documents.sparkSession, store_path)
     return _merge_new_deliveries(documents, store, merge).read("word_counts")
@@ -34,13 +39,16 @@ def merge_word_counts(documents: DataFrame, store_path: str) -> DataFrame:
 def upsert_labels(records: DataFrame, store_path: str) -> Store:
     """Bring the tables ``labels``, each record's current label, and ``class_counts`` up to date.
 
-    The latest labeling wins whenever it arrives, so rows may come in any order and any number of times.
+    The latest labeling wins whenever it arrives, so rows may come in any order and any number of times. Only
+    the records that they mention are written, and the counts move by the difference that this makes.
     """
     store = Store(records.sparkSession, store_path)
+    offered = records.select("record_id", "label", "labeled_at", "batch_no")
+    before = materialize(store.read_matching("labels", offered))
     with store.commit() as draft:
-        labelings = draft.together_with("labels", records.select("record_id", "label", "labeled_at", "batch_no"))
-        draft.replace("labels", current_labels(labelings))
-        draft.replace("class_counts", class_count(draft.read("labels")))
+        after = draft.upsert("labels", current_labels(offered.unionByName(before)), ["record_id"])
+        changes = after.selectExpr("label", "1L AS n").unionByName(before.selectExpr("label", "-1L AS n"))
+        draft.replace("class_counts", sum_class_counts(draft.together_with("class_counts", changes)).where("n > 0"))
     return store
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspan.plans.joins import union_all
+from tallyspan.plans.joins import Lookup, union_all
+from tallyspan.plans.reuse import materialize
 from tallyspan.sources.filesystem import SharedPath
 
 # Upserts write only the changed rows, and are folded into one folder once there are this many.
@@ -46,17 +47,36 @@ class Snapshot:
         """The rows of a table. Later commits do not change what the returned DataFrame reads."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name!r}")
-        table = self._tables[name]
-        reader = self.spark.read.schema(T.StructType.fromJson(table["schema"]))
-        paths = [f"{self.root}/{name}/{folder}" for folder in table["folders"]]
-        if table["keys"] and len(paths) > 1:
-            return _newest_per_key([reader.parquet(path) for path in paths], table["keys"])
-        return reader.parquet(*paths)
+        keys, folders = self._tables[name]["keys"], self._folders(name)
+        return _newest_per_key(self._layers(name), keys) if keys and len(folders) > 1 else self._scan(name, folders)
+
+    def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of an upserted table whose non-null keys occur in ``rows``. Runs jobs.
+
+        Before the table exists, these are none, with the columns of ``rows``.
+        """
+        if name not in self:
+            return rows.limit(0)
+        keys = self._tables[name]["keys"]
+        wanted = Lookup(materialize(rows.select(*keys).distinct()), keys)
+        return _newest_per_key(wanted.join(self._layers(name)), keys)
 
     def together_with(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, and the same columns of the table if it exists."""
         return rows.unionByName(self.read(name).select(*rows.columns)) if name in self else rows
 
+    def _folders(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self else []
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType.fromJson(self._tables[name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+
+    def _layers(self, name: str) -> DataFrame:
+        """All rows ever written, with ``_layer``, which is higher for later writes."""
+        folders = enumerate(self._folders(name))
+        return union_all(self._scan(name, [folder]).withColumn("_layer", F.lit(layer)) for layer, folder in folders)
+
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is committed."""
@@ -69,15 +89,12 @@ class Draft(Snapshot):
         """Add ``rows`` to the table."""
         self._write(name, rows, self._folders(name))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows``, each superseding the stored row with the same ``keys``."""
-        if len(self._folders(name)) < _MAX_UPSERT_FOLDERS:
-            self._write(name, rows, self._folders(name), keys)
-        else:
-            self._write(name, _newest_per_key([self.read(name), rows], keys), [], keys)
-
-    def _folders(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if name in self else []
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``rows``, each superseding the stored row with the same ``keys``. Returns them as written."""
+        if len(self._folders(name)) >= _MAX_UPSERT_FOLDERS:
+            self._write(name, self.read(name), [], keys)
+        self._write(name, rows, self._folders(name), keys)
+        return self._scan(name, self._folders(name)[-1:])
 
     def _write(self, name: str, rows: DataFrame, earlier: list[str], keys: Sequence[str] = ()) -> None:
         folder = f"{self.version}-{uuid.uuid4().hex[:12]}"
@@ -117,8 +134,7 @@ class Store(Snapshot):
         return self
 
 
-def _newest_per_key(oldest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    columns = oldest_first[-1].columns
-    layers = (rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(oldest_first))
+def _newest_per_key(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = layers.drop("_layer").columns
     newest = (F.max_by(name, "_layer").alias(name) for name in columns if name not in keys)
-    return union_all(layers).groupBy(*keys).agg(*newest).select(*columns)
+    return layers.groupBy(*keys).agg(*newest).select(*columns)

@@ -40,6 +40,8 @@ def test_upserts_keep_the_newest_row_of_each_key(spark, reopen, monkeypatch):
         expected |= changes
         found = rows(reopen().read("values"))
         assert dict(found) == expected and len(found) == len(expected)
+    asked = frame(spark, "key string", [("b",), ("b",), ("unknown",)])
+    assert rows(reopen().read_matching("values", asked)) == [("b", 5)]
 
 
 def test_readers_keep_their_version(spark, reopen):
