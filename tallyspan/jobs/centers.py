@@ -20,20 +20,19 @@ def resume_k_center(points: DataFrame, k: int, store_path: str) -> DataFrame:
     """
     require_positive(k=k)
     store = Store(points.sparkSession, store_path)
-    n_saved = store.read("centers").count() if "centers" in store else 0
+    saved = store.read("centers") if "centers" in store else points.limit(0)
+    n_saved = saved.count()
 
     def save(confirmed: DataFrame) -> None:
         with store.commit() as draft:
             draft.append("centers", confirmed.withColumn("step", F.col("step") + n_saved).drop("n_points").coalesce(1))
 
-    if not n_saved:
-        none_or_all = k_center(points, k, on_confirmed=save)
-        if "centers" not in store:
-            save(none_or_all)
-    elif n_saved < k:
-        saved = store.read("centers")
+    if n_saved < k:
         untaken = Lookup(saved.select("id"), ["id"]).join(points, "left_anti")
-        extend_centers(untaken, saved, k - n_saved, on_confirmed=save)
+        added = extend_centers(untaken, saved, k - n_saved, on_confirmed=save)
+        if "centers" not in store:
+            # There are no points, so the table is empty.
+            save(added)
     return store.read("centers").where(F.col("step") <= k)
 
 

@@ -18,14 +18,10 @@ _RADIUS_SEARCH_STEPS = 12
 
 
 def cluster_sums(points: Block, centers: np.ndarray) -> Block:
-    """Per center: its ``n_points``, their ``cost``, and the sum of their offsets from it as ``v``."""
+    """The cells of a matrix with a row per center: its number of points, their cost, and their summed offsets."""
     cluster, d2 = nearest(points["v"], centers)
-    return {
-        "cluster": np.arange(len(centers)),
-        "n_points": np.bincount(cluster, minlength=len(centers)),
-        "cost": np.bincount(cluster, d2, len(centers)),
-        "v": _sum_by(cluster, points["v"] - centers[cluster], len(centers)),
-    }
+    sums = _sum_by(cluster, np.column_stack([np.ones(len(d2)), d2, points["v"] - centers[cluster]]), len(centers))
+    return {"cell": np.arange(sums.size), "total": sums.ravel()}
 
 
 def summarize(points: Block, seed: int) -> Block:

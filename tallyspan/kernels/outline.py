@@ -9,19 +9,20 @@ from tallyspan.kernels.matching import depth_for
 
 _WORTH_THINNING = 64
 
-# Points this close to the hull, relative to the size of the coordinates, might tie with it in floating
-# point and are kept.
-_MARGIN = 1e-7
+# Points this close to the hull, relative to the largest coordinate anywhere, are kept. Their distances might
+# tie with those of the hull in floating point.
+_MARGIN = 1e-13
 
 # Any chain of real points gives a safe outline, so straightening it may stop early.
 _MAX_STRAIGHTENINGS = 64
 
 
-def thin(points: Block, k: int) -> Block:
+def thin(points: Block, k: int, extent: float) -> Block:
     """Drop points that no greedy selection of ``k`` can pick, moving their ``weight`` to a kept point.
 
     These are all but the first ``k`` of coincident points and, in the plane, points that lie inside more
     nested convex hulls than the selection can break. The ``k`` smallest ids stay, for an odd last pick.
+    No coordinate in any block may exceed ``extent`` in size.
     """
     coordinates = points["v"]
     weight = points.get("weight", np.ones(len(coordinates), dtype=np.int64))
@@ -31,11 +32,12 @@ def thin(points: Block, k: int) -> Block:
     order = np.lexsort(coordinates.T[::-1])
     keep = np.ones(len(order), dtype=bool)
     keep[order[k:]] = (coordinates[order[k:]] != coordinates[order[:-k]]).any(axis=1)
-    if coordinates.shape[1] == 2:
+    # Beyond this range of sizes, squared distances may underflow or overflow, and then tie.
+    if coordinates.shape[1] == 2 and 1e-100 < extent < 1e100:
         inner = order[keep[order]]
         for _ in range(depth_for(k)):
             if len(inner):
-                inner = inner[_well_inside(*coordinates[inner].T)]
+                inner = inner[_well_inside(*coordinates[inner].T, _MARGIN * extent)]
         keep[inner] = False
     keep[:k] = True
 
@@ -44,14 +46,10 @@ def thin(points: Block, k: int) -> Block:
     return kept
 
 
-def _well_inside(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _well_inside(x: np.ndarray, y: np.ndarray, margin: float) -> np.ndarray:
     """Which points, sorted by ``x`` and then ``y``, lie inside their convex hull by the margin."""
     first = np.flatnonzero(np.diff(x, prepend=-np.inf))
     last = np.append(first[1:], len(x)) - 1
-    margin = _MARGIN * max(np.abs(x).max(), np.abs(y).max())
-    if not np.finfo(float).tiny < margin * margin < np.sqrt(np.finfo(float).max):
-        return np.zeros(len(x), dtype=bool)
-
     inside = np.ones(len(x), dtype=bool)
     for height, top in ((y, last), (-y, first)):
         chain = _upper_chain(x[top], height[top])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
 from tallyspan.functions.draws import uniform
-from tallyspan.functions.vectors import per_dimension
-from tallyspan.kernels.batches import Block, to_block
+from tallyspan.kernels.batches import to_block
 from tallyspan.kernels.clustering import centers_despite_outliers, cluster_sums
 from tallyspan.operators.coresets import partition_coreset
 from tallyspan.operators.nearest import coverage, nearest_center
@@ -53,16 +52,17 @@ def k_means(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame
 
     A center without points stays. Returns ``cluster_no, v, n_points, cost``, numbered in the order of
     ``step``; the cost is the sum of squared distances of the points nearest to the final center. Tasks
-    send only one row of sums per center.
+    send only their sums for each center.
     """
     fields = ["cluster_no int", points.schema["v"], "n_points long, cost double"]
     means = to_block(centers.select("step", "v").toArrow().sort_by("step"))["v"]
     with cached(pack_in_place(points.select("id", "v"))) as blocks:
-        sums = _sum_clusters(blocks, means)
+        sizes, costs, offsets = _sum_clusters(blocks, means)
         for _ in range(iterations):
-            means = means + sums["v"] / np.maximum(sums["n_points"], 1)[:, None]
-            sums = _sum_clusters(blocks, means)
-    return from_block(points.sparkSession, {**sums, "cluster_no": np.arange(len(means)) + 1, "v": means}, fields)
+            means = means + offsets / np.maximum(sizes, 1)[:, None]
+            sizes, costs, offsets = _sum_clusters(blocks, means)
+    learned = {"cluster_no": np.arange(len(means)) + 1, "v": means, "n_points": sizes, "cost": costs}
+    return from_block(points.sparkSession, learned, fields)
 
 
 def k_center_with_outliers(points: DataFrame, k: int, n_outliers: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,7 +71,8 @@ def k_center_with_outliers(points: DataFrame, k: int, n_outliers: int, seed: int
     A plain traversal spends its centers on the most remote points. Here the centers are chosen among
     representatives, each weighted by the number of points nearest to it (after Ceccarello, Pietracaprina and
     Pucci, 2019). A longer traversal makes sure that every region is represented, and a sample adds detail
-    where the points are dense. Runs jobs.
+    where the points are dense. With more outliers than that traversal has extra steps, this is a heuristic;
+    ``cluster_sizes_without_outliers`` measures its outcome exactly. Runs jobs.
     """
     require_positive(k=k)
     if n_outliers < 0:
@@ -123,18 +124,11 @@ def flag_outliers(assigned: DataFrame, n_outliers: int) -> DataFrame:
     return banded.where(band != cut.band).withColumn("is_outlier", band > cut.band).unionByName(at_cut).drop("_band")
 
 
-def _sum_clusters(blocks: DataFrame, means: np.ndarray) -> Block:
-    """``n_points``, ``cost`` and the summed offsets ``v`` of each mean's points."""
-    sums = {"n_points": np.zeros(len(means), dtype=np.int64), "cost": np.zeros(len(means)), "v": np.zeros_like(means)}
-    if not len(means):
-        return sums
-    output = ["cluster int, n_points long, cost double, v array<double>"]
-    found = to_block(
-        map_blocks(blocks, partial(cluster_sums, centers=means), ["points"], output, keep=())
-        .groupBy("cluster")
-        .agg(F.sum("n_points"), F.sum("cost"), per_dimension("sum", "v", means.shape[1]))
-        .toDF("cluster", *sums)
-        .toArrow()
-        .sort_by("cluster")
-    )
-    return found if len(found["cluster"]) else sums
+def _sum_clusters(blocks: DataFrame, means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each mean: the number of its points, their cost, and the sum of their offsets from it."""
+    sums = np.zeros((len(means), means.shape[1] + 2))
+    if len(means):
+        cells = map_blocks(blocks, partial(cluster_sums, centers=means), ["points"], ["cell int, total double"], ())
+        totals = to_block(cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow())
+        sums.flat[totals["cell"]] = totals["total"]
+    return sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2:]

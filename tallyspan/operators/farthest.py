@@ -90,8 +90,11 @@ def greedy_diverse_subset(
 def _narrow(rows: DataFrame, k: int, max_group_size: int | None) -> tuple[list[DataFrame], Blocks | None]:
     """Rule out points and tiles. Returns tables of the groups that are down to one block, and any other groups."""
     budget = PRUNE_ABOVE_PAIRS.of(rows.sparkSession)
-    thin, weighted = partial(outline.thin, k=max(k, 2)), [*point_fields(rows), "weight long"]
-    if max_group_size is None and width_of(rows) == 2:
+    use_hull = max_group_size is None and width_of(rows) == 2
+    extent = rows.selectExpr("max(greatest(abs(v[0]), abs(v[1])))").collect()[0][0] if use_hull else None
+    thin = partial(outline.thin, k=max(k, 2), extent=extent or math.inf)
+    weighted = [*point_fields(rows), "weight long"]
+    if use_hull:
         rows = materialize(map_in_place(rows, thin, weighted))
 
     scale = math.ceil(k / _PICKS_PER_TILE_SIZE)

@@ -27,19 +27,6 @@ def build_session(app_name: str = "tallyspan", conf: Mapping[str, str] | None =
     return spark
 
 
-def local_session(app_name: str, cores: int, memory: str) -> SparkSession:
-    """Start a session on this machine, tuned for many short jobs."""
-    conf = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.driver.memory": memory,
-        # Small pages and a fixed young generation keep reusing the same memory instead of growing the heap.
-        "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
-    }
-    return build_session(app_name, conf)
-
-
 @contextmanager
 def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a ``with`` block, apply those SQL settings for which the session has no value of its own."""

@@ -2,29 +2,12 @@
 
 import pytest
 
-from tallyspan.session import build_session
-from tests.support import LARGE_TABLE_PLANS, configured
-
-# The tests run thousands of tiny jobs, so these settings trade throughput for latency.
-LOW_LATENCY = {
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseSerialGC -Xmn512m -XX:MetaspaceSize=1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
-    "spark.buffer.pageSize": "256k",
-    "spark.default.parallelism": "2",
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "10000",
-    "spark.sql.ui.explainMode": "simple",
-}
+from tests.support import LARGE_TABLE_PLANS, configured, start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", **LOW_LATENCY}
-    return build_session("tallyspan tests", conf)
+    return start_session()
 
 
 @pytest.fixture(params=["small-table plans", "large-table plans"])

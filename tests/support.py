@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspan import settings
 from tallyspan.operators.points import as_points
+from tallyspan.session import build_session
 from tallyspan.sources.filesystem import SharedPath
 from tallyspan.sources.tables import SCHEMAS
 
@@ -35,6 +36,23 @@ LARGE_TABLE_PLANS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
 
+# The tests run thousands of tiny jobs, so these settings trade throughput for latency.
+LOW_LATENCY = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "256k",
+    "spark.default.parallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def start_session() -> SparkSession:
+    conf = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", **LOW_LATENCY}
+    return build_session("tallyspan tests", conf)
+
 
 def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -29,6 +29,10 @@ def as_dict(block):
     return dict(zip(block["id"].tolist(), block["v"].tolist()))
 
 
+def extent(block):
+    return np.abs(block["v"]).max()
+
+
 def cut(block, n_parts):
     return [take(block, slice(part, None, n_parts)) for part in range(min(n_parts, len(block["id"])))]
 
@@ -84,7 +88,7 @@ def test_tiles_report_every_pair_that_gets_picked(block, k, n_parts):
 @examples
 @given(blocks(widths=(2, 2, 3), max_size=260), st.integers(2, 7))
 def test_thinning_blocks_keeps_the_selection_and_the_weight(block, k):
-    thinned = distinct(*(outline.thin(part, k) for part in cut(block, 2)))
+    thinned = distinct(*(outline.thin(part, k, extent(block)) for part in cut(block, 2)))
     assert thinned["weight"].sum() == len(block["id"])
     picks = matching.pick_diverse(thinned, len(block["id"]), k)
     assert picks["id"].tolist() == brute_force.greedy_selection(as_dict(block), k)
@@ -92,7 +96,7 @@ def test_thinning_blocks_keeps_the_selection_and_the_weight(block, k):
 
 def test_thinning_leaves_little_more_than_the_hull():
     vectors = np.random.default_rng(0).uniform(size=(50_000, 2))
-    assert len(outline.thin({"id": np.arange(len(vectors)), "v": vectors}, 2)["id"]) < 60
+    assert len(outline.thin({"id": np.arange(len(vectors)), "v": vectors}, 2, 1.0)["id"]) < 60
 
 
 @examples
@@ -118,7 +122,7 @@ def test_guesses_settle_on_the_traversal_and_never_confirm_a_wrong_step(block, k
 def test_distances_that_underflow_or_overflow(scale):
     block = {"id": np.arange(150), "v": np.random.default_rng(0).normal(size=(150, 2)) * scale}
     with np.errstate(over="ignore", invalid="ignore"):
-        picks = matching.pick_diverse(outline.thin(block, 4), 150, 4)
+        picks = matching.pick_diverse(outline.thin(block, 4, extent(block)), 150, 4)
         centers = traversal.traverse(block, 5)
     assert picks["id"].tolist() == brute_force.greedy_selection(as_dict(block), 4)
     assert centers["id"].tolist() == [id_ for id_, _ in brute_force.traversal(as_dict(block), 5)]

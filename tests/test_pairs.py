@@ -74,6 +74,13 @@ def test_greedy_selection_by_hand(spark, k, picks):
     assert rows(found, "step", "id") == list(enumerate(picks, 1))
 
 
+def test_ties_that_only_floating_point_makes(spark):
+    """From far enough away, a whole side of a cloud is equally distant, and an inner point has the smallest id."""
+    cloud, remote = numbered(np.random.default_rng(0).uniform(size=(400, 2))), {1 << 50: [2e15, 0]}
+    found = farthest.farthest_pair(points_frame(spark, cloud).union(points_frame(spark, remote)))
+    assert rows(found, "i", "j") == [tuple(brute_force.greedy_selection(cloud | remote, 2))]
+
+
 def test_excluded_points_are_left_out(spark):
     exclude = frame(spark, "id long", [(0,), (0,), (None,), (77,)])
     assert rows(farthest.farthest_pair(points_frame(spark, RECTANGLE), exclude=exclude)) == [(4, 1, 2, 5.0)]
