@@ -31,11 +31,16 @@ class Lookup:
         self.totals = table.agg(*(total.alias(name) for name, total in totals.items())).collect()[0]
         self.is_small = self.totals.n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, on the left, with the table: by broadcast if it is small, else by a salted shuffle."""
+    def join(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
+        """Join ``rows``, on the left, with the table: by broadcast if it is small, else by a shuffle.
+
+        If the rows may be ``skewed``, the shuffle is salted, which takes a pass over them to find the hot keys.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return _salted_join(rows, self._table, self._keys, how)
+        if skewed:
+            return _salted_join(rows, self._table, self._keys, how)
+        return rows.join(self._table.hint("merge"), self._keys, how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -46,10 +51,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which a key with several partitions' worth of rows is spread over that many."""
     n_partitions = shuffle_partitions(rows.sparkSession)
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    share = max(1.0, (sizes.agg(F.sum("_rows")).first()[0] or 0) / n_partitions)
+    share = max(1.0, rows.count() / n_partitions)
     # Fewer than n_partitions keys can exceed an even share, which bounds the broadcast.
-    hot = sizes.where(F.col("_rows") > share).select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
+    hot = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1"))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
