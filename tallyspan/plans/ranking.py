@@ -54,5 +54,5 @@ def number_rows(rows: DataFrame, run: Sequence[str], **numberings: Sequence[str]
         (F.sum("_rows").over(Window.partitionBy(*restart).orderBy(*run, "_partition")) - F.col("_last")).alias(name)
         for name, restart in numberings.items()
     ]
-    shifted = Lookup(materialize(runs.select(*markers, *shifts)), markers).join(rows)
+    shifted = Lookup(materialize(runs.select(*markers, *shifts)), markers).join(rows, skewed=False)
     return shifted.withColumns({name: F.col(name) + F.col("_at") for name in numberings}).drop(*markers, "_at")
