@@ -59,7 +59,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     spans = F.transform(F.filter("chunks", goes), lambda chunk: chunk.dropFields("is_copy"))
     removed = unused_name(docs, "removed")
-    planned = checked.select("row.*", F.coalesce(spans, F.array()).alias(removed))
+    planned = checked.select("row", F.coalesce(spans, F.array()).alias(removed)).select("row.*", removed)
     text = F.when(F.size(removed) > 0, _without(F.col("text"), F.col(removed))).otherwise(F.col("text"))
     return with_fields(planned, F.struct(text.alias("text"), F.col(removed).alias("removed_lines"))).drop(removed)
 

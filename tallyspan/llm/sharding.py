@@ -58,7 +58,7 @@ def number_globally(rows: DataFrame) -> tuple[DataFrame, int]:
         ranked = hashed.join(F.broadcast(ranges), "range").withColumn("place", F.col("before") + within)
 
     number = unused_name(rows, "number")
-    numbered = ranked.select("row.*", (F.col("place") - 1).alias(number))
+    numbered = ranked.select("row", (F.col("place") - 1).alias(number)).select("row.*", number)
     return numbered.withColumn("row_number", F.col(number)).drop(number), n_rows
 
 
