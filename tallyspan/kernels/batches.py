@@ -73,6 +73,25 @@ def apply_kernel(
                 results, lengths, pending = [], [], 0
 
 
+def form_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair up the sorted blocks of each meeting of two panels. Only the first panel is held; the second streams by."""
+    current, waiting = None, []
+    for batch in batches:
+        for at, copy in enumerate(batch.drop_columns("points").to_pylist()):
+            # Keys are compared as text, in which NaN equals itself.
+            meeting, row = (repr(copy["group"]), copy["meeting"]), batch.slice(at, 1)
+            if meeting != current:
+                current, waiting = meeting, []
+            if copy["meets"]:
+                for first, first_row in waiting:
+                    if copy["block"] < first["n_partners"] and first["block"] < copy["n_partners"]:
+                        yield first_row.append_column("others", row["points"])
+                if copy["waits"] and copy["block"] < copy["n_partners"]:
+                    yield row.append_column("others", pa.nulls(1))
+            if copy["waits"]:
+                waiting.append((copy, row))
+
+
 def local_blocks(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """Turn each stretch of about ``capacity`` points into a block, or into one per ``group`` if they have that."""
     pending, n_rows = [], 0

@@ -3,7 +3,7 @@
 A large group is narrowed to a few contenders, on which the selection comes out as it would on the whole
 group. Nothing is sampled; each stage drops only what provably cannot be picked:
 
-1. Thinning drops surplus coincident points and, in the plane, points inside the convex hull.
+1. In the plane, thinning drops surplus coincident points and points inside the convex hull.
 2. Shells around the centroid rule out pairs whose distances from it add up to too little.
 3. The remaining tiles are searched, and each reports the few pairs that could be picked.
 
@@ -28,7 +28,7 @@ from tallyspan.plans.groups import group_keys, point_fields, width_of, with_grou
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import materialize
-from tallyspan.plans.tiles import pack_for_pairs, tile_capacity, tiles
+from tallyspan.plans.tiles import map_tiles, pack_for_pairs, tile_capacity
 from tallyspan.settings import PRUNE_ABOVE_PAIRS
 
 _KEEP = ["group", "n_points"]
@@ -43,7 +43,10 @@ _WORTHWHILE_SHRINKAGE = 10
 # The distance that a pick must reach is cut into this many shells.
 _SHELLS = 256
 
-# That distance comes from the outermost points in each orthant of the first few dimensions.
+# Blocks are packed anew by shell only if that leaves less than this share of the pairs.
+_WORTHWHILE_SHARE = 0.5
+
+# The distance to reach comes from the outermost points in each orthant of the first few dimensions.
 _ORTHANT_DIMENSIONS = 5
 _OUTERMOST_PER_ORTHANT = 32
 
@@ -100,7 +103,7 @@ def _narrow(rows: DataFrame, k: int, max_group_size: int | None) -> tuple[list[D
     scale = math.ceil(k / _PICKS_PER_TILE_SIZE)
     blocks = pack_for_pairs(rows, max_group_size, scale)
     small, pairs_before = [blocks.whole], math.inf
-    while budget < blocks.n_pairs < pairs_before / _WORTHWHILE_SHRINKAGE:
+    while use_hull and budget < blocks.n_pairs < pairs_before / _WORTHWHILE_SHRINKAGE:
         pairs_before = blocks.n_pairs
         blocks = pack_for_pairs(materialize(map_blocks(blocks.split, thin, ["points"], weighted)), scale=scale)
         small.append(blocks.whole)
@@ -112,7 +115,7 @@ def _narrow(rows: DataFrame, k: int, max_group_size: int | None) -> tuple[list[D
 def _contending_pairs(blocks: Blocks, depth: int) -> DataFrame:
     """Those pairs of the split groups that can be picked. Their number per group is bounded by the depth alone."""
     search = partial(matching.contending_pairs, depth=depth)
-    pairs = map_blocks(tiles(blocks.split, blocks.n_tiles), search, ["points", "others"], [_PAIR], _KEEP)
+    pairs = map_tiles(blocks, search, [_PAIR], _KEEP)
     # A pick is among the best `depth` pairs of both its ends. Once only those are left, each of the fewer
     # than `depth` points picked earlier spoils at most 2 * depth better pairs.
     best_first = [F.desc("d2"), "i", "j"]
@@ -131,7 +134,7 @@ def _contending_points(blocks: Blocks, k: int) -> DataFrame:
 
 
 def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:
-    """Order the blocks from the outside in, and pair each only with those far enough out to matter."""
+    """Order the blocks from the outside in, and pair each only with those far enough out, if that pays."""
     rows = _with_shell(blocks.split_rows, depth)
     capacity = tile_capacity(rows)
     group = Window.partitionBy("group")
@@ -148,7 +151,10 @@ def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:
     )
     n_partners = F.ceil(F.col("reach") / capacity)
     n_tiles = F.sum(F.col("size") / capacity * (n_partners + 1) / 2) + F.count_distinct("group")
-    useful = Lookup(materialize(shells), ["group", "shell"], n_tiles=n_tiles)
+    n_pairs = F.sum(F.col("size") / 2 * F.col("reach"))
+    useful = Lookup(materialize(shells), ["group", "shell"], n_tiles=n_tiles, n_pairs=n_pairs)
+    if useful.totals.n_pairs > _WORTHWHILE_SHARE * blocks.n_pairs:
+        return blocks
     position = F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
     split = (
         useful.join(rows)

@@ -11,7 +11,7 @@ from tallyspan.kernels.distances import list_pairs, sum_distances
 from tallyspan.plans.blocks import map_blocks
 from tallyspan.plans.groups import group_keys, with_group
 from tallyspan.plans.reuse import materialize
-from tallyspan.plans.tiles import pack_for_pairs, tiles
+from tallyspan.plans.tiles import map_tiles, pack_for_pairs
 from tallyspan.settings import PRUNE_ABOVE_PAIRS
 
 
@@ -29,8 +29,7 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     blocks = pack_for_pairs(with_group(points, by), grow=False)
     pairs = map_blocks(blocks.whole, list_pairs, ["points"], output)
     if blocks.split is not None:
-        tiled = tiles(blocks.split, blocks.n_tiles)
-        pairs = pairs.unionByName(map_blocks(tiled, list_pairs, ["points", "others"], output))
+        pairs = pairs.unionByName(map_tiles(blocks, list_pairs, output))
     return pairs.select(*group_keys(by), "i", "j", "d2")
 
 
@@ -50,7 +49,7 @@ def spread(points: DataFrame, by: Sequence[str] = (), max_group_size: int | None
     sums = map_blocks(blocks.whole, sum_distances, ["points"], output, keep)
     if blocks.split is not None:
         sums = sums.unionByName(
-            map_blocks(tiles(blocks.split, blocks.n_tiles), sum_distances, ["points", "others"], output, keep)
+            map_tiles(blocks, sum_distances, output, keep)
             .groupBy(*keep)
             .agg(F.sum("total").alias("total"), F.max("max_d2").alias("max_d2"))
         )

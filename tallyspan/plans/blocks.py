@@ -49,6 +49,10 @@ class Blocks:
     n_pairs: float = 0
     n_tiles: float = 0
 
+    def every_block(self) -> DataFrame:
+        """``group, n_points, points`` for the blocks of all groups, split or not."""
+        return self.whole if self.split is None else self.whole.unionByName(self.split.select(*self.whole.columns))
+
 
 def block_capacity(points: DataFrame) -> int:
     """The number of points that a task may hold at a time."""
@@ -128,7 +132,7 @@ def map_blocks(
     keep: Sequence[str] = ("group",),
 ) -> DataFrame:
     """Call ``kernel`` with the ``inputs`` of each row; the rows it returns get that row's ``keep`` columns."""
-    schema = _schema([*(blocks.schema[name] for name in keep), *output])
+    schema = schema_of([*(blocks.schema[name] for name in keep), *output])
     arrow_schema = to_arrow_schema(schema)
     return blocks.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(
         lambda rows: batches.apply_kernel(rows, kernel, inputs, keep, arrow_schema), schema
@@ -137,7 +141,7 @@ def map_blocks(
 
 def map_in_place(rows: DataFrame, kernel: Callable, output: Sequence[str | T.StructField]) -> DataFrame:
     """Call ``kernel`` on blocks formed from grouped rows where they lie, without a shuffle."""
-    schema = _schema([rows.schema["group"], *output])
+    schema = schema_of([rows.schema["group"], *output])
     arrow_schema = to_arrow_schema(schema)
     capacity = block_capacity(rows)
     return rows.mapInArrow(
@@ -155,7 +159,7 @@ def unpack(blocks: DataFrame, column: str, fields: Sequence[T.StructField], keep
 
 def from_block(spark: SparkSession, block: batches.Block | None, fields: Sequence[str | T.StructField]) -> DataFrame:
     """A small block, such as ``k`` centers, as a DataFrame. None gives no rows."""
-    schema = _schema(fields)
+    schema = schema_of(fields)
     arrow_schema = to_arrow_schema(schema)
     return spark.createDataFrame(batches.to_table(block, arrow_schema) if block else arrow_schema.empty_table(), schema)
 
@@ -169,7 +173,7 @@ def _gather(rows: DataFrame, keys: list[str], n_rows: float, *totals: Column) ->
     return shuffled.groupBy(*keys).agg(*totals, collect_block([name for name in rows.columns if name not in keys]))
 
 
-def _schema(parts: Sequence[str | T.StructField]) -> T.StructType:
+def schema_of(parts: Sequence[str | T.StructField]) -> T.StructType:
     """A schema from fields and from strings such as ``"i long, j long"``."""
     fields = (T.StructType.fromDDL(part).fields if isinstance(part, str) else [part] for part in parts)
     return T.StructType([field for some in fields for field in some])

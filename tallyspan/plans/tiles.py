@@ -1,21 +1,31 @@
 """Tiles: the units in which work on pairs is shared out.
 
 A *tile* is two blocks of one group, or one block with itself. Every pair of the group's points lies in exactly
-one tile.
+one tile. Blocks travel in *panels* of consecutive numbers, once to each other panel, and form tiles inside the task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyspan.plans.blocks import Blocks, block_capacity, pack
-from tallyspan.settings import TILE_POINTS
+from tallyspan.kernels import batches
+from tallyspan.plans.blocks import Blocks, block_capacity, pack, schema_of
+from tallyspan.plans.groups import point_bytes
+from tallyspan.session import shuffle_partitions
+from tallyspan.settings import PANEL_BYTES, TILE_POINTS
 
 _MAX_TILE_GROWTH = 16
-_TILES_PER_TASK = 8
+
+# Panels grow only while each core still gets this many pairs of them.
+_MEETINGS_PER_CORE = 8
+
+# A stage has at most this many tasks for each core or shuffle partition of the session.
+_MAX_TASKS_PER_SLOT = 4
 
 
 def tile_capacity(points: DataFrame) -> int:
@@ -33,31 +43,40 @@ def pack_for_pairs(rows: DataFrame, max_group_size: int | None = None, scale: in
     return pack(rows, max_group_size, smallest, max(smallest, largest) if grow else smallest)
 
 
-def tiles(split: DataFrame, n_tiles: float) -> DataFrame:
-    """Pair up blocks into rows of ``group, n_points, points, others``.
+def map_tiles(blocks: Blocks, kernel: Callable, output: Sequence[str], keep: Sequence[str] = ("group",)) -> DataFrame:
+    """Call ``kernel`` with both blocks of every tile of the split groups; the second is None within one block.
 
-    ``others`` is null in the tile that covers the pairs within one block.
+    The rows that it returns get the ``keep`` columns, which may be ``group`` and ``n_points``.
     """
-    block, partner = F.col("block"), F.col("partner")
-    copies = split.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
-        "group",
-        "n_points",
-        F.least(block, partner).alias("row"),
-        F.greatest(block, partner).alias("column"),
-        F.when(block <= partner, F.col("points")).alias("points"),
-        F.when(block > partner, F.col("points")).alias("others"),
+    schema = schema_of([*(blocks.split.schema[name] for name in keep), *output])
+    arrow_schema = to_arrow_schema(schema)
+    return panel_meetings(blocks).mapInArrow(
+        lambda rows: batches.apply_kernel(batches.form_tiles(rows), kernel, ["points", "others"], keep, arrow_schema),
+        schema,
+    )
+
+
+def panel_meetings(blocks: Blocks) -> DataFrame:
+    """A copy of each block for every panel that it must meet. Those of a meeting lie together, in block order."""
+    spark = blocks.split.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = PANEL_BYTES.of(spark) // (tile_capacity(blocks.split_rows) * point_bytes(blocks.split_rows))
+    per_panel = max(1, min(most, math.isqrt(int(blocks.n_tiles) // (cores * _MEETINGS_PER_CORE))))
+    own, other = F.expr(f"block DIV {per_panel}"), F.col("other")
+    partners = F.sequence(F.lit(0), F.expr(f"(n_partners - 1) DIV {per_panel}"))
+    copies = blocks.split.withColumn("other", F.explode(partners)).withColumns(
+        {"row": F.least(own, other), "column": F.greatest(own, other), "waits": own <= other, "meets": own >= other}
     )
-    # Tiles are small in bytes for the work they cause, so they are dealt out evenly by number.
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores * math.ceil(n_tiles / cores / _TILES_PER_TASK), math.ceil(n_tiles))
-    task = F.expr(f"int(pmod(hash(group) + column * (column + 1) DIV 2 + row, {n_tasks}))")
+
+    # Meetings are small in bytes for the work they cause, so they are dealt out evenly by number.
+    n_meetings = math.ceil(blocks.n_tiles / per_panel**2)
+    limit = _MAX_TASKS_PER_SLOT * max(cores, shuffle_partitions(spark))
+    n_tasks = min(cores * math.ceil(n_meetings / cores / _MEETINGS_PER_CORE), n_meetings, limit)
     return (
-        copies.withColumn("task", task)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "group", "n_points", "row", "column")
-        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("points", "others")))
-        .where("row = column OR (points IS NOT NULL AND others IS NOT NULL)")
-        .select("group", "n_points", "points", "others")
+        copies.withColumn("meeting", F.expr("column * (column + 1) DIV 2 + row"))
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(group) + meeting, {n_tasks}))"))
+        .sortWithinPartitions("group", "meeting", "block")
+        .drop("other", "row", "column")
     )
 
 

@@ -32,3 +32,9 @@ TILE_POINTS = Setting("spark.tallyspan.tilePoints", 1024)
 
 # Up to this many pairs, visiting them all is quicker than the extra passes that rule most of them out.
 PRUNE_ABOVE_PAIRS = Setting("spark.tallyspan.pruneAbovePairs", 2_000_000_000)
+
+# The most blocks, in bytes, that a task holds while it pairs them with others. Larger panels mean less shuffling.
+PANEL_BYTES = Setting("spark.tallyspan.panelBytes", 256 << 20)
+
+# A running stream removes folders that it wrote itself once its last so many commits list them no more. 0 keeps all.
+KEPT_VERSIONS = Setting("spark.tallyspan.keptVersions", 0)

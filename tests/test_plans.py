@@ -1,19 +1,19 @@
 """The plan shapes keep tasks small when one key holds most of the rows."""
 
-from collections import Counter
-from itertools import combinations, product
+from itertools import combinations
 
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
+from tallyspan.kernels.distances import list_pairs
 from tallyspan.plans.blocks import pack
 from tallyspan.plans.groups import with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import cached
-from tallyspan.plans.tiles import pack_for_pairs, tiles
-from tallyspan.settings import BROADCAST_BYTES
+from tallyspan.plans.tiles import map_tiles, pack_for_pairs, panel_meetings
+from tallyspan.settings import BLOCK_BYTES, BROADCAST_BYTES, PANEL_BYTES
 from tests.support import LARGE_TABLE_PLANS, configured, frame, physical_plan, rows
 
 
@@ -61,13 +61,20 @@ def test_no_block_holds_a_large_group(spark, skewed):
     assert sorted(id_ for _, _, ids in split + whole for id_ in ids) == list(range(4000))
 
 
-def test_tiles_cover_every_pair_once(spark, skewed):
-    with configured(spark, LARGE_TABLE_PLANS):
-        packed = pack_for_pairs(with_group(skewed.where("id < 70"), []), grow=False)
-        tiled = rows(tiles(packed.split, packed.n_tiles), "points.id", "others.id")
-    pairs = (pair for ids, others in tiled for pair in (product(ids, others) if others else combinations(ids, 2)))
-    covered = Counter(tuple(sorted(pair)) for pair in pairs)
-    assert covered == Counter(combinations(range(70), 2))
+@pytest.mark.parametrize(("n_points", "panel_bytes"), [(70, 1 << 20), (300, 0), (300, 1600), (300, 1 << 20)])
+def test_tiles_cover_every_pair_once(spark, skewed, n_points, panel_bytes):
+    with configured(spark, {**LARGE_TABLE_PLANS, PANEL_BYTES.key: panel_bytes}):
+        packed = pack_for_pairs(with_group(skewed.where(F.col("id") < n_points), []), grow=False)
+        covered = rows(map_tiles(packed, list_pairs, ["i long, j long, d2 double"]), "i", "j")
+    assert covered == list(combinations(range(n_points), 2))
+
+
+def test_panels_bound_the_copies_of_a_block_and_the_tasks_of_a_stage(spark, skewed):
+    with configured(spark, {**LARGE_TABLE_PLANS, PANEL_BYTES.key: 10 * LARGE_TABLE_PLANS[BLOCK_BYTES.key]}):
+        packed = pack_for_pairs(with_group(skewed, []), grow=False)
+        copies = panel_meetings(packed)
+        assert packed.n_tiles > 100_000 and copies.rdd.getNumPartitions() <= 32
+        assert copies.count() == packed.split.count() * 50
 
 
 def test_a_cache_is_released_unless_it_belongs_to_the_caller(spark):
