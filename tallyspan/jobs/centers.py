@@ -12,14 +12,15 @@ from tallyspan.plans.joins import Lookup
 from tallyspan.sources.store import Store
 
 
-def resume_k_center(points: DataFrame, k: int, store_path: str) -> DataFrame:
-    """Bring a stored traversal to ``k`` centers, and return them: ``step, id, v, gap``.
+def resume_k_center(points: DataFrame, k: int, store_path: str, stop_after: int | None = None) -> DataFrame:
+    """Bring a stored traversal to ``k`` centers, and return those saved so far: ``step, id, v, gap``.
 
-    Centers are committed after every pass that confirms some. A later run on the same points continues from
-    them, and ends with what an unbroken run would have chosen.
+    Centers are committed after every pass that confirms some, and a run ends early once it has added ``stop_after``.
+    A later run continues from them, and ends with what an unbroken run would have chosen. It refuses other points.
     """
-    require_positive(k=k)
-    store = Store(points.sparkSession, store_path)
+    require_positive(k=k, stop_after=k if stop_after is None else stop_after)
+    n_points, fingerprint = points.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "v"))).first()
+    store = Store(points.sparkSession, store_path).require_parameters(n_points=n_points, fingerprint=fingerprint)
     saved = store.read("centers") if "centers" in store else points.limit(0)
     n_saved = saved.count()
 
@@ -29,7 +30,7 @@ def resume_k_center(points: DataFrame, k: int, store_path: str) -> DataFrame:
 
     if n_saved < k:
         untaken = Lookup(saved.select("id"), ["id"]).join(points, "left_anti")
-        added = extend_centers(untaken, saved, k - n_saved, on_confirmed=save)
+        added = extend_centers(untaken, saved, min(k - n_saved, stop_after or k), on_confirmed=save)
         if "centers" not in store:
             # There are no points, so the table is empty.
             save(added)

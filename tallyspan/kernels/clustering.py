@@ -1,20 +1,11 @@
-"""Cluster means, and centers that may ignore outliers, within one block."""
+"""What one block contributes to a round of moving centers to their means."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from tallyspan.kernels.batches import Block, take
-from tallyspan.kernels.distances import nearest, squared_distance_matrix, squared_distances
-
-_MAX_ITERATIONS = 25
-_SUMMARY_SIZE = 64
-
-# A prototype has to stand for several points, or it would memorize wrong labels.
-_POINTS_PER_PROTOTYPE = 8
-_MIN_PROTOTYPE_WEIGHT = 3
-
-_RADIUS_SEARCH_STEPS = 12
+from tallyspan.kernels.batches import Block
+from tallyspan.kernels.distances import nearest
 
 
 def cluster_sums(points: Block, centers: np.ndarray) -> Block:
@@ -24,79 +15,10 @@ def cluster_sums(points: Block, centers: np.ndarray) -> Block:
     return {"cell": np.arange(sums.size), "total": sums.ravel()}
 
 
-def summarize(points: Block, seed: int) -> Block:
-    """Replace weighted points by far fewer weighted means."""
-    return _weighted_means(points, min(_SUMMARY_SIZE, len(points["id"]) // 4 + 1), seed)
-
-
-def prototypes(points: Block, max_centers: int, seed: int) -> Block:
-    """Up to ``max_centers`` means of one class, as many as its weighted points can support."""
-    means = _weighted_means(points, min(max_centers, points["weight"].sum() // _POINTS_PER_PROTOTYPE + 1), seed)
-    return take(means, means["weight"] >= min(_MIN_PROTOTYPE_WEIGHT, means["weight"].max()))
-
-
-def centers_despite_outliers(points: Block, k: int, n_outliers: int) -> Block:
-    """``k`` of the weighted points that cover all but ``n_outliers`` of the weight within a small radius.
-
-    For a trial radius, greedily take the point whose ball holds the most uncovered weight, and count a wider
-    ball as covered (Charikar, Khuller, Mount and Narasimhan, 2001). Three times as wide has a guarantee;
-    narrower balls often do better, so the best outcome of all trials is kept.
-    """
-    weight = points["weight"].astype(float)
-    distances = np.sqrt(squared_distance_matrix(points["v"], points["v"]))
-    radii = np.unique(distances)
-    outcomes = []
-    for widening in (1, 1.5, 3):
-        low, high = 0, len(radii) - 1
-        while low <= high and high - low >= high >> _RADIUS_SEARCH_STEPS:
-            middle = (low + high) // 2
-            picks = _greedy_cover(distances, weight, k, radii[middle], widening)
-            reached = _radius_without_outliers(distances[picks].min(axis=0), weight, n_outliers)
-            outcomes.append((reached, picks))
-            low, high = (low, middle - 1) if reached <= widening * radii[middle] else (middle + 1, high)
-    picks = min(outcomes)[1]
-    return {**take(points, picks), "step": np.arange(1, len(picks) + 1)}
-
-
-def _greedy_cover(distances: np.ndarray, weight: np.ndarray, k: int, radius: float, widening: float) -> list[int]:
-    within = distances <= radius
-    uncovered = np.ones(len(weight), dtype=bool)
-    gains = np.einsum("i,ij->j", weight, within)
-    picks = []
-    for _ in range(min(k, len(weight))):
-        picks.append(int(gains.argmax()))
-        covered = uncovered & (distances[picks[-1]] <= widening * radius)
-        uncovered &= ~covered
-        gains -= np.einsum("i,ij->j", weight[covered], within[covered])
-        gains[picks[-1]] = -np.inf
-    return picks
-
-
-def _radius_without_outliers(distances: np.ndarray, weight: np.ndarray, n_outliers: int) -> float:
-    far_first = np.argsort(-distances)
-    beyond = np.cumsum(weight[far_first]) > n_outliers
-    return float(distances[far_first][beyond].max(initial=0.0))
-
-
-def _weighted_means(points: Block, k: int, seed: int) -> Block:
-    """Lloyd's iterations from a k-means++ start. Each mean takes the id of its first member."""
-    coordinates, weight = points["v"], points["weight"]
-    generator = np.random.default_rng(abs(seed))
-    starts, odds, min_d2 = [], weight.astype(float), np.inf
-    while len(starts) < k and 0 < odds.sum() < np.inf:
-        starts.append(generator.choice(len(odds), p=odds / odds.sum()))
-        min_d2 = np.minimum(min_d2, squared_distances(coordinates, coordinates[starts[-1]]))
-        odds = weight * min_d2
-
-    means, previous = coordinates[starts], None
-    for _ in range(_MAX_ITERATIONS):
-        _, first, cluster = np.unique(nearest(coordinates, means)[0], return_index=True, return_inverse=True)
-        sizes = np.bincount(cluster, weight)
-        means = _sum_by(cluster, coordinates * (weight / sizes[cluster])[:, None], len(sizes))
-        if np.array_equal(cluster, previous):
-            break
-        previous = cluster
-    return {"id": points["id"][first], "v": means, "weight": sizes.astype(np.int64)}
+def member_sums(points: Block, centers: Block) -> Block:
+    """For each center that is nearest to any points: its ``id``, their number ``n`` and their sum ``v``."""
+    used, cluster, sizes = np.unique(nearest(points["v"], centers["v"])[0], return_inverse=True, return_counts=True)
+    return {"id": centers["id"][used], "n": sizes, "v": _sum_by(cluster, points["v"], len(used))}
 
 
 def _sum_by(cluster: np.ndarray, vectors: np.ndarray, n_clusters: int) -> np.ndarray:

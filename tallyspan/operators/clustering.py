@@ -1,4 +1,4 @@
-"""Clusters around farthest-first centers, and two refinements: means, and tolerance of outliers."""
+"""Clusters around given centers: their sizes, their means and their outliers."""
 
 from __future__ import annotations
 
@@ -8,21 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspan.errors import require_positive
-from tallyspan.functions.draws import uniform
 from tallyspan.kernels.batches import to_block
-from tallyspan.kernels.clustering import centers_despite_outliers, cluster_sums
+from tallyspan.kernels.clustering import cluster_sums
 from tallyspan.operators.coresets import partition_coreset
 from tallyspan.operators.nearest import coverage, nearest_center
-from tallyspan.operators.traversal import k_center, k_center_by
-from tallyspan.plans.blocks import collect_block, from_block, map_blocks, pack_in_place
+from tallyspan.operators.traversal import k_center_by
+from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
 from tallyspan.plans.ranking import rank_rows
 from tallyspan.plans.reuse import cached, materialize
-from tallyspan.settings import DEFAULT_SEED
-
-# Representatives from which centers are chosen when there are outliers.
-_OUTLINE_REPRESENTATIVES = 48
-_SAMPLED_REPRESENTATIVES = 800
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -65,31 +58,6 @@ def k_means(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame
     return from_block(points.sparkSession, learned, fields)
 
 
-def k_center_with_outliers(points: DataFrame, k: int, n_outliers: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``step, id, v``: up to ``k`` centers that cover all but ``n_outliers`` points within a small radius.
-
-    A plain traversal spends its centers on the most remote points. Here the centers are chosen among
-    representatives, each weighted by the number of points nearest to it (after Ceccarello, Pietracaprina and
-    Pucci, 2019). A longer traversal makes sure that every region is represented, and a sample adds detail
-    where the points are dense. With more outliers than that traversal has extra steps, this is a heuristic;
-    ``cluster_sizes_without_outliers`` measures its outcome exactly. Runs jobs.
-    """
-    require_positive(k=k)
-    if n_outliers < 0:
-        raise ValueError(f"n_outliers must not be negative, got {n_outliers}")
-    points = points.select("id", "v")
-    outline = k_center(points, k + _OUTLINE_REPRESENTATIVES, seed)
-    n_points = max((center.n_points for center in outline.collect()), default=1)
-    sample = points.where(uniform(seed, "id") < _SAMPLED_REPRESENTATIVES / n_points)
-    representatives = materialize(outline.select("id", "v").unionByName(sample).distinct())
-
-    weights = nearest_center(points, representatives).groupBy("center").count().toDF("id", "weight")
-    weighted = representatives.join(weights, "id").agg(collect_block(["id", "v", "weight"]))
-    choose = partial(centers_despite_outliers, k=k, n_outliers=n_outliers)
-    output = ["step int", *points.schema]
-    return materialize(map_blocks(weighted.where(F.size("points.id") > 0), choose, ["points"], output, keep=()))
-
-
 def cluster_sizes_without_outliers(points: DataFrame, centers: DataFrame, n_outliers: int) -> DataFrame:
     """``cluster_sizes`` without the ``n_outliers`` most distant points, which a further column counts. Runs jobs."""
     assigned = assign_clusters(points.select("id", "v"), centers).drop("v")

@@ -2,38 +2,59 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
 from tallyspan.functions.draws import uniform
-from tallyspan.kernels.clustering import prototypes, summarize
+from tallyspan.functions.vectors import per_dimension
+from tallyspan.kernels.clustering import member_sums
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import map_blocks, pack
-from tallyspan.plans.groups import group_keys, point_fields, with_group
-from tallyspan.plans.reuse import materialize
+from tallyspan.plans.blocks import collect_block, map_blocks, pack
+from tallyspan.plans.groups import group_keys, width_of, with_group, with_width
+from tallyspan.plans.joins import Lookup
+from tallyspan.plans.ranking import top_per_group
+from tallyspan.plans.reuse import cached, materialize
 from tallyspan.settings import DEFAULT_SEED
 
 _TRIAL_SHARE = 0.2
 
 
-def learn_prototypes(points: DataFrame, max_centers: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def learn_prototypes(
+    points: DataFrame,
+    max_centers: int,
+    seed: int = DEFAULT_SEED,
+    rounds: int = 4,
+    points_per_center: int = 8,
+    min_points: int = 3,
+) -> DataFrame:
     """``label, v, n_points``: up to ``max_centers`` cluster means for each ``label``. Runs jobs.
 
-    Several centers suit classes made of several clouds, but only add noise where each class is a single one.
-    So they are first tried out on a part of the points, and unless they win there, each class gets just its mean.
+    Whatever its size, a class starts from one random point for every ``points_per_center`` that it has, and these
+    move to the means of their nearest points for some ``rounds``. Several centers suit classes made of several
+    clouds, but only add noise where each is a single one. So a fifth of the points is held back, and unless several
+    centers win on those, each class gets just its mean. A last round takes in all points. Centers that stand for
+    fewer than ``min_points`` would memorize wrong labels, and are dropped unless their class has none larger.
     """
-    require_positive(max_centers=max_centers)
-    labeled = points.where("label IS NOT NULL").select("id", "v", "label")
-    is_trial = uniform(seed, "id") < _TRIAL_SHARE
-    classes, trial = materialize(_one_block_per_class(labeled.where(~is_trial), seed)), labeled.where(is_trial)
-    for name, limit in (("by_mean", 1), ("by_several", max_centers)):
-        trial = nearest_center(trial, _cluster(classes, limit, seed), "label")
-        trial = trial.withColumnRenamed("center", name).drop("min_d2")
-    several_win = trial.selectExpr("count_if(by_several = label) > count_if(by_mean = label)").collect()[0][0]
-    return _cluster(_one_block_per_class(labeled, seed), max_centers if several_win else 1, seed)
+    require_positive(max_centers=max_centers, rounds=rounds, points_per_center=points_per_center)
+    labeled = with_group(points.where("label IS NOT NULL"), ["label"])
+    width, is_trial = width_of(labeled), uniform(seed, "id") < _TRIAL_SHARE
+    drawn = top_per_group(labeled, ["group"], [-uniform(seed, "id"), "id"], max_centers * points_per_center)
+    starts = materialize(drawn.where((F.col("place") - 1) % points_per_center == 0))
+
+    with cached(pack(labeled.where(~is_trial)).every_block()) as fitted:
+        centers = starts
+        for _ in range(rounds):
+            centers = _means(_member_sums(fitted, centers), ["group", "id"], width)
+        centers = materialize(centers)
+        summed = centers.withColumn("v", F.transform("v", lambda x: x * F.col("n")))
+        several_win = _beats(labeled.where(is_trial), _large(centers, min_points), _means(summed, ["group"], width))
+
+        untried = starts.join(centers, "group", "left_anti")
+        blocks = fitted.unionByName(pack(labeled.where(is_trial)).every_block())
+        sums = _member_sums(blocks, centers.unionByName(untried, allowMissingColumns=True))
+        final = _large(_means(sums, ["group", "id"] if several_win else ["group"], width), min_points)
+        return materialize(final.select(*group_keys(["label"]), "v", F.col("n").alias("n_points")))
 
 
 def predict_by_prototype(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -55,22 +76,27 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _one_block_per_class(points: DataFrame, seed: int) -> DataFrame:
-    """Shrink a class that is too large by replacing each of its blocks with weighted cluster means.
+def _member_sums(blocks: DataFrame, centers: DataFrame) -> DataFrame:
+    """``group, id, n, v``: per block, the number and the sum of the points nearest to each center of their class."""
+    by_class = centers.groupBy("group").agg(collect_block()).withColumnRenamed("points", "centers")
+    paired = Lookup(materialize(by_class), ["group"]).join(blocks)
+    return map_blocks(paired, member_sums, ["points", "centers"], ["id long, n long, v array<double>"])
 
-    Every point contributes (Guha, Mishra, Motwani and O'Callaghan, 2000).
-    """
-    rows = with_group(points, ["label"], F.lit(1).cast("long").alias("weight"))
-    blocks = pack(rows)
-    small = blocks.whole
-    while blocks.split is not None:
-        means = map_blocks(blocks.split, partial(summarize, seed=seed), ["points"], point_fields(rows))
-        blocks = pack(materialize(means))
-        small = small.unionByName(blocks.whole)
-    return small
-
-
-def _cluster(classes: DataFrame, max_centers: int, seed: int) -> DataFrame:
-    kernel = partial(prototypes, max_centers=max_centers, seed=seed)
-    centers = map_blocks(classes, kernel, ["points"], ["v array<double>, weight long"])
-    return centers.select(*group_keys(["label"]), "v", F.col("weight").alias("n_points"))
+
+def _means(sums: DataFrame, keys: list[str], width: int) -> DataFrame:
+    # Added in a fixed order, the sums of the blocks come out the same to the last bit in every run.
+    ordered = sums.repartition(*keys).sortWithinPartitions(*keys, "v")
+    totals = ordered.groupBy(*keys).agg(F.sum("n").alias("n"), per_dimension("sum", "v", width).alias("total"))
+    return totals.select(*keys, "n", with_width(F.transform("total", lambda total: total / F.col("n")), width))
+
+
+def _large(centers: DataFrame, min_points: int) -> DataFrame:
+    least = F.least(F.lit(min_points), F.max("n").over(Window.partitionBy("group")))
+    return centers.withColumn("least", least).where("n >= least").drop("least")
+
+
+def _beats(trial: DataFrame, centers: DataFrame, rivals: DataFrame) -> bool:
+    """Whether ``centers`` give more ``trial`` points their own label than ``rivals`` do."""
+    for name, model in (("by_centers", centers), ("by_rivals", rivals)):
+        trial = nearest_center(trial, model, "group.label").withColumnRenamed("center", name).drop("min_d2")
+    return trial.selectExpr("count_if(by_centers = group.label) > count_if(by_rivals = group.label)").first()[0]

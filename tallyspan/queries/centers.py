@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspan.jobs.centers import resume_k_center, store_clusters, store_k_means
 from tallyspan.jobs.classifiers import apply_center_model, train_center_model
 from tallyspan.jobs.incremental import refresh_coreset, split_off_last_delivery
-from tallyspan.operators import classes, clustering, coresets, traversal
+from tallyspan.operators import classes, clustering, coresets, outliers, traversal
 from tallyspan.operators.points import as_points
 from tallyspan.queries import inputs
 from tallyspan.session import fresh_path
@@ -28,7 +28,7 @@ def k_center(spark: SparkSession, data_dir: str) -> DataFrame:
 def k_center_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 centers of the pickups, by one run that stops after 12 and a second that continues from those."""
     pickups, store_path = inputs.pickups(spark, data_dir), fresh_path(spark, "traversal")
-    resume_k_center(pickups, 12, store_path)
+    resume_k_center(pickups, 24, store_path, stop_after=12)
     return resume_k_center(pickups, 24, store_path).selectExpr("step", "id AS point_id", "gap")
 
 
@@ -89,7 +89,7 @@ def k_center_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 centers for all but the remotest 0.5% of pickups: what each covers, its radius and the strays nearest it."""
     pickups = inputs.pickups(spark, data_dir)
     n_outliers = int(pickups.count() * STRAY_SHARE)
-    centers = clustering.k_center_with_outliers(pickups, 16, n_outliers)
+    centers = outliers.k_center_with_outliers(pickups, 16, n_outliers)
     return clustering.cluster_sizes_without_outliers(pickups, centers, n_outliers).withColumnRenamed("id", "point_id")
 
 

@@ -1,13 +1,24 @@
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tallyspan.operators import clustering, prototypes
+from tallyspan.operators import clustering, outliers, prototypes
 from tallyspan.operators.traversal import k_center
+from tallyspan.settings import BLOCK_BYTES
 from tests import brute_force, shapes
-from tests.support import assert_rows, frame, grouped_points_frame, numbered, points_frame, rows
+from tests.support import (
+    LARGE_TABLE_PLANS,
+    assert_rows,
+    configured,
+    frame,
+    grouped_points_frame,
+    numbered,
+    points_frame,
+    rows,
+)
 
 
 def test_points_join_the_earliest_of_their_nearest_centers(spark, either_plan):
@@ -46,17 +57,41 @@ def test_strays_do_not_use_up_the_centers(spark, either_plan):
     towns = generator.uniform(-1, 1, (3000, 2)) + np.repeat([[0, 0], [20, 0], [0, 30]], [2400, 500, 100], axis=0)
     points = numbered(np.vstack([towns, generator.uniform(100, 900, (25, 2))]))
     table = points_frame(spark, points)
-    sizes = rows(clustering.cluster_sizes_without_outliers(table, clustering.k_center_with_outliers(table, 3, 25), 25))
+    sizes = rows(clustering.cluster_sizes_without_outliers(table, outliers.k_center_with_outliers(table, 3, 25), 25))
 
     assert sorted(n_points for _, _, n_points, _, _ in sizes) == [100, 500, 2400]
     assert sum(n_outliers for *_, n_outliers in sizes) == 25
     assert max(radius for *_, radius, _ in sizes) < 1.5 * math.sqrt(2)
 
 
+@pytest.mark.parametrize("n_strays", [500, 5000])
+def test_tiny_towns_get_their_center_however_many_strays(spark, n_strays):
+    generator = np.random.default_rng(0)
+    sites = np.repeat([[x, y] for x in range(0, 400, 100) for y in range(0, 400, 100)], [12_400, 40] * 8, axis=0)
+    strays = np.vstack([generator.uniform(500, 9000, (n_strays - 1, 2)), [[1e30, -1e30]]])
+    table = points_frame(spark, numbered(np.vstack([sites + generator.uniform(-0.7, 0.7, sites.shape), strays])))
+    centers = outliers.k_center_with_outliers(table, 16, n_strays)
+    sizes = rows(clustering.cluster_sizes_without_outliers(table, centers, n_strays), "n_points", "radius")
+    assert [n_points for n_points, _ in sizes] == [40] * 8 + [12_400] * 8
+    assert max(radius for _, radius in sizes) < 2
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_outlier_radius_is_within_its_factor_of_the_best(spark, width):
+    vectors = np.random.default_rng(width).standard_cauchy((40, width))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+
+    def radius(centers):
+        return np.sort(distances[list(centers)].min(axis=0))[-7]
+
+    found = outliers.k_center_with_outliers(points_frame(spark, dict(enumerate(vectors))), 3, 6)
+    assert radius(id_ for (id_,) in rows(found, "id")) <= 6 * min(map(radius, combinations(range(40), 3)))
+
+
 @pytest.mark.parametrize(("points", "n_centers"), [({}, 0), ({1: [1, 1], 2: [1, 1]}, 1), ({1: [0, 0], 2: [1, 1]}, 2)])
 def test_outlier_centers_of_very_few_points(spark, points, n_centers):
     table = points_frame(spark, points)
-    sizes = clustering.cluster_sizes_without_outliers(table, clustering.k_center_with_outliers(table, 3, 0), 0)
+    sizes = clustering.cluster_sizes_without_outliers(table, outliers.k_center_with_outliers(table, 3, 0), 0)
     assert rows(sizes, "radius", "n_outliers") == [(0.0, 0)] * n_centers
 
 
@@ -86,6 +121,19 @@ def test_prototypes_separate_classes_whose_means_coincide(spark, either_plan):
     assert rows(prototypes.accuracy(prototypes.predict_by_prototype(labeled(50, 100), centers))) == [(200, 200, 1.0)]
 
 
+def test_prototypes_do_not_depend_on_the_plan(spark):
+    generator = np.random.default_rng(0)
+    clouds = {str(no): generator.normal(0, 4, (5, 3)).repeat(40 * no + 1, axis=0) for no in range(4)}
+    groups = {label: numbered(generator.normal(spots), int(label)) for label, spots in clouds.items()}
+    training = grouped_points_frame(spark, groups).withColumnRenamed("key", "label")
+    models = []
+    for plan in ({}, {BLOCK_BYTES.key: 2000}, LARGE_TABLE_PLANS):
+        with configured(spark, plan):
+            models.append(rows(prototypes.learn_prototypes(training, 6)))
+    assert len(models[0]) > len(groups)
+    assert models[1:] == [[(label, pytest.approx(v, rel=1e-12), n) for label, v, n in models[0]]] * 2
+
+
 def test_classes_of_one_cloud_get_just_their_mean(spark):
     generator = np.random.default_rng(0)
     groups = {str(no): numbered(generator.normal(generator.normal(0, 0.3, 32), 1, (300, 32)), no) for no in range(5)}
