@@ -82,6 +82,33 @@ def sum_distances(points: Block, others: Block | None = None) -> dict[str, list[
     return {"total": [total / 2 if others is None else total], "max_d2": [max_d2]}
 
 
+def sample_distances(points: Block, remote: Block) -> dict[str, list]:
+    """What a random block adds to the estimate of its group's mean distance.
+
+    Pairs with one of the group's ``remote`` points are summed. The pairs of the other, inner points give a mean and
+    its variance, which are scaled so that they can be added up over blocks.
+    """
+    is_remote = np.isin(points["id"], remote["id"])
+    to_remote = np.sqrt(squared_distance_matrix(points["v"], remote["v"])).sum(axis=1)
+    inner = points["v"][~is_remote]
+    distances, size = np.sqrt(squared_distance_matrix(inner, inner)), len(inner)
+    n_pairs, variance = size * (size - 1) // 2, 0.0
+    if size > 3:
+        # Without each point's own share of its distances (Szekely and Rizzo, 2014), only the pairing is left to chance.
+        own = distances.sum(axis=1) / (size - 2)
+        residuals = distances - own[:, None] - own + own.sum() / (size - 1)
+        np.fill_diagonal(residuals, 0)
+        variance = np.square(residuals).sum() / (size * (size - 3)) / n_pairs
+    return {
+        "remote_total": [to_remote.sum() - to_remote[is_remote].sum() / 2],
+        "n_inner": [size],
+        "n_paired": [size if n_pairs else 0],
+        "n_sampled": [n_pairs],
+        "summed_means": [distances.sum() / max(size - 1, 1)],
+        "summed_variances": [size**2 * variance],
+    }
+
+
 def mean_distance(points: Block) -> float | None:
     """The mean distance over all pairs of a few points, or None without a pair."""
     n = len(points["id"])

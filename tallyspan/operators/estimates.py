@@ -5,25 +5,30 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.text import words
-from tallyspan.functions.vectors import per_dimension, projections
-from tallyspan.kernels.distances import sum_distances
+from tallyspan.functions.vectors import per_dimension, projections, squared_distance
+from tallyspan.kernels.distances import sample_distances
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.pairs import pair_count
 from tallyspan.operators.words import occurrences
-from tallyspan.plans.blocks import map_blocks, pack
+from tallyspan.plans.blocks import collect_block, map_blocks, pack
 from tallyspan.plans.groups import group_keys, width_of, with_group
 from tallyspan.plans.joins import Lookup
+from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import materialize
+from tallyspan.settings import DEFAULT_SEED
 
 # Averaging over 8 directions is off by at most 1.3%, and bins that grow by 3% lose at most 1.5% more.
 _DIRECTIONS = 8
 _BIN_GROWTH = 1.03
 
 _MIN_BLOCK_SIZE = 8
+_BLOCK_SAMPLE = (
+    "remote_total double, n_inner long, n_paired long, n_sampled long, summed_means double, summed_variances double"
+)
 
 # 2 ** 15 registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -71,24 +76,39 @@ def average_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return bins.groupBy(*by, "n_points").agg(pair_count("n_points").alias("n_pairs"), mean.alias("avg_distance"))
 
 
-def average_distance_in_blocks(points: DataFrame, by: Sequence[str] = (), block_size: int = 256) -> DataFrame:
-    """``n_points, n_pairs, n_measured, avg_distance`` for points of any width, in linear time. Runs jobs.
+def average_distance_in_blocks(
+    points: DataFrame, by: Sequence[str] = (), block_size: int = 256, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``n_points, n_pairs, n_measured, avg_distance, standard_error`` for any width, in linear time. Runs jobs.
 
-    Each group is split at random into blocks, and only the ``n_measured`` pairs within a block are visited.
-    Since every point takes part about equally often, the standard error is roughly that of as many random
-    pairs, or less. A group that fits in one block gets its exact mean.
+    The ``block_size / 8`` points farthest from a group's centroid, which can decide the mean on their own, are
+    measured against all others. The rest are split at random into blocks, within which all pairs are measured. Each
+    block counts by its size, so how remote a point is adds no error, and the standard error follows from what
+    distances vary beyond that. A group that fits in one block gets its exact mean, with an error of 0.
     """
     if block_size < _MIN_BLOCK_SIZE:
         raise ValueError(f"block_size must be at least {_MIN_BLOCK_SIZE}, got {block_size}")
-    packed = pack(with_group(points, by), capacity=block_size)
-    blocks = packed.whole if packed.split is None else packed.whole.unionByName(packed.split, allowMissingColumns=True)
-    sized = blocks.withColumn("size", F.size("points.id"))
-    return (
-        map_blocks(sized, sum_distances, ["points"], ["total double"], ["group", "n_points", "size"])
-        .groupBy(*group_keys(by), "n_points", pair_count("n_points").alias("n_pairs"))
-        .agg(F.sum(pair_count("size")).alias("n_measured"), F.sum("total").alias("total"))
-        .withColumn("avg_distance", F.try_divide("total", "n_measured"))
-        .drop("total")
+    rows, width = with_group(points, by).withColumn("id", F.xxhash64(F.lit(seed), "id")), width_of(points)
+    centroids = rows.groupBy("group").agg(per_dimension("avg", "v", width).alias("centroid"))
+    placed = Lookup(materialize(centroids), ["group"]).join(rows)
+    placed = placed.withColumn("d2", squared_distance("v", "centroid", width))
+    remote = top_per_group(placed, ["group"], [F.desc("d2"), "id"], block_size // _MIN_BLOCK_SIZE)
+    remote = materialize(remote.groupBy("group").agg(collect_block()).withColumnRenamed("points", "remote"))
+
+    blocks = Lookup(remote, ["group"]).join(pack(rows, capacity=block_size).every_block())
+    sums = map_blocks(blocks, sample_distances, ["points", "remote"], [_BLOCK_SAMPLE], ["group", "n_points"])
+    totals = sums.groupBy(*group_keys(by), "n_points").agg(*(F.sum(name).alias(name) for name in sums.columns[2:]))
+    n_pairs, inner_pairs = pair_count("n_points"), pair_count("n_inner")
+    inner_total = F.zeroifnull(F.try_divide("summed_means", "n_paired")) * inner_pairs
+    unmeasured = (inner_pairs - F.col("n_sampled")).cast("double")
+    error = F.zeroifnull(F.try_divide(F.sqrt(F.col("summed_variances") * inner_pairs * unmeasured), "n_paired"))
+    return totals.select(
+        *by,
+        "n_points",
+        n_pairs.alias("n_pairs"),
+        (n_pairs - inner_pairs + F.col("n_sampled")).alias("n_measured"),
+        F.try_divide(F.col("remote_total") + inner_total, n_pairs).alias("avg_distance"),
+        F.try_divide(error, n_pairs).alias("standard_error"),
     )
 
 

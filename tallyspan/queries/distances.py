@@ -121,6 +121,6 @@ def approx_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_class_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated mean distance between two feature vectors of each class, in linear time."""
+    """The estimated mean distance between two feature vectors of each class, with its standard error."""
     labeled = inputs.features(spark, data_dir, "label").where("label IS NOT NULL")
     return estimates.average_distance_in_blocks(labeled, ["label"])

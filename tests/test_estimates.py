@@ -33,12 +33,32 @@ def test_average_distance_from_random_blocks(spark, either_plan):
     groups = {"large": dict(enumerate(two_clouds.tolist())), None: numbered(two_clouds[:30]), "one": {-1: [0] * 5}}
     small, large, one = rows(estimates.average_distance_in_blocks(grouped_points_frame(spark, groups), ["key"], 64))
 
-    assert small == (None, 30, 435, 435, pytest.approx(brute_force.mean_distance(groups[None])))
-    assert one == ("one", 1, 0, 0, None)
+    assert small == (None, 30, 435, 435, pytest.approx(brute_force.mean_distance(groups[None])), 0.0)
+    assert one == ("one", 1, 0, 0, None, None)
     assert large[:3] == ("large", 900, 404_550) and large[3] < 404_550 / 10
     assert large[4] == pytest.approx(brute_force.mean_distance(groups["large"]), rel=0.01)
 
 
+def exact_mean(vectors):
+    return sum(np.linalg.norm(vectors - v, axis=1).sum() for v in vectors) / len(vectors) / (len(vectors) - 1)
+
+
+def test_one_stray_makes_the_whole_mean_in_many_dimensions(spark):
+    vectors = np.vstack([np.ones((1500, 32)), np.full((1, 32), 90.0)])
+    (found,) = estimates.average_distance_in_blocks(points_frame(spark, numbered(vectors))).collect()
+    assert (found.avg_distance, found.standard_error) == (pytest.approx(exact_mean(vectors)), 0)
+
+
+def test_the_standard_error_is_the_size_of_the_real_errors(spark):
+    generator = np.random.default_rng(0)
+    clouds = {str(no): generator.standard_t(2, (600, 32)) + generator.choice([0, 3], (600, 1)) for no in range(30)}
+    table = grouped_points_frame(spark, {key: numbered(vectors, int(key)) for key, vectors in clouds.items()})
+    exact = {key: exact_mean(vectors) for key, vectors in clouds.items()}
+    first, second = (rows(estimates.average_distance_in_blocks(table, ["key"], 64, seed)) for seed in (1, 2))
+    scores = [(mean - exact[key]) / error for key, *_, mean, error in first + second]
+    assert first != second and 0.6 < np.std(scores) < 1.4 and max(map(abs, scores)) < 5
+
+
 def test_coverage_quantiles_are_real_distances_of_nearly_the_right_rank(spark):
     points = spark.range(1, 100_001).repartition(16).selectExpr("id", "array(double(id), 0d) AS v")
     found = estimates.coverage_quantiles(points, points_frame(spark, {1: [0, 0]}), {"half": 0.5, "most": 0.99}).first()
