@@ -1,7 +1,7 @@
 """Loading folders of text files into typed tables.
 
-A store remembers the names of the files it has loaded. Loading a folder again reads only the files that have
-appeared since, so it adds no duplicates. A file must be complete by the time it becomes visible.
+A store remembers the files it has loaded by their path below the folder, which is also their ``file_name``. Loading
+again reads only the files that have appeared since. A file must be complete by the time it becomes visible.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def load_documents(spark: SparkSession, folder: str, store_path: str) -> DataFra
     """Load one document per line. Returns the table ``documents``: ``doc_id, file_name, line_no, text``."""
 
     def load(paths: list[str], draft: Draft) -> None:
-        draft.append("documents", _continue_ids(read_documents(spark, paths), "doc_id", draft, "documents"))
+        draft.append("documents", _continue_ids(read_documents(spark, paths, folder), "doc_id", draft, "documents"))
 
     return _load_new_files(spark, folder, store_path, load).read("documents")
 
@@ -30,7 +30,7 @@ def load_labeled(spark: SparkSession, folder: str, store_path: str, strict: bool
     """Load ``id label`` lines into ``records``, and malformed ones into ``rejected`` with their ``status``."""
 
     def load(paths: list[str], draft: Draft) -> None:
-        lines = read_labeled(spark, paths)
+        lines = read_labeled(spark, paths, folder)
         if strict:
             require_none_rejected(rejected(lines))
         draft.append("records", accepted(lines))
@@ -46,9 +46,9 @@ def load_points(spark: SparkSession, folder: str, store_path: str, strict: bool
     """
 
     def load(paths: list[str], draft: Draft) -> None:
-        files = read_points(spark, paths, draft.notes.get("width"))
+        files = read_points(spark, paths, draft.notes.get("width"), folder)
         lines = files.numbered_lines()
-        malformed = rejected(lines).drop("id", "v")
+        malformed = rejected(lines if files.n_rejected else lines.limit(0)).drop("id", "v")
         if strict:
             require_none_rejected(malformed)
         draft.notes["width"] = files.width
@@ -62,14 +62,15 @@ def _load_new_files(
     spark: SparkSession, folder: str, store_path: str, load: Callable[[list[str], Draft], None]
 ) -> Store:
     store = Store(spark, store_path)
-    # The names are no more than the listing that Spark holds in order to plan the scan.
-    loaded = set(store.read("files").toArrow()["file_name"].to_pylist()) if "files" in store else set()
-    new = {name: path for name, path in list_files(spark, folder).items() if name not in loaded}
+    paths = list_files(spark, folder)
+    names = spark.createDataFrame(pa.table({"file_name": pa.array(list(paths), pa.string())}))
+    if "files" in store:
+        names = materialize(names.join(store.read("files"), "file_name", "left_anti"))
+    new = sorted(paths[name] for (name,) in names.collect())
     if new or not store.version:
         with store.commit() as draft:
-            load(list(new.values()), draft)
-            names = pa.table({"file_name": pa.array(list(new), pa.string())})
-            draft.append("files", spark.createDataFrame(names).coalesce(1))
+            load(new, draft)
+            draft.append("files", names.coalesce(1))
     return store
 
 

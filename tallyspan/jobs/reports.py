@@ -6,6 +6,7 @@ new path in the shared folder. With ``strict``, the first one fails the job.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,12 +21,11 @@ from tallyspan.operators.diameter import diameter_exact, diameter_k_center, diam
 from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.partitions import bucket_in_turn, rebalance
 from tallyspan.operators.words import vocabulary_summary
-from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import cached, materialize
 from tallyspan.session import fresh_path
 from tallyspan.settings import DEFAULT_SEED
 from tallyspan.sources.store import Store
-from tallyspan.sources.text_files import Paths, read_labeled, read_points, rejected
+from tallyspan.sources.text_files import Paths, read_labeled, read_points, read_texts, rejected
 
 Echo = Callable[[str], None]
 
@@ -36,7 +36,7 @@ def word_count_report(spark: SparkSession, paths: Paths, n_partitions: int, echo
     The counting runs in at least ``n_partitions`` tasks. Input that already has that many splits is not moved.
     """
     require_positive(n_partitions=n_partitions)
-    documents = spark.read.text(paths).toDF("text")
+    documents = read_texts(spark, paths)
     if documents.rdd.getNumPartitions() < n_partitions:
         documents = rebalance(documents, n_partitions)
     report = materialize(vocabulary_summary(documents).drop("n_tokens"))
@@ -142,7 +142,9 @@ def diversity_report(
         points = files.points()
         echo(f"Points: {files.n_points} ({elapsed()})")
     with _stopwatch() as elapsed:
-        coreset = checked_selection(partition_coreset(points, k, n_buckets, seed=seed), k)
+        largest = math.ceil(files.n_points / n_buckets)
+        coreset = partition_coreset(points, k, n_buckets, seed=seed, carry=["line"], max_bucket_size=largest)
+        coreset = checked_selection(coreset, k)
         echo(f"Coreset: up to {k} points from each of {n_buckets} buckets ({elapsed()})")
     with _stopwatch() as elapsed:
         solution = checked_selection(greedy_diverse_subset(coreset, k, max_group_size=k * n_buckets), k)
@@ -151,8 +153,8 @@ def diversity_report(
     avg_distance = picks[0].avg_distance if picks else None
     echo(f"Average distance: {avg_distance}")
 
-    taken = Lookup(coreset.select("id", "bucket", "step", "gap"), ["id"]).join(points.select("id", "line"))
-    taken = taken.select("bucket", "step", "line", "gap", F.col("id").isin([pick.id for pick in picks]).alias("picked"))
+    is_picked = F.col("id").isin([pick.id for pick in picks])
+    taken = coreset.select("bucket", "step", "line", "gap", is_picked.alias("picked"))
     report = _with_counts(taken, n_points=files.n_points, n_rejected=files.n_rejected)
     return report.withColumn("avg_distance", F.lit(avg_distance).cast("double"))
 

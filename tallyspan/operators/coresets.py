@@ -23,12 +23,13 @@ def partition_coreset(
     by: Sequence[str] = (),
     seed: int | None = None,
     carry: Sequence[str] = (),
+    max_bucket_size: int | None = None,
 ) -> DataFrame:
     """``bucket, step, id, v, gap, n_points``: up to ``k`` centers of each id bucket. Runs jobs.
 
     Buckets are logical. The result does not depend on partitioning, and a bucket need not fit in a task.
     """
-    return k_center_by(bucket_by_id(points, n_buckets), [*by, "bucket"], k, seed, carry)
+    return k_center_by(bucket_by_id(points, n_buckets), [*by, "bucket"], k, seed, carry, max_bucket_size)
 
 
 def checked_selection(selection: DataFrame, k: int) -> DataFrame:

@@ -85,7 +85,12 @@ def k_center(
 
 
 def k_center_by(
-    points: DataFrame, by: Sequence[str], k: int, seed: int | None = None, carry: Sequence[str] = ()
+    points: DataFrame,
+    by: Sequence[str],
+    k: int,
+    seed: int | None = None,
+    carry: Sequence[str] = (),
+    max_group_size: int | None = None,
 ) -> DataFrame:
     """``k_center`` for every group at once. The centers keep their ``carry`` columns. Runs jobs.
 
@@ -95,7 +100,7 @@ def k_center_by(
     require_positive(k=k)
     rows = with_group(points, by, *carry, *_steering(seed))
     fields = point_fields(rows)
-    blocks = pack(rows)
+    blocks = pack(rows, max_group_size)
     centers = map_blocks(blocks.whole, partial(traverse, k=k), ["points"], [*fields, *_STEP], _KEEP)
     if blocks.split is not None:
         centers = centers.unionByName(_traverse_split_groups(blocks.split, fields, k))

@@ -14,6 +14,9 @@ from tallyspan.plans.reuse import materialize
 _TRIMMED_BY_SPARK = 1000
 _SALTS = 256
 
+# ``monotonically_increasing_id`` holds the partition above this many bits.
+_ROW_BITS = 33
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
@@ -40,19 +43,31 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return number_rows(materialize(rows.orderBy(*order)), [], place=[])
 
 
-def number_rows(rows: DataFrame, run: Sequence[str], **numberings: Sequence[str]) -> DataFrame:
-    """Number materialized rows from 1 without moving them. Runs jobs.
+def count_runs(rows: DataFrame, run: Sequence[str], *details: str) -> DataFrame:
+    """The ``count`` of rows for each value of the ``run`` and ``details`` columns in each partition."""
+    placed = rows.withColumns({"_partition": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    return placed.groupBy("_partition", *run, *details).agg(F.count("*").alias("count"), F.min("_at").alias("_first"))
+
+
+def number_rows(
+    rows: DataFrame, run: Sequence[str], counts: DataFrame | None = None, **numberings: Sequence[str]
+) -> DataFrame:
+    """Number rows with fixed partitions from 1 without moving them. Runs jobs.
 
     Rows are ordered by the ``run`` columns, and otherwise as they lie. Those that agree on these columns must
     be adjacent within their partition. Each keyword adds a column, and lists the keys at which it starts again.
-    Only one row per run passes through a window.
+    Only one row per run passes through a window. Give the rows' ``count_runs``, if at hand, to save a pass.
     """
-    markers = {"_partition": F.spark_partition_id(), "_run": F.xxhash64(F.lit(0), *run)}
-    rows = rows.withColumns({**markers, "_at": F.monotonically_increasing_id()})
-    runs = rows.groupBy(*run, *markers).agg(F.max("_at").alias("_last"), F.count("*").alias("_rows"))
+    runs = (counts or count_runs(rows, run)).groupBy("_partition", *run)
+    runs = runs.agg(F.sum("count").alias("_rows"), F.min("_first").alias("_first"))
+    # The id that ``monotonically_increasing_id`` gives to the last row of a run.
+    so_far = F.sum("_rows").over(Window.partitionBy("_partition").orderBy("_first"))
+    last = F.shiftleft(F.col("_partition").cast("long"), _ROW_BITS) + so_far - 1
     shifts = [
-        (F.sum("_rows").over(Window.partitionBy(*restart).orderBy(*run, "_partition")) - F.col("_last")).alias(name)
+        (F.sum("_rows").over(Window.partitionBy(*restart).orderBy(*run, "_partition")) - last).alias(name)
         for name, restart in numberings.items()
     ]
-    shifted = Lookup(materialize(runs.select(*markers, *shifts)), markers).join(rows, skewed=False)
+    markers = {"_partition": F.spark_partition_id(), "_run": F.xxhash64(F.lit(0), *run)}
+    offsets = Lookup(materialize(runs.select("_partition", markers["_run"].alias("_run"), *shifts)), markers)
+    shifted = offsets.join(rows.withColumns({**markers, "_at": F.monotonically_increasing_id()}), skewed=False)
     return shifted.withColumns({name: F.col(name) + F.col("_at") for name in numberings}).drop(*markers, "_at")

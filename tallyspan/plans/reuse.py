@@ -1,4 +1,4 @@
-"""Two ways to compute a DataFrame once and read it often. Both survive the loss of an executor."""
+"""Ways to read a DataFrame more than once. All of them survive the loss of an executor."""
 
 from __future__ import annotations
 
@@ -14,7 +14,18 @@ from tallyspan.session import shared_folder
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and checkpoint them in the shared folder, fixing their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # Once it knows that there is a single partition, Spark aggregates it without a shuffle.
+    return stored.coalesce(1) if stored._jdf.queryExecution().toRdd().getNumPartitions() == 1 else stored
+
+
+def pin_splits(scan: DataFrame) -> DataFrame:
+    """Fix which file splits make up each partition of ``scan``, without storing anything.
+
+    Spark otherwise splits files anew for every job, by the settings and the executors of that moment.
+    """
+    session, plan = scan.sparkSession._jsparkSession, scan._jdf
+    return DataFrame(session.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False), scan.sparkSession)
 
 
 @contextmanager

@@ -38,9 +38,16 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def depth(self) -> int:
+        """The number of names in the absolute form of this path."""
+        return self._files.makeQualified(self._path).depth()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove_folder(self) -> None:
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -48,6 +55,16 @@ class SharedPath:
         finally:
             stream.close()
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file, unpacked if it is compressed, begins with ``prefix``."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._files.getConf()).getCodec(self._path), self._files.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         pending = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.pending")

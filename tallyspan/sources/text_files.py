@@ -1,24 +1,28 @@
 """Readers for the three line formats: documents, ``id label`` records and comma-separated points.
 
-Files are UTF-8, with or without a byte order mark, and LF, CRLF and CR all end a line. A path may be a file, a
-folder or a pattern. Large files are read in splits, and no result depends on where those fall.
+Files are UTF-8, and LF, CRLF and CR all end a line. A path may be a file, a folder with all its subfolders, or a
+pattern. Large files are read in splits, and no result depends on where those fall. A ``file_name`` is the file's path
+below the folder given as ``root``, and without one just its last part.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.text import label_field, record_id_field
 from tallyspan.functions.vectors import is_finite, parse_decimals
 from tallyspan.plans.groups import with_width
-from tallyspan.plans.ranking import number_rows
-from tallyspan.plans.reuse import materialize
+from tallyspan.plans.joins import Lookup
+from tallyspan.plans.ranking import count_runs, number_rows
+from tallyspan.plans.reuse import materialize, pin_splits
 from tallyspan.sources.filesystem import SharedPath, file_stream
 
 Paths = str | Sequence[str]
@@ -28,49 +32,64 @@ OK = "ok"
 _SPLIT = ["file_path", "split_start"]
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+_BYTE_ORDER_MARK = "\ufeff"
+_FILES_OPEN_AT_ONCE = 16
+
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The visible files in ``folder`` by name, each with a path that matches it and nothing else."""
-    paths = sorted(unquote(uri) for uri in spark.read.text(folder).inputFiles())
-    return {path.rpartition("/")[2]: _PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths}
+    """The visible files by their path below ``folder``, each with a path that matches it and nothing else."""
+    depth = SharedPath(spark, folder).depth()
+    paths = {}
+    for uri in sorted(_text(spark, folder).inputFiles()):
+        parts = unquote(urlsplit(uri).path).split("/")
+        paths["/".join(parts[depth + 1 :] or parts[-1:])] = _PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+    return paths
 
 
-def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_documents(spark: SparkSession, paths: Paths, root: str | None = None, strip_mark: bool = False) -> DataFrame:
     """``doc_id, file_name, line_no, text`` for every line, blank ones too. Runs jobs.
 
-    ``line_no`` counts from 1 within a file, and ``doc_id`` from 1 over all files in the order of their paths.
+    ``line_no`` counts from 1 within a file, and ``doc_id`` from 1 over all files in the order of their paths. One pass
+    counts the lines of each split, and nothing is stored. A U+FEFF that opens a file is text like any other, unless
+    ``strip_mark`` takes it for a byte order mark.
     """
-    lines = materialize(_located(spark.read.text(paths)))
-    numbered = number_rows(lines, _SPLIT, line_no=["file_path"], doc_id=[])
-    return numbered.select("doc_id", _file_name(), "line_no", F.col("line").alias("text"))
+    text = _text(spark, paths)
+    return _numbered_documents(text, [] if strip_mark else _marked_files(text), root)
+
 
+def read_texts(spark: SparkSession, paths: Paths, strip_mark: bool = False) -> DataFrame:
+    """Just the ``text`` of ``read_documents``, which as a rule takes no counting pass."""
+    text = _text(spark, paths)
+    marked = [] if strip_mark else _marked_files(text)
+    return _numbered_documents(text, marked, None).select("text") if marked else text.toDF("text")
 
-def read_labeled(spark: SparkSession, paths: Paths) -> DataFrame:
+
+def read_labeled(spark: SparkSession, paths: Paths, root: str | None = None) -> DataFrame:
     """``file_name, line, status, record_id, label`` for every ``id label`` line.
 
     The status is ``ok``, ``bad_id`` or ``no_label``; id and label are null unless it is ``ok``. Fields after
-    the second are ignored, and two spaces after the id give the empty label.
+    the second are ignored, and two spaces after the id give the empty label. A byte order mark is skipped.
     """
-    return _parse_labeled(spark.read.text(paths))
+    return _parse_labeled(_text(spark, paths), root)
 
 
 def stream_labeled(spark: SparkSession, folder: str) -> DataFrame:
     """``read_labeled`` for the files that arrive in ``folder``, as a stream. The folder is made if it is missing."""
     SharedPath(spark, folder).make_folder()
-    return _parse_labeled(file_stream(spark).text(folder))
+    return _parse_labeled(file_stream(spark).text(folder, recursiveFileLookup=True), folder)
 
 
 def each_file_once(batch: DataFrame, folder: str) -> DataFrame:
-    """A micro-batch of ``stream_labeled`` with the lines of each of its files exactly once.
+    """A micro-batch of ``stream_labeled`` with the lines of each of its files exactly once. Runs jobs.
 
-    If a file's name has a pattern character such as ``[``, Spark's file stream delivers the other files of the
+    If a file's path has a pattern character such as ``[``, Spark's file stream delivers the other files of the
     batch twice. In a folder with such a name, the batch's files are therefore read again by escaped paths.
     """
     paths = list_files(batch.sparkSession, folder)
     if not any(_PATTERN_CHARACTER.search(name) for name in paths):
         return batch
     names = batch.select("file_name").distinct().collect()
-    return read_labeled(batch.sparkSession, [paths[name] for (name,) in names])
+    return read_labeled(batch.sparkSession, [paths[name] for (name,) in names], folder)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -85,51 +104,85 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PointFiles:
-    """Parsed files of points. ``width`` is None if no line is a point."""
+    """Counted files of points, which each method reads anew. ``width`` is None if no line is a point."""
 
     _lines: DataFrame
+    _counts: DataFrame
+    _file_name: Column
     width: int | None
     n_points: int
     n_rejected: int
 
     def points(self) -> DataFrame:
         """``id, v, line``. Ids count from 1 without gaps, so id buckets are evenly filled. Runs jobs."""
-        return number_rows(accepted(self._lines), _SPLIT, id=[]).select("id", "v", "line")
+        counts = self._counts.where(F.col("width") == self.width)
+        return number_rows(accepted(self._lines), _SPLIT, counts, id=[]).select("id", "v", "line")
 
     def rejected_lines(self) -> DataFrame:
         """``file_name, line, status``, which is ``not_numeric`` or ``wrong_width``."""
-        return rejected(self._lines).select(_file_name(), "line", "status")
+        return rejected(self._lines).select(self._file_name, "line", "status")
 
     def numbered_lines(self) -> DataFrame:
         """``id, file_name, line_no, line, status, v`` for every line; the id counts over all files. Runs jobs."""
-        numbered = number_rows(self._lines, _SPLIT, line_no=["file_path"], id=[])
-        return numbered.select("id", _file_name(), "line_no", "line", "status", "v")
+        numbered = number_rows(self._lines, _SPLIT, self._counts, line_no=["file_path"], id=[])
+        return numbered.select("id", self._file_name, "line_no", "line", "status", "v")
 
 
-def read_points(spark: SparkSession, paths: Paths, width: int | None = None) -> PointFiles:
-    """Parse headerless lines of comma-separated finite decimals. Runs jobs.
+def read_points(spark: SparkSession, paths: Paths, width: int | None = None, root: str | None = None) -> PointFiles:
+    """Count headerless lines of comma-separated finite decimals by split and width. Runs jobs.
 
-    Unless ``width`` is given, it is the commonest one among such lines, the smaller in a tie.
+    Unless ``width`` is given, it is the commonest one among such lines, the smaller in a tie. A byte order mark is
+    skipped.
     """
-    parsed = _located(spark.read.text(paths)).withColumn("v", parse_decimals(F.col("line")))
-    lines = materialize(parsed.withColumn("width", F.when(is_finite(F.col("v")), F.size("v"))))
+    # Behind a generator, the vector is parsed once however many filters look at it.
+    vector = F.explode(F.array(parse_decimals(F.col("line"))))
+    lines = pin_splits(_located(_text(spark, paths))).withColumn("v", vector)
+    lines = lines.withColumn("width", F.when(is_finite(F.col("v")), F.size("v")))
+    counts = materialize(count_runs(lines, _SPLIT, "width"))
 
     eligible = F.isnotnull("width") if width is None else F.col("width") == width
-    commonest = F.max_by(F.struct("width", "count"), F.when(eligible, F.struct("count", -F.col("width"))))
-    n_lines, found = lines.groupBy("width").count().agg(F.zeroifnull(F.sum("count")), commonest).collect()[0]
+    commonest = F.max_by(F.struct("width", "n"), F.when(eligible, F.struct("n", -F.col("width"))))
+    by_width = counts.groupBy("width").agg(F.sum("count").alias("n"))
+    n_lines, found = by_width.agg(F.zeroifnull(F.sum("n")), commonest).collect()[0]
     width, n_points = found or (width, 0)
 
     status = F.when(F.isnull("width"), "not_numeric").when(F.col("width") == width, OK).otherwise("wrong_width")
     lines = lines.select(*_SPLIT, "line", status.alias("status"), with_width(F.col("v"), width or 1))
-    return PointFiles(lines, width, n_points, n_lines - n_points)
+    return PointFiles(lines, counts, _file_name(spark, root), width, n_points, n_lines - n_points)
+
+
+def _text(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(paths, recursiveFileLookup=True)
+
+
+def _marked_files(text: DataFrame) -> list[str]:
+    """The absolute paths of the files that open with U+FEFF. Spark's line reader drops it without a trace."""
+
+    def is_marked(uri: str) -> bool:
+        return SharedPath(text.sparkSession, unquote(uri)).starts_with(_BYTE_ORDER_MARK.encode())
 
+    uris = text.inputFiles()
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return [unquote(urlsplit(uri).path) for uri, marked in zip(uris, pool.map(is_marked, uris)) if marked]
 
-def _parse_labeled(text: DataFrame) -> DataFrame:
+
+def _numbered_documents(text: DataFrame, marked_files: list[str], root: str | None) -> DataFrame:
+    spark, line = text.sparkSession, F.col("line")
+    numbered = number_rows(pin_splits(_located(text)), _SPLIT, line_no=["file_path"], doc_id=[])
+    if marked_files:
+        marks = spark.createDataFrame(pa.table({"path": marked_files})).withColumn("mark", F.lit(_BYTE_ORDER_MARK))
+        first_lines = Lookup(marks.withColumn("line_no", F.lit(1).cast("long")), ["path", "line_no"])
+        numbered = first_lines.join(numbered.withColumn("path", _decoded(_absolute_path())), "left", skewed=False)
+        line = F.concat_ws("", "mark", line)
+    return numbered.select("doc_id", _file_name(spark, root), "line_no", line.alias("text"))
+
+
+def _parse_labeled(text: DataFrame, root: str | None) -> DataFrame:
     line = F.col("line")
     fields = _located(text).withColumns({"id": record_id_field(line), "field": label_field(line)})
     status = F.when(F.isnull("id"), "bad_id").when(F.isnull("field"), "no_label").otherwise(OK)
     return fields.select(
-        _file_name(),
+        _file_name(text.sparkSession, root),
         "line",
         status.alias("status"),
         F.when(F.isnotnull("field"), F.col("id")).alias("record_id"),
@@ -141,8 +194,22 @@ def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line")
 
 
-def _file_name() -> Column:
-    """The last part of ``file_path``, which is a URI: percent signs are escapes, but a plus is a plus."""
+def _file_name(spark: SparkSession, root: str | None) -> Column:
     name = F.substring_index("file_path", "/", -1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(F.col("file_path").contains("%"), decoded).otherwise(name).alias("file_name")
+    if root is not None:
+        above = F.substring_index(_absolute_path(), "/", SharedPath(spark, root).depth() + 1)
+        name = F.coalesce(F.nullif(F.substr(_absolute_path(), F.length(above) + 2), F.lit("")), name)
+    return _decoded(name).alias("file_name")
+
+
+def _absolute_path() -> Column:
+    """``file_path``, which is a URI, without its scheme and host."""
+    uri = F.col("file_path")
+    origin = F.when(uri.contains("://"), F.substring_index(uri, "/", 3)).otherwise(F.substring_index(uri, "/", 1))
+    return F.substr(uri, F.length(origin) + 1)
+
+
+def _decoded(part: Column) -> Column:
+    """In a URI, percent signs are escapes, but a plus is a plus."""
+    decoded = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col("file_path").contains("%"), decoded).otherwise(part)

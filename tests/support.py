@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspan import settings
@@ -55,9 +56,25 @@ def start_session() -> SparkSession:
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def checkpoint_sizes() -> Iterator[list[int]]:
+    """The row counts of all checkpoints that are taken in the block."""
+    checkpoint, sizes = ClassicDataFrame.checkpoint, []
+
+    def counted(table: DataFrame) -> DataFrame:
+        stored = checkpoint(table)
+        sizes.append(stored.count())
+        return stored
+
+    with patch.object(ClassicDataFrame, "checkpoint", counted):
+        yield sizes
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in conf}

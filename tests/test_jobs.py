@@ -29,6 +29,20 @@ def test_loading_again_reads_only_new_files(spark, inbox, store_path):
         ]
 
 
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [(loading.load_documents, "documents"), (loading.load_labeled, "records"), (loading.load_points, "points")],
+)
+def test_files_of_one_name_in_different_subfolders_all_load(spark, inbox, store_path, load, table):
+    for deliveries in ({"day=1": 2, "day=2": 1}, {"late +%41/x": 1}, {}):
+        for subfolder, n_lines in deliveries.items():
+            (inbox / subfolder).mkdir(parents=True)
+            (inbox / subfolder / "part-0.txt").write_text("1 ,2\n" * n_lines)
+        load(spark, str(inbox), store_path)
+    expected = [(f"{subfolder}/part-0.txt",) for subfolder in ("day=1", "day=1", "day=2", "late +%41/x")]
+    assert rows(Store(spark, store_path).read(table), "file_name") == expected
+
+
 def test_malformed_records_are_set_aside(spark, inbox, store_path):
     (inbox / "a.txt").write_text("1 fig\n1 fig\nx fig\n2\n")
     store = loading.load_labeled(spark, str(inbox), store_path)
@@ -116,3 +130,12 @@ def test_a_traversal_keeps_what_it_confirmed_before_a_stop(spark, store_path):
     assert 0 < Store(spark, store_path).read("centers").count() < 9
     found = centers.resume_k_center(table, 9, store_path)
     assert rows(found, "step", "id", "gap") == brute_force.steps(brute_force.traversal(CITY, 9))
+
+
+def test_a_traversal_is_not_resumed_on_other_points(spark, store_path):
+    table = points_frame(spark, CITY)
+    assert centers.resume_k_center(table, 9, store_path, stop_after=4).count() == 4
+    moved = {**CITY, max(CITY): [0.0, 0.0]}
+    with pytest.raises(ValueError, match="was built with"):
+        centers.resume_k_center(points_frame(spark, moved), 9, store_path)
+    assert centers.resume_k_center(table.repartition(3), 9, store_path, stop_after=4).count() == 8

@@ -3,7 +3,7 @@ import gzip
 import pytest
 
 from tallyspan.sources import text_files
-from tests.support import configured, rows
+from tests.support import checkpoint_sizes, configured, rows
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.openCostInBytes": 0}
 
@@ -64,6 +64,25 @@ def test_compressed_files_and_a_last_line_without_ending(spark, either_plan, tmp
     assert rows(documents) == [(1, "a.txt.gz", 1, "one"), (2, "a.txt.gz", 2, "two")]
 
 
+def test_a_leading_byte_order_mark_is_text_unless_stripped(spark, either_plan, tmp_path):
+    write_lines(tmp_path / "a +%é.txt", ["\ufeffx"] * 60)
+    write_lines(tmp_path / "b.txt", ["x"])
+    (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\ufeff\ufeffx".encode()))
+    expected = ["\ufeffx"] * 60 + ["x", "\ufeff\ufeffx"]
+    with configured(spark, TINY_SPLITS):
+        assert rows(text_files.read_documents(spark, str(tmp_path)), "doc_id", "text") == list(enumerate(expected, 1))
+    assert rows(text_files.read_texts(spark, str(tmp_path))) == sorted(zip(expected))
+    assert rows(text_files.read_texts(spark, str(tmp_path), strip_mark=True)) == [("x",)] * 2 + [("\ufeffx",)] * 60
+
+
+def test_lines_are_numbered_without_storing_them(spark, tmp_path):
+    write_lines(tmp_path / "points.csv", ["1,2"] * 500)
+    with checkpoint_sizes() as sizes:
+        assert text_files.read_documents(spark, str(tmp_path)).count() == 500
+        assert text_files.read_points(spark, str(tmp_path)).points().count() == 500
+    assert max(sizes) < 5
+
+
 def test_labeled_lines(spark, tmp_path):
     write_lines(tmp_path / "labels.txt", [line for line, *_ in LABELED_LINES], "\r\n")
     assert rows(text_files.read_labeled(spark, str(tmp_path)).drop("file_name")) == sorted(LABELED_LINES)
