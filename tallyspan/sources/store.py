@@ -2,7 +2,8 @@
 
 A job that can be stopped at any moment must change its tables, and its note of how far it has come, in one
 step. So data always goes to new folders, and a small JSON file that lists the current folders is published
-last. Whatever a stopped run left behind is listed nowhere and ignored. Nothing is overwritten or deleted.
+last. Whatever a stopped run left behind is listed nowhere and ignored. Nothing is overwritten, and nothing is
+deleted except by ``Store.expire``.
 
     <root>/_commits/0000000007.json
     <root>/<table>/<version>-<random>/part-*.parquet
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspan.errors import require_positive
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.reuse import materialize
 from tallyspan.sources.filesystem import SharedPath
 
-# Upserts write only the changed rows, and are folded into one folder once there are this many.
-_MAX_UPSERT_FOLDERS = 16
+# Appends and upserts write only the new rows. Once a table has this many folders, the newest are folded into one.
+_MAX_FOLDERS = 16
 
 
 class Snapshot:
@@ -47,8 +49,7 @@ class Snapshot:
         """The rows of a table. Later commits do not change what the returned DataFrame reads."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name!r}")
-        keys, folders = self._tables[name]["keys"], self._folders(name)
-        return _newest_per_key(self._layers(name), keys) if keys and len(folders) > 1 else self._scan(name, folders)
+        return self._current_rows(name, self._folders(name))
 
     def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows of an upserted table whose non-null keys occur in ``rows``. Runs jobs.
@@ -59,7 +60,8 @@ class Snapshot:
             return rows.limit(0)
         keys = self._tables[name]["keys"]
         wanted = Lookup(materialize(rows.select(*keys).distinct()), keys)
-        return _newest_per_key(wanted.join(self._layers(name)), keys)
+        # A key is stored at most once per folder, so none is hot.
+        return _newest_per_key(wanted.join(self._layers(name, self._folders(name)), "left_semi", skewed=False), keys)
 
     def together_with(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, and the same columns of the table if it exists."""
@@ -72,33 +74,56 @@ class Snapshot:
         reader = self.spark.read.schema(T.StructType.fromJson(self._tables[name]["schema"]))
         return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
 
-    def _layers(self, name: str) -> DataFrame:
-        """All rows ever written, with ``_layer``, which is higher for later writes."""
-        folders = enumerate(self._folders(name))
-        return union_all(self._scan(name, [folder]).withColumn("_layer", F.lit(layer)) for layer, folder in folders)
+    def _current_rows(self, name: str, folders: Sequence[str]) -> DataFrame:
+        keys = self._tables[name]["keys"]
+        if keys and len(folders) > 1:
+            return _newest_per_key(self._layers(name, folders), keys)
+        return self._scan(name, folders)
+
+    def _layers(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """All rows of ``folders``, with ``_layer``, which is higher for later writes."""
+        layers = enumerate(folders)
+        return union_all(self._scan(name, [folder]).withColumn("_layer", F.lit(layer)) for layer, folder in layers)
+
+    def _listed(self) -> set[str]:
+        return {f"{name}/{folder}" for name in self._tables for folder in self._folders(name)}
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is committed."""
 
+    def __init__(self, base: Snapshot, notes: dict[str, Any]):
+        super().__init__(base.spark, base.root, base.version + 1, dict(base._tables), {**base.notes, **notes})
+        self.written: list[str] = []
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(name, rows, [])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
+        self._make_room(name)
         self._write(name, rows, self._folders(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows``, each superseding the stored row with the same ``keys``. Returns them as written."""
-        if len(self._folders(name)) >= _MAX_UPSERT_FOLDERS:
-            self._write(name, self.read(name), [], keys)
+        self._make_room(name)
         self._write(name, rows, self._folders(name), keys)
         return self._scan(name, self._folders(name)[-1:])
 
+    def _make_room(self, name: str) -> None:
+        """Fold the newest folders into one. An older one joins only once they outweigh it, so it is seldom rewritten."""
+        folders = self._folders(name)
+        if len(folders) >= _MAX_FOLDERS:
+            sizes = [SharedPath(self.spark, f"{self.root}/{name}/{folder}").size() for folder in folders]
+            first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+            self._write(name, self._current_rows(name, folders[first:]), folders[:first], self._tables[name]["keys"])
+
     def _write(self, name: str, rows: DataFrame, earlier: list[str], keys: Sequence[str] = ()) -> None:
         folder = f"{self.version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}")
+        # In key order, Parquet's statistics let a search for some keys skip the pages of the others.
+        (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(f"{self.root}/{name}/{folder}")
+        self.written.append(f"{name}/{folder}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*earlier, folder], "keys": list(keys)}
 
 
@@ -110,6 +135,8 @@ class Store(Snapshot):
         names = [name for name in self._commits.names() if name.endswith(".json")]
         latest = json.loads((self._commits / names[-1]).read_text()) if names else {}
         super().__init__(spark, root, latest.get("version", 0), latest.get("tables", {}), latest.get("notes", {}))
+        # The folders that this object wrote, each with the last version that needs it.
+        self._own_folders: dict[str, int] = {}
 
     def require_parameters(self, **parameters: Any) -> Store:
         """Refuse to continue work that was begun with other parameters. The next commit records these."""
@@ -120,11 +147,23 @@ class Store(Snapshot):
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Draft]:
         """Publish the draft's tables and notes together, if the ``with`` block ends without an error."""
-        draft = Draft(self.spark, self.root, self.version + 1, dict(self._tables), {**self.notes, **notes})
+        draft = Draft(self, notes)
         yield draft
         content = {"version": draft.version, "tables": draft._tables, "notes": draft.notes}
         (self._commits / f"{draft.version:010d}.json").publish_text(json.dumps(content))
         self.version, self._tables, self.notes = draft.version, draft._tables, draft.notes
+        self._own_folders |= dict.fromkeys([*draft.written, *self._listed() & set(self._own_folders)], self.version)
+
+    def expire(self, kept_versions: int) -> None:
+        """Remove the folders that this very object wrote and that none of the last ``kept_versions`` commits lists.
+
+        Readers of older versions may then fail. What other runs wrote is never touched.
+        """
+        require_positive(kept_versions=kept_versions)
+        for folder, last_needed in list(self._own_folders.items()):
+            if last_needed <= self.version - kept_versions:
+                (SharedPath(self.spark, self.root) / folder).remove_folder()
+                del self._own_folders[folder]
 
     def replace(self, **tables: DataFrame) -> Store:
         """Commit new contents for the named tables."""

@@ -2,7 +2,7 @@ import pytest
 
 from tallyspan.sources import store as store_module
 from tallyspan.sources.store import Store
-from tests.support import frame, rows
+from tests.support import LARGE_TABLE_PLANS, checkpoint_sizes, configured, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -32,7 +32,7 @@ def test_a_failed_commit_leaves_no_trace(spark, reopen):
 
 
 def test_upserts_keep_the_newest_row_of_each_key(spark, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "_MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "_MAX_FOLDERS", 2)
     expected = {}
     for changes in [{"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3}, {}, {"b": 5}]:
         with reopen().commit() as draft:
@@ -44,6 +44,36 @@ def test_upserts_keep_the_newest_row_of_each_key(spark, reopen, monkeypatch):
     assert rows(reopen().read_matching("values", asked)) == [("b", 5)]
 
 
+def test_matching_shuffles_the_stored_table_once_and_never_checkpoints_it(spark, reopen):
+    with reopen().commit() as draft:
+        draft.upsert("values", spark.range(1000).selectExpr("id", "id AS value"), ["id"])
+    with configured(spark, LARGE_TABLE_PLANS), checkpoint_sizes() as sizes:
+        matching = reopen().read_matching("values", spark.range(3))
+        assert physical_plan(matching).count("Exchange") == 2 and physical_plan(matching).count("FileScan") == 1
+        assert rows(matching) == [(0, 0), (1, 1), (2, 2)] and sizes == [3]
+
+
+def test_small_appends_are_folded_without_rewriting_the_large_ones(spark, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "_MAX_FOLDERS", 3)
+    large = set(reopen().replace(numbers=spark.range(50_000, numPartitions=1)).read("numbers").inputFiles())
+    for number in range(7):
+        with reopen().commit() as draft:
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    numbers = reopen().read("numbers")
+    assert numbers.count() == 50_007 and large < set(numbers.inputFiles())
+    assert len({file.rpartition("/")[0] for file in numbers.inputFiles()}) <= 3
+
+
+def test_a_store_expires_only_its_own_superseded_folders(spark, reopen, tmp_path):
+    reopen().replace(numbers=spark.range(1))
+    store = reopen().replace(fixed=spark.range(9))
+    for size in (3, 4, 5):
+        store.replace(numbers=spark.range(size))
+    store.expire(kept_versions=2)
+    assert sorted(folder.name[0] for folder in (tmp_path / "store" / "numbers").iterdir()) == ["1", "4", "5"]
+    assert (reopen().read("numbers").count(), reopen().read("fixed").count()) == (5, 9)
+
+
 def test_readers_keep_their_version(spark, reopen):
     before = reopen().replace(numbers=spark.range(1)).read("numbers")
     reopen().replace(numbers=spark.range(0))
