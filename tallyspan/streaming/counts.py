@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspan.operators.classes import class_count, mark_most_frequent, sum_class_counts
 from tallyspan.operators.words import word_count
+from tallyspan.plans.reuse import cached
 from tallyspan.session import unless_configured
 from tallyspan.sources.store import Draft
 from tallyspan.sources.text_files import each_file_once, rejected, stream_labeled
@@ -60,9 +61,9 @@ def stream_class_files(
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        lines = each_file_once(batch, folder)
-        counts = sum_class_counts(draft.together_with("class_counts", class_count(lines)))
-        draft.replace("class_counts", mark_most_frequent(counts))
-        draft.append("rejected", rejected(lines).drop("record_id", "label"))
+        with cached(each_file_once(batch, folder)) as lines:
+            counts = sum_class_counts(draft.together_with("class_counts", class_count(lines)))
+            draft.replace("class_counts", mark_most_frequent(counts))
+            draft.append("rejected", rejected(lines).drop("record_id", "label"))
 
     return commit_batches(stream_labeled(spark, folder), store_path, write, interval)

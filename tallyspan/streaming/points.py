@@ -17,6 +17,7 @@ from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.points import as_points, with_vector_status
 from tallyspan.operators.traversal import k_center
 from tallyspan.plans.groups import width_of
+from tallyspan.plans.reuse import cached
 from tallyspan.sources.store import Draft
 from tallyspan.sources.text_files import rejected
 from tallyspan.streaming.sink import commit_batches
@@ -42,10 +43,11 @@ def stream_far_points(
     width = width_of(centers)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        assigned = nearest_center(as_points(batch, id_column, width, keep=keep), centers)
-        measured = assigned.select("id", *keep, "center", F.sqrt("min_d2").alias("distance"))
-        draft.append("far_points", measured.where(F.col("distance") > radius))
-        draft.append("rejected", rejected(with_vector_status(batch, width)))
+        with cached(batch):
+            assigned = nearest_center(as_points(batch, id_column, width, keep=keep), centers)
+            measured = assigned.select("id", *keep, "center", F.sqrt("min_d2").alias("distance"))
+            draft.append("far_points", measured.where(F.col("distance") > radius))
+            draft.append("rejected", rejected(with_vector_status(batch, width)))
 
     return commit_batches(rows, store_path, write, interval)
 
@@ -95,7 +97,11 @@ def stream_k_center(points: DataFrame, k: int, store_path: str, interval: str |
     require_positive(k=k)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        known = draft.together_with("summary", batch.select("id", "v"))
+        with cached(batch.select("id", "v")) as arrived:
+            update(arrived, draft)
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        known = draft.together_with("summary", batch)
         traversal = k_center(known, k + 1)
         beyond = traversal.where(F.col("step") > k).collect()
         draft.notes["n_points"] = draft.notes.get("n_points", 0) + batch.count()

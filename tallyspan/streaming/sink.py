@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyspan.settings import KEPT_VERSIONS
+from tallyspan.sources.filesystem import SharedPath
 from tallyspan.sources.store import Draft, Store
 
 
@@ -19,24 +22,38 @@ def commit_batches(
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch to ``write``. Aggregations pass only their changed rows.
 
-    The batch's number is committed together with its tables, so a batch that Spark replays after a failure is
-    recognized. The store must have been begun with the same ``parameters``.
+    The ids of the query and the batch are committed together with the tables. So a batch that Spark replays after a
+    failure is recognized, and a checkpoint that does not match the store is refused rather than losing or doubling
+    data. The store must have been begun with the same ``parameters``.
     """
-    store = Store(stream.sparkSession, store_path).require_parameters(**parameters)
+    spark = stream.sparkSession
+    store = Store(spark, store_path).require_parameters(**parameters)
+    checkpoint, kept_versions = SharedPath(spark, store_path) / "_checkpoint", KEPT_VERSIONS.of(spark)
+    if store.notes.get("query_id") not in (None, _query_id(checkpoint)):
+        raise ValueError(f"{store_path} was filled by a stream whose checkpoint is no longer at {checkpoint}")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes.get("batch_id", -1):
+        last_id = store.notes.get("batch_id", -1)
+        if batch_id == last_id:
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(batch_id=batch_id) as draft:
+        if batch_id != last_id + 1:
+            raise ValueError(f"{store_path} expects batch {last_id + 1}, but its checkpoint is at batch {batch_id}")
+        with store.commit(batch_id=batch_id, query_id=_query_id(checkpoint)) as draft:
             write(batch, draft)
+        if kept_versions:
+            store.expire(kept_versions)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store_path}/_checkpoint")
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .foreachBatch(commit)
         .start()
     )
+
+
+def _query_id(checkpoint: SharedPath) -> str | None:
+    return json.loads((checkpoint / "metadata").read_text())["id"] if "metadata" in checkpoint.names() else None

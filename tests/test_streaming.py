@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from tallyspan.operators.points import as_points
+from tallyspan.settings import KEPT_VERSIONS
 from tallyspan.sources.store import Store
 from tallyspan.streaming import counts, points
+from tallyspan.streaming.sink import commit_batches
 from tests import brute_force, shapes
 from tests.support import (
     configured,
@@ -48,6 +50,26 @@ def test_word_counts(replay):
     assert rows(store.read("word_counts")) == [("", 1), ("a", 1), ("b", 3), ("c", 2)]
 
 
+@pytest.mark.parametrize(("lost", "complaint"), [("_checkpoint", "no longer at"), ("_commits", "expects batch 0")])
+def test_a_store_and_a_checkpoint_that_do_not_match_are_refused(spark, replay, inbox, store_path, lost, complaint):
+    replay("text string", [[("a b",)]], counts.stream_word_counts)
+    os.rename(f"{store_path}/{lost}", f"{store_path}/{lost}-lost")
+    frame(spark, "text string", [("c",)]).write.mode("append").parquet(str(inbox))
+    with pytest.raises(Exception, match=complaint):
+        stream = spark.readStream.schema("text string").parquet(str(inbox))
+        counts.stream_word_counts(stream, store_path).awaitTermination()
+
+
+def test_a_stream_can_expire_what_it_has_superseded(spark, inbox, store_path):
+    for number in range(4):
+        (inbox / f"{number}.txt").write_text(f"{number}\n")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(inbox))
+    with configured(spark, {KEPT_VERSIONS.key: 2}):
+        query = commit_batches(lines, store_path, lambda batch, draft: draft.replace("latest", batch))
+    query.awaitTermination()
+    assert len(os.listdir(f"{store_path}/latest")) == 2 and Store(spark, store_path).read("latest").count() == 1
+
+
 def test_late_rows_correct_their_utc_hour(spark, replay):
     much_later = MONDAY + timedelta(days=400)
     increments = [
