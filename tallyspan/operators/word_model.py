@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.text import term_counts
@@ -49,7 +49,7 @@ def predict_by_words(documents: DataFrame, word_counts: DataFrame, classes: Data
     size of the vocabulary.
 
     Classes are scored a *chunk* at a time, as the slots of one array. The numerator is 1 for a word that a
-    class lacks, so a word is joined only with the chunks in which it occurs.
+    class lacks, so a word is joined only with the chunks in which it occurs, and with the first, which counts it.
     """
     slots = materialize(
         rank_rows(classes, [F.desc("n_tokens"), "label"]).selectExpr(
@@ -57,16 +57,17 @@ def predict_by_words(documents: DataFrame, word_counts: DataFrame, classes: Data
         )
     )
     placed = Lookup(slots, ["label"], n_training=F.zeroifnull(F.sum("n_documents")))
-    weights = materialize(_word_weights(placed.join(word_counts), slots))
-    model = Lookup(weights, ["word"], n_words=F.count_if(F.isnull("chunk")))
+    n_slots = max(1, min(placed.totals.n_rows, _CHUNK_SIZE))
+    weights = materialize(_word_weights(placed.join(word_counts), slots, n_slots))
+    model = Lookup(weights, ["word"], n_words=F.expr("count_if(chunk = 0 AND frequency IS NOT NULL)"))
 
     marker = F.struct(F.lit(_EVERY_DOCUMENT).alias("word"), F.lit(0).cast("long").alias("n"))
     terms = documents.select("doc_id", F.inline(F.array_append(term_counts(F.col("text")), marker)))
     evidence = (
         (model.join(terms) if model.is_small else _join_large_model(terms, weights))
         .groupBy("doc_id", "chunk")
-        .agg(_per_slot("sum(n * coalesce(get(weights, {slot}), 0))").alias("evidence"), F.sum("n").alias("n"))
-        .withColumn("n_known", F.max(F.when(F.isnull("chunk"), F.col("n"))).over(Window.partitionBy("doc_id")))
+        .agg(_per_slot("sum(n * coalesce(get(weights, {slot}), 0))", n_slots).alias("evidence"), F.sum("n").alias("n"))
+        .withColumn("n_known", F.max("n").over(Window.partitionBy("doc_id")))
     )
 
     prior = F.log(F.col("n_documents") / max(1, placed.totals.n_training)).alias("prior")
@@ -81,27 +82,28 @@ def predict_by_words(documents: DataFrame, word_counts: DataFrame, classes: Data
     )
 
 
-def _word_weights(word_counts: DataFrame, slots: DataFrame) -> DataFrame:
+def _word_weights(word_counts: DataFrame, slots: DataFrame, n_slots: int) -> DataFrame:
     """``word, chunk, weights, frequency``: the log numerators of a word, without trailing zeros."""
-    numerators = _per_slot(f"ln({_OCCURRENCE_WEIGHT} * sum(if(slot = {{slot}}, n, 0)) + 1)")
-    # Each word also gets a row with a null chunk, by which a document's known words are counted.
-    in_chunk = F.when(F.isnotnull("chunk"), F.slice(numerators, 1, F.max("slot") + 1))
-    words = word_counts.groupingSets([["word", "chunk"], ["word"]], "word", "chunk")
+    numerators = _per_slot(f"ln({_OCCURRENCE_WEIGHT} * sum(if(slot = {{slot}}, n, 0)) + 1)", n_slots)
+    own, in_first = "struct(chunk, slot, n)", "struct(0L AS chunk, 0 AS slot, 0L AS n)"
+    entries = word_counts.selectExpr("word", f"inline(if(chunk = 0, array({own}), array({own}, {in_first})))")
+    weights = entries.groupBy("word", "chunk").agg(
+        F.slice(numerators, 1, F.max("slot") + 1).alias("weights"), F.sum("n").alias("frequency")
+    )
     markers = slots.where("slot = 0").select(F.lit(_EVERY_DOCUMENT).alias("word"), "chunk")
-    weights = words.agg(in_chunk.alias("weights"), F.sum("n").alias("frequency"))
     return weights.unionByName(markers, allowMissingColumns=True)
 
 
 def _join_large_model(terms: DataFrame, weights: DataFrame) -> DataFrame:
     """Join the commonest words apart. They make up most terms, which need no shuffle if those words are broadcast."""
-    by_frequency = weights.where("chunk IS NULL").orderBy(F.desc("frequency"), "word")
+    by_frequency = weights.where("chunk = 0").orderBy(F.desc("frequency"), "word")
     common = Lookup(materialize(by_frequency.limit(_COMMON_WORDS).select("word")), ["word"])
     common_terms = Lookup(materialize(common.join(weights)), ["word"]).join(terms)
     return common_terms.unionByName(Lookup(weights, ["word"]).join(materialize(common.join(terms, "left_anti"))))
 
 
-def _per_slot(expression: str) -> Column:
-    return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in range(_CHUNK_SIZE))})")
+def _per_slot(expression: str, n_slots: int) -> Column:
+    return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in range(n_slots))})")
 
 
 def _ranked_score(class_: Column) -> Column:

@@ -84,10 +84,10 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for the documents whose label is missing or disputed, learned from the words of the others."""
     corpus = read_table(spark, data_dir, "corpus_lines", use_all_cores=True).select("doc_id", "text")
-    labels = materialize(undisputed_labels(read_table(spark, data_dir, "class_records")))
-    store_path = fresh_path(spark, "word-model")
-    train_word_model(corpus.join(labels, "doc_id"), store_path)
-    return apply_word_model(corpus.join(labels, "doc_id", "left_anti"), store_path)
+    labels = undisputed_labels(read_table(spark, data_dir, "class_records"))
+    documents, store_path = materialize(corpus.join(labels, "doc_id", "left")), fresh_path(spark, "word-model")
+    train_word_model(documents.where("label IS NOT NULL"), store_path)
+    return apply_word_model(documents.where("label IS NULL").drop("label"), store_path)
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
