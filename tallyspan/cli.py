@@ -20,9 +20,13 @@ from tallyspan.streaming.counts import stream_class_files
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(_parser().parse_args(argv))
-    command, job = arguments.pop("command"), arguments.pop("job")
+    command, job, output = arguments.pop("command"), arguments.pop("job"), arguments.pop("output", None)
     try:
-        job(build_session(f"tallyspan {command}"), **arguments)
+        result = job(build_session(f"tallyspan {command}"), **arguments)
+        if output:
+            result.write.parquet(output)
+        elif job is _run_query:
+            result.show()
     except (ValueError, AnalysisException) as error:
         print(f"tallyspan {command}: {error}", file=sys.stderr)
         return 1
@@ -66,12 +70,12 @@ def _parser() -> argparse.ArgumentParser:
         for option in usage.split():
             command.add_argument(option, **options[option])
 
-    malformed = "--quarantine --strict"
+    reporting = "--quarantine --strict --output"
     catalogue = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
-    add("word-count", reports.word_count_report, "report on the words of documents", "n_partitions paths")
-    add("class-count", reports.class_count_report, "count the classes of records", f"n_partitions paths {malformed}")
-    add("diameter", reports.diameter_report, "find the largest distance", f"paths k --seed {malformed}")
-    add("diversity", reports.diversity_report, "pick k distant points", f"paths k n_buckets --seed {malformed}")
+    add("word-count", reports.word_count_report, "report on the words of documents", "n_partitions paths --output")
+    add("class-count", reports.class_count_report, "count the classes of records", f"n_partitions paths {reporting}")
+    add("diameter", reports.diameter_report, "find the largest distance", f"paths k --seed {reporting}")
+    add("diversity", reports.diversity_report, "pick k distant points", f"paths k n_buckets --seed {reporting}")
     add("load-documents", loading.load_documents, "load new files of documents", "folder store_path")
     add("load-labeled", loading.load_labeled, "load new files of labeled records", "folder store_path --strict")
     add("load-points", loading.load_points, "load new files of points", "folder store_path --strict")
@@ -90,9 +94,5 @@ def _watch_classes(spark: SparkSession, folder: str, store_path: str, interval:
     stream_class_files(spark, folder, store_path, interval).awaitTermination()
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
-    result = named_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+def _run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    return named_queries()[name](spark, data_dir)

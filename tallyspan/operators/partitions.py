@@ -61,10 +61,14 @@ def partition_sizes(rows: DataFrame, n_partitions: int) -> DataFrame:
     )
 
 
-def max_partition_size(rows: DataFrame) -> DataFrame:
-    """One row: ``n``, the size of the largest partition of ``rows``."""
-    sizes = rows.groupBy(F.spark_partition_id()).count()
-    return sizes.agg(F.coalesce(F.max("count"), F.lit(0)).alias("n"))
+def max_partition_size(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """One row: the size ``n`` of the largest of ``n_partitions`` rebalanced partitions, and ``n_total`` of all."""
+    sizes = rebalance(rows, n_partitions).groupBy(F.spark_partition_id()).count()
+    return sizes.agg(
+        F.zeroifnull(F.max("count")).alias("n"),
+        F.lit(n_partitions).alias("n_partitions"),
+        F.zeroifnull(F.sum("count")).alias("n_total"),
+    )
 
 
 def bucket_skew(rows: DataFrame, bucket_counts: Sequence[int], id_column: str = "id") -> DataFrame:

@@ -97,8 +97,8 @@ def rebalance_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_partition_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the largest partition, after evening out the records over the shuffle partitions."""
-    return partitions.max_partition_size(partitions.rebalance(_records(spark, data_dir), shuffle_partitions(spark)))
+    """The largest partition after the records are evened out, with the number of partitions and of records."""
+    return partitions.max_partition_size(_records(spark, data_dir), shuffle_partitions(spark))
 
 
 def random_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,18 +74,19 @@ def test_the_latest_labeling_wins(spark):
 
 
 def test_rebalancing_evens_out_identical_rows(spark):
-    rebalanced = partitions.rebalance(spark.range(7000, numPartitions=3).selectExpr("1 AS same"), 7)
+    identical = spark.range(7000, numPartitions=3).selectExpr("1 AS same")
+    rebalanced = partitions.rebalance(identical, 7)
     sizes = rows(partitions.partition_sizes(partitions.with_partition_id(rebalanced), 7))
     assert [size[0] for size in sizes] == list(range(7))
     assert all(abs(n - 1000) <= 3 and n_total == 7000 for _, n, _, n_total in sizes)
-    assert rows(partitions.max_partition_size(rebalanced)) == [(max(size[1] for size in sizes),)]
+    assert rows(partitions.max_partition_size(identical, 7)) == [(max(size[1] for size in sizes), 7, 7000)]
 
 
 def test_empty_partitions_are_reported(spark):
     rebalanced = partitions.rebalance(spark.range(2, numPartitions=1), 4)
     sizes = partitions.partition_sizes(partitions.with_partition_id(rebalanced), 4)
     assert rows(sizes, "n", "max_n", "n_total") == [(0, 1, 2), (0, 1, 2), (1, 1, 2), (1, 1, 2)]
-    assert rows(partitions.max_partition_size(spark.range(0))) == [(0,)]
+    assert rows(partitions.max_partition_size(spark.range(0), 3)) == [(0, 3, 0)]
 
 
 def test_random_buckets_ignore_patterns_and_partitioning(spark):

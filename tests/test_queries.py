@@ -104,7 +104,7 @@ def test_rebalanced_partitions_are_even(run, ask):
     ((n_total,),) = ask("SELECT count(*) FROM class_records")
     sizes = [n for (n,) in run("rebalance_records", "n")]
     assert sum(sizes) == n_total and sizes == pytest.approx([n_total / 7] * 7, abs=8)
-    assert run("max_partition_size") == [(pytest.approx(n_total / 8, abs=8),)]
+    assert run("max_partition_size") == [(pytest.approx(n_total / 8, abs=8), 8, n_total)]
 
 
 def test_random_buckets_spread_every_fleet(run):

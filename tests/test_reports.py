@@ -27,6 +27,13 @@ def test_word_count_report(spark, inbox, n_partitions):
     assert rows(reports.word_count_report(spark, str(inbox), n_partitions)) == [(6, 6, 17, 2)]
 
 
+def test_word_count_report_ignores_the_division_into_files(spark, inbox):
+    for day in ("day=1", "day=2"):
+        (inbox / day).mkdir()
+        (inbox / day / "part-0.txt").write_bytes("\ufeffx\n\ufeffx\n".encode())
+    assert rows(reports.word_count_report(spark, str(inbox), 2)) == [(4, 1, 2, 2)]
+
+
 @pytest.mark.parametrize(("n_partitions", "largest"), [(1, 6), (4, 2), (50, 1)])
 def test_class_count_report(spark, inbox, store_path, n_partitions, largest):
     (inbox / "a.txt").write_text("0 pear\n1 apple\nx pear\n2 pear\n3 apple pie\n8\n-7 Zest\n5  fig")
@@ -76,10 +83,11 @@ def test_diversity_report(spark, point_files):
         ("diversity {} 2 2 --seed 3 --strict", "0,0\n3,4\n1,1\n", "Average distance: 5.0"),
     ],
 )
-def test_commands_print_their_report(spark, inbox, capsys, command, content, printed):
+def test_commands_print_their_report(spark, inbox, store_path, capsys, command, content, printed):
     (inbox / "input.txt").write_text(content)
-    assert main(command.format(inbox / "input.txt").split()) == 0
+    assert main([*command.format(inbox / "input.txt").split(), "--output", store_path]) == 0
     assert printed in capsys.readouterr().out
+    assert not spark.read.parquet(store_path).isEmpty()
 
 
 @pytest.mark.parametrize(
