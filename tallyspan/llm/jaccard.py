@@ -2,9 +2,9 @@
 
 1. Every text is reduced to PartEnum signatures. One that shares too few of them with all others has no partner.
 2. The remaining texts keep their shingle sets, equal sets only once, packed in bounded blocks of likely partners.
-3. Blocks that share a signature are compared exactly. A comparison reports just enough links to connect its pairs.
-4. Where a signature spans many blocks, each first meets only one of them. The sets are then packed by component, and
-   all blocks that are still apart are compared. So a huge group costs about its size times its stragglers.
+3. Where likely partners fill several blocks, each meets just the first, and they are packed again by component.
+4. Blocks that share one of their sets' rarer signatures are compared exactly, unless they lie in one component
+   already. So a huge group costs about its size times its stragglers, and only spanning links leave a task.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
 from tallyspan.llm.columns import map_batches
 from tallyspan.llm.components import with_components
 from tallyspan.llm.kernels.forest import LINKS
-from tallyspan.llm.kernels.shingles import SETS, SIGNATURES, describe_texts, link_tiles, sign_blocks, sign_texts
+from tallyspan.llm.kernels.shingles import BANDS, SETS, SIGNATURES, describe_texts, link_tiles, sign_blocks, sign_texts
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 from tallyspan.settings import BLOCK_BYTES
@@ -27,12 +27,6 @@ from tallyspan.settings import BLOCK_BYTES
 # However small the sets, a block holds about this many at most, which bounds the matrix of their similarities.
 _BLOCK_SETS = 1024
 
-# A signature in more blocks than this is crowded: its blocks are not all compared before components are known.
-_FEW_BLOCKS = 6
-
-# Smaller components share blocks in the second packing, so that a crowd is not sent to each of them separately.
-_LARGE_COMPONENT = 32
-
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For every row, ``doc_id``, ``n_shingles``, and the smallest id that links reach as ``component_id``. Runs jobs.
@@ -68,48 +62,58 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _suspects(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The ids that may have a partner, each with a ``cell``: a guess at its group, which only guides the packing."""
+    """The ids that may have a partner, each with a ``cell``: a guess at its group, which only guides the packing.
+
+    The hub of a signature is its smallest id. A text follows the hub at which it has shared enough to have a partner.
+    """
     signing = partial(sign_texts, width=shingle_words, threshold=threshold)
     signatures = texts.where(F.col("doc_id").isNotNull()).mapInArrow(signing, SIGNATURES)
     alike = Window.partitionBy("signature")
     shared = signatures.withColumns({"hub": F.min("doc_id").over(alike), "n": F.count("*").over(alike)}).where("n > 1")
-    by_hub = shared.groupBy("doc_id", "needed", "hub").count().repartition("doc_id")
-    by_band = by_hub.withColumn("n_shared", F.sum("count").over(Window.partitionBy("doc_id", "needed")))
-    hubs = materialize(by_band.where("n_shared >= needed").groupBy("doc_id").agg(F.max_by("hub", "count").alias("hub")))
-    onward = Lookup(hubs.toDF("hub", "cell"), ["hub"]).join(hubs, "left")
-    return onward.select("doc_id", F.coalesce("cell", "hub").alias("cell"))
+    so_far = F.sum("count").over(Window.partitionBy("doc_id", "needed").orderBy("hub"))
+    by_hub = shared.groupBy("doc_id", "needed", "hub").count().repartition("doc_id").withColumn("n_shared", so_far)
+    hubs = materialize(by_hub.where("n_shared >= needed").groupBy("doc_id").agg(F.min("hub").alias("hub")))
+    return with_components(hubs.select("doc_id"), "doc_id", hubs).withColumnRenamed("component_id", "cell")
 
 
 def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that connect exactly the documents that all links between ``sets`` connect."""
-    firsts = [F.min("doc_id").alias("id"), F.min("cell").alias("cell"), F.min("n_shingles").alias("n_shingles")]
+    share = F.greatest(8 * F.min("n_shingles") / BLOCK_BYTES.of(sets.sparkSession), F.lit(1 / _BLOCK_SETS))
+    firsts = [F.min("doc_id").alias("id"), F.min("cell").alias("cell"), share.alias("block_share")]
     distinct = materialize(sets.groupBy("digest").agg(*firsts))
     copies = Lookup(distinct.select("digest", "id"), ["digest"]).join(sets.select("digest", "doc_id"))
+    links = copies.select("doc_id", "id")
 
     layout = _lay_out(distinct.withColumn("component_id", F.col("id")))
+    crowds = layout.where("n_parts > 1")
+    if not crowds.isEmpty():
+        to_first = crowds.select("block", _block(F.lit(0)).alias("other")).where("block != other")
+        known = materialize(_compare(_fill_blocks(sets, crowds), to_first, threshold))
+        layout, links = _lay_out(_by_component(distinct, known)), links.union(known)
     blocks = _fill_blocks(sets, layout)
-    shared = _shared_signatures(blocks, threshold)
-    sparse, crowded = shared.where(F.col("n_blocks") <= _FEW_BLOCKS), shared.where(F.col("n_blocks") > _FEW_BLOCKS)
-    tiles = _block_pairs(sparse).union(crowded.where("hub != block").select("hub", "block"))
-    links = materialize(_compare(blocks, tiles, threshold).union(copies.select("doc_id", "id")))
-    if crowded.isEmpty():
-        return links
-
-    in_crowds = Lookup(materialize(crowded.select("block").distinct()), ["block"]).join(layout, skewed=False)
-    blocks = _fill_blocks(sets, _lay_out(_by_component(in_crowds.select(*distinct.columns), links)))
-    signatures = Lookup(materialize(crowded.select("signature").distinct()), ["signature"])
-    tiles = _pairs_still_apart(materialize(signatures.join(_block_signatures(blocks, threshold))))
-    return links.union(_compare(blocks, tiles, threshold))
+    return links.union(_compare(blocks, _pairs_still_apart(_shared_signatures(blocks, threshold)), threshold))
 
 
 def _lay_out(distinct: DataFrame) -> DataFrame:
-    """Add a ``block`` to each distinct set. A cell gets as many blocks as its size needs."""
-    block_bytes = BLOCK_BYTES.of(distinct.sparkSession)
-    share = F.greatest(8 * F.col("n_shingles") / block_bytes, F.lit(1 / _BLOCK_SETS))
-    large = distinct.groupBy("cell").agg(F.ceil(F.sum(share)).alias("n_parts")).where("n_parts > 1")
-    sized = Lookup(materialize(large), ["cell"]).join(distinct, "left")
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("n_parts", F.lit(1)))
-    return sized.withColumn("block", F.xxhash64("cell", part)).drop("n_parts")
+    """Add a ``block`` to each distinct set. A cell gets as many, ``n_parts``, as its size needs."""
+    sized = _with_parts(distinct, "cell")
+    return sized.withColumn("block", _block(F.pmod(F.xxhash64("digest"), F.col("n_parts"))))
+
+
+def _with_parts(distinct: DataFrame, key: str) -> DataFrame:
+    large = distinct.groupBy(key).agg(F.ceil(F.sum("block_share")).alias("n_parts")).where("n_parts > 1")
+    return Lookup(materialize(large), [key]).join(distinct, "left").fillna({"n_parts": 1})
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("cell", part.cast("long"))
+
+
+def _by_component(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with their ``component_id``. A component that exceeds a block gets a cell of its own."""
+    labeled = _with_parts(materialize(with_components(distinct, "id", links)), "component_id")
+    cell = F.when(F.col("n_parts") > 1, F.xxhash64("component_id")).otherwise(F.col("cell"))
+    return labeled.withColumn("cell", cell).drop("n_parts")
 
 
 def _fill_blocks(sets: DataFrame, layout: DataFrame) -> DataFrame:
@@ -122,31 +126,27 @@ def _fill_blocks(sets: DataFrame, layout: DataFrame) -> DataFrame:
     return materialize(placed.groupBy("block").agg(members.alias("members"), label.alias("label")))
 
 
-def _block_signatures(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    signatures = map_batches(partial(sign_blocks, threshold=threshold), "array<long>", "members")
-    signed = blocks.select("block", "label", signatures.alias("signatures"))
-    return signed.select("block", "label", F.explode("signatures").alias("signature"))
-
-
 def _shared_signatures(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per block of each signature that is in several, with ``n_blocks`` and the first of them as ``hub``."""
-    signatures = materialize(_block_signatures(blocks, threshold).drop("label"))
-    spans = signatures.groupBy("signature").agg(F.min("block").alias("hub"), F.count("*").alias("n_blocks"))
-    return materialize(Lookup(materialize(spans.where("n_blocks > 1")), ["signature"]).join(signatures))
-
+    """Signatures that bring all partners together, with a row for each ``block`` and its ``label``.
 
-def _block_pairs(sparse: DataFrame) -> DataFrame:
-    lists = sparse.groupBy("signature").agg(F.collect_list("block").alias("blocks"))
-    firsts = lists.select(F.explode("blocks").alias("block"), "blocks")
-    return firsts.select("block", F.explode("blocks").alias("other")).where("block < other")
+    A set must share several signatures with a partner, so it can spare all but one of that number. It spares those in
+    the most blocks, which come from boilerplate. Of signatures that are left in the very same blocks, one is enough.
+    """
+    bands = map_batches(partial(sign_blocks, threshold=threshold), BANDS, "members")
+    signed = materialize(blocks.select("block", "label", bands.alias("bands")))
+    in_blocks = signed.select(F.explode(F.array_distinct(F.flatten("bands.signatures"))).alias("signature"))
+    frequencies = Lookup(materialize(in_blocks.groupBy("signature").count().where("count > 1")), ["signature"])
 
+    each_band = signed.select("block", "label", F.posexplode("bands").alias("at", "band"))
+    each = each_band.select("block", "label", "at", "band.needed", F.explode("band.signatures").alias("signature"))
+    commonest_first = Window.partitionBy("block", "at").orderBy(F.desc("count"), "signature")
+    ranked = frequencies.join(each).repartition("block").withColumn("rank", F.row_number().over(commonest_first))
+    rarer = materialize(ranked.where("rank >= needed").select("signature", "block", "label").distinct())
 
-def _by_component(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets with their ``component_id``, and with a cell of its own for each large component."""
-    labeled = materialize(with_components(distinct, "id", links))
-    large = labeled.groupBy("component_id").count().where(F.col("count") >= _LARGE_COMPONENT)
-    cell = F.when(F.col("count").isNotNull(), F.xxhash64("component_id")).otherwise(F.col("cell"))
-    return Lookup(materialize(large), ["component_id"]).join(labeled, "left").withColumn("cell", cell).drop("count")
+    span = [F.min("block").alias("first"), F.count("*").alias("n_blocks"), F.bit_xor("block").alias("blocks")]
+    spans = rarer.groupBy("signature").agg(*span).where("n_blocks > 1")
+    distinct = spans.groupBy("first", "n_blocks", "blocks").agg(F.min("signature").alias("signature"))
+    return materialize(Lookup(materialize(distinct.select("signature")), ["signature"]).join(rarer))
 
 
 def _pairs_still_apart(signatures: DataFrame) -> DataFrame:
@@ -161,11 +161,10 @@ def _pairs_still_apart(signatures: DataFrame) -> DataFrame:
 
 def _compare(blocks: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within every block, and between the two blocks of every tile."""
-    blocks = blocks.select("block", "members")
     sides = tiles.distinct().select(F.struct("*").alias("tile"), F.explode(F.array("block", "other")).alias("block"))
-    sent = Lookup(materialize(sides), ["block"]).join(blocks, skewed=False)
+    sent = Lookup(materialize(sides), ["block"]).join(blocks.select("block", "members"), skewed=False)
     pairs = sent.repartition("tile").groupBy("tile").agg(F.collect_list("members").alias("pair"))
-    between = pairs.select(F.col("pair")[0].alias("members"), F.col("pair")[1].alias("others"))
-    within = blocks.where(F.size("members") > 1).select("members")
+    between = pairs.select(F.get("pair", 0).alias("members"), F.get("pair", 1).alias("others"))
+    within = blocks.where("NOT label.is_pure").select("members")
     both = between.unionByName(within, allowMissingColumns=True)
     return both.mapInArrow(partial(link_tiles, threshold=threshold), LINKS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tallyspan.llm.kernels.forest import stars
 from tallyspan.llm.kernels.texts import flat_bytes, mix, row_slices, split_words
 
 SIGNATURES = "signature long, doc_id long, needed long"
+BANDS = "array<struct<signatures array<long>, needed long>>"
 SETS = "doc_id long, cell long, n_shingles long, digest binary, shingles binary"
 
 # A band's largest size is at least this multiple of the one before.
@@ -81,7 +83,7 @@ class PartEnum:
         sums, filled = sums.reshape(3, n_parts), np.bincount(third, minlength=3 * n_parts).reshape(3, n_parts) > 0
         places = np.arange(3 * n_parts, dtype=np.uint64) + np.uint64(band << 24)
         signatures = (sums.sum(axis=0) - sums).ravel() + places
-        # Signatures of no shingle would match between strangers. They are needed only if the others could all be spoilt.
+        # Signatures of no shingle match between strangers. They are needed only if all others could be spoilt.
         n_filled = filled.sum(axis=0)
         unspoilt = int(np.minimum(n_filled, 2).sum()) - differences
         if unspoilt > 0:
@@ -92,12 +94,12 @@ class PartEnum:
 def sign_texts(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Rows of ``SIGNATURES`` for every text.
 
-    Where texts of one slice share a signature, only the first passes it on, and all meet under a variant that is
-    salted with that text's id. So however many texts have a signature, it is sent once per slice.
+    Where texts of one slice share a signature, only the smallest id passes it on, and all meet under a variant that
+    is salted with that id. So however many texts have a signature, it is sent once per slice.
     """
     scheme = PartEnum(threshold)
     for docs, texts in row_slices(batches):
-        sets = zip(docs["doc_id"].to_pylist(), shingle_sets(texts, width))
+        sets = sorted(zip(docs["doc_id"].to_pylist(), shingle_sets(texts, width)), key=itemgetter(0))
         signed = [(*band, doc_id) for doc_id, shingles in sets for band in scheme.sign(shingles)]
         if not signed:
             continue
@@ -126,16 +128,16 @@ def describe_texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def sign_blocks(batches: Iterable[pa.ListArray], threshold: Fraction) -> Iterator[pa.ListArray]:
-    """The distinct signatures of every block of sets."""
+    """The ``BANDS`` of every block: what ``PartEnum.sign`` gives for all its sets."""
     scheme = PartEnum(threshold)
+    kind = pa.list_(pa.struct({"signatures": pa.list_(pa.int64()), "needed": pa.int64()}))
 
-    def sign(members: pa.StructArray) -> np.ndarray:
+    def sign(members: pa.StructArray) -> list[tuple[np.ndarray, int]]:
         _, shingles, sizes = _unpack(members)
-        sets = np.split(shingles, np.cumsum(sizes)[:-1])
-        return _distinct(np.concatenate([signatures for one in sets for signatures, _ in scheme.sign(one)]))
+        return [band for one in np.split(shingles, np.cumsum(sizes)[:-1]) for band in scheme.sign(one)]
 
     for blocks in batches:
-        yield pa.array([sign(block.values) for block in blocks], pa.list_(pa.int64()))
+        yield pa.array([sign(block.values) for block in blocks], kind)
 
 
 def link_tiles(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,8 @@ def _link(left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> t
     (left_ids, left_shingles, left_sizes), (right_ids, right_shingles, right_sizes) = _unpack(left), _unpack(right)
     both = np.intersect1d(_distinct(left_shingles), _distinct(right_shingles), assume_unique=True)
     common = np.zeros((len(left_ids), len(right_ids)), np.int64)
-    for lefts, rights in zip(_incidence(left_shingles, left_sizes, both), _incidence(right_shingles, right_sizes, both)):
+    sides = _incidence(left_shingles, left_sizes, both), _incidence(right_shingles, right_sizes, both)
+    for lefts, rights in zip(*sides):
         common += (lefts @ rights.T).astype(np.int64)
     union = left_sizes[:, None] + right_sizes - common
     rows, columns = np.nonzero(common * threshold.denominator >= union * threshold.numerator)
