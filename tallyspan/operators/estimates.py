@@ -95,7 +95,7 @@ def average_distance_in_blocks(
     remote = top_per_group(placed, ["group"], [F.desc("d2"), "id"], block_size // _MIN_BLOCK_SIZE)
     remote = materialize(remote.groupBy("group").agg(collect_block()).withColumnRenamed("points", "remote"))
 
-    blocks = Lookup(remote, ["group"]).join(pack(rows, capacity=block_size).every_block())
+    blocks = Lookup(remote, ["group"]).join(pack(rows, capacity=block_size).every())
     sums = map_blocks(blocks, sample_distances, ["points", "remote"], [_BLOCK_SAMPLE], ["group", "n_points"])
     totals = sums.groupBy(*group_keys(by), "n_points").agg(*(F.sum(name).alias(name) for name in sums.columns[2:]))
     n_pairs, inner_pairs = pair_count("n_points"), pair_count("n_inner")

@@ -42,7 +42,7 @@ def learn_prototypes(
     drawn = top_per_group(labeled, ["group"], [-uniform(seed, "id"), "id"], max_centers * points_per_center)
     starts = materialize(drawn.where((F.col("place") - 1) % points_per_center == 0))
 
-    with cached(pack(labeled.where(~is_trial)).every_block()) as fitted:
+    with cached(pack(labeled.where(~is_trial)).every()) as fitted:
         centers = starts
         for _ in range(rounds):
             centers = _means(_member_sums(fitted, centers), ["group", "id"], width)
@@ -51,7 +51,7 @@ def learn_prototypes(
         several_win = _beats(labeled.where(is_trial), _large(centers, min_points), _means(summed, ["group"], width))
 
         untried = starts.join(centers, "group", "left_anti")
-        blocks = fitted.unionByName(pack(labeled.where(is_trial)).every_block())
+        blocks = fitted.unionByName(pack(labeled.where(is_trial)).every())
         sums = _member_sums(blocks, centers.unionByName(untried, allowMissingColumns=True))
         final = _large(_means(sums, ["group", "id"] if several_win else ["group"], width), min_points)
         return materialize(final.select(*group_keys(["label"]), "v", F.col("n").alias("n_points")))

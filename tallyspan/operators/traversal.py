@@ -100,7 +100,7 @@ def k_center_by(
     require_positive(k=k)
     rows = with_group(points, by, *carry, *_steering(seed))
     fields = point_fields(rows)
-    blocks = pack(rows, max_group_size)
+    blocks = pack(rows, max_group_size, in_place=True)
     centers = map_blocks(blocks.whole, partial(traverse, k=k), ["points"], [*fields, *_STEP], _KEEP)
     if blocks.split is not None:
         centers = centers.unionByName(_traverse_split_groups(blocks.split, fields, k))

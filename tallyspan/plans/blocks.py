@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspan.kernels import batches
-from tallyspan.plans.groups import point_bytes
+from tallyspan.plans.groups import point_bytes, point_fields
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 from tallyspan.session import shuffle_partitions
@@ -29,30 +29,31 @@ from tallyspan.settings import BLOCK_BYTES
 _BLOCKS_FOR_PARALLELISM = 5
 _BLOCKS_PER_TASK = 16
 
+# Packed where they lie, groups are cut into smaller blocks. They may shrink by this factor on average.
+_MAX_SHRINKAGE = 5
+
 
 @dataclass(frozen=True)
 class Blocks:
     """Points packed into blocks. ``n_points`` is always the size of the whole group.
 
     Attributes:
-        whole: ``group, n_points, points`` for the groups that fit in one block.
-        split: the blocks of the other groups, if there are any. They also have a number, ``block``, and
-            form tiles with the group's first ``n_partners`` blocks.
+        every: gives ``group, n_points, points`` for the blocks of all groups, from a single scan.
+        whole: the same for the groups that fit in one block.
+        split: the blocks of the other groups, if there are any. Unless packed in place, they also have a number,
+            ``block``, and form tiles with the group's first ``n_partners`` blocks.
         split_rows: the points of the split groups, still one per row, with ``n_points``.
         n_pairs: roughly the number of pairs within the split groups.
         n_tiles: the number of tiles that cover those pairs.
     """
 
+    every: Callable[[], DataFrame]
     whole: DataFrame
     split: DataFrame | None = None
     split_rows: DataFrame | None = None
     n_pairs: float = 0
     n_tiles: float = 0
 
-    def every_block(self) -> DataFrame:
-        """``group, n_points, points`` for the blocks of all groups, split or not."""
-        return self.whole if self.split is None else self.whole.unionByName(self.split.select(*self.whole.columns))
-
 
 def block_capacity(points: DataFrame) -> int:
     """The number of points that a task may hold at a time."""
@@ -75,26 +76,35 @@ def block_field(name: str, fields: Sequence[T.StructField]) -> T.StructField:
     return T.StructField(name, T.StructType([T.StructField(*field) for field in kinds.items()]))
 
 
-def pack_in_place(points: DataFrame) -> DataFrame:
-    """Pack ungrouped points into blocks where they lie. Cached, these reach numpy many times faster than rows."""
-    schema = T.StructType([block_field("points", points.schema)])
-    return points.mapInArrow(partial(batches.local_blocks, capacity=block_capacity(points)), schema)
+def pack_in_place(points: DataFrame, stretch: int | None = None) -> DataFrame:
+    """Pack points into blocks where they lie. Cached, these reach numpy many times faster than rows.
+
+    Every ``stretch`` of rows, by default a block's worth, becomes one block, or one for each ``group`` in it.
+    """
+    keys = [field for field in points.schema if field.name == "group"]
+    schema = T.StructType([*keys, block_field("points", point_fields(points))])
+    return points.mapInArrow(partial(batches.local_blocks, capacity=stretch or block_capacity(points)), schema)
 
 
 def pack(
-    rows: DataFrame, max_group_size: int | None = None, split_above: int | None = None, capacity: int | None = None
+    rows: DataFrame,
+    max_group_size: int | None = None,
+    split_above: int | None = None,
+    capacity: int | None = None,
+    in_place: bool = False,
 ) -> Blocks:
     """Pack grouped rows into blocks of about ``capacity`` points at most, by default as many as a task may hold.
 
     Groups with more than ``split_above`` points are split even if they would fit. The groups are counted
     first, which runs jobs, unless ``max_group_size`` proves them small. A row with a ``weight`` adds that much
-    to ``n_points``.
+    to ``n_points``. With ``in_place``, a few large groups are packed where they lie, without a shuffle.
     """
     capacity = capacity or block_capacity(rows)
     split_above = split_above or capacity
     n_points = (F.sum("weight") if "weight" in rows.columns else F.count("*")).alias("n_points")
     if max_group_size is not None and max_group_size <= split_above:
-        return Blocks(_gather(rows, ["group"], 0, n_points))
+        whole = _gather(rows, ["group"], 0, n_points)
+        return Blocks(lambda: whole, whole)
 
     size = F.count("*")
     n_blocks = F.greatest(F.ceil(size / capacity), F.least(F.ceil(size / split_above), F.lit(_BLOCKS_FOR_PARALLELISM)))
@@ -110,18 +120,31 @@ def pack(
         ["group"],
         n_whole=F.expr("sum(size) FILTER (WHERE group IS NULL)"),
         n_split=F.expr("sum(size) FILTER (WHERE group IS NOT NULL)"),
+        n_groups=F.count("group"),
+        largest=F.expr("max(size) FILTER (WHERE group IS NOT NULL)"),
         n_pairs=F.expr("sum(size * size / 2) FILTER (WHERE group IS NOT NULL)"),
         n_tiles=F.expr("sum(n_partners / 2 * (n_partners + 1)) FILTER (WHERE group IS NOT NULL)"),
     )
     n_whole, n_split = large.totals.n_whole or 0, large.totals.n_split
     if not n_split:
-        return Blocks(_gather(rows, ["group"], n_whole, n_points))
+        whole = _gather(rows, ["group"], n_whole, n_points)
+        return Blocks(lambda: whole, whole)
 
     whole = _gather(large.join(rows, "left_anti") if n_whole else rows.limit(0), ["group"], n_whole, n_points)
     split_rows = large.join(rows).drop("size")
-    numbered = split_rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_partners")))
-    split = _gather(numbered, ["group", "n_points", "block", "n_partners"], n_split)
-    return Blocks(whole, split, split_rows.drop("n_partners"), large.totals.n_pairs, large.totals.n_tiles)
+    block = F.pmod(F.xxhash64("id"), F.col("n_partners"))
+    blocks_at_once = min(_BLOCKS_PER_TASK, n_split / large.totals.largest)
+    if in_place and large.totals.n_groups <= _MAX_SHRINKAGE * blocks_at_once:
+        split = large.join(pack_in_place(split_rows.select(*rows.columns), math.ceil(capacity * blocks_at_once)))
+    else:
+        split = _gather(split_rows.withColumn("block", block), ["group", "n_points", "block", "n_partners"], n_split)
+
+    def every() -> DataFrame:
+        placed = large.join(rows, "left").select(*rows.columns, "n_points", block.alias("block"))
+        blocks = _gather(placed, ["group", "n_points", "block"], n_whole + n_split, n_points.alias("own"))
+        return blocks.select("group", F.coalesce("n_points", "own").alias("n_points"), "points")
+
+    return Blocks(every, whole, split, split_rows.drop("n_partners"), large.totals.n_pairs, large.totals.n_tiles)
 
 
 def map_blocks(

@@ -61,6 +61,15 @@ def test_no_block_holds_a_large_group(spark, skewed):
     assert sorted(id_ for _, _, ids in split + whole for id_ in ids) == list(range(4000))
 
 
+def test_a_few_large_groups_are_packed_without_a_shuffle(spark, skewed):
+    with configured(spark, {BLOCK_BYTES.key: 6400, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        split = pack(with_group(skewed, ["key"]), in_place=True).split
+        blocks = rows(split, "group.key", "n_points", "points.id")
+    assert "hashpartitioning" not in physical_plan(split) and max(len(ids) for *_, ids in blocks) < 150
+    ones = sorted(id_ for key, n_points, ids in blocks if (key, n_points) == (1, 1000) for id_ in ids)
+    assert ones == list(range(1, 4000, 4))
+
+
 @pytest.mark.parametrize(("n_points", "panel_bytes"), [(70, 1 << 20), (300, 0), (300, 1600), (300, 1 << 20)])
 def test_tiles_cover_every_pair_once(spark, skewed, n_points, panel_bytes):
     with configured(spark, {**LARGE_TABLE_PLANS, PANEL_BYTES.key: panel_bytes}):
