@@ -42,7 +42,7 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     paths = {}
     for uri in sorted(_text(spark, folder).inputFiles()):
         parts = unquote(urlsplit(uri).path).split("/")
-        paths["/".join(parts[depth + 1 :] or parts[-1:])] = _PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+        paths["/".join(parts[depth + 1 :] or parts[-1:])] = _escaped(unquote(uri))
     return paths
 
 
@@ -83,13 +83,12 @@ def each_file_once(batch: DataFrame, folder: str) -> DataFrame:
     """A micro-batch of ``stream_labeled`` with the lines of each of its files exactly once. Runs jobs.
 
     If a file's path has a pattern character such as ``[``, Spark's file stream delivers the other files of the
-    batch twice. In a folder with such a name, the batch's files are therefore read again by escaped paths.
+    batch twice. Only the files of such a batch, which Spark has listed already, are read again by escaped paths.
     """
-    paths = list_files(batch.sparkSession, folder)
-    if not any(_PATTERN_CHARACTER.search(name) for name in paths):
+    names = batch.select("file_name").distinct()
+    if names.where(F.col("file_name").rlike(_PATTERN_CHARACTER.pattern)).isEmpty():
         return batch
-    names = batch.select("file_name").distinct().collect()
-    return read_labeled(batch.sparkSession, [paths[name] for (name,) in names], folder)
+    return read_labeled(batch.sparkSession, [_escaped(f"{folder}/{name}") for (name,) in names.collect()], folder)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -155,6 +154,10 @@ def _text(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(paths, recursiveFileLookup=True)
 
 
+def _escaped(path: str) -> str:
+    return _PATTERN_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def _marked_files(text: DataFrame) -> list[str]:
     """The absolute paths of the files that open with U+FEFF. Spark's line reader drops it without a trace."""
 

@@ -61,7 +61,8 @@ def stream_class_files(
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        with cached(each_file_once(batch, folder)) as lines:
+        with cached(batch):
+            lines = each_file_once(batch, folder)
             counts = sum_class_counts(draft.together_with("class_counts", class_count(lines)))
             draft.replace("class_counts", mark_most_frequent(counts))
             draft.append("rejected", rejected(lines).drop("record_id", "label"))
