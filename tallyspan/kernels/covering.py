@@ -13,7 +13,7 @@ from tallyspan.kernels.distances import nearest, squared_distances
 _BAND_GROWTH = 1.005
 
 
-def greedy_cover(cells: np.ndarray, weights: np.ndarray, offsets: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:
+def greedy_cover(cells: np.ndarray, weights: np.ndarray, offsets: np.ndarray, reach: float) -> Iterator[tuple]:
     """Again and again, the first cell with the most uncovered weight in its ball, and that weight.
 
     ``weights[i, j]`` lies at ``cells[i] + offsets[j]``. A pick covers everything within squared distance ``reach``.

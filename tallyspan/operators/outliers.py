@@ -163,7 +163,8 @@ class _RadiusSearch:
 
     def _beyond(self, cells: DataFrame, picked: np.ndarray) -> DataFrame:
         """The cells that the ``picked`` ones do not cover."""
-        centers = from_block(cells.sparkSession, {"id": np.arange(len(picked)), "v": picked}, ["id long, v array<double>"])
+        numbered = {"id": np.arange(len(picked)), "v": picked}
+        centers = from_block(cells.sparkSession, numbered, ["id long, v array<double>"])
         measured = nearest_center(cells.select("cell", "weight", "id", with_width(F.col("cell"), self._width)), centers)
         return measured.where(F.col("min_d2") > _SAFE_WIDENING**2 * self._squared_radius)
 

@@ -24,8 +24,8 @@ def pin_splits(scan: DataFrame) -> DataFrame:
 
     Spark otherwise splits files anew for every job, by the settings and the executors of that moment.
     """
-    session, plan = scan.sparkSession._jsparkSession, scan._jdf
-    return DataFrame(session.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False), scan.sparkSession)
+    spark, planned = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)
 
 
 @contextmanager

@@ -112,7 +112,7 @@ class Draft(Snapshot):
         return self._scan(name, self._folders(name)[-1:])
 
     def _make_room(self, name: str) -> None:
-        """Fold the newest folders into one. An older one joins only once they outweigh it, so it is seldom rewritten."""
+        """Fold the newest folders into one. An older one joins once they outweigh it, so it is seldom rewritten."""
         folders = self._folders(name)
         if len(folders) >= _MAX_FOLDERS:
             sizes = [SharedPath(self.spark, f"{self.root}/{name}/{folder}").size() for folder in folders]
