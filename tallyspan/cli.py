@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random choices"},
         "--quarantine": {"metavar": "STORE", "help": "where to keep malformed lines"},
         "--strict": {"action": "store_true", "help": "fail on any malformed line"},
+        "--compare": {"action": "store_true", "help": "count by two more methods, and time them"},
         "--interval": {"help": 'keep watching, and look for files this often, such as "1 minute"'},
         "--output": {"metavar": "FOLDER", "help": "write the result to this new folder as Parquet"},
     }
@@ -72,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reporting = "--quarantine --strict --output"
     catalogue = "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
-    add("word-count", reports.word_count_report, "report on the words of documents", "n_partitions paths --output")
+    add("word-count", reports.word_count_report, "size up a corpus", "n_partitions paths --compare --output")
     add("class-count", reports.class_count_report, "count the classes of records", f"n_partitions paths {reporting}")
     add("diameter", reports.diameter_report, "find the largest distance", f"paths k --seed {reporting}")
     add("diversity", reports.diversity_report, "pick k distant points", f"paths k n_buckets --seed {reporting}")

@@ -20,20 +20,23 @@ from tallyspan.operators.coresets import checked_selection, partition_coreset
 from tallyspan.operators.diameter import diameter_exact, diameter_k_center, diameter_sampled
 from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.partitions import bucket_in_turn, rebalance
-from tallyspan.operators.words import vocabulary_summary
+from tallyspan.operators.words import vocabulary_summary, word_count_partitioned, word_count_salted
 from tallyspan.plans.reuse import cached, materialize
 from tallyspan.session import fresh_path
 from tallyspan.settings import DEFAULT_SEED
 from tallyspan.sources.store import Store
-from tallyspan.sources.text_files import Paths, read_labeled, read_points, read_texts, rejected
+from tallyspan.sources.text_files import Paths, read_documents, read_labeled, read_points, read_texts, rejected
 
 Echo = Callable[[str], None]
 
 
-def word_count_report(spark: SparkSession, paths: Paths, n_partitions: int, echo: Echo = print) -> DataFrame:
+def word_count_report(
+    spark: SparkSession, paths: Paths, n_partitions: int, compare: bool = False, echo: Echo = print
+) -> DataFrame:
     """One row: ``n_documents, n_words, total_length, avg_length`` of files with one document per line.
 
     The counting runs in at least ``n_partitions`` tasks. Input that already has that many splits is not moved.
+    With ``compare``, the words are also counted through random buckets and through even partitions, and both are timed.
     """
     require_positive(n_partitions=n_partitions)
     documents = read_texts(spark, paths)
@@ -45,6 +48,11 @@ def word_count_report(spark: SparkSession, paths: Paths, n_partitions: int, echo
     echo(f"Documents: {totals.n_documents}")
     echo(f"Distinct words: {totals.n_words}")
     echo(f"Average word length: {totals.avg_length}")
+    if compare:
+        numbered = read_documents(spark, paths)
+        for parts, count in (("random buckets", word_count_salted), ("even partitions", word_count_partitioned)):
+            with _stopwatch() as elapsed:
+                echo(f"Distinct words through {parts}: {count(numbered, n_partitions).count()} ({elapsed()})")
     return report
 
 

@@ -78,6 +78,7 @@ def test_diversity_report(spark, point_files):
     ("command", "content", "printed"),
     [
         ("word-count 2 {}", "a bb a\n", "Distinct words: 2"),
+        ("word-count 2 {} --compare", "a bb a\n", "Distinct words through even partitions: 2 ("),
         ("class-count 2 {}", "1 b\n2 a\n3 b\n", "Class counts: (a,1) (b,2)"),
         ("diameter {} 2", "0,0\n3,4\n", "Exact diameter: 5.0 ("),
         ("diversity {} 2 2 --seed 3 --strict", "0,0\n3,4\n1,1\n", "Average distance: 5.0"),
