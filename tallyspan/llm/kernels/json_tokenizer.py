@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyspan.llm.kernels.pre_tokens import PreTokenCache, cut_pre_tokens, join_values
 
-# The library's result for one input takes about a kilobyte, so inputs go to it in portions.
-_PORTION = 4096
+_PLAIN_WORD = re.compile(" [A-Za-z]+")
 
 # Has every kind of cut that ``cut_pre_tokens`` makes.
-_PROBE = "It's 2048x,  (don't) e.g. a_b 1st 3.5%\tcafé's naïve.\n\nEnd'  é\n"
+_PROBE = "It's 2048x,  (don't) e.g. a_b Plain words 1st 3.5%\tcafé's naïve.\n\nEnd'  é\n"
 
 
 class JsonTokenizer:
@@ -27,9 +29,10 @@ class JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model, self._spelling = self._tokenizer.model, self._find_spelling()
         self.cache = PreTokenCache(self.encode_each)
 
-    def cut(self, texts: pa.Array):
+    def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """``cut_pre_tokens``, with the strings of special tokens left whole."""
         return cut_pre_tokens(texts, self._specials)
 
@@ -40,14 +43,27 @@ class JsonTokenizer:
 
     def encode_each(self, pre_tokens: list[bytes]) -> list[bytes]:
         """The ids of each pre-token in the same form, straight from the library."""
-        encoded = []
-        for start in range(0, len(pre_tokens), _PORTION):
-            portion = [pre_token.decode(errors="replace") for pre_token in pre_tokens[start : start + _PORTION]]
-            results = self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
+        return [array("I", self._ids(pre_token.decode(errors="replace"))).tobytes() for pre_token in pre_tokens]
 
     def require_separable(self) -> None:
         """Refuse a tokenizer that gives other ids for a text than for its pre-tokens."""
         if self.encode(pa.array([_PROBE])).to_pylist() != self.encode_each([_PROBE.encode()]):
             raise ValueError("the tokenizer does not split between letters, digits, other characters and spaces")
+
+    def _ids(self, text: str) -> list[int]:
+        # Normalizing and splitting cost several times as much as merging, and only respell a plain word.
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _find_spelling(self) -> dict[int, str] | None:
+        """How the model sees each ASCII letter and the space before a word, provided that it sees such words whole."""
+        normalizer, splitter, word = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, string.ascii_letters
+        if not splitter or any(re.fullmatch(b"[ a-z]+", special.lower()) for special in self._specials):
+            return None
+        normalized = normalizer.normalize_str(f" {word}") if normalizer else f" {word}"
+        (seen, _), *others = splitter.pre_tokenize_str(normalized)
+        space, letters = seen[: -len(word)], seen[-len(word) :]
+        if others or letters.lower() != word.lower():
+            return None
+        return str.maketrans({" ": space, **dict(zip(word, letters))})

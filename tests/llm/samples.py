@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "a" * 5000 + " " * 300 + "=" * 777 + "1" * 300,
 ]
 
-_PIECES = [*"aabet's  \n\t.,!-_09", "'ll", "  ", "é", "ß", " ", " ", "́", "日", "🙂", "\x00", "<|endoftext|>"]
+_PIECES = [*"aabetT's  \n\t.,!-_09", "'ll", "  ", "é", "ß", " ", " ", "́", "日", "🙂", "\x00", "<|endoftext|>"]
 
 
 def jumbles(count: int, seed: int = 0) -> list[str]:
