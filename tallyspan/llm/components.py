@@ -19,7 +19,7 @@ _LINK_BYTES = 16
 
 
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest id that ``links``, a table of two id columns, connect to a row's. Runs jobs."""
+    """Add ``component_id``: the smallest id that ``links``, two columns of ids, connect to a row's. Runs jobs."""
     roots = Lookup(component_roots(links).toDF(id_column, "component_id"), [id_column])
     return roots.join(rows, "left", skewed=False).withColumn("component_id", F.coalesce("component_id", id_column))
 

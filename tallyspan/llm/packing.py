@@ -26,7 +26,8 @@ def pack_documents(
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, the ``ids``
     as little-endian unsigned 32-bit numbers, and ``sequence_id`` and ``offset``. Other columns are not carried along.
     A null or empty text is the single ``end_id``. Every row is packed, also one with a null or repeated ``doc_id``,
-    and an empty table gives no pieces. Which pieces share a sequence follows the input's partitions and order.
+    and an empty table gives no pieces. Which pieces share a sequence follows the input's partitions and order, so
+    give it a stored table: a repeated task must read its rows in the same order.
     """
     require_positive(capacity=capacity)
     if max_waste < 0 or not 0 <= end_id < 1 << 32:

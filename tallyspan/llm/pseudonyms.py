@@ -151,12 +151,13 @@ def _hex_secret(value: Column, key: str) -> Column:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_NAME_CHARACTER = r"[\p{IsLatin}0-9_%+-]"
+_MAILBOX = r"[\p{IsLatin}0-9_%+-][\p{IsLatin}0-9._%+-]{0,63}+"
+_GROUPED_ACCOUNT = r" [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: \d{1,3})?"
 
 # Where shapes overlap, the earlier kind is tried first.
 KINDS = {
-    "email": Kind(rf"{_NAME_CHARACTER}[.{_NAME_CHARACTER}]{{0,63}}+@(?:[\w-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
-    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: \d{1,3})?)", _iban),
+    "email": Kind(_MAILBOX + r"@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|" + _GROUPED_ACCOUNT + ")", _iban),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "social_security": Kind(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Kind(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),

@@ -5,13 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyspan.llm import queries
+from tallyspan.llm import queries, queries_sql
 from tallyspan.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tallyspan.llm.kernels.shingles import PartEnum, sign_texts
 from tallyspan.settings import BLOCK_BYTES
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, table_texts, with_clutter, with_ids
-from tests.support import configured, data_dir, rows
+from tests.support import assert_matches_sql, configured, data_dir, rows
 
 
 def variants(text, count, max_edits, seed):
@@ -72,8 +72,8 @@ def test_crowd_over_many_blocks_loses_no_link(spark):
 
 def test_very_long_texts(spark):
     text = prose(600_000, 1)
-    found = rows(jaccard_groups(documents(spark, [text, text[9000:], text[: len(text) // 2]])), "doc_id", "component_id")
-    assert found == [(0, 0), (1, 0), (2, 2)]
+    groups = jaccard_groups(documents(spark, [text, text[9000:], text[: len(text) // 2]]))
+    assert rows(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
 
 
 def test_null_and_repeated_ids(spark):
@@ -91,5 +91,6 @@ def test_empty_table(spark):
 
 
 def test_query(spark):
-    found = rows(queries.jaccard_duplicates(spark, data_dir("sf0.01")))
-    assert found == brute_force.jaccard_groups(table_texts("sf0.01"), 4, 0.85)
+    groups = queries.jaccard_duplicates(spark, data_dir("sf0.01"))
+    assert rows(groups) == brute_force.jaccard_groups(table_texts("sf0.01"), 4, 0.85)
+    assert_matches_sql(groups, queries_sql.JACCARD_DUPLICATES, data_dir("sf0.01"))

@@ -66,7 +66,8 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
 def test_null_and_repeated_ids(spark):
     text, other = "\n".join(lines_of(9, 1)), "\n".join(lines_of(9, 2))
     docs = with_ids(spark, [(None, text), (4, text), (4, text), (6, text), (6, other)])
-    assert rows(remove_repeated_chunks(docs), "doc_id", "text") == [(None, ""), (4, text), (4, text), (6, ""), (6, other)]
+    cleaned = rows(remove_repeated_chunks(docs), "doc_id", "text")
+    assert cleaned == [(None, ""), (4, text), (4, text), (6, ""), (6, other)]
     assert rows(remove_repeated_chunks(documents(spark, []))) == []
 
 

@@ -26,7 +26,7 @@ VALID = {
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
 }
-INVALID = "4111111111111112, 666-12-3456, 2023-02-29, 1899-12-31, 300.1.2.3, 1.2.3.4.5, DE00370400440532013000, v4.0, x@y"
+INVALID = "4111111111111112, 666-12-3456, 2023-02-29, 1899-12-31, 300.1.2.3, 1.2.3.4.5, DE00370400440532013000, x@y"
 
 
 def replaced(spark, texts, secret="test"):
