@@ -1,7 +1,8 @@
 """Byte-level BPE with a ``.tiktoken`` rank file: encoding, editing and decoding, each one pass without a shuffle.
 
 The ids are those of tiktoken's ``encode_ordinary`` under ``SPLIT_PATTERN``. Time is linear in the text, even within
-a very long word. Every row is handled on its own, repeated or not.
+a very long word. Every row is handled on its own, repeated or not. What counts as a letter or digit is decided by the
+``regex`` package, which may know characters of newer Unicode versions than tiktoken does.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.llm.columns import map_batches
-from tallyspan.llm.kernels.prefix_bpe import decode_ids, edit_encodings, encode_texts
+from tallyspan.llm.columns import map_batches, with_fields
+from tallyspan.llm.kernels.prefix_bpe import decode_ids, edit_encodings, encode_and_decode, encode_texts
 from tallyspan.llm.vocabularies import share_file
 
 _END_OF_TEXT = (1 << 63) - 1
@@ -31,6 +32,12 @@ def decode(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
     return encoded.withColumn("decoded", map_batches(kernel, "binary", "ids"))
 
 
+def round_trip(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker for each task instead of two."""
+    kernel = partial(encode_and_decode, ranks=share_file(docs.sparkSession, ranks_path))
+    return with_fields(docs, map_batches(kernel, "ids array<int>, decoded binary", "text"))
+
+
 def edit(encoded: DataFrame, ranks_path: str | Path, start: Column, end: Column, inserted: Column) -> DataFrame:
     """Update ``ids`` as if ``inserted`` replaced bytes ``start`` to ``end`` of the text, encoding only near them.
 

@@ -126,7 +126,7 @@ class TextEncoder:
         self._table = PrefixTable(Vocabulary(self._ranks))
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache = PreTokenCache(self._encode_new)
-        self._tokens = read_tokens(content)
+        self.tokens = read_tokens(content)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -136,7 +136,7 @@ class TextEncoder:
 
     def edit(self, ids: np.ndarray, start: int, end: int, inserted: bytes) -> np.ndarray:
         """The ids after bytes ``start`` to ``end`` are replaced. Only the pre-tokens around them are encoded."""
-        data, offsets = flat_bytes(self._tokens.take(ids))
+        data, offsets = flat_bytes(self.tokens.take(ids))
         old = data.tobytes()
         start = min(max(start, 0), len(old))
         end = min(max(end, start), len(old))
@@ -166,6 +166,13 @@ def encode_texts(batches: Iterable[pa.Array], ranks: Broadcast) -> Iterator[pa.L
     return map(per_worker(ranks, TextEncoder).encode, text_slices(batches))
 
 
+def encode_and_decode(batches: Iterable[pa.Array], ranks: Broadcast) -> Iterator[pa.StructArray]:
+    """The ``ids`` of every text, and the bytes ``decoded`` from them."""
+    tokens = per_worker(ranks, TextEncoder).tokens
+    for ids in encode_texts(batches, ranks):
+        yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
+
+
 def edit_encodings(batches: Iterable[tuple[pa.Array, ...]], ranks: Broadcast) -> Iterator[pa.ListArray]:
     """``TextEncoder.edit`` for every row of ids, start, end and inserted bytes."""
     encoder = per_worker(ranks, TextEncoder)
@@ -177,11 +184,12 @@ def edit_encodings(batches: Iterable[tuple[pa.Array, ...]], ranks: Broadcast) ->
 def decode_ids(batches: Iterable[pa.ListArray], ranks: Broadcast) -> Iterator[pa.BinaryArray]:
     """The bytes of every list of ids."""
     tokens = per_worker(ranks, read_tokens)
-    for batch in batches:
-        offsets = batch.offsets.to_numpy()
-        for rows in slice_bounds(offsets):
-            pieces = tokens.take(batch[rows].flatten())
-            if pieces.null_count:
-                raise ValueError("an id is null or not in the vocabulary")
-            data, ends = flat_bytes(pieces)
-            yield cut_bytes(data, ends[offsets[rows.start : rows.stop + 1] - offsets[rows.start]])
+    return (_decode(ids[rows], tokens) for ids in batches for rows in slice_bounds(ids.offsets.to_numpy()))
+
+
+def _decode(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    pieces, offsets = tokens.take(ids.flatten()), ids.offsets.to_numpy()
+    if pieces.null_count:
+        raise ValueError("an id is null or not in the vocabulary")
+    data, ends = flat_bytes(pieces)
+    return cut_bytes(data, ends[offsets - offsets[0]])

@@ -53,6 +53,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks, library):
     result = bpe.decode(bpe.encode(with_clutter(documents(spark, texts), "ids", "decoded"), ranks), ranks)
     expected = [(doc_id, library(text or ""), (text or "").encode()) for doc_id, text in enumerate(texts)]
     assert rows(result, "doc_id", "ids", "decoded") == expected
+    assert rows(bpe.round_trip(documents(spark, texts), ranks), "doc_id", "ids", "decoded") == expected
     assert "Exchange" not in physical_plan(result)
 
 
