@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from tallyspan.llm.vocabularies import share_tokenizer
 # At 36 bytes an entry, this bounds the broadcast at 36 MB.
 MAX_ENTRIES = 1_000_000
 
-# No task merges more summaries than this.
-_FAN_IN = 64
+# A summary covers up to this many partitions, and no more summaries than this are merged in one place.
+_FAN_IN = 16
 
 
 def length_table(docs: DataFrame, tokenizer_path: str | Path, n_entries: int = 100_000) -> np.ndarray:
@@ -34,14 +35,17 @@ def length_table(docs: DataFrame, tokenizer_path: str | Path, n_entries: int = 1
         raise ValueError(f"n_entries must be between 1 and {MAX_ENTRIES}, got {n_entries}")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select("text")
-    summaries = texts.mapInArrow(partial(summarize_texts, tokenizer=tokenizer, size=n_entries), SUMMARY)
-    n_summaries = max(texts.rdd.getNumPartitions(), 2)
-    while n_summaries > 1:
+    n_summaries = max(docs.sparkSession.sparkContext.defaultParallelism, -(-texts.rdd.getNumPartitions() // _FAN_IN))
+    summarize = partial(summarize_texts, tokenizer=tokenizer, size=n_entries)
+    merge = partial(merge_summaries, size=n_entries)
+    summaries = texts.coalesce(n_summaries).mapInArrow(summarize, SUMMARY)
+    while n_summaries > _FAN_IN:
         n_summaries = -(-n_summaries // _FAN_IN)
-        summaries = summaries.repartition(n_summaries).mapInArrow(partial(merge_summaries, size=n_entries), SUMMARY)
-    frequent = summaries.select("pre_tokens").toArrow()["pre_tokens"].combine_chunks().flatten()
+        summaries = summaries.repartition(n_summaries).mapInArrow(merge, SUMMARY)
+    overall = [summary["pre_tokens"].flatten() for summary in merge(summaries.toArrow().to_batches())]
+    frequent = overall[0].cast(pa.binary()) if overall else pa.array([], pa.binary())
     encoded = JsonTokenizer(Path(tokenizer_path).read_bytes()).encode_each(frequent.to_pylist())
-    return build_table(frequent.cast("binary"), np.array([len(ids) // 4 for ids in encoded]))
+    return build_table(frequent, np.array([len(ids) // 4 for ids in encoded]))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path, table: np.ndarray | None = None) -> DataFrame:
