@@ -25,7 +25,6 @@ from tallyspan import settings
 from tallyspan.operators.points import as_points
 from tallyspan.session import build_session
 from tallyspan.sources.filesystem import SharedPath
-from tallyspan.sources.tables import SCHEMAS
 
 # Limits so low that a few hundred rows take the plans meant for billions.
 LARGE_TABLE_PLANS = {
@@ -162,8 +161,8 @@ def assert_rows(actual: list[tuple], expected) -> None:
 @cache
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

@@ -4,10 +4,19 @@ import numpy as np
 import pytest
 
 from tallyspan.operators import diameter, farthest, pairs
-from tallyspan.plans.tiles import tiles
+from tallyspan.plans.tiles import map_tiles
 from tallyspan.settings import BLOCK_BYTES, PRUNE_ABOVE_PAIRS, TILE_POINTS
 from tests import brute_force, shapes
-from tests.support import assert_rows, configured, frame, grouped_points_frame, numbered, points_frame, rows
+from tests.support import (
+    assert_rows,
+    checkpoint_sizes,
+    configured,
+    frame,
+    grouped_points_frame,
+    numbered,
+    points_frame,
+    rows,
+)
 
 RECTANGLE = dict(enumerate([[0, 0], [3, 0], [0, 4], [3, 4], [1, 1]]))
 
@@ -60,14 +69,22 @@ def test_greedy_selection_from_tiles_that_are_not_pruned(spark):
 
 def test_shells_rule_out_most_tiles(spark, monkeypatch):
     searched = []
-    monkeypatch.setattr(farthest, "tiles", lambda *arguments: searched.append(tiles(*arguments)) or searched[-1])
+    monkeypatch.setattr(farthest, "map_tiles", lambda *given: searched.append(given[0]) or map_tiles(*given))
     points = points_frame(spark, numbered(np.random.default_rng(0).normal(size=(10_000, 4))))
     with configured(spark, {BLOCK_BYTES.key: 8000, PRUNE_ABOVE_PAIRS.key: 0}):
         pruned = rows(farthest.farthest_pair(points))
-        assert searched[0].count() < 5050 / 50
+        assert map_tiles(searched[0], lambda *_: {"tile": [1]}, ["tile int"]).count() < 5050 / 50
     assert pruned == rows(farthest.farthest_pair(points))
 
 
+def test_wide_points_are_not_copied_for_pruning(spark):
+    vectors = np.random.default_rng(0).normal(size=(2000, 16))
+    points = points_frame(spark, numbered(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+    with configured(spark, {BLOCK_BYTES.key: 80_000, PRUNE_ABOVE_PAIRS.key: 0}), checkpoint_sizes() as sizes:
+        pruned = rows(farthest.farthest_pair(points))
+    assert max(sizes) < 300 and pruned == rows(farthest.farthest_pair(points))
+
+
 @pytest.mark.parametrize(("k", "picks"), [(1, [0]), (3, [0, 3, 1]), (4, [0, 3, 1, 2]), (5, [0, 1, 2, 3, 4])])
 def test_greedy_selection_by_hand(spark, k, picks):
     found = farthest.greedy_diverse_subset(points_frame(spark, RECTANGLE), k)
