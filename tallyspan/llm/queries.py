@@ -52,8 +52,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids in the multilingual byte-level vocabulary, and of the bytes they decode to."""
-    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), ranks).drop("text"), ranks).select(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary_path("byte_bpe_multi_50k.tiktoken")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
