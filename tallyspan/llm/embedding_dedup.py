@@ -47,7 +47,7 @@ class GraphIndex:
     degree: int = 16
     alpha: float = 1.2
     beam_width: int = 6
-    # The sizes of the samples on which centers are fitted and recall is audited. Only these reach the driver.
+    # The sizes of the samples on which centers are fitted and recall is audited. Nothing else is collected.
     fit_sample: int = 32_768
     audit_sample: int = 2_048
 
@@ -68,10 +68,12 @@ def embedding_groups(
     require_positive(**asdict(index))
     if not -1 <= threshold <= 1:
         raise ValueError(f"threshold must be a cosine, got {threshold}")
-    v = F.col("embedding").cast("array<double>")
+    # Single precision travels as it is, and is widened inside the tasks.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    v = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_finite = F.forall(v, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(v, lambda x: x != 0)
-    # Edges name a vertex by one hash of its vector. Where a mix-up would change the result, a second one is added.
+    # A vertex is named by a hash of its vector. Where a mix-up would change the result, a second one is added.
     rows = embeddings.select(F.col("vec_id").cast("long"), F.when(is_usable, v).alias("v")).withColumns(
         {"vertex": F.when(F.col("v").isNotNull(), F.xxhash64("v")), "check": F.xxhash64(F.lit(1), "v")}
     )
@@ -82,8 +84,8 @@ def embedding_groups(
     known = Lookup(counted, ["vertex", "check"]).join(rows.drop("v"), "left")
     known = materialize(known.select("vec_id", "id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
     links = findings.select("id", "root").union(known.select("vec_id", "id"))
-    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return with_components(known.drop("id"), "vec_id", links).withColumns({"kept": kept, "audited_recall": F.lit(recall)})
+    verdicts = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
+    return with_components(known.drop("id"), "vec_id", links).withColumns(verdicts)
 
 
 def _search_until(
@@ -148,7 +150,8 @@ def _sample(vertices: DataFrame, n_vertices: int, size: int) -> pa.Table:
 def _audit(vertices: DataFrame, probes: pa.Table, counted: DataFrame, threshold: float) -> float:
     """The share of the probes' links to other vectors that were found: overall or per probe, whichever is worse."""
     spark = vertices.sparkSession
-    auditing = partial(audit_probes, probes=spark.sparkContext.broadcast(probes["v"].combine_chunks()), threshold=threshold)
+    vectors = spark.sparkContext.broadcast(probes["v"].combine_chunks())
+    auditing = partial(audit_probes, probes=vectors, threshold=threshold)
     exact = vertices.select("v", "weight").mapInArrow(auditing, AUDITS).groupBy("probe").sum("n_close")
     named = spark.createDataFrame(probes.drop_columns("v").append_column("probe", pa.array(np.arange(len(probes)))))
     wanted = exact.join(F.broadcast(named), "probe").selectExpr("vertex", "`sum(n_close)` - weight AS n_true")

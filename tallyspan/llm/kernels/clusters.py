@@ -20,7 +20,7 @@ _ROWS = 1024
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """Finite, non-zero vectors of one width as the rows of a matrix, scaled to length 1."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -48,9 +48,8 @@ def nearest_clusters(batches: Iterable[pa.ListArray], centers: Broadcast, overla
     for vectors in batches:
         clusters = np.empty((len(vectors), overlap), np.int64)
         for rows, units in by_width(vectors):
-            (first, first_costs), (second, second_costs) = (
-                _cheapest(_costs(points, own), overlap) for points, own in zip(_halves(units, half_width), centers.value)
-            )
+            costs = map(_costs, _halves(units, half_width), centers.value)
+            (first, first_costs), (second, second_costs) = (_cheapest(half, overlap) for half in costs)
             pairs = (first[:, :, None] * n_centers + second[:, None, :]).reshape(len(rows), -1)
             best, _ = _cheapest((first_costs[:, :, None] + second_costs[:, None, :]).reshape(len(rows), -1), overlap)
             clusters[rows] = np.take_along_axis(pairs, best, axis=1) + units.shape[1] * n_centers**2
