@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from tallyspan.llm.kernels.json_tokenizer import JsonTokenizer
-from tallyspan.llm.kernels.pre_tokens import per_worker
-from tallyspan.llm.kernels.texts import flat_bytes, mix, run_sums, text_slices
+from tallyspan.llm.kernels.pre_tokens import home_slots, per_worker, to_words
+from tallyspan.llm.kernels.texts import run_sums, text_slices
 
 SUMMARY = "pre_tokens array<binary>, counts array<long>"
 
@@ -80,14 +80,8 @@ def probe_table(table: np.ndarray, pre_tokens: pa.BinaryArray) -> np.ndarray:
 
 def _keys(pre_tokens: pa.BinaryArray, n_slots: int) -> tuple[np.ndarray, ...]:
     """Which pre-tokens fit in a slot, and for all of them the two halves of the key and the first slot to try."""
-    data, offsets = flat_bytes(pre_tokens)
-    lengths = np.diff(offsets)
-    fits = lengths <= _LONGEST_KEY
-    keys = np.zeros((len(lengths), _LONGEST_KEY + 1), np.uint8)
-    keys[np.arange(_LONGEST_KEY + 1) < (lengths * fits)[:, None]] = data[np.repeat(fits, lengths)]
-    keys[:, -1] = lengths * fits
-    head, tail = keys.view(np.uint64).T
-    return np.flatnonzero(fits), head, tail, (mix(mix(head) + tail) % np.uint64(n_slots)).astype(np.int64)
+    keys = to_words(pre_tokens, 2)
+    return np.flatnonzero(keys[:, 1]), *keys.T, home_slots(keys, n_slots)
 
 
 def count_texts(batches: Iterable[pa.Array], tokenizer: Broadcast, table: Broadcast) -> Iterator[pa.Array]:
@@ -97,5 +91,5 @@ def count_texts(batches: Iterable[pa.Array], tokenizer: Broadcast, table: Broadc
         pre_tokens, offsets = encoder.cut(texts)
         n_tokens = probe_table(table.value, pre_tokens.dictionary)
         missed = np.flatnonzero(n_tokens == _MISSING)
-        n_tokens[missed] = [len(ids) // 4 for ids in encoder.cache.look_up(pre_tokens.dictionary.take(missed))]
+        n_tokens[missed] = pc.binary_length(encoder.cache.look_up(pre_tokens.dictionary.take(missed))).to_numpy() // 4
         yield pa.array(run_sums(n_tokens[pre_tokens.indices.to_numpy()], offsets))

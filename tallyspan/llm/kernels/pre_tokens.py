@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Sequence
-from typing import Generic, TypeVar
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from tallyspan.llm.kernels.texts import cut_bytes, flat_bytes
+from tallyspan.llm.kernels.texts import cut_bytes, flat_bytes, mix, offsets_of
 
 Value = TypeVar("Value")
 
@@ -43,9 +44,9 @@ _CUTS = bytes(pair % 8 in _ENDS_BEFORE.get(pair // 8, ()) for pair in range(256)
 # The last byte but one of every white space character beyond ASCII. A run of white space may go on after it.
 _WIDE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()])
 
-# A cache holds two generations of about this many pre-tokens, none longer than this: about 100 MB per worker.
-_GENERATION = 350_000
-_LONGEST_CACHED = 48
+# A cache takes 64 MB: this many slots, each with a pre-token of up to 23 bytes and a value of up to 39.
+_SLOTS = 1 << 20
+_KEY_WORDS, _VALUE_WORDS = 3, 5
 
 
 def cut_pre_tokens(texts: pa.Array, atoms: Sequence[bytes] = ()) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -71,35 +72,56 @@ def find_cuts(data: bytes, atoms: Sequence[bytes] = ()) -> np.ndarray:
     return is_cut
 
 
-def join_values(values: list[bytes], pre_tokens: pa.DictionaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+def join_values(values: pa.BinaryArray, pre_tokens: pa.DictionaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     """For each text, the values of its pre-tokens end to end. There is one value per distinct pre-token."""
-    data, ends = flat_bytes(pa.array(values, pa.binary()).take(pre_tokens.indices))
+    data, ends = flat_bytes(values.take(pre_tokens.indices))
     return cut_bytes(data, ends[offsets])
 
 
-class PreTokenCache(Generic[Value]):
-    """Remembers what ``compute`` gave for recently used pre-tokens, and hands it the others in one call."""
+def to_words(strings: pa.BinaryArray, n_words: int) -> np.ndarray:
+    """Each string as a row of 64-bit words, with its length plus one in the last byte. If too long, it is all zero."""
+    data, offsets = flat_bytes(strings)
+    lengths, width = np.diff(offsets), 8 * n_words
+    fits = lengths < width
+    rows = np.zeros((len(lengths), width), np.uint8)
+    rows[np.arange(width, dtype=np.uint8) < (lengths * fits).astype(np.uint8)[:, None]] = data[np.repeat(fits, lengths)]
+    rows[:, -1] = (lengths + 1) * fits
+    return rows.view(np.uint64)
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Value]], generation: int = _GENERATION):
+
+def from_words(words: np.ndarray) -> pa.BinaryArray:
+    """The inverse of ``to_words``, for strings that fit."""
+    rows = np.ascontiguousarray(words).view(np.uint8)
+    lengths = rows[:, -1] - 1
+    return cut_bytes(rows[np.arange(rows.shape[1], dtype=np.uint8) < lengths[:, None]], offsets_of(lengths))
+
+
+def home_slots(keys: np.ndarray, n_slots: int) -> np.ndarray:
+    """Where each row of words belongs in a hash table."""
+    return (reduce(lambda hashes, word: mix(hashes + word), keys.T, 0) % np.uint64(n_slots)).astype(np.intp)
+
+
+class PreTokenCache:
+    """Remembers what ``compute`` gave, in a fixed amount of memory. A pre-token displaces the one in its slot."""
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], n_slots: int = _SLOTS):
         self._compute = compute
-        self._generation = generation
-        self._recent: dict[bytes, Value] = {}
-        self._older: dict[bytes, Value] = {}
-
-    def look_up(self, pre_tokens: pa.BinaryArray) -> list[Value]:
-        """The value of each pre-token."""
-        if len(self._recent) >= self._generation:
-            self._older, self._recent = self._recent, {}
-        keys = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._recent.get, keys))
-        absent = [at for at, value in enumerate(values) if value is None]
-        for at in absent:
-            values[at] = self._older.pop(keys[at], None)
-        unknown = [at for at in absent if values[at] is None]
-        for at, value in zip(unknown, self._compute([keys[at] for at in unknown])):
-            values[at] = value
-        self._recent.update({keys[at]: values[at] for at in absent if len(keys[at]) <= _LONGEST_CACHED})
-        return values
+        self._slots = np.zeros((n_slots, _KEY_WORDS + _VALUE_WORDS), np.uint64)
+
+    def look_up(self, pre_tokens: pa.BinaryArray) -> pa.BinaryArray:
+        """The value of each pre-token. All that are missing are computed in one call."""
+        keys = to_words(pre_tokens, _KEY_WORDS)
+        homes, fits = home_slots(keys, len(self._slots)), keys[:, -1] != 0
+        held = self._slots[homes]
+        is_hit = fits & (held[:, :_KEY_WORDS] == keys).all(axis=1)
+        missed = np.flatnonzero(~is_hit)
+        computed = pa.array(self._compute(pre_tokens.take(missed).to_pylist()), pa.binary())
+
+        values = to_words(computed, _VALUE_WORDS)
+        is_kept = fits[missed] & (values[:, -1] != 0)
+        self._slots[homes[missed[is_kept]]] = np.hstack([keys[missed], values])[is_kept]
+        places = np.where(is_hit, len(missed) + np.cumsum(is_hit), np.cumsum(~is_hit)) - 1
+        return pa.concat_arrays([computed, from_words(held[is_hit, _KEY_WORDS:])]).take(places)
 
 
 def per_worker(shared: Broadcast, build: Callable[[bytes], Value]) -> Value:

@@ -27,6 +27,8 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.StringArray]:
         texts = batch.fill_null("") if batch.null_count else batch
         for rows in slice_bounds(offsets_of(pc.binary_length(texts).to_numpy())):
             yield texts[rows].cast(pa.string())
+        # A worker outlives its task, and Arrow would go on holding the memory of its busiest moment.
+        pa.default_memory_pool().release_unused()
 
 
 def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:

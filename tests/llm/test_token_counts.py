@@ -31,12 +31,18 @@ def test_table_answers_like_a_dictionary(entries, others):
     assert probe_table(table, pa.array(asked, pa.binary())).tolist() == [entries.get(key, -1) for key in asked]
 
 
-def test_cache_keeps_what_is_used_and_forgets_the_rest():
-    computed = []
-    cache = PreTokenCache(lambda keys: computed.extend(keys) or keys, generation=4)
-    for number in [*range(20), 0]:
-        assert cache.look_up(pa.array([b"often", b"%d" % number])) == [b"often", b"%d" % number]
-    assert computed.count(b"often") == 1 and computed.count(b"0") == 2
+@given(st.lists(st.lists(st.text("a\0", min_size=1, max_size=30).map(str.encode), unique=True)))
+def test_cache_answers_rightly_however_crowded(batches):
+    cache = PreTokenCache(lambda keys: [key[1:] * 2 for key in keys], n_slots=3)
+    for keys in batches * 2:
+        assert cache.look_up(pa.array(keys, pa.binary())).to_pylist() == [key[1:] * 2 for key in keys]
+
+
+def test_cache_computes_a_short_pre_token_once():
+    computed, keys = [], pa.array([b"short", b"long" * 6])
+    cache = PreTokenCache(lambda missing: computed.extend(missing) or missing)
+    assert cache.look_up(keys) == cache.look_up(keys) == keys
+    assert computed == [b"short", b"long" * 6, b"long" * 6]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
