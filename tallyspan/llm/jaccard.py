@@ -140,7 +140,7 @@ def _shared_signatures(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     each_band = signed.select("block", "label", F.posexplode("bands").alias("at", "band"))
     each = each_band.select("block", "label", "at", "band.needed", F.explode("band.signatures").alias("signature"))
     commonest_first = Window.partitionBy("block", "at").orderBy(F.desc("count"), "signature")
-    ranked = frequencies.join(each).repartition("block").withColumn("rank", F.row_number().over(commonest_first))
+    ranked = frequencies.join(each).withColumn("rank", F.row_number().over(commonest_first))
     rarer = materialize(ranked.where("rank >= needed").select("signature", "block", "label").distinct())
 
     span = [F.min("block").alias("first"), F.count("*").alias("n_blocks"), F.bit_xor("block").alias("blocks")]
