@@ -13,15 +13,16 @@ from tallyspan.kernels.distances import nearest, squared_distances
 _BAND_GROWTH = 1.005
 
 
-def greedy_cover(cells: np.ndarray, weights: np.ndarray, offsets: np.ndarray, reach: float) -> Iterator[tuple]:
-    """Again and again, the first cell with the most uncovered weight in its ball, and that weight.
+def greedy_cover(leaders: Block, weights: np.ndarray, offsets: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:
+    """Again and again, the leader with the most uncovered weight in its ball, and that weight. Ties go by ``id``.
 
-    ``weights[i, j]`` lies at ``cells[i] + offsets[j]``. A pick covers everything within squared distance ``reach``.
+    ``weights[i, j]`` lies ``offsets[j]`` from leader ``i``'s ``cell``. A pick covers up to squared distance ``reach``.
     """
-    weights, gains = weights.copy(), weights.sum(axis=1)
+    cells, weights, gains = leaders["cell"], weights.copy(), weights.sum(axis=1)
+    by_id = np.argsort(leaders["id"])
     margin = np.sqrt(reach) + np.abs(offsets).max()
     while gains.any():
-        pick = int(gains.argmax())
+        pick = int(by_id[gains[by_id].argmax()])
         yield pick, int(gains[pick])
         near = np.flatnonzero(np.abs(cells - cells[pick]).max(axis=1) <= margin)
         weights[near] *= squared_distances((cells[near] - cells[pick])[:, None], -offsets[None]) > reach

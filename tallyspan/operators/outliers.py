@@ -8,10 +8,11 @@ summary is as fine as each trial needs and every point has its weight in it.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import islice, product
+from itertools import islice, product, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from tallyspan.errors import require_positive
 from tallyspan.kernels.batches import Block, concat, take, to_block
 from tallyspan.kernels.covering import distance_bands, greedy_cover
+from tallyspan.kernels.distances import nearest
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
 from tallyspan.plans.groups import width_of, with_width
 from tallyspan.plans.reuse import cached, materialize
-from tallyspan.settings import BROADCAST_BYTES
 
 # The number of cells in a ball grows exponentially with the width.
 _MAX_WIDTH = 3
@@ -33,10 +34,11 @@ _MAX_WIDTH = 3
 _RADIUS = 3
 _SAFE_WIDENING = 3
 
-# Cells stay large enough for squared distances between them not to underflow.
+# Cells stay large enough that squared distances do not underflow, and cell numbers do not overflow.
 _FINEST_SIDE = 1e-150
 
-_MIN_LEADERS = 256
+# The leading cells are fetched this many bytes at a time. The guaranteed cover goes on until it has all it needs.
+_LEADER_BYTES = 32 << 20
 
 
 def k_center_with_outliers(
@@ -56,7 +58,7 @@ def k_center_with_outliers(
         n_points, extent = points.selectExpr("count(*)", "max(greatest(array_max(v), -array_min(v)))").first()
         if not n_points:
             return from_block(points.sparkSession, None, fields)
-        search = _RadiusSearch(points, k, n_points - n_outliers, widenings)
+        search = _RadiusSearch(points, n_points, k, n_outliers, widenings)
         side = search.least_side(max(extent, _FINEST_SIDE), steps_per_doubling)
         for widening in widenings:
             search.covers(side * _SAFE_WIDENING / widening)
@@ -67,14 +69,15 @@ def k_center_with_outliers(
 class _RadiusSearch:
     """Trials on grids of different sides. Every set of centers met on the way is kept in ``solutions``."""
 
-    def __init__(self, points: DataFrame, k: int, n_to_cover: int, widenings: Sequence[float]):
-        self._points, self._k, self._n_to_cover, self._widenings = points, k, n_to_cover, widenings
-        self._width = width_of(points)
+    def __init__(self, points: DataFrame, n_points: int, k: int, n_outliers: int, widenings: Sequence[float]):
+        self._points, self._n_points, self._width = points, n_points, width_of(points)
+        self._k, self._n_outliers, self._widenings = k, n_outliers, widenings
         self._squared_radius = _RADIUS**2 * self._width
+        self._reach = _SAFE_WIDENING**2 * self._squared_radius
         steps = range(-math.isqrt(self._squared_radius), math.isqrt(self._squared_radius) + 1)
         box = np.array(list(product(steps, repeat=self._width)), float)
         self._offsets = box[np.square(box).sum(axis=1) <= self._squared_radius]
-        self._max_leaders = max(_MIN_LEADERS, BROADCAST_BYTES.of(points.sparkSession) // self._offsets.nbytes)
+        self._max_leaders = _LEADER_BYTES // self._offsets.nbytes
         self.solutions: list[Block] = []
 
     def least_side(self, coarsest: float, steps_per_doubling: int) -> float:
@@ -84,7 +87,7 @@ class _RadiusSearch:
             return 2.0 ** (math.log2(coarsest) - step / steps_per_doubling)
 
         def succeeds(step: int) -> bool:
-            return side(step) >= _FINEST_SIDE and self.covers(side(step))
+            return side(step) >= max(1.0, coarsest * _FINEST_SIDE) * _FINEST_SIDE and self.covers(side(step))
 
         good, bad = 0, 16 * steps_per_doubling
         while succeeds(bad):
@@ -103,45 +106,41 @@ class _RadiusSearch:
         by_cell = self._points.groupBy(place.alias("cell"))
         cells = materialize(by_cell.agg(F.count("*").alias("weight"), F.min("id").alias("id"), first.alias("v")))
         heaviest = cells.orderBy(F.desc("weight")).limit(self._k * len(self._offsets))
-        if heaviest.agg(F.sum("weight")).first()[0] < self._n_to_cover:
+        if self._n_points - _total_weight(heaviest) > self._n_outliers:
             return False
 
-        picks, uncovered, is_done = [], cells, False
-        while not is_done:
-            more, is_done = self._pick(cells, uncovered, self._k - sum(len(some["id"]) for some in picks), not picks)
-            if not len(more["id"]):
-                break
-            picks.append(more)
-            uncovered = self._beyond(cells, concat(*picks)["cell"])
-        self.solutions += [concat(*picks)] if picks else []
-        left = uncovered.select(-F.col("weight"))
-        return cells.select("weight").union(left).agg(F.sum("weight")).first()[0] >= self._n_to_cover
-
-    def _pick(self, cells: DataFrame, uncovered: DataFrame, n_picks: int, is_first: bool) -> tuple[Block, bool]:
-        """The next picks that the leading cells settle, at least one, and whether they complete the cover.
-
-        Gains only fall, so a pick is certain if it beats what the last of the leaders had at the start.
+        leaders, weights = self._leaders(cells, cells)
+        for widening in self._widenings:
+            narrow = greedy_cover(leaders, weights, self._offsets, widening**2 * self._squared_radius)
+            self.solutions.append(take(leaders, [pick for pick, _ in islice(narrow, self._k)]))
+
+        picks = self._certain_picks(leaders, weights, self._k)
+        while len(weights) == self._max_leaders and len(picks["id"]) < self._k:
+            leaders, weights = self._leaders(cells, self._beyond(cells, picks))
+            if len(weights):
+                picks = concat(picks, self._certain_picks(leaders, weights, self._k - len(picks["id"])))
+        self.solutions.append(picks)
+
+        if not 0 < len(weights) < self._max_leaders:
+            return _total_weight(self._beyond(cells, picks)) <= self._n_outliers
+        # Every cell that was still uncovered is among the leaders, with its own weight at the middle offset.
+        is_beyond = nearest(leaders["cell"], picks["cell"])[1] > self._reach
+        return weights[is_beyond, len(self._offsets) // 2].sum() <= self._n_outliers
+
+    def _certain_picks(self, leaders: Block, weights: np.ndarray, n_picks: int) -> Block:
+        """The next picks that the leaders settle, at least one.
+
+        Gains only fall, so a pick is certain if it beats what the last leader, and so any other cell, had at the start.
         """
-        leaders, weights = self._leaders(cells, uncovered)
-        if not len(weights):
-            return leaders, True
-        cover = partial(greedy_cover, leaders["cell"], weights, self._offsets)
-        for widening in self._widenings if is_first else ():
-            narrow = islice(cover(widening**2 * self._squared_radius), n_picks)
-            self.solutions.append(take(leaders, [pick for pick, _ in narrow]))
-
-        are_all = len(weights) < self._max_leaders
-        bar = (0, 0) if are_all else (weights[-1].sum(), -leaders["id"][-1])
-        picks = []
-        for pick, gain in islice(cover(_SAFE_WIDENING**2 * self._squared_radius), n_picks):
-            if (gain, -leaders["id"][pick]) < bar:
-                break
-            picks.append(pick)
-        return take(leaders, picks), are_all or len(picks) == n_picks
+        bar = (weights[-1].sum(), -leaders["id"][-1]) if len(weights) == self._max_leaders else (0, 0)
+        cover = islice(greedy_cover(leaders, weights, self._offsets, self._reach), n_picks)
+        certain = takewhile(lambda step: (step[1], -leaders["id"][step[0]]) >= bar, cover)
+        return take(leaders, [pick for pick, _ in certain])
 
     def _leaders(self, cells: DataFrame, uncovered: DataFrame) -> tuple[Block, np.ndarray]:
         """A bounded number of the cells with the most uncovered weight in their ball, and that weight by offset."""
-        spread = uncovered.select("cell", "weight", F.posexplode(F.lit(self._offsets.tolist())).alias("at", "offset"))
+        offsets = F.from_json(F.lit(json.dumps(self._offsets.tolist())), "array<array<double>>")
+        spread = uncovered.select("cell", "weight", F.posexplode(offsets).alias("at", "offset"))
         own, offset = ([F.col(name)[dim] for dim in range(self._width)] for name in ("cell", "offset"))
         # Far from the origin, doubles cannot tell neighbouring cells apart, and a weight must not arrive twice.
         is_exact = F.array(*(x - (x - step) for x, step in zip(own, offset))) == F.col("offset")
@@ -161,12 +160,15 @@ class _RadiusSearch:
         weights[lists.value_parent_indices().to_numpy(), at] = weight
         return to_block(table.select(["cell", "id", "v"])), weights
 
-    def _beyond(self, cells: DataFrame, picked: np.ndarray) -> DataFrame:
-        """The cells that the ``picked`` ones do not cover."""
-        numbered = {"id": np.arange(len(picked)), "v": picked}
-        centers = from_block(cells.sparkSession, numbered, ["id long, v array<double>"])
+    def _beyond(self, cells: DataFrame, picks: Block) -> DataFrame:
+        """The cells that ``picks`` do not cover."""
+        centers = from_block(cells.sparkSession, {"id": picks["id"], "v": picks["cell"]}, ["id long, v array<double>"])
         measured = nearest_center(cells.select("cell", "weight", "id", with_width(F.col("cell"), self._width)), centers)
-        return measured.where(F.col("min_d2") > _SAFE_WIDENING**2 * self._squared_radius)
+        return measured.where(F.col("min_d2") > self._reach)
+
+
+def _total_weight(cells: DataFrame) -> int:
+    return cells.agg(F.zeroifnull(F.sum("weight"))).collect()[0][0]
 
 
 def _tightest(points: DataFrame, solutions: list[Block], n_outliers: int) -> Block:

@@ -76,6 +76,13 @@ def test_tiny_towns_get_their_center_however_many_strays(spark, n_strays):
     assert max(radius for _, radius in sizes) < 2
 
 
+def test_outlier_centers_do_not_depend_on_how_many_cells_are_fetched_at_once(spark, monkeypatch):
+    table = points_frame(spark, shapes.plane()["city with strays"])
+    at_once = rows(outliers.k_center_with_outliers(table, 4, 8, steps_per_doubling=1, widenings=()))
+    monkeypatch.setattr(outliers, "_LEADER_BYTES", 20_000)
+    assert rows(outliers.k_center_with_outliers(table, 4, 8, steps_per_doubling=1, widenings=())) == at_once
+
+
 @pytest.mark.parametrize("width", [1, 3])
 def test_outlier_radius_is_within_its_factor_of_the_best(spark, width):
     vectors = np.random.default_rng(width).standard_cauchy((40, width))
