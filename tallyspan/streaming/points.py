@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.points import as_points, with_vector_status
 from tallyspan.operators.traversal import k_center
-from tallyspan.plans.groups import width_of
-from tallyspan.plans.reuse import cached
+from tallyspan.plans.groups import width_of, with_width
+from tallyspan.plans.reuse import cached, materialize
 from tallyspan.sources.store import Draft
 from tallyspan.sources.text_files import rejected
 from tallyspan.streaming.sink import commit_batches
@@ -89,28 +90,28 @@ def stream_k_center(points: DataFrame, k: int, store_path: str, interval: str |
     """Keep the table ``centers`` (``step, id, v, n_points``) within 2.5 times the best radius for all points so far.
 
     Old points are remembered only through the table ``summary``: one per cell of a grid. Each batch is
-    traversed together with the summary, which covers both within twice the best radius. Half the gap of
-    center ``k + 1`` is a lower bound of the best radius, and cells are kept below half of that. They only
+    read once and merged into the summary, whose traversal covers it within twice the best radius. Half the
+    gap of center ``k + 1`` is a lower bound of the best radius, and cells are kept below half of that. They only
     ever double, so the error does not add up over batches. The summary's size grows exponentially with the
     width of the points, which should be small.
     """
     require_positive(k=k)
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch.select("id", "v")) as arrived:
-            update(arrived, draft)
-
-    def update(batch: DataFrame, draft: Draft) -> None:
-        known = draft.together_with("summary", batch)
-        traversal = k_center(known, k + 1)
-        beyond = traversal.where(F.col("step") > k).collect()
-        draft.notes["n_points"] = draft.notes.get("n_points", 0) + batch.count()
-        draft.notes["lower_bound"] = max(draft.notes.get("lower_bound", 0.0), beyond[0].gap / 2 if beyond else 0.0)
-
-        n_points = F.lit(draft.notes["n_points"]).cast("long").alias("n_points")
-        draft.replace("centers", traversal.where(F.col("step") <= k).select("step", "id", "v", n_points).coalesce(1))
-        cells = _one_per_cell(known, max_diagonal=draft.notes["lower_bound"] / 2)
-        draft.replace("summary", cells.unionByName(traversal.select("id", "v")).distinct())
+        known, lower_bound = batch.selectExpr("id", "v", "1L AS n_new"), draft.notes.get("lower_bound", 0.0)
+        if "summary" in draft:
+            known = known.unionByName(draft.read("summary"), allowMissingColumns=True)
+        with nullcontext(materialize(_one_per_cell(known, lower_bound / 2))) if lower_bound else cached(known) as known:
+            traversal = k_center(known, k + 1)
+            n_points = draft.notes.get("n_points", 0) + known.agg(F.zeroifnull(F.sum("n_new"))).collect()[0][0]
+            taken = traversal.collect()
+            lower_bound = max([lower_bound, *(center.gap / 2 for center in taken if center.step > k)])
+            draft.notes.update(n_points=n_points, lower_bound=lower_bound)
+
+            centers = traversal.where(F.col("step") <= k).select("step", "id", "v").coalesce(1)
+            draft.replace("centers", centers.withColumn("n_points", F.lit(n_points).cast("long")))
+            others = _one_per_cell(known, lower_bound / 2).where(~F.col("id").isin([center.id for center in taken]))
+            draft.replace("summary", others.select("id", "v").union(traversal.select("id", "v").coalesce(1)))
 
     return commit_batches(points, store_path, write, interval, k=k)
 
@@ -152,4 +153,6 @@ def _one_per_cell(points: DataFrame, max_diagonal: float) -> DataFrame:
         side = 2.0 ** math.floor(math.log2(max_diagonal / math.sqrt(width)))
         # Beyond 2 ** 52 a double is a whole number already, and floor would overflow.
         cell = [F.when(F.abs(x / side) < 2.0**52, F.floor(x / side) * side).otherwise(x) for x in cell]
-    return points.groupBy(*cell).agg(F.min(F.struct("id", "v")).alias("first")).select("first.*")
+    first = F.array(*(F.min_by(F.col("v")[dim], "id") for dim in range(width)))
+    totals = points.groupBy(*cell).agg(F.min("id").alias("id"), with_width(first, width), F.sum("n_new").alias("n_new"))
+    return totals.select("id", "v", "n_new")
