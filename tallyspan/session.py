@@ -17,6 +17,12 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative operators come back to more plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and caches clone the session. With isolation, each clone would compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every step of an adaptive plan is described for the web page, which is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

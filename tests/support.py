@@ -42,10 +42,8 @@ LOW_LATENCY = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=1g",
     "spark.buffer.pageSize": "256k",
     "spark.default.parallelism": "2",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "10000",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
