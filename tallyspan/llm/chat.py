@@ -26,7 +26,8 @@ def expand_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Returns ``conv_id``, the
     example's ``n_turns``, whether it ``is_whole`` conversation, its ``text``, and the loss mask as the code points
     from ``loss_start`` to before ``loss_end``. With ``keep_unanswered``, a conversation that ends in another role's
-    turn gives one more example with an empty mask, so that no turn is lost.
+    turn gives one more example with an empty mask, so that no turn is lost. A conversation's examples lie in one
+    partition, unless it has so many that it ``is_dealt_out`` to several tasks.
 
     Null roles and texts are empty. Turns go by number, nulls last, then by role and text; repeated rows all count.
     A null ``conv_id`` is one conversation. An empty table has no examples. An example holds its whole context, so a
@@ -58,15 +59,17 @@ def expand_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
         )
     )
     is_long = F.size("marks") > _EXAMPLES_PER_RUN
-    runs = conversations.where(~is_long).unionByName(_deal_out(conversations.where(is_long)))
+    short = conversations.where(~is_long).withColumn("is_dealt_out", F.lit(False))
+    runs = short.unionByName(_deal_out(conversations.where(is_long)).withColumn("is_dealt_out", F.lit(True)))
     loss_end = F.col("end") - len(END)
-    return runs.select("conv_id", "all_turns", "transcript", F.inline("marks")).select(
+    return runs.select("conv_id", "all_turns", "transcript", "is_dealt_out", F.inline("marks")).select(
         "conv_id",
         "n_turns",
         (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
         F.left("transcript", F.col("end").cast("int")).alias("text"),
         (loss_end - F.coalesce("loss_chars", F.lit(0))).alias("loss_start"),
         loss_end.alias("loss_end"),
+        "is_dealt_out",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +46,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is kept."""
-    return judge_repetition(_documents(spark, data_dir)).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
-        *("repeat_chars", "longest_repeat"),
-    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_repetition(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "repeat_chars", "longest_repeat")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +108,27 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read from those a digest of all turns and one of all trained text."""
+    examples = chat.expand_examples(turns, keep_unanswered=True)
+    # Taken apart from the others, the conversations that lie in one partition need no second shuffle.
+    return _read_back(examples.where("NOT is_dealt_out")).unionByName(_read_back(examples.where("is_dealt_out")))
+
+
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The secret from which this session's pseudonyms follow."""
+    secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
+    return secret
 
+
+def _read_back(examples: DataFrame) -> DataFrame:
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    examples = chat.expand_examples(turns, keep_unanswered=True)
-    read = examples.withColumn("turns", F.when(F.col("is_whole"), chat.read_turns(F.col("text"))))
     targets = F.sort_array(F.collect_list(F.struct("n_turns", chat.read_target().alias("target"))))
     return (
-        read.groupBy("conv_id")
+        examples.withColumn("turns", F.when(F.col("is_whole"), chat.read_turns(F.col("text"))))
+        .groupBy("conv_id")
         .agg(
             F.max(F.array_size("turns")).cast("long").alias("n_turns"),
             F.max(F.sha2(F.array_join(F.transform("turns", listed), ""), 256)).alias("turns_sha256"),
@@ -123,20 +136,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_examples"),
         )
-        .select(
-            *("conv_id", "n_turns", "turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            *("formatted_chars", "n_examples"),
-        )
+        .withColumns({"loss_chars": F.length("trained").cast("long"), "loss_sha256": F.sha2("trained", 256)})
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples")
     )
 
 
-def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret from which this session's pseudonyms follow."""
-    return spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", use_all_cores=True).select("doc_id", "text")
 

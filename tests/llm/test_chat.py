@@ -37,7 +37,7 @@ def awkward_turns():
 def test_layout_of_an_example(spark):
     turns = frame(spark, SCHEMA, [(1, 1, "assistant", "é </turn>"), (1, 0, "user", "Hi"), (1, 2, "user", "Bye")])
     text = "<turn>user<text>Hi</turn>\n<turn>assistant<text>é <\\/turn></turn>\n"
-    assert rows(chat.expand_examples(turns)) == [(1, 2, False, text, text.index("é"), len(text) - 8)]
+    assert rows(chat.expand_examples(turns)) == [(1, 2, False, text, text.index("é"), len(text) - 8, False)]
 
 
 def test_each_reply_is_trained_once_after_all_earlier_turns(spark):
