@@ -45,6 +45,13 @@ def distance_floor(points: Block, depth: int) -> dict[str, list[float]]:
     return {"floor": [float(np.sqrt(pairs[-1][2])) if len(pairs) == depth else 0.0]}
 
 
+def rough_shape(points: Block) -> dict:
+    """The ``centroid`` of some points, and whether all lie so far from it that it would rule out no pair."""
+    centroid = (points["v"] / len(points["v"])).sum(axis=0)
+    least_d2 = squared_distances(points["v"], centroid).min()
+    return {"centroid": centroid[None], "is_hollow": [bool(4 * least_d2 >= farthest_pair(points)["d2"][0])]}
+
+
 def contending_pairs(points: Block, others: Block | None, depth: int) -> Block:
     """Those pairs of a tile that the selection from the whole group could pick.
 

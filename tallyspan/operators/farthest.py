@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
-from tallyspan.functions.vectors import per_dimension, squared_distance
+from tallyspan.functions.vectors import squared_distance
 from tallyspan.kernels import matching, outline
 from tallyspan.plans.blocks import Blocks, as_block, collect_block, map_blocks, map_in_place
 from tallyspan.plans.groups import group_keys, point_fields, width_of, with_group
@@ -40,6 +40,10 @@ _PICKS_PER_TILE_SIZE = 32
 # Thinning is repeated for as long as it divides the number of pairs by this much.
 _WORTHWHILE_SHRINKAGE = 10
 
+# If samples of this size all look like spheres, shells are tried only at this multiple of the pairs that warrant them.
+_SAMPLE_SIZE = 1024
+_ALWAYS_PRUNE = 50
+
 # The distance that a pick must reach is cut into this many shells.
 _SHELLS = 256
 
@@ -109,7 +113,20 @@ def _narrow(rows: DataFrame, k: int, max_group_size: int | None) -> tuple[list[D
         small.append(blocks.whole)
     if blocks.split is None:
         return small, None
-    return small, _repack_by_shell(blocks, matching.depth_for(k)) if blocks.n_pairs > budget else blocks
+    if blocks.n_pairs <= budget:
+        return small, blocks
+    centroids = _sample_centroids(blocks.split_rows)
+    if centroids.totals.all_hollow and blocks.n_pairs <= _ALWAYS_PRUNE * budget:
+        return small, blocks
+    return small, _repack_by_shell(blocks, centroids, matching.depth_for(k))
+
+
+def _sample_centroids(rows: DataFrame) -> Lookup:
+    """The ``centroid`` of a sample of each group. Shells around any point are valid, so this one is near enough."""
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.col("n_points")) < _SAMPLE_SIZE).repartition("group")
+    output = ["centroid array<double>, is_hollow boolean"]
+    shapes = map_blocks(sample.groupBy("group").agg(collect_block()), matching.rough_shape, ["points"], output)
+    return Lookup(materialize(shapes), ["group"], all_hollow=F.every("is_hollow"))
 
 
 def _contending_pairs(blocks: Blocks, depth: int) -> DataFrame:
@@ -133,9 +150,9 @@ def _contending_points(blocks: Blocks, k: int) -> DataFrame:
     return wanted.join(blocks.split_rows).groupBy(*_KEEP).agg(collect_block())
 
 
-def _repack_by_shell(blocks: Blocks, depth: int) -> Blocks:
+def _repack_by_shell(blocks: Blocks, centroids: Lookup, depth: int) -> Blocks:
     """Order the blocks from the outside in, and pair each only with those far enough out, if that pays."""
-    rows = _with_shell(blocks.split_rows, depth)
+    rows = _with_shell(centroids.join(blocks.split_rows), depth)
     capacity = tile_capacity(rows)
     group = Window.partitionBy("group")
     # A shell's points take the positions from `start` on, and can pair only with the first `reach` positions.
@@ -172,8 +189,6 @@ def _with_shell(rows: DataFrame, depth: int) -> DataFrame:
     By the triangle inequality, the shells of a picked pair add up to at least ``_SHELLS - 1``.
     """
     width = width_of(rows)
-    centroids = rows.groupBy("group").agg(per_dimension("avg", "v", width).alias("centroid"))
-    rows = Lookup(materialize(centroids), ["group"]).join(rows)
     rows = rows.withColumn("radius", F.sqrt(squared_distance("v", "centroid", width)))
 
     orthant = [F.expr(f"v[{dim}] > centroid[{dim}]") for dim in range(min(width, _ORTHANT_DIMENSIONS))]

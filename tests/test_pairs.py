@@ -77,12 +77,13 @@ def test_shells_rule_out_most_tiles(spark, monkeypatch):
     assert pruned == rows(farthest.farthest_pair(points))
 
 
-def test_wide_points_are_not_copied_for_pruning(spark):
+@pytest.mark.parametrize(("budget", "n_checkpoints"), [(0, 4), (1_000_000, 2)])
+def test_points_on_a_sphere_are_not_copied_for_pruning(spark, budget, n_checkpoints):
     vectors = np.random.default_rng(0).normal(size=(2000, 16))
     points = points_frame(spark, numbered(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
-    with configured(spark, {BLOCK_BYTES.key: 80_000, PRUNE_ABOVE_PAIRS.key: 0}), checkpoint_sizes() as sizes:
+    with configured(spark, {BLOCK_BYTES.key: 80_000, PRUNE_ABOVE_PAIRS.key: budget}), checkpoint_sizes() as sizes:
         pruned = rows(farthest.farthest_pair(points))
-    assert max(sizes) < 300 and pruned == rows(farthest.farthest_pair(points))
+    assert max(sizes) < 300 and len(sizes) == n_checkpoints and pruned == rows(farthest.farthest_pair(points))
 
 
 @pytest.mark.parametrize(("k", "picks"), [(1, [0]), (3, [0, 3, 1]), (4, [0, 3, 1, 2]), (5, [0, 1, 2, 3, 4])])
