@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspan.functions.binding import let
+
 # A record id: an optional sign and ASCII digits, nothing else.
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -28,7 +30,7 @@ def term_counts(text: Column) -> Column:
             F.sequence(F.lit(0), F.size(ordered)),
             lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)),
         )
-        return _evaluated_once(
+        return let(
             boundaries,
             lambda starts: F.transform(
                 F.filter(starts, lambda start: start < F.size(ordered)),
@@ -39,7 +41,7 @@ def term_counts(text: Column) -> Column:
             ),
         )
 
-    return _evaluated_once(F.sort_array(words(text)), runs)
+    return let(F.sort_array(words(text)), runs)
 
 
 def record_id_field(line: Column) -> Column:
@@ -51,8 +53,3 @@ def record_id_field(line: Column) -> Column:
 def label_field(line: Column) -> Column:
     """The second space-separated field of ``line``, or null if only spaces follow the first."""
     return F.get(F.split(F.rtrim(line), " ", 3), 1)
-
-
-def _evaluated_once(value: Column, use) -> Column:
-    """``use(value)``, without the cost of computing ``value`` again wherever a lambda mentions it."""
-    return F.transform(F.array(value), use)[0]
