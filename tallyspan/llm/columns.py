@@ -24,11 +24,6 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside an array lambda, Spark would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def map_batches(kernel: Callable[[Iterator], Iterator], result_type: str, *inputs: Column | str) -> Column:
     """The column that ``kernel`` makes from Arrow batches of ``inputs``. Other columns stay in the JVM."""
 

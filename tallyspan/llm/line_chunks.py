@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
-from tallyspan.llm.columns import let, unused_name, with_fields
+from tallyspan.functions.binding import let
+from tallyspan.llm.columns import unused_name, with_fields
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 

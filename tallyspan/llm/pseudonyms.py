@@ -17,7 +17,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.llm.columns import let, with_fields
+from tallyspan.functions.binding import let
+from tallyspan.llm.columns import with_fields
 from tallyspan.llm.feistel import permute_digits, quotient
 
 # A value is no part of a longer word or dotted number. A time of day may follow a date.
