@@ -113,16 +113,18 @@ def diameter_report(
         raise ValueError(f"k must not exceed the number of points, {files.n_points}, got {k}")
     echo(f"Points: {files.n_points}")
 
-    with cached(files.points().drop("line")) as points:
+    points = files.points().drop("line")
+    with cached(points):
         with _stopwatch() as elapsed:
             exact = diameter_exact(points).collect()[0].distance
             echo(f"Exact diameter: {exact} ({elapsed()})")
         with _stopwatch() as elapsed:
             sampled = diameter_sampled(points, k, seed, files.n_points).first().estimate
             echo(f"Estimate from {k} random points: {sampled} ({elapsed()})")
-        with _stopwatch() as elapsed:
-            from_centers = diameter_k_center(points, [k], seed).collect()[0].estimate
-            echo(f"Estimate from {k} centers: {from_centers} ({elapsed()})")
+    # The traversal caches the points in a form of its own, so the rows are released first.
+    with _stopwatch() as elapsed:
+        from_centers = diameter_k_center(points, [k], seed).collect()[0].estimate
+        echo(f"Estimate from {k} centers: {from_centers} ({elapsed()})")
 
     report = _with_counts(spark.range(1, numPartitions=1), n_points=files.n_points, n_rejected=files.n_rejected)
     distances = {"exact_distance": exact, "sampled_distance": sampled, "k_center_distance": from_centers}
