@@ -2,7 +2,7 @@
 
 1. Every text is reduced to PartEnum signatures. One that shares too few of them with all others has no partner.
 2. The remaining texts keep their shingle sets, equal sets only once, packed in bounded blocks of likely partners.
-3. Where likely partners fill several blocks, each meets just the first, and they are packed again by component.
+3. Where likely partners fill several blocks, these are compared along a tree and packed again by component.
 4. Blocks that share one of their sets' rarer signatures are compared exactly, unless they lie in one component
    already. So a huge group costs about its size times its stragglers, and only spanning links leave a task.
 """
@@ -27,6 +27,9 @@ from tallyspan.settings import BLOCK_BYTES
 # However small the sets, a block holds about this many at most, which bounds the matrix of their similarities.
 _BLOCK_SETS = 1024
 
+# In the tree over the blocks of a large cell, a block has this many children.
+_BRANCHES = 8
+
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For every row, ``doc_id``, ``n_shingles``, and the smallest id that links reach as ``component_id``. Runs jobs.
@@ -87,8 +90,8 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     layout = _lay_out(distinct.withColumn("component_id", F.col("id")))
     crowds = layout.where("n_parts > 1")
     if not crowds.isEmpty():
-        to_first = crowds.select("block", _block(F.lit(0)).alias("other")).where("block != other")
-        known = materialize(_compare(_fill_blocks(sets, crowds), to_first, threshold))
+        tree = crowds.select("block", F.xxhash64("cell", F.expr(f"part DIV {_BRANCHES}")).alias("other"))
+        known = materialize(_compare(_fill_blocks(sets, crowds), tree.where("block != other"), threshold))
         layout, links = _lay_out(_by_component(distinct, known)), links.union(known)
     blocks = _fill_blocks(sets, layout)
     return links.union(_compare(blocks, _pairs_still_apart(_shared_signatures(blocks, threshold)), threshold))
@@ -96,8 +99,8 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _lay_out(distinct: DataFrame) -> DataFrame:
     """Add a ``block`` to each distinct set. A cell gets as many, ``n_parts``, as its size needs."""
-    sized = _with_parts(distinct, "cell")
-    return sized.withColumn("block", _block(F.pmod(F.xxhash64("digest"), F.col("n_parts"))))
+    parted = _with_parts(distinct, "cell").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("n_parts")))
+    return parted.withColumn("block", F.xxhash64("cell", "part"))
 
 
 def _with_parts(distinct: DataFrame, key: str) -> DataFrame:
@@ -105,10 +108,6 @@ def _with_parts(distinct: DataFrame, key: str) -> DataFrame:
     return Lookup(materialize(large), [key]).join(distinct, "left").fillna({"n_parts": 1})
 
 
-def _block(part: Column) -> Column:
-    return F.xxhash64("cell", part.cast("long"))
-
-
 def _by_component(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """The sets with their ``component_id``. A component that exceeds a block gets a cell of its own."""
     labeled = _with_parts(materialize(with_components(distinct, "id", links)), "component_id")

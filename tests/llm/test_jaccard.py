@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyspan.llm import queries, queries_sql
+from tallyspan.llm import jaccard, queries, queries_sql
 from tallyspan.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tallyspan.llm.kernels.shingles import PartEnum, sign_texts
 from tallyspan.settings import BLOCK_BYTES
@@ -70,6 +70,21 @@ def test_crowd_over_many_blocks_loses_no_link(spark):
     assert found == brute_force.jaccard_groups(dict(enumerate(texts)), 5, 0.8)
 
 
+def test_a_large_group_of_near_copies_costs_tiles_in_proportion_to_its_blocks(spark, monkeypatch):
+    compare, counts = jaccard._compare, []
+
+    def counted(blocks, tiles, threshold):
+        counts.append((blocks.count(), tiles.distinct().count()))
+        return compare(blocks, tiles, threshold)
+
+    monkeypatch.setattr(jaccard, "_compare", counted)
+    with configured(spark, {BLOCK_BYTES.key: 32_000}):
+        groups = jaccard_groups(documents(spark, [f"{prose(100, 1)} end{number}" for number in range(2000)]))
+    assert set(rows(groups, "component_id")) == {(0,)}
+    (n_blocks, along_tree), (_, afterwards) = counts
+    assert n_blocks > 40 and (along_tree, afterwards) == (n_blocks - 1, 0)
+
+
 def test_very_long_texts(spark):
     text = prose(600_000, 1)
     groups = jaccard_groups(documents(spark, [text, text[9000:], text[: len(text) // 2]]))
