@@ -1,6 +1,7 @@
 """Groups of near-duplicate embeddings, found by searching a proximity graph.
 
-1. Equal vectors become one weighted vertex, which joins its few nearest clusters. Large clusters are split in shards.
+1. Equal vectors become one weighted vertex, which joins its nearest clusters: as many as it takes for pairs right at
+   the threshold to meet in one. Large clusters are split into shards.
 2. Every shard builds a robust-pruned graph, and each vertex unites its adjacency lists from all its shards.
 3. Every vertex searches all shards of its clusters: greedily from the medoid, then outward while it finds vertices
    in range. Links are verified in double precision, and leave the task only as counts and a spanning forest.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspan.errors import require_positive
 from tallyspan.llm.columns import map_batches
 from tallyspan.llm.components import with_components
-from tallyspan.llm.kernels.clusters import fit_centers, nearest_clusters
+from tallyspan.llm.kernels.clusters import fit_centers, meeting_rate, nearest_clusters
 from tallyspan.llm.kernels.graph import AUDITS, EDGES, FINDINGS, audit_probes, build_shard, search_tile
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
@@ -33,16 +34,16 @@ _DETOUR = 0.05
 # Clusters are split into shards once they have this many times the intended size.
 _OVERSIZE = 2
 
-_ATTEMPTS = 4
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """The sizes that trade recall against work."""
 
-    # The intended number of vertices in a cluster, and the number of clusters that each vertex joins.
+    # The intended number of vertices in a cluster, and the fewest clusters that each vertex joins.
     cluster_size: int = 512
-    overlap: int = 5
+    overlap: int = 3
     # The most edges that a vertex gets in one shard, and how much closer a detour must be to replace an edge.
     degree: int = 16
     alpha: float = 1.2
@@ -58,16 +59,16 @@ def embedding_groups(
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``. Runs jobs.
 
     Returns, for every row: ``vec_id``; ``n_links``, the other rows linked with it; ``component_id``, the smallest id
-    that links reach; ``kept``, whether that is its own; and the ``audited_recall`` of the whole result. No link is
-    false. If the recall stays below ``min_recall`` however far the search is widened, the job fails.
+    that links reach; ``kept``, whether that is its own; and the ``audited_recall``, 1 if the sample has no links.
+    No link is false. If the recall is still below ``min_recall`` after widening the search twice, the job fails.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different widths with each other. Repeated rows link with each other, and rows with one id are in one
     component. A row without id links with nothing, has a null component and is kept. Other columns are ignored.
     """
     require_positive(**asdict(index))
-    if not -1 <= threshold <= 1:
-        raise ValueError(f"threshold must be a cosine, got {threshold}")
+    if not (0 <= threshold <= 1 and 0 <= min_recall <= 1):
+        raise ValueError(f"threshold and min_recall must lie between 0 and 1, got {threshold} and {min_recall}")
     # Single precision travels as it is, and is widened inside the tasks.
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     v = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
@@ -93,27 +94,41 @@ def _search_until(
 ) -> tuple[DataFrame, DataFrame, float]:
     """The vertices that have links with their ``n_links``, the findings behind them, and the audited recall."""
     n_vertices = vertices.count()
+    sample = _sample(vertices, n_vertices, max(index.fit_sample, index.audit_sample))
     for _ in range(_ATTEMPTS):
-        findings = materialize(_search(vertices, n_vertices, threshold, index))
+        findings = vertices.sparkSession.createDataFrame([], FINDINGS)
+        if n_vertices:
+            # Half of the links that may be missed are allowed to the clusters, and half to the graph.
+            centers, index = _calibrate(sample, n_vertices, threshold, (1 + min_recall) / 2, index)
+            findings = materialize(_search(vertices, centers, threshold, index))
         totals = findings.groupBy("vertex", "id").agg(F.sum("n_found").alias("n_found"))
         n_links = F.coalesce("n_found", F.lit(0)) + F.col("weight") - 1
         counted = vertices.drop("v").join(totals.hint("merge"), ["vertex", "id"], "left")
         counted = materialize(counted.withColumn("n_links", n_links).where("n_links > 0"))
-        recall = _audit(vertices, _sample(vertices, n_vertices, index.audit_sample), counted, threshold)
+        recall = _audit(vertices, sample[-index.audit_sample :], counted, threshold)
         if recall >= min_recall:
             return counted, findings, recall
-        index = replace(index, overlap=3 * index.overlap, degree=2 * index.degree, beam_width=2 * index.beam_width)
+        index = replace(index, overlap=2 * index.overlap, degree=2 * index.degree, beam_width=2 * index.beam_width)
     raise RuntimeError(f"the audited recall is {recall:.3f}, below the {min_recall} asked for")
 
 
-def _search(vertices: DataFrame, n_vertices: int, threshold: float, index: GraphIndex) -> DataFrame:
+def _calibrate(
+    sample: pa.Table, n_vertices: int, threshold: float, min_rate: float, index: GraphIndex
+) -> tuple[list[np.ndarray], GraphIndex]:
+    """Centers, and the index with enough overlap that a share ``min_rate`` of pairs at the threshold meet."""
+    vectors, overlap = sample["v"].combine_chunks(), index.overlap
+    while True:
+        n_centers = math.ceil(math.sqrt(n_vertices * overlap / index.cluster_size))
+        centers = fit_centers(vectors[: index.fit_sample], n_centers, threshold)
+        if meeting_rate(vectors[-index.audit_sample :], centers, overlap, threshold) >= min_rate:
+            return centers, replace(index, overlap=overlap)
+        overlap += 1 + overlap // 10
+
+
+def _search(vertices: DataFrame, centers: list[np.ndarray], threshold: float, index: GraphIndex) -> DataFrame:
     spark = vertices.sparkSession
-    if not n_vertices:
-        return spark.createDataFrame([], FINDINGS)
-    n_centers = math.ceil(math.sqrt(n_vertices * index.overlap / index.cluster_size))
-    sample = _sample(vertices, n_vertices, index.fit_sample)["v"].combine_chunks()
-    centers = spark.sparkContext.broadcast(fit_centers(sample, n_centers))
-    clusters = map_batches(partial(nearest_clusters, centers=centers, overlap=index.overlap), "array<long>", "v")
+    placing = partial(nearest_clusters, centers=spark.sparkContext.broadcast(centers), overlap=index.overlap)
+    clusters = map_batches(placing, "array<long>", "v")
     placed = materialize(vertices.drop("check").withColumn("clusters", clusters))
 
     n_parts = F.ceil(F.count("*") / (_OVERSIZE * index.cluster_size)).alias("n_parts")

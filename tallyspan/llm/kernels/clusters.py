@@ -6,6 +6,7 @@ thousand centers name millions of clusters. See Babenko and Lempitsky, "The inve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,28 +35,49 @@ def by_width(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, unit_rows(vectors.take(rows))
 
 
-def fit_centers(sample: pa.ListArray, n_centers: int) -> list[np.ndarray]:
-    """The centers of both halves, starting from the first vectors of a sample in random order."""
+def fit_centers(sample: pa.ListArray, n_centers: int, cosine: float) -> list[np.ndarray]:
+    """Up to ``n_centers`` for each half, starting from the first vectors of a sample in random order.
+
+    A large group of near copies draws many centers, which would tear it apart. So of centers as close as the halves
+    of vectors at this ``cosine``, only one is kept.
+    """
     half_width = (int(np.bincount(sample.value_lengths().to_numpy()).argmax()) + 1) // 2
     halves = np.concatenate([_halves(units, half_width) for _, units in by_width(sample)], axis=1)
-    return [_lloyd(points, points[:n_centers].copy()) for points in halves]
+    return [_spaced(_lloyd(points, points[:n_centers].copy()), 1 - cosine) for points in halves]
 
 
 def nearest_clusters(batches: Iterable[pa.ListArray], centers: Broadcast, overlap: int) -> Iterator[pa.ListArray]:
     """The ``overlap`` nearest clusters of every vector. Vectors of different widths never share one."""
-    n_centers, half_width = centers.value[0].shape
-    overlap = min(overlap, n_centers**2)
+    overlap = min(overlap, math.prod(map(len, centers.value)))
     for vectors in batches:
         clusters = np.empty((len(vectors), overlap), np.int64)
         for rows, units in by_width(vectors):
-            costs = map(_costs, _halves(units, half_width), centers.value)
-            (first, first_costs), (second, second_costs) = (_cheapest(half, overlap) for half in costs)
-            pairs = (first[:, :, None] * n_centers + second[:, None, :]).reshape(len(rows), -1)
-            best, _ = _cheapest((first_costs[:, :, None] + second_costs[:, None, :]).reshape(len(rows), -1), overlap)
-            clusters[rows] = np.take_along_axis(pairs, best, axis=1) + units.shape[1] * n_centers**2
+            clusters[rows] = _clusters(units, centers.value, overlap)
         yield pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * overlap, clusters.ravel())
 
 
+def meeting_rate(probes: pa.ListArray, centers: list[np.ndarray], overlap: int, cosine: float) -> float:
+    """How often a probe shares a cluster with a twin at exactly this cosine, made by turning it toward another."""
+    meets = []
+    for _, units in by_width(probes):
+        others = np.roll(units, 1, axis=0)
+        sideways = others - units * (others * units).sum(axis=1, keepdims=True)
+        sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
+        twins = cosine * units + np.sqrt(1 - cosine**2) * sideways
+        own, theirs = _clusters(units, centers, overlap), _clusters(twins, centers, overlap)
+        meets.append((own[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)))
+    return float(np.concatenate(meets).mean())
+
+
+def _clusters(units: np.ndarray, centers: list[np.ndarray], overlap: int) -> np.ndarray:
+    (n_first, half_width), n_second = centers[0].shape, len(centers[1])
+    costs = map(_costs, _halves(units, half_width), centers)
+    (first, first_costs), (second, second_costs) = (_cheapest(half, overlap) for half in costs)
+    pairs = (first[:, :, None] * n_second + second[:, None, :]).reshape(len(units), -1)
+    best, _ = _cheapest((first_costs[:, :, None] + second_costs[:, None, :]).reshape(len(units), -1), overlap)
+    return np.take_along_axis(pairs, best, axis=1) + units.shape[1] * n_first * n_second
+
+
 def _halves(units: np.ndarray, half_width: int) -> np.ndarray:
     """The even and the odd components. Vectors of an unusual width are cut or padded, for clustering only."""
     fitted = np.zeros((len(units), 2 * half_width), np.float32)
@@ -73,6 +95,15 @@ def _lloyd(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return centers
 
 
+def _spaced(centers: np.ndarray, min_d2: float) -> np.ndarray:
+    is_close = _costs(centers, centers) + np.square(centers).sum(axis=1)[:, None] <= min_d2
+    kept = []
+    for at in range(len(centers)):
+        if not is_close[at, kept].any():
+            kept.append(at)
+    return centers[kept]
+
+
 def _costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distances, less the part that is the same for all centers."""
     return np.square(centers).sum(axis=1) - 2 * points @ centers.T

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspan.llm import queries
 from tallyspan.llm.embedding_dedup import GraphIndex, embedding_groups
+from tallyspan.llm.kernels.clusters import fit_centers
 from tallyspan.llm.kernels.graph import robust_prune
 from tests.llm.brute_force import components
 from tests.llm.samples import with_clutter
@@ -41,6 +43,15 @@ def test_pruning_leaves_a_way_out_of_dense_spots():
     assert is_edge[:100, 100:].any() and is_edge[100:, :100].any()
 
 
+def test_a_crowd_gets_one_center_however_many_there_are():
+    draw = np.random.default_rng(0)
+    units = unit(draw.normal(size=(6000, 64)))
+    spot = units[0].copy()
+    units[::3] = at_cosine(np.tile(spot, (2000, 1)), 0.96, draw)
+    for centers, half in zip(fit_centers(pa.array(units.tolist()), 60, 0.9), (spot[::2], spot[1::2])):
+        assert (np.linalg.norm(centers - half, axis=1) < 0.3).sum() == 1 and len(centers) > 35
+
+
 def test_recall_of_pairs_at_the_threshold(spark):
     draw = np.random.default_rng(1)
     base = unit(draw.normal(size=(3000, 64)))
@@ -60,7 +71,8 @@ def test_crowd_over_several_shards_is_counted_once(spark, either_plan):
     assert [row[:4] for row in found] == brute_force(vectors)
 
 
-def test_poor_recall_widens_the_search(spark):
+def test_poor_recall_widens_the_search(spark, monkeypatch):
+    monkeypatch.setattr("tallyspan.llm.embedding_dedup.meeting_rate", lambda *_: 1.0)
     draw = np.random.default_rng(3)
     base = unit(draw.normal(size=(400, 48)))
     vectors = np.vstack([base, at_cosine(base, 0.91, draw)])
