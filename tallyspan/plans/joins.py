@@ -15,6 +15,10 @@ from tallyspan.settings import BROADCAST_BYTES
 
 _WORD_BYTES = 8
 
+# In a Bloom filter, each key sets this many bits of one word, and a word serves this many keys while there is room.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+
 
 class Lookup:
     """A table that is measured once and then joined in the way that suits its size.
@@ -42,6 +46,30 @@ class Lookup:
             return _salted_join(rows, self._table, self._keys, how)
         return rows.join(self._table.hint("merge"), self._keys, how)
 
+    def join_sparse(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for wide rows of which few have a match: only those that ``sift`` lets through are shuffled."""
+        keeps_unmatched = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+        if self.is_small:
+            return self.join(rows, how)
+        likely, unmatched = self.sift(rows)
+        joined = self.join(likely, how, skewed=False)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if keeps_unmatched else joined
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that may have a match, and those that surely have none. Each reads ``rows`` where they lie.
+
+        A Bloom filter of the keys decides. It never outgrows the broadcast limit, but lets more rows through once
+        the table has over a key for every four bytes of it. Rows with a null key never get through.
+        """
+        max_words = BROADCAST_BYTES.of(rows.sparkSession) // (2 * _WORD_BYTES)
+        n_words = max(1, min(self.totals.n_rows // _KEYS_PER_WORD, max_words))
+        keys = [F.col(key).try_cast(self._table.schema[key].dataType) for key in self._keys]
+        word, bits = _bloom_place(keys, n_words)
+        words = materialize(self._table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        is_likely = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(is_likely).drop(*words.columns), probed.where(~is_likely).drop(*words.columns)
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same columns."""
@@ -64,6 +92,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _bloom_place(keys: list[Column], n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which ``keys`` lie, null if one of them is, and the bits that they set there."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(hashed, 58 - 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    are_known = reduce(lambda so_far, key: so_far & key.isNotNull(), keys, F.lit(True))
+    return F.when(are_known, F.pmod(hashed, F.lit(n_words))), bits
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """Roughly the memory that ``value`` takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -14,7 +14,7 @@ from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import cached
 from tallyspan.plans.tiles import map_tiles, pack_for_pairs, panel_meetings
 from tallyspan.settings import BLOCK_BYTES, BROADCAST_BYTES, PANEL_BYTES
-from tests.support import LARGE_TABLE_PLANS, configured, frame, physical_plan, rows
+from tests.support import LARGE_TABLE_PLANS, checkpoint_sizes, configured, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -31,6 +31,25 @@ def test_lookup_equals_a_plain_join(spark, either_plan, skewed, how):
     assert rows(Lookup(table, ["key"]).join(skewed, how)) == rows(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 1024, 1 << 20])
+def test_sparse_join_equals_a_plain_join(spark, skewed, how, limit):
+    notes = [(1, "twice"), (None, "never"), *((key, "once") for key in range(-299, 4000, 30))]
+    table, narrower = frame(spark, "key long, note string", notes), skewed.selectExpr("int(key) AS key", "id")
+    with configured(spark, {BROADCAST_BYTES.key: limit}):
+        assert rows(Lookup(table, ["key"]).join_sparse(narrower, how)) == rows(narrower.join(table, "key", how))
+
+
+def test_sifting_spares_unmatched_rows_a_shuffle_within_the_broadcast_limit(spark):
+    table = spark.range(0, 20_000, 10).toDF("key")
+    wide = spark.range(30_000).selectExpr("IF(id < 20000, id, NULL) AS key")
+    with configured(spark, {BROADCAST_BYTES.key: 6400}), checkpoint_sizes() as sizes:
+        likely, unmatched = Lookup(table, ["key"]).sift(wide)
+        assert sizes[0] <= 400 and "hashpartitioning" not in physical_plan(unmatched)
+    assert 2000 <= likely.count() < 2400 and likely.count() + unmatched.count() == 30_000
+    assert unmatched.where("key % 10 = 0").isEmpty() and likely.where("key IS NULL").isEmpty()
+
+
 def test_lookup_measures_bytes_and_not_rows(spark, skewed):
     with configured(spark, {BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         short, long = (Lookup(frame(spark, "key long, note string", [(1, "x" * n)]), ["key"]) for n in (10, 5000))
