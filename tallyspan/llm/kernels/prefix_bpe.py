@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallyspan.llm.kernels.pre_tokens import PreTokenCache, cut_pre_tokens, find_cuts, join_values, per_worker
 from tallyspan.llm.kernels.texts import cut_bytes, flat_bytes, slice_bounds, text_slices
@@ -124,7 +126,8 @@ class TextEncoder:
     def __init__(self, content: bytes):
         self._ranks = read_ranks(content)
         self._table = PrefixTable(Vocabulary(self._ranks))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_familiar = regex.compile(SPLIT_PATTERN).findall
+        self._split_any = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = PreTokenCache(self._encode_new)
         self.tokens = read_tokens(content)
 
@@ -150,6 +153,12 @@ class TextEncoder:
         encoded = {pre_token: self._encode_one(pre_token) for pre_token in sorted(pre_tokens)}
         return [encoded[pre_token] for pre_token in pre_tokens]
 
+    def _split(self, text: str) -> list[str]:
+        """``regex`` is quicker, but only ``tokenizers`` agrees with tiktoken on the newest letters and digits."""
+        if text.isascii() or text.isprintable():
+            return self._split_familiar(text)
+        return [match for match, _ in self._split_any(text)]
+
     def _encode_one(self, data: bytes) -> bytes:
         ids = array("i")
         for match in map(str.encode, self._split(data.decode(errors="replace"))):

@@ -3,6 +3,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -57,6 +58,14 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, ranks, library):
     assert "Exchange" not in physical_plan(result)
 
 
+def test_every_character_is_split_as_the_library_splits_it(ranks, library):
+    # The planes left out hold no letters, digits or spaces. A contraction stays whole only after one of those.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f" {one}'s" for one in characters[at : at + 256]) for at in range(0, len(characters), 256)]
+    encoded = TextEncoder(ranks.read_bytes()).encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[1])) for text, ids in zip(texts, encoded) if ids != library(text)] == []
+
+
 def test_edits_equal_a_fresh_encoding(ranks, library):
     encoder, draw = TextEncoder(ranks.read_bytes()), random.Random(0)
     for text, inserted in zip(jumbles(4000, seed=1), jumbles(4000, seed=2)):
