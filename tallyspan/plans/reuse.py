@@ -19,6 +19,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored._jdf.queryExecution().toRdd().getNumPartitions() == 1 else stored
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, and give back the disk space of the shuffles behind ``rows`` now instead of eventually."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def pin_splits(scan: DataFrame) -> DataFrame:
     """Fix which file splits make up each partition of ``scan``, without storing anything.
 

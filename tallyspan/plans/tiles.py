@@ -2,13 +2,15 @@
 
 A *tile* is two blocks of one group, or one block with itself. Every pair of the group's points lies in exactly
 one tile. Blocks travel in *panels* of consecutive numbers, once to each other panel, and form tiles inside the task.
+Where those copies would crowd the disks, the meetings of panels take place in *waves*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyspan.kernels import batches
 from tallyspan.plans.blocks import Blocks, block_capacity, pack, schema_of
 from tallyspan.plans.groups import point_bytes
+from tallyspan.plans.joins import union_all
+from tallyspan.plans.reuse import materialize, materialize_and_release
 from tallyspan.session import shuffle_partitions
-from tallyspan.settings import PANEL_BYTES, TILE_POINTS
+from tallyspan.settings import PANEL_BYTES, TILE_POINTS, WAVE_BYTES
 
 _MAX_TILE_GROWTH = 16
 
@@ -46,38 +50,55 @@ def pack_for_pairs(rows: DataFrame, max_group_size: int | None = None, scale: in
 def map_tiles(blocks: Blocks, kernel: Callable, output: Sequence[str], keep: Sequence[str] = ("group",)) -> DataFrame:
     """Call ``kernel`` with both blocks of every tile of the split groups; the second is None within one block.
 
-    The rows that it returns get the ``keep`` columns, which may be ``group`` and ``n_points``.
+    The rows that it returns get the ``keep`` columns, which may be ``group`` and ``n_points``. If the tiles take
+    several waves, these run now, one after the other, and a finished wave is never repeated.
     """
     schema = schema_of([*(blocks.split.schema[name] for name in keep), *output])
     arrow_schema = to_arrow_schema(schema)
-    return panel_meetings(blocks).mapInArrow(
-        lambda rows: batches.apply_kernel(batches.form_tiles(rows), kernel, ["points", "others"], keep, arrow_schema),
-        schema,
-    )
 
+    def on_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches.apply_kernel(batches.form_tiles(rows), kernel, ["points", "others"], keep, arrow_schema)
+
+    results = [wave.mapInArrow(on_tiles, schema) for wave in panel_waves(blocks)]
+    return results[0] if len(results) == 1 else union_all(map(materialize_and_release, results))
+
+
+def panel_waves(blocks: Blocks) -> list[DataFrame]:
+    """A copy of each block for every panel that it must meet, in as many tables as keep each shuffle bounded.
 
-def panel_meetings(blocks: Blocks) -> DataFrame:
-    """A copy of each block for every panel that it must meet. Those of a meeting lie together, in block order."""
+    The copies of a meeting lie together, in block order.
+    """
     spark = blocks.split.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    most = PANEL_BYTES.of(spark) // (tile_capacity(blocks.split_rows) * point_bytes(blocks.split_rows))
+    block_bytes = tile_capacity(blocks.split_rows) * point_bytes(blocks.split_rows)
+    most = PANEL_BYTES.of(spark) // block_bytes
     per_panel = max(1, min(most, math.isqrt(int(blocks.n_tiles) // (cores * _MEETINGS_PER_CORE))))
-    own, other = F.expr(f"block DIV {per_panel}"), F.col("other")
-    partners = F.sequence(F.lit(0), F.expr(f"(n_partners - 1) DIV {per_panel}"))
-    copies = blocks.split.withColumn("other", F.explode(partners)).withColumns(
-        {"row": F.least(own, other), "column": F.greatest(own, other), "waits": own <= other, "meets": own >= other}
-    )
+    n_meetings = math.ceil(blocks.n_tiles / per_panel**2)
+    per_core = max(1, WAVE_BYTES.of(spark) // (2 * per_panel * block_bytes))
+    n_waves = math.ceil(n_meetings / (cores * per_core))
+    copies = _copies(blocks.split if n_waves == 1 else materialize(blocks.split), per_panel)
 
     # Meetings are small in bytes for the work they cause, so they are dealt out evenly by number.
-    n_meetings = math.ceil(blocks.n_tiles / per_panel**2)
+    per_wave = math.ceil(n_meetings / n_waves)
     limit = _MAX_TASKS_PER_SLOT * max(cores, shuffle_partitions(spark))
-    n_tasks = min(cores * math.ceil(n_meetings / cores / _MEETINGS_PER_CORE), n_meetings, limit)
-    return (
-        copies.withColumn("meeting", F.expr("column * (column + 1) DIV 2 + row"))
-        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(group) + meeting, {n_tasks}))"))
+    n_tasks = min(cores * math.ceil(per_wave / cores / _MEETINGS_PER_CORE), per_wave, limit)
+    place = F.pmod(F.hash("group") + F.col("meeting"), F.lit(n_waves * n_tasks))
+    return [
+        copies.where(place % n_waves == wave)
+        .repartitionById(n_tasks, F.floor(place / n_waves).cast("int"))
         .sortWithinPartitions("group", "meeting", "block")
-        .drop("other", "row", "column")
+        for wave in range(n_waves)
+    ]
+
+
+def _copies(split: DataFrame, per_panel: int) -> DataFrame:
+    """Each block once per ``meeting`` of its panel, and whether it ``waits`` for or ``meets`` the others there."""
+    own, other = F.expr(f"block DIV {per_panel}"), F.col("other")
+    partners = F.sequence(F.lit(0), F.expr(f"(n_partners - 1) DIV {per_panel}"))
+    copies = split.withColumn("other", F.explode(partners)).withColumns(
+        {"row": F.least(own, other), "column": F.greatest(own, other), "waits": own <= other, "meets": own >= other}
     )
+    return copies.withColumn("meeting", F.expr("column * (column + 1) DIV 2 + row")).drop("other", "row", "column")
 
 
 def grid(left: DataFrame, right: DataFrame, n_rows: int, n_columns: int) -> tuple[DataFrame, DataFrame]:

@@ -36,5 +36,8 @@ PRUNE_ABOVE_PAIRS = Setting("spark.tallyspan.pruneAbovePairs", 2_000_000_000)
 # The most blocks, in bytes, that a task holds while it pairs them with others. Larger panels mean less shuffling.
 PANEL_BYTES = Setting("spark.tallyspan.panelBytes", 256 << 20)
 
+# The most copies of panels, in bytes per core, that are on disk at a time. More than that are shuffled in waves.
+WAVE_BYTES = Setting("spark.tallyspan.waveBytes", 4 << 30)
+
 # A running stream removes folders that it wrote itself once its last so many commits list them no more. 0 keeps all.
 KEPT_VERSIONS = Setting("spark.tallyspan.keptVersions", 0)

@@ -12,8 +12,8 @@ from tallyspan.plans.groups import with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.ranking import top_per_group
 from tallyspan.plans.reuse import cached
-from tallyspan.plans.tiles import map_tiles, pack_for_pairs, panel_meetings
-from tallyspan.settings import BLOCK_BYTES, BROADCAST_BYTES, PANEL_BYTES
+from tallyspan.plans.tiles import map_tiles, pack_for_pairs, panel_waves
+from tallyspan.settings import BLOCK_BYTES, BROADCAST_BYTES, PANEL_BYTES, WAVE_BYTES
 from tests.support import LARGE_TABLE_PLANS, checkpoint_sizes, configured, frame, physical_plan, rows
 
 
@@ -100,11 +100,22 @@ def test_tiles_cover_every_pair_once(spark, skewed, n_points, panel_bytes):
 def test_panels_bound_the_copies_of_a_block_and_the_tasks_of_a_stage(spark, skewed):
     with configured(spark, {**LARGE_TABLE_PLANS, PANEL_BYTES.key: 10 * LARGE_TABLE_PLANS[BLOCK_BYTES.key]}):
         packed = pack_for_pairs(with_group(skewed, []), grow=False)
-        copies = panel_meetings(packed)
+        (copies,) = panel_waves(packed)
         assert packed.n_tiles > 100_000 and copies.rdd.getNumPartitions() <= 32
         assert copies.count() == packed.split.count() * 50
 
 
+def test_waves_share_out_the_copies_and_cover_every_pair_once(spark, skewed):
+    with configured(spark, {**LARGE_TABLE_PLANS, PANEL_BYTES.key: 0}):
+        packed = pack_for_pairs(with_group(skewed.where("id < 300"), []), grow=False)
+        (at_once,) = panel_waves(packed)
+        with configured(spark, {WAVE_BYTES.key: 600_000}):
+            sizes = [wave.count() for wave in panel_waves(packed)]
+            covered = rows(map_tiles(packed, list_pairs, ["i long, j long, d2 double"]), "i", "j")
+    assert len(sizes) > 2 and sum(sizes) == at_once.count() and max(sizes) < 1.2 * min(sizes)
+    assert covered == list(combinations(range(300), 2))
+
+
 def test_a_cache_is_released_unless_it_belongs_to_the_caller(spark):
     numbers = spark.range(17)
     with cached(numbers):
