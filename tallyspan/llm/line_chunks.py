@@ -50,9 +50,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         F.struct("*").alias("row"),
     )
     suspects = Lookup(materialize(_suspects(rows, chunking)), _ROW)
-    marked = suspects.join(rows, "left", skewed=False)
-    if not suspects.is_small:
-        marked = materialize(marked)
+    marked = _with_chunks(rows, suspects)
     checked = Lookup(materialize(_false_suspects(marked)), _ROW).join(marked, "left", skewed=False)
 
     def goes(chunk: Column) -> Column:
@@ -118,6 +116,14 @@ def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
     return found.groupBy(*_ROW).agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
 
 
+def _with_chunks(rows: DataFrame, suspects: Lookup) -> DataFrame:
+    """All rows with their suspect ``chunks``, fit to be read twice. Rows that surely have none stay where they lie."""
+    if suspects.is_small:
+        return suspects.join(rows, "left")
+    likely, clear = suspects.sift(rows)
+    return materialize(suspects.join(likely, "left", skewed=False)).unionByName(clear, allowMissingColumns=True)
+
+
 def _false_suspects(marked: DataFrame) -> DataFrame:
     """For each row that has any, the first lines of chunks that look like copies but are the first of their bytes."""
 
