@@ -5,6 +5,7 @@
 2. Every shard builds a robust-pruned graph, and each vertex unites its adjacency lists from all its shards.
 3. Every vertex searches all shards of its clusters: greedily from the medoid, then outward while it finds vertices
    in range. Links are verified in double precision, and leave the task only as counts and a spanning forest.
+   Vectors travel as codes of a byte per component, except for those that may have a link to verify.
 4. Brute force on a sample audits the recall. If that falls short, the search is repeated with more overlap.
 """
 
@@ -16,14 +17,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.errors import require_positive
+from tallyspan.functions.binding import let
 from tallyspan.llm.columns import map_batches
 from tallyspan.llm.components import with_components
 from tallyspan.llm.kernels.clusters import fit_centers, meeting_rate, nearest_clusters
-from tallyspan.llm.kernels.graph import AUDITS, EDGES, FINDINGS, audit_probes, build_shard, search_tile
+from tallyspan.llm.kernels.graph import (
+    AUDITS,
+    CLUSTER_BITS,
+    EDGES,
+    FINDINGS,
+    NAME_BITS,
+    NAME_MASK,
+    audit_probes,
+    build_shard,
+    search_tile,
+)
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.reuse import materialize
 from tallyspan.session import shuffle_partitions
@@ -129,7 +141,7 @@ def _search(vertices: DataFrame, centers: list[np.ndarray], threshold: float, in
     spark = vertices.sparkSession
     placing = partial(nearest_clusters, centers=spark.sparkContext.broadcast(centers), overlap=index.overlap)
     clusters = map_batches(placing, "array<long>", "v")
-    placed = materialize(vertices.drop("check").withColumn("clusters", clusters))
+    placed = materialize(vertices.drop("check").withColumns({"clusters": clusters, "code": _code(F.col("v"))}))
 
     n_parts = F.ceil(F.count("*") / (_OVERSIZE * index.cluster_size)).alias("n_parts")
     large = placed.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(n_parts).where("n_parts > 1")
@@ -144,17 +156,38 @@ def _search(vertices: DataFrame, centers: list[np.ndarray], threshold: float, in
         groups = rows.repartition(shuffle_partitions(spark), *keys).groupBy(*keys)
         return groups.applyInArrow(lambda group: kernel(group.sort_by("vertex")), schema)
 
-    building = partial(build_shard, degree=index.degree, alpha=index.alpha)
-    edges = each_group(in_shards(placed).select("cluster", "part", "vertex", "v"), ["cluster", "part"], building, EDGES)
-    united = edges.groupBy("vertex").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    graph = placed.join(united.withColumn("neighbours", F.sort_array("neighbours")).hint("merge"), "vertex")
-
-    visits = in_shards(graph).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    building = partial(build_shard, degree=index.degree, alpha=index.alpha, threshold=threshold)
+    edges = each_group(in_shards(placed.select("vertex", "code", "clusters")), ["cluster", "part"], building, EDGES)
+    all_edges = F.sort_array(F.array_distinct(F.flatten(F.collect_list("edges"))))
+    united = edges.groupBy("vertex").agg(all_edges.alias("edges"), F.max("may_link").alias("may_link"))
+    graph = placed.join(united.hint("merge"), "vertex")
+
+    # No shard has seen the pairs between the shards of a split cluster, so any of those may be a link.
+    is_exact = F.col("may_link") | (F.col("n_parts") > 1)
+    carried = {"v": F.when(is_exact, F.col("v")), "code": F.when(~is_exact, F.col("code")), "neighbours": _neighbours()}
+    members = in_shards(graph).withColumns(carried).drop("edges", "may_link")
+    visits = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     tiles = visits.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     searching = partial(search_tile, threshold=threshold, reach=threshold - _DETOUR, beam_width=index.beam_width)
     return each_group(tiles.drop("other", "n_parts"), ["cluster", "low", "high"], searching, FINDINGS)
 
 
+def _code(v: Column) -> Column:
+    """The direction of a vector in signed bytes, of which the largest is 127."""
+
+    def scaled(largest: Column) -> Column:
+        return F.transform(v, lambda x: F.rint(x / largest * 127).cast("byte"))
+
+    return let(F.greatest(F.array_max(v), -F.array_min(v)), scaled)
+
+
+def _neighbours() -> Column:
+    """The targets of those ``edges`` of a vertex that can lie in ``cluster``."""
+    place = NAME_BITS + (F.array_position("clusters", F.col("cluster")) - 1) % CLUSTER_BITS
+    within = let(place.cast("int"), lambda bit: F.filter("edges", lambda edge: F.getbit(edge, bit) == 1))
+    return F.transform(within, lambda edge: edge.bitwiseAND(NAME_MASK).cast("int"))
+
+
 def _sample(vertices: DataFrame, n_vertices: int, size: int) -> pa.Table:
     """The ``size`` vertices with the least hashes. The filter keeps tasks from each offering that many."""
     share = min(1.0, (2 * size + 100) / max(n_vertices, 1))

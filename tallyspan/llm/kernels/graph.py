@@ -9,14 +9,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from tallyspan.llm.kernels.clusters import by_width, unit_rows
 from tallyspan.llm.kernels.forest import stars
 from tallyspan.llm.kernels.texts import offsets_of
 
-# Neighbours go by the low half of their name. Within a shard that hardly ever clashes, and at worst bends an edge.
-EDGES = "vertex long, neighbours array<int>"
+# An edge holds the low bits of its target's name. Within a shard those hardly ever clash, and at worst bend an edge.
+NAME_BITS = 31
+NAME_MASK = (1 << NAME_BITS) - 1
+
+# Above the name is a bit for each of the source's clusters, set if the target is in it too. Further clusters share bits.
+CLUSTER_BITS = 32
+
+EDGES = "vertex long, edges array<long>, may_link boolean"
 FINDINGS = "vertex long, id long, n_found long, root long"
 AUDITS = "probe long, n_close long"
 
@@ -50,22 +57,37 @@ def robust_prune(units: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     return is_edge
 
 
-def build_shard(shard: pa.Table, degree: int, alpha: float) -> pa.Table:
-    """The ``EDGES`` of a shard's vertices."""
-    vertices = shard["vertex"].to_numpy()
-    is_edge = robust_prune(unit_rows(shard["v"].combine_chunks()), degree, alpha)
-    offsets = offsets_of(is_edge.sum(axis=1)).astype(np.int32)
-    neighbours = pa.ListArray.from_arrays(offsets, vertices[is_edge.nonzero()[1]].astype(np.int32))
-    return pa.table({"vertex": vertices, "neighbours": neighbours})
+def build_shard(shard: pa.Table, degree: int, alpha: float, threshold: float) -> pa.Table:
+    """The ``EDGES`` of a shard's vertices, chosen by their codes."""
+    vertices, codes = shard["vertex"].to_numpy(), shard["code"].combine_chunks()
+    is_edge = robust_prune(unit_rows(codes), degree, alpha)
+    sources, targets = is_edge.nonzero()
+    packed = (vertices[targets] & NAME_MASK) | (_shared_clusters(shard, sources, targets) << NAME_BITS)
+    edges = pa.ListArray.from_arrays(offsets_of(is_edge.sum(axis=1)).astype(np.int32), packed)
+    return pa.table({"vertex": vertices, "edges": edges, "may_link": may_link(codes, threshold)})
+
+
+def may_link(codes: pa.ListArray, threshold: float) -> np.ndarray:
+    """Which vectors can be within ``threshold`` of another, given that rounding moved each component by 0.5 at most."""
+    matrix = codes.flatten().to_numpy().astype(np.float64).reshape(len(codes), -1)
+    lengths = np.linalg.norm(matrix, axis=1)
+    turned = np.arcsin(np.minimum(0.5 * np.sqrt(matrix.shape[1]) / lengths, 1))
+    units = matrix / lengths[:, None]
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -np.inf)
+    return cosines.max(axis=1) >= np.cos(np.minimum(np.arccos(threshold) + turned + turned.max(), np.pi))
 
 
 class Graph:
-    """The united adjacency lists of some vertices, as far as they lead to each other."""
+    """The united adjacency lists of some vertices, as far as they lead to each other.
+
+    A vertex that came as a code can be walked through, but lies too far from all others to pass for a link.
+    """
 
     def __init__(self, rows: pa.Table):
-        self.units = unit_rows(rows["v"].combine_chunks())
+        self.units = unit_rows(pc.coalesce(rows["v"], rows["code"].cast(rows["v"].type)).combine_chunks())
         self._coarse = self.units.astype(np.float32)
-        vertices, lists = rows["vertex"].to_numpy().astype(np.int32), rows["neighbours"].combine_chunks()
+        vertices, lists = rows["vertex"].to_numpy() & NAME_MASK, rows["neighbours"].combine_chunks()
         order, wanted = np.argsort(vertices), lists.flatten().to_numpy()
         targets = order[np.searchsorted(vertices, wanted, sorter=order) % len(order)]
         is_here = vertices[targets] == wanted
@@ -145,10 +167,22 @@ def search_tile(tile: pa.Table, threshold: float, reach: float, beam_width: int)
     return _findings(tile.select(["vertex", "id", "weight"]).take(found), counts)
 
 
+def _cluster_rows(vertices: pa.Table) -> np.ndarray:
+    return vertices["clusters"].combine_chunks().flatten().to_numpy().reshape(len(vertices), -1)
+
+
+def _shared_clusters(shard: pa.Table, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each edge, the bits of those clusters of its source that hold its target too."""
+    names, columns = np.unique(_cluster_rows(shard), return_inverse=True)
+    is_member = np.zeros((len(shard), len(names)), bool)
+    is_member[np.arange(len(shard))[:, None], columns] = True
+    bits = 1 << (np.arange(columns.shape[1]) % CLUSTER_BITS)
+    return np.bitwise_or.reduce(is_member[targets[:, None], columns[sources]] * bits, axis=1)
+
+
 def _earlier_clusters(tile: pa.Table) -> np.ndarray:
     """Which vertex is in which cluster that is smaller than the tile's. The last column is empty."""
-    own = tile["cluster"][0].as_py()
-    clusters = tile["clusters"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    own, clusters = tile["cluster"][0].as_py(), _cluster_rows(tile)
     names, columns = np.unique(np.minimum(clusters, own), return_inverse=True)
     is_member = np.zeros((len(tile), len(names)), bool)
     is_member[np.arange(len(tile))[:, None], columns] = clusters < own

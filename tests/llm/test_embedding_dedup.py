@@ -7,7 +7,7 @@ import pytest
 from tallyspan.llm import queries
 from tallyspan.llm.embedding_dedup import GraphIndex, embedding_groups
 from tallyspan.llm.kernels.clusters import fit_centers
-from tallyspan.llm.kernels.graph import robust_prune
+from tallyspan.llm.kernels.graph import NAME_BITS, NAME_MASK, build_shard, may_link, robust_prune
 from tests.llm.brute_force import components
 from tests.llm.samples import with_clutter
 from tests.support import data_dir, frame, rows, run_sql
@@ -31,6 +31,10 @@ def brute_force(vectors):
     return [(at, int(n), roots[at], roots[at] == at) for at, n in enumerate(is_linked.sum(axis=1))]
 
 
+def codes_of(vectors):
+    return pa.array(np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127).astype(np.int8).tolist())
+
+
 def grouped(spark, vectors, **options):
     return rows(embedding_groups(frame(spark, SCHEMA, enumerate(vectors.tolist())), **options))
 
@@ -43,6 +47,26 @@ def test_pruning_leaves_a_way_out_of_dense_spots():
     assert is_edge[:100, 100:].any() and is_edge[100:, :100].any()
 
 
+@pytest.mark.parametrize("width", [2, 16, 768])
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
+def test_rounding_to_codes_hides_no_link(width, threshold):
+    draw = np.random.default_rng(width)
+    base = unit(draw.standard_cauchy(size=(200, width)))
+    for pair in zip(base, at_cosine(base, threshold, draw)):
+        assert may_link(codes_of(np.array(pair)), threshold).all()
+
+
+def test_lone_vectors_need_no_verifying_and_edges_know_their_clusters():
+    draw = np.random.default_rng(0)
+    clusters = [draw.permutation([0, *draw.choice(range(1, 9), 3, replace=False)]).tolist() for _ in range(100)]
+    shard = pa.table({"vertex": range(100), "code": codes_of(draw.normal(size=(100, 64))), "clusters": clusters})
+    for row in build_shard(shard, degree=8, alpha=1.2, threshold=0.9).to_pylist():
+        assert row["edges"] and not row["may_link"]
+        for edge in row["edges"]:
+            shared = [at for at, own in enumerate(clusters[row["vertex"]]) if own in clusters[edge & NAME_MASK]]
+            assert edge >> NAME_BITS == sum(1 << at for at in shared)
+
+
 def test_a_crowd_gets_one_center_however_many_there_are():
     draw = np.random.default_rng(0)
     units = unit(draw.normal(size=(6000, 64)))
