@@ -45,7 +45,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     suspects = Lookup(materialize(_suspects(texts, shingle_words, similarity)), ["doc_id"])
-    marked = suspects.join(texts, "left", skewed=False)
+    marked = suspects.join_sparse(texts, "left")
     described = materialize(marked.mapInArrow(partial(describe_texts, width=shingle_words), SETS))
     links = _links(described.where(F.col("digest").isNotNull()), similarity)
     return with_components(described.select("doc_id", "n_shingles"), "doc_id", links)
@@ -58,10 +58,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     groups = jaccard_groups(docs, shingle_words, threshold).where(F.col("doc_id").isNotNull())
     fates = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
-    exceptions = Lookup(materialize(fates.where("NOT stays OR count > 1").drop("count")), ["doc_id"])
-    rows = exceptions.join(docs.select("doc_id", F.struct("*").alias("row")), "left", skewed=False)
-    repeated = rows.where("stays").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
-    return rows.where("stays IS NULL").select("row").unionByName(repeated.select("row")).select("row.*")
+    exceptions = materialize(fates.where("NOT stays OR count > 1").drop("count"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = Lookup(exceptions.select("doc_id"), ["doc_id"]).join_sparse(rows, "left_anti")
+    repeated = Lookup(exceptions.where("stays").select("doc_id"), ["doc_id"]).join_sparse(rows, "left_semi")
+    least = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    return single.unionByName(least).select("row.*")
 
 
 def _suspects(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -118,7 +120,7 @@ def _by_component(distinct: DataFrame, links: DataFrame) -> DataFrame:
 def _fill_blocks(sets: DataFrame, layout: DataFrame) -> DataFrame:
     """A row per block: its ``members``, and a ``label`` that blocks share only if they lie wholly in one component."""
     places = Lookup(layout.select("digest", "id", "block", "component_id"), ["digest", "id"])
-    placed = places.join(sets.select("digest", F.col("doc_id").alias("id"), "shingles"), skewed=False)
+    placed = places.join_sparse(sets.select("digest", F.col("doc_id").alias("id"), "shingles"))
     is_pure = F.min("component_id") == F.max("component_id")
     label = F.struct(is_pure.alias("is_pure"), F.when(is_pure, F.min("component_id")).otherwise(F.col("block")))
     members = F.collect_set(F.struct("id", "shingles"))
@@ -161,7 +163,7 @@ def _pairs_still_apart(signatures: DataFrame) -> DataFrame:
 def _compare(blocks: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The links within every block, and between the two blocks of every tile."""
     sides = tiles.distinct().select(F.struct("*").alias("tile"), F.explode(F.array("block", "other")).alias("block"))
-    sent = Lookup(materialize(sides), ["block"]).join(blocks.select("block", "members"), skewed=False)
+    sent = Lookup(materialize(sides), ["block"]).join_sparse(blocks.select("block", "members"))
     pairs = sent.repartition("tile").groupBy("tile").agg(F.collect_list("members").alias("pair"))
     between = pairs.select(F.get("pair", 0).alias("members"), F.get("pair", 1).alias("others"))
     within = blocks.where("NOT label.is_pure").select("members")
