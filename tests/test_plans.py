@@ -1,6 +1,8 @@
 """The plan shapes keep tasks small when one key holds most of the rows."""
 
+import time
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark import StorageLevel
@@ -11,7 +13,7 @@ from tallyspan.plans.blocks import pack
 from tallyspan.plans.groups import with_group
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.ranking import top_per_group
-from tallyspan.plans.reuse import cached
+from tallyspan.plans.reuse import cached, materialize_and_release
 from tallyspan.plans.tiles import map_tiles, pack_for_pairs, panel_waves
 from tallyspan.settings import BLOCK_BYTES, BROADCAST_BYTES, PANEL_BYTES, WAVE_BYTES
 from tests.support import LARGE_TABLE_PLANS, checkpoint_sizes, configured, frame, physical_plan, rows
@@ -116,6 +118,20 @@ def test_waves_share_out_the_copies_and_cover_every_pair_once(spark, skewed):
     assert covered == list(combinations(range(300), 2))
 
 
+def test_released_shuffles_leave_the_disk_and_their_result_stays(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    before, counts = shuffle_files(), spark.range(1000).groupBy(F.col("id") % 2).count()
+    assert counts.collect() and shuffle_files() - before
+    stored, deadline = materialize_and_release(counts), time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and rows(stored) == [(0, 500), (1, 500)]
+
+
 def test_a_cache_is_released_unless_it_belongs_to_the_caller(spark):
     numbers = spark.range(17)
     with cached(numbers):
