@@ -21,7 +21,7 @@ from tallyspan.llm.components import with_components
 from tallyspan.llm.kernels.forest import LINKS
 from tallyspan.llm.kernels.shingles import BANDS, SETS, SIGNATURES, describe_texts, link_tiles, sign_blocks, sign_texts
 from tallyspan.plans.joins import Lookup
-from tallyspan.plans.reuse import materialize
+from tallyspan.plans.reuse import materialize, materialize_and_release
 from tallyspan.settings import BLOCK_BYTES
 
 # However small the sets, a block holds about this many at most, which bounds the matrix of their similarities.
@@ -77,7 +77,7 @@ def _suspects(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Data
     shared = signatures.withColumns({"hub": F.min("doc_id").over(alike), "n": F.count("*").over(alike)}).where("n > 1")
     so_far = F.sum("count").over(Window.partitionBy("doc_id", "needed").orderBy("hub"))
     by_hub = shared.groupBy("doc_id", "needed", "hub").count().repartition("doc_id").withColumn("n_shared", so_far)
-    hubs = materialize(by_hub.where("n_shared >= needed").groupBy("doc_id").agg(F.min("hub").alias("hub")))
+    hubs = materialize_and_release(by_hub.where("n_shared >= needed").groupBy("doc_id").agg(F.min("hub").alias("hub")))
     return with_components(hubs.select("doc_id"), "doc_id", hubs).withColumnRenamed("component_id", "cell")
 
 

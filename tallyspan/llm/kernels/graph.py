@@ -20,7 +20,7 @@ from tallyspan.llm.kernels.texts import offsets_of
 NAME_BITS = 31
 NAME_MASK = (1 << NAME_BITS) - 1
 
-# Above the name is a bit for each of the source's clusters, set if the target is in it too. Further clusters share bits.
+# Above the name is a bit per cluster of the source, set if the target is in it too. Further clusters share bits.
 CLUSTER_BITS = 32
 
 EDGES = "vertex long, edges array<long>, may_link boolean"
