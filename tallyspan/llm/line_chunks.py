@@ -2,6 +2,8 @@
 
 Texts are cut into chunks of lines where a rolling hash over the lines' hashes has a local minimum. A cut depends
 only on the few lines around it, so a passage is cut alike wherever it stands and whatever is inserted before it.
+At its ends, though, the cuts depend on foreign lines. So the shortest removable chunks that start and that end at
+every line are compared too. These overlap, and cover a repeated passage from its first line to its last.
 """
 
 from __future__ import annotations
@@ -36,12 +38,13 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove from ``text`` every chunk of two or more lines but its first occurrence in the corpus. Runs jobs.
+    """Remove from ``text`` every run of at least two lines and ``min_bytes`` that also starts earlier. Runs jobs.
 
-    First means by ``doc_id``, nulls last, then by line. Hashes propose what to remove, and nothing goes unless its
-    bytes equal those of an earlier chunk. Adds ``removed_lines``, an array of each removed chunk's ``first`` line, from
-    0, and ``n_lines``. Every row stays, even if nothing is left of its text. Null, empty and one-line texts do not
-    change. Rows with the same id and text count as one document and get the same result.
+    Earlier means by ``doc_id``, nulls last, then by line. Hashes propose what to remove, and nothing goes unless its
+    bytes equal those of an earlier chunk. Runs may overlap, but the first occurrence of a line in the corpus always
+    stays. Adds ``removed_lines``, an array of each unbroken removed stretch's ``first`` line, from 0, and ``n_lines``.
+    Every row stays, even if nothing is left of its text. Null, empty and one-line texts do not change. Rows with the
+    same id and text count as one document and get the same result.
     """
     require_positive(window=chunking.window, radius=chunking.radius)
     rows = docs.select(
@@ -54,9 +57,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     checked = Lookup(materialize(_false_suspects(marked)), _ROW).join(marked, "left", skewed=False)
 
     def goes(chunk: Column) -> Column:
-        return chunk["is_copy"] & ~F.coalesce(F.array_contains("spared", chunk["first"]), F.lit(False))
+        return chunk["is_copy"] & ~F.coalesce(F.array_contains("spared", _span_key(chunk)), F.lit(False))
 
-    spans = F.transform(F.filter("chunks", goes), lambda chunk: chunk.dropFields("is_copy"))
+    spans = _united(F.filter("chunks", goes))
     removed = unused_name(docs, "removed")
     planned = checked.select("row", F.coalesce(spans, F.array()).alias(removed)).select("row.*", removed)
     text = F.when(F.size(removed) > 0, _without(F.col("text"), F.col(removed))).otherwise(F.col("text"))
@@ -90,6 +93,54 @@ def chunk_spans(lines: Column, chunking: Chunking) -> Column:
     return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), firsts), spans)
 
 
+def _shortest_spans(lines: Column, min_bytes: int) -> Column:
+    """The shortest runs of at least two lines and ``min_bytes`` that start at each line, and that end at each.
+
+    Any longer run is the union of those within it: a line too near its end to start one lies in the one ending there.
+    """
+
+    def spans(sizes: Column) -> Column:
+        def shortest(at: Column, step: int) -> Column:
+            def run_of(n_lines: Column, n_bytes: Column) -> Column:
+                return F.struct(n_lines.alias("n_lines"), n_bytes.alias("n_bytes"))
+
+            def longer(run: Column) -> Column:
+                return run_of(run["n_lines"] + 1, run["n_bytes"] + 1 + F.get(sizes, at + step * run["n_lines"]))
+
+            def grown(run: Column, _: Column) -> Column:
+                return F.when(run["n_bytes"] < min_bytes, longer(run)).otherwise(run)
+
+            def placed(run: Column) -> Column:
+                first = F.least(at, at + step * (run["n_lines"] - 1))
+                return F.when(run["n_bytes"] >= min_bytes, _span(first, run["n_lines"]))
+
+            pair = longer(run_of(F.lit(1), sizes[at]))
+            # Every further line adds a byte at least. Beyond the ends of the text, the size of a run is null.
+            n_steps = F.least(F.greatest(min_bytes - pair["n_bytes"], F.lit(0)), F.size(sizes))
+            return F.aggregate(F.array_repeat(at, n_steps), pair, grown, placed)
+
+        starting = F.transform(sizes, lambda _, at: shortest(at, 1))
+        ending = F.transform(sizes, lambda _, at: shortest(at, -1))
+        return F.filter(F.concat(starting, ending), lambda span: span.isNotNull())
+
+    return let(F.transform(lines, lambda line: F.octet_length(line)), spans)
+
+
+def _compared_spans(lines: Column, chunking: Chunking) -> Column:
+    """Both kinds of chunk, each span once. On structs instead of keys, ``array_distinct`` takes quadratic time."""
+    spans = F.concat(chunk_spans(lines, chunking), _shortest_spans(lines, chunking.min_bytes))
+    keys = F.array_distinct(F.transform(spans, _span_key))
+    return F.transform(keys, lambda key: _span(F.shiftright(key, 32).cast("int"), (key % (1 << 32)).cast("int")))
+
+
+def _span(first: Column, n_lines: Column) -> Column:
+    return F.struct(first.alias("first"), n_lines.alias("n_lines"))
+
+
+def _span_key(span: Column) -> Column:
+    return F.shiftleft(span["first"].cast("long"), 32) + span["n_lines"]
+
+
 def _fingerprint(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
@@ -105,7 +156,7 @@ def _suspects(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
             return span.withField("hash", let(_chunk_text(lines, span), if_removable))
 
-        return F.transform(chunk_spans(lines, chunking), with_hash)
+        return F.transform(_compared_spans(lines, chunking), with_hash)
 
     chunks = rows.select(*_ROW, F.inline(let(F.split("row.text", "\n"), hashed)))
     chunks = materialize(chunks.where(F.col("hash").isNotNull()))
@@ -125,7 +176,7 @@ def _with_chunks(rows: DataFrame, suspects: Lookup) -> DataFrame:
 
 
 def _false_suspects(marked: DataFrame) -> DataFrame:
-    """For each row that has any, the first lines of chunks that look like copies but are the first of their bytes."""
+    """For each row that has any, the span keys of chunks that look like copies but are the first of their bytes."""
 
     def with_bytes(lines: Column) -> Column:
         return F.transform("chunks", lambda chunk: chunk.withField("bytes", _chunk_text(lines, chunk).cast("binary")))
@@ -133,8 +184,22 @@ def _false_suspects(marked: DataFrame) -> DataFrame:
     chunks = marked.where(F.col("chunks").isNotNull()).select(
         *_ROW, F.inline(let(F.split("row.text", "\n"), with_bytes))
     )
-    earliest = chunks.groupBy("bytes").agg(F.min(F.struct(*_ROW, "first", "is_copy")).alias("chunk")).select("chunk.*")
-    return earliest.where("is_copy").groupBy(*_ROW).agg(F.collect_list("first").alias("spared"))
+    chunk = F.struct(*_ROW, _span_key(F.struct("first", "n_lines")).alias("key"), "is_copy")
+    earliest = chunks.groupBy("bytes").agg(F.min(chunk).alias("chunk")).select("chunk.*")
+    return earliest.where("is_copy").groupBy(*_ROW).agg(F.collect_list("key").alias("spared"))
+
+
+def _united(spans: Column) -> Column:
+    """The unbroken stretches of lines that ``spans`` cover, in order."""
+
+    def stretches(covered: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(covered, lambda line, at: ~F.get(covered, at + step).eqNullSafe(line + step))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last - first + 1))
+
+    numbers = F.flatten(F.transform(spans, lambda span: _line_numbers(span["first"], span["n_lines"])))
+    return let(F.sort_array(F.array_distinct(numbers)), stretches)
 
 
 def _chunk_text(lines: Column, span: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ def chunks_of(spark, texts, chunking=Chunking()):
     return [[tuple(lines[first : first + n]) for first, n in own] for lines, own in zip(split, spans)]
 
 
-def brute_force(spark, texts):
-    seen, cleaned = set(), []
-    for text, chunks in zip(texts, chunks_of(spark, [text or "" for text in texts])):
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or len(chunk) < 2 or len("\n".join(chunk).encode()) < 32:
-                kept += chunk
-            seen.add(chunk)
-        cleaned.append(text and "\n".join(kept))
+def brute_force(texts, min_bytes=32):
+    """Follows every match with an earlier place as far as it goes, and knows nothing of chunks."""
+    places, cleaned = {}, []
+    for text in texts:
+        lines, gone = (text or "").split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            for other, start in places.setdefault(pair, []):
+                run = [own for own, _ in takewhile(lambda both: both[0] == both[1], zip(lines[at:], other[start:]))]
+                if len("\n".join(run).encode()) >= min_bytes:
+                    gone.update(range(at, at + len(run)))
+            places[pair].append((lines, at))
+        cleaned.append(text and "\n".join(line for at, line in enumerate(lines) if at not in gone))
     return cleaned
 
 
@@ -51,16 +55,38 @@ def test_only_the_first_occurrence_stays(spark, either_plan):
     texts = corpus()
     docs = with_clutter(documents(spark, texts), "id", "version", "chunks", "spared", "removed_lines").repartition(3)
     cleaned = remove_repeated_chunks(docs)
-    expected = brute_force(spark, texts)
+    expected = brute_force(texts)
     assert rows(cleaned, "doc_id", "text") == list(enumerate(expected)) and cleaned.columns == docs.columns
     assert sum(len(text or "") for text in expected[26:]) < sum(map(len, texts[26:])) * 0.6
 
 
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    texts, expected = [], []
+    for seed, n_lines in enumerate(list(range(2, 10)) * 10):
+        passage = [prose(50 // n_lines + 1, 1000 + 10 * seed + at) for at in range(n_lines)]
+        head, tail, other_head, other_tail = (lines_of(1 + (seed + at) % 5, 1 + 4 * seed + at) for at in range(4))
+        texts += ["\n".join(head + passage + tail), "\n".join(other_head + passage + other_tail)]
+        removed = [{"first": len(other_head), "n_lines": n_lines}]
+        expected += [(2 * seed, texts[-2], []), (2 * seed + 1, "\n".join(other_head + other_tail), removed)]
+    assert rows(remove_repeated_chunks(documents(spark, texts))) == expected
+
+
+@pytest.mark.parametrize("min_bytes, collide", [(0, False), (32, False), (32, True), (100, False)])
+def test_overlapping_runs_of_short_and_long_lines(spark, monkeypatch, min_bytes, collide):
+    if collide:
+        monkeypatch.setattr("tallyspan.llm.line_chunks._fingerprint", lambda chunk: F.xxhash64(chunk) % 3)
+    draw, stock = random.Random(1), ["", "}", "é" * 8, *(prose(n_words, n_words) for n_words in range(1, 10))]
+    texts = ["\n".join(draw.choices(stock[: draw.randint(2, 12)], k=draw.randrange(40))) for _ in range(80)]
+    texts += ["\n" * 31, "\n" * 31, "\n" * 32, "\n" * 32, "\n".join(lines_of(1, 1) * 3)]
+    cleaned = remove_repeated_chunks(documents(spark, texts), Chunking(min_bytes=min_bytes))
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(brute_force(texts, min_bytes)))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr("tallyspan.llm.line_chunks._fingerprint", lambda chunk: F.xxhash64(chunk) % 3)
     texts = corpus()
     cleaned = remove_repeated_chunks(documents(spark, texts))
-    assert rows(cleaned, "doc_id", "text") == list(enumerate(brute_force(spark, texts)))
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(brute_force(texts)))
 
 
 def test_null_and_repeated_ids(spark):
@@ -79,5 +105,5 @@ def test_very_long_texts(spark):
 def test_query(spark):
     doc_ids, texts = zip(*sorted(table_texts("sf0.01").items()))
     found = rows(queries.deduplicated_lines(spark, data_dir("sf0.01")))
-    assert [row[:2] for row in found] == list(zip(doc_ids, brute_force(spark, texts)))
+    assert [row[:2] for row in found] == list(zip(doc_ids, brute_force(texts)))
     assert all((row[2] > 0) == (row[1] != text) and row[3] >= 2 * row[2] for row, text in zip(found, texts))
