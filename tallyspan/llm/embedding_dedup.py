@@ -6,12 +6,14 @@
 3. Every vertex searches all shards of its clusters: greedily from the medoid, then outward while it finds vertices
    in range. Links are verified in double precision, and leave the task only as counts and a spanning forest.
    Vectors travel as codes of a byte per component, except for those that may have a link to verify.
-4. Brute force on a sample audits the recall. If that falls short, the search is repeated with more overlap.
+4. Brute force on blocks of probes audits the recall, until enough true links are seen. If it falls short, the search
+   is repeated with more overlap.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -48,6 +50,9 @@ _OVERSIZE = 2
 
 _ATTEMPTS = 3
 
+# Where links are rare, the audit goes on through the vectors with an id that is a multiple of this.
+_AUDIT_STRIDE = 20
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -60,9 +65,11 @@ class GraphIndex:
     degree: int = 16
     alpha: float = 1.2
     beam_width: int = 6
-    # The sizes of the samples on which centers are fitted and recall is audited. Nothing else is collected.
+    # The sizes of the sample on which centers are fitted and of a block of audit probes. Nothing else is collected.
     fit_sample: int = 32_768
     audit_sample: int = 2_048
+    # The audit ends once this many probes have a true link, so that one probe in a crowd cannot end it.
+    linked_probes: int = 200
 
 
 def embedding_groups(
@@ -71,7 +78,9 @@ def embedding_groups(
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``. Runs jobs.
 
     Returns, for every row: ``vec_id``; ``n_links``, the other rows linked with it; ``component_id``, the smallest id
-    that links reach; ``kept``, whether that is its own; and the ``audited_recall``, 1 if the sample has no links.
+    that links reach; ``kept``, whether that is its own; the ``audited_recall``; and ``audited_links``, the number of
+    true links from probes to unequal vectors on which it rests. The audit takes a sample, and then the ids divisible
+    by 20 until ``index.linked_probes`` probes have a link. If none has, nothing was measured and the recall is null.
     No link is false. If the recall is still below ``min_recall`` after widening the search twice, the job fails.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
@@ -91,20 +100,25 @@ def embedding_groups(
         {"vertex": F.when(F.col("v").isNotNull(), F.xxhash64("v")), "check": F.xxhash64(F.lit(1), "v")}
     )
     alike = rows.where(F.col("v").isNotNull()).groupBy("vertex", "check", "v")
-    vertices = materialize(alike.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
+    may_probe = F.bool_or(F.col("vec_id") % _AUDIT_STRIDE == 0).alias("may_probe")
+    vertices = materialize(alike.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), may_probe))
 
-    counted, findings, recall = _search_until(vertices, threshold, min_recall, index)
+    counted, findings, recall, n_audited = _search_until(vertices, threshold, min_recall, index)
     known = Lookup(counted, ["vertex", "check"]).join(rows.drop("v"), "left")
     known = materialize(known.select("vec_id", "id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
     links = findings.select("id", "root").union(known.select("vec_id", "id"))
-    verdicts = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
+    verdicts = {
+        "kept": F.col("vec_id").eqNullSafe(F.col("component_id")),
+        "audited_recall": F.lit(recall).cast("double"),
+        "audited_links": F.lit(n_audited).cast("long"),
+    }
     return with_components(known.drop("id"), "vec_id", links).withColumns(verdicts)
 
 
 def _search_until(
     vertices: DataFrame, threshold: float, min_recall: float, index: GraphIndex
-) -> tuple[DataFrame, DataFrame, float]:
-    """The vertices that have links with their ``n_links``, the findings behind them, and the audited recall."""
+) -> tuple[DataFrame, DataFrame, float | None, int]:
+    """The vertices that have links with their ``n_links``, the findings behind them, and the result of the audit."""
     n_vertices = vertices.count()
     sample = _sample(vertices, n_vertices, max(index.fit_sample, index.audit_sample))
     for _ in range(_ATTEMPTS):
@@ -112,14 +126,14 @@ def _search_until(
         if n_vertices:
             # Half of the links that may be missed are allowed to the clusters, and half to the graph.
             centers, index = _calibrate(sample, n_vertices, threshold, (1 + min_recall) / 2, index)
-            findings = materialize(_search(vertices, centers, threshold, index))
+            findings = materialize(_search(vertices.drop("may_probe"), centers, threshold, index))
         totals = findings.groupBy("vertex", "id").agg(F.sum("n_found").alias("n_found"))
         n_links = F.coalesce("n_found", F.lit(0)) + F.col("weight") - 1
-        counted = vertices.drop("v").join(totals.hint("merge"), ["vertex", "id"], "left")
+        counted = vertices.drop("v", "may_probe").join(totals.hint("merge"), ["vertex", "id"], "left")
         counted = materialize(counted.withColumn("n_links", n_links).where("n_links > 0"))
-        recall = _audit(vertices, sample[-index.audit_sample :], counted, threshold)
-        if recall >= min_recall:
-            return counted, findings, recall
+        recall, n_audited = _audit(vertices, sample, counted, threshold, index)
+        if recall is None or recall >= min_recall:
+            return counted, findings, recall, n_audited
         index = replace(index, overlap=2 * index.overlap, degree=2 * index.degree, beam_width=2 * index.beam_width)
     raise RuntimeError(f"the audited recall is {recall:.3f}, below the {min_recall} asked for")
 
@@ -195,8 +209,38 @@ def _sample(vertices: DataFrame, n_vertices: int, size: int) -> pa.Table:
     return likely.orderBy("vertex").limit(size).select("vertex", "weight", "v").toArrow()
 
 
-def _audit(vertices: DataFrame, probes: pa.Table, counted: DataFrame, threshold: float) -> float:
-    """The share of the probes' links to other vectors that were found: overall or per probe, whichever is worse."""
+def _audit(
+    vertices: DataFrame, sample: pa.Table, counted: DataFrame, threshold: float, index: GraphIndex
+) -> tuple[float | None, int]:
+    """The share of the probes' links that were found, overall or per probe, whichever is worse, and their number."""
+    linked = []
+    for probes in _probe_blocks(vertices, sample, index.audit_sample):
+        linked += _link_counts(vertices, probes, counted, threshold)
+        if len(linked) >= index.linked_probes:
+            break
+    if not linked:
+        return None, 0
+    n_found, n_true = np.array(linked).T
+    return float(min(n_found.sum() / n_true.sum(), (n_found / n_true).mean(), 1.0)), int(n_true.sum())
+
+
+def _probe_blocks(vertices: DataFrame, sample: pa.Table, size: int) -> Iterator[pa.Table]:
+    """The last ``size`` vertices of the sample, then all others that ``may_probe``, about that many at a time."""
+    if not len(sample):
+        return
+    first = sample[-size:]
+    yield first
+    is_used = F.col("vertex").between(first["vertex"][0].as_py(), first["vertex"][-1].as_py())
+    others = vertices.where(F.col("may_probe") & ~is_used).select(*sample.column_names)
+    n_blocks = math.ceil(others.count() / size)
+    for at in range(n_blocks):
+        block = others.where(F.pmod("vertex", F.lit(n_blocks)) == at).toArrow()
+        if len(block):
+            yield block
+
+
+def _link_counts(vertices: DataFrame, probes: pa.Table, counted: DataFrame, threshold: float) -> list[tuple[int, int]]:
+    """For each probe that has links to other vectors, how many were found and how many there are."""
     spark = vertices.sparkSession
     vectors = spark.sparkContext.broadcast(probes["v"].combine_chunks())
     auditing = partial(audit_probes, probes=vectors, threshold=threshold)
@@ -205,5 +249,4 @@ def _audit(vertices: DataFrame, probes: pa.Table, counted: DataFrame, threshold:
     wanted = exact.join(F.broadcast(named), "probe").selectExpr("vertex", "`sum(n_close)` - weight AS n_true")
     found = counted.select("vertex", "n_found").join(F.broadcast(named.select("vertex")), "vertex")
     compared = wanted.where("n_true > 0").join(F.broadcast(found), "vertex", "left").fillna({"n_found": 0})
-    recall = F.least(F.sum("n_found") / F.sum("n_true"), F.avg(F.col("n_found") / F.col("n_true")), F.lit(1.0))
-    return compared.agg(recall).first()[0]
+    return [tuple(row) for row in compared.select("n_found", "n_true").collect()]

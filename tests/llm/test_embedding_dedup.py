@@ -7,7 +7,7 @@ import pytest
 from tallyspan.llm import queries
 from tallyspan.llm.embedding_dedup import GraphIndex, embedding_groups
 from tallyspan.llm.kernels.clusters import fit_centers
-from tallyspan.llm.kernels.graph import NAME_BITS, NAME_MASK, build_shard, may_link, robust_prune
+from tallyspan.llm.kernels.graph import FINDINGS, NAME_BITS, NAME_MASK, build_shard, may_link, robust_prune
 from tests.llm.brute_force import components
 from tests.llm.samples import with_clutter
 from tests.support import data_dir, frame, rows, run_sql
@@ -105,6 +105,22 @@ def test_poor_recall_widens_the_search(spark, monkeypatch):
     assert sum(row[1] for row in grouped(spark, vectors, index=narrow)) >= 0.95 * 800
 
 
+def test_audit_goes_on_until_it_sees_rare_links(spark, monkeypatch):
+    draw, index = np.random.default_rng(4), GraphIndex(audit_sample=16)
+    vectors = unit(draw.normal(size=(600, 64)))
+    vectors[[1, 2, 3]] = at_cosine(vectors[[100, 300, 500]], 0.99, draw)
+    found = grouped(spark, vectors, index=index)
+
+    monkeypatch.setattr("tallyspan.llm.embedding_dedup._search", lambda *_: frame(spark, FINDINGS, []))
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        grouped(spark, vectors, index=index)
+    assert {row[4:] for row in found} == {(1.0, 3)}
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    assert {row[4:] for row in grouped(spark, np.eye(8))} == {(None, 0)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     values = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299])]
@@ -120,7 +136,7 @@ def test_odd_rows(spark):
 
 def test_tables_without_a_usable_vector(spark):
     assert rows(embedding_groups(frame(spark, SCHEMA, []))) == []
-    assert rows(embedding_groups(frame(spark, SCHEMA, [(1, None)]))) == [(1, 0, 1, True, 1.0)]
+    assert rows(embedding_groups(frame(spark, SCHEMA, [(1, None)]))) == [(1, 0, 1, True, None, 0)]
 
 
 def test_query(spark):
