@@ -23,7 +23,7 @@ from tallyspan.kernels.batches import Block, concat, take, to_block
 from tallyspan.kernels.covering import distance_bands, greedy_cover
 from tallyspan.kernels.distances import nearest
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
+from tallyspan.plans.blocks import from_block, map_in_place
 from tallyspan.plans.groups import width_of, with_width
 from tallyspan.plans.reuse import cached, materialize
 
@@ -174,7 +174,7 @@ def _total_weight(cells: DataFrame) -> int:
 def _tightest(points: DataFrame, solutions: list[Block], n_outliers: int) -> Block:
     """The centers with the least radius over all points but their outliers, to within one band of distances."""
     measure = partial(distance_bands, solutions=[solution["v"] for solution in solutions])
-    bands = map_blocks(pack_in_place(points), measure, ["points"], ["solution int, band double, n long"], keep=())
+    bands = map_in_place(points, measure, ["solution int, band double, n long"])
     outward = Window.partitionBy("solution").orderBy(F.desc("band"))
     radii = (
         bands.groupBy("solution", "band")

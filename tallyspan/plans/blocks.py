@@ -163,13 +163,17 @@ def map_blocks(
 
 
 def map_in_place(rows: DataFrame, kernel: Callable, output: Sequence[str | T.StructField]) -> DataFrame:
-    """Call ``kernel`` on blocks formed from grouped rows where they lie, without a shuffle."""
-    schema = schema_of([rows.schema["group"], *output])
+    """Call ``kernel`` on blocks formed from rows where they lie, by ``group`` if they have that, without a shuffle.
+
+    The same Python worker forms a block and uses it, so a task holds only one at a time.
+    """
+    keep = ["group"] if "group" in rows.columns else []
+    schema = schema_of([*(rows.schema[name] for name in keep), *output])
     arrow_schema = to_arrow_schema(schema)
     capacity = block_capacity(rows)
     return rows.mapInArrow(
         lambda points: batches.apply_kernel(
-            batches.local_blocks(points, capacity), kernel, ["points"], ["group"], arrow_schema
+            batches.local_blocks(points, capacity), kernel, ["points"], keep, arrow_schema
         ),
         schema,
     )
