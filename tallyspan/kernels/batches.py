@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 
@@ -105,6 +106,40 @@ def local_blocks(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[p
         yield _pack_rows(pa.concat_batches(pending))
 
 
+def joined_blocks(batches: Iterable[pa.RecordBatch], capacity: int, stretch: int) -> Iterator[pa.RecordBatch]:
+    """``local_blocks`` for a few groups. Within each ``stretch`` of rows, a group's are joined up to ``capacity``.
+
+    Rows are sorted a block's worth at a time and blocks leave one by one, so a stretch is never copied as a whole.
+    """
+    waiting, n_rows = defaultdict(list), 0
+    for batch in local_blocks(batches, capacity):
+        # Keys are compared as text, in which NaN equals itself.
+        for at, key in enumerate(map(repr, batch["group"].to_pylist())):
+            part = batch.slice(at, 1)
+            if key in waiting and sum(map(_count_points, [*waiting[key], part])) > capacity:
+                yield _join_parts(waiting.pop(key))
+            waiting[key].append(part)
+        n_rows += _count_points(batch)
+        if n_rows >= stretch:
+            yield from map(_join_parts, waiting.values())
+            waiting, n_rows = defaultdict(list), 0
+    yield from map(_join_parts, waiting.values())
+
+
+def _count_points(blocks: pa.RecordBatch) -> int:
+    offsets = blocks["points"].field("id").offsets
+    return offsets[-1].as_py() - offsets[0].as_py()
+
+
+def _join_parts(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row of ``group, points`` from several of the same group."""
+    points = pa.concat_arrays([part["points"] for part in parts])
+    columns = (lists.flatten() for lists in points.flatten())
+    joined = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns]
+    block = pa.StructArray.from_arrays(joined, points.type.names)
+    return pa.record_batch({"group": parts[0]["group"], "points": block})
+
+
 def _pack_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
     if "group" not in rows.schema.names:
         return pa.record_batch({"points": _block_column(rows, np.array([0, rows.num_rows]))})

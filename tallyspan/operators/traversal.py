@@ -23,7 +23,16 @@ from tallyspan.functions.draws import uniform
 from tallyspan.kernels.batches import take, to_block
 from tallyspan.kernels.traversal import nominate, revise, revise_group, traverse
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import as_block, block_field, from_block, map_blocks, pack, pack_in_place, unpack
+from tallyspan.plans.blocks import (
+    as_block,
+    block_field,
+    cached_blocks,
+    from_block,
+    map_blocks,
+    pack,
+    pack_in_place,
+    unpack,
+)
 from tallyspan.plans.groups import group_keys, point_fields, with_group
 from tallyspan.plans.joins import Lookup, union_all
 from tallyspan.plans.reuse import cached, materialize
@@ -144,7 +153,7 @@ def _traverse_split_groups(blocks: DataFrame, fields: list[T.StructField], k: in
     """Revise the guesses of all groups in the same passes. A group drops out once its guess has settled."""
     guess = block_field("guess", [*fields, *_STEP, T.StructField("certain", T.BooleanType())])
     finished = []
-    with cached(blocks):
+    with cached_blocks(blocks):
         active = blocks.withColumn("guess", F.lit(None).cast(guess.dataType))
         guesses = active.select(*_KEEP, "guess").limit(0)
         while active is not None:

@@ -8,7 +8,8 @@ id, so no task ever holds a whole large group.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyspan.kernels import batches
 from tallyspan.plans.groups import point_bytes, point_fields
 from tallyspan.plans.joins import Lookup
-from tallyspan.plans.reuse import materialize
-from tallyspan.session import shuffle_partitions
+from tallyspan.plans.reuse import cached, materialize
+from tallyspan.session import shuffle_partitions, unless_configured
 from tallyspan.settings import BLOCK_BYTES
 
 # A group is cut into up to this many blocks just to occupy more cores. Beyond that its blocks grow instead,
@@ -79,11 +80,26 @@ def block_field(name: str, fields: Sequence[T.StructField]) -> T.StructField:
 def pack_in_place(points: DataFrame, stretch: int | None = None) -> DataFrame:
     """Pack points into blocks where they lie. Cached, these reach numpy many times faster than rows.
 
-    Every ``stretch`` of rows, by default a block's worth, becomes one block, or one for each ``group`` in it.
+    Every ``stretch`` of rows, by default a block's worth, becomes one block, or as many as each ``group`` in it needs.
     """
     keys = [field for field in points.schema if field.name == "group"]
     schema = T.StructType([*keys, block_field("points", point_fields(points))])
-    return points.mapInArrow(partial(batches.local_blocks, capacity=stretch or block_capacity(points)), schema)
+    capacity = block_capacity(points)
+    if keys and stretch:
+        return points.mapInArrow(partial(batches.joined_blocks, capacity=capacity, stretch=stretch), schema)
+    return points.mapInArrow(partial(batches.local_blocks, capacity=stretch or capacity), schema)
+
+
+@contextmanager
+def cached_blocks(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``blocks`` for the passes inside a ``with`` statement, and send them to Python a few at a time.
+
+    Spark sizes Arrow batches for small rows, and would put dozens of blocks in one, often a whole partition.
+    """
+    spark = blocks.sparkSession
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(max(1, BLOCK_BYTES.of(spark)))}
+    with unless_configured(spark, limit), cached(blocks) as kept:
+        yield kept
 
 
 def pack(

@@ -4,8 +4,11 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallyspan.operators import outliers
+from tallyspan.operators import clustering, outliers
+from tallyspan.plans.blocks import block_capacity, cached_blocks, pack_in_place
+from tallyspan.plans.groups import with_group
 from tallyspan.settings import BLOCK_BYTES
+from tests import brute_force
 from tests.support import configured, points_frame, rows
 
 BLOCK = 32_000
@@ -41,3 +44,29 @@ def test_outlier_centers_are_compared_block_by_block(points, batch_bytes):
     ((id_, v),) = rows(centers, "id", "v")
     assert GRID[id_] == v
     assert max(batch_bytes.value) < 2 * BLOCK
+
+
+def test_large_buckets_are_traversed_a_few_blocks_at_a_time(points, batch_bytes):
+    centers = clustering.k_center_from_coreset(points, 2, 16)
+    expected = brute_force.traversal(brute_force.coreset(GRID, 2, 16), 2)
+    assert rows(centers, "step", "id", "gap") == brute_force.steps(expected)
+    assert max(batch_bytes.value) < 2 * BLOCK
+
+
+@pytest.mark.parametrize("key", ["id DIV 7000", "nullif(id % 3, 0)", "IF(id % 9 = 0, 0, double('NaN'))"])
+def test_a_long_stretch_gives_bounded_blocks_with_every_point_once(points, key):
+    keyed = points.selectExpr("*", f"{key} AS key")
+    packed = pack_in_place(with_group(keyed, ["key"]), stretch=8000)
+    blocks = rows(packed.selectExpr("string(group.key)", "points.id", "points.v"))
+    assert max(len(ids) for _, ids, _ in blocks) <= block_capacity(points) and len(blocks) < 80
+    found = [(id_, name, v[2 * at : 2 * at + 2]) for name, ids, v in blocks for at, id_ in enumerate(ids)]
+    assert sorted(found) == rows(keyed.selectExpr("id", "string(key)", "v"))
+
+
+@pytest.mark.parametrize("own", [None, "123456"])
+def test_cached_blocks_leave_the_batch_size_of_the_session_as_it_was(spark, points, own):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with configured(spark, {key: own} if own else {}):
+        with cached_blocks(pack_in_place(points)):
+            assert spark.conf.get(key) == (own or str(BLOCK))
+        assert spark.conf.get(key, None) == own
