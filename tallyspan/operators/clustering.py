@@ -13,9 +13,9 @@ from tallyspan.kernels.clustering import cluster_sums
 from tallyspan.operators.coresets import partition_coreset
 from tallyspan.operators.nearest import coverage, nearest_center
 from tallyspan.operators.traversal import k_center_by
-from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
+from tallyspan.plans.blocks import cached_blocks, from_block, map_blocks, pack_in_place
 from tallyspan.plans.ranking import rank_rows
-from tallyspan.plans.reuse import cached, materialize
+from tallyspan.plans.reuse import materialize
 
 
 def assign_clusters(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def k_means(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame
     """
     fields = ["cluster_no int", points.schema["v"], "n_points long, cost double"]
     means = to_block(centers.select("step", "v").toArrow().sort_by("step"))["v"]
-    with cached(pack_in_place(points.select("id", "v"))) as blocks:
+    with cached_blocks(pack_in_place(points.select("id", "v"))) as blocks:
         sizes, costs, offsets = _sum_clusters(blocks, means)
         for _ in range(iterations):
             means = means + offsets / np.maximum(sizes, 1)[:, None]

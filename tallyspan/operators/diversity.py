@@ -15,9 +15,9 @@ from tallyspan.kernels.exchanges import best_newcomers, exchange_until_stable
 from tallyspan.operators.coresets import checked_selection, partition_coreset
 from tallyspan.operators.farthest import greedy_diverse_subset
 from tallyspan.operators.traversal import k_center_by
-from tallyspan.plans.blocks import from_block, map_blocks, pack_in_place
+from tallyspan.plans.blocks import cached_blocks, from_block, map_blocks, pack_in_place
 from tallyspan.plans.joins import union_all
-from tallyspan.plans.reuse import cached, materialize
+from tallyspan.plans.reuse import materialize
 
 _NEWCOMERS_PER_PASS = 256
 
@@ -72,7 +72,7 @@ def refine_by_exchanges(points: DataFrame, selection: DataFrame, tolerance: floa
         raise ValueError(f"tolerance must be positive, got {tolerance}")
     chosen = distinct(to_block(selection.select("id", "v").toArrow()))
     points = points.select("id", "v")
-    with cached(pack_in_place(points)) as blocks:
+    with cached_blocks(pack_in_place(points)) as blocks:
         while len(chosen["id"]) > 1:
             score = partial(best_newcomers, chosen=chosen, tolerance=tolerance, limit=_NEWCOMERS_PER_PASS)
             scored = map_blocks(blocks, score, ["points"], [*points.schema, "gain double"], keep=())

@@ -10,11 +10,11 @@ from tallyspan.functions.draws import uniform
 from tallyspan.functions.vectors import per_dimension
 from tallyspan.kernels.clustering import member_sums
 from tallyspan.operators.nearest import nearest_center
-from tallyspan.plans.blocks import collect_block, map_blocks, pack
+from tallyspan.plans.blocks import cached_blocks, collect_block, map_blocks, pack
 from tallyspan.plans.groups import group_keys, width_of, with_group, with_width
 from tallyspan.plans.joins import Lookup
 from tallyspan.plans.ranking import top_per_group
-from tallyspan.plans.reuse import cached, materialize
+from tallyspan.plans.reuse import materialize
 from tallyspan.settings import DEFAULT_SEED
 
 _TRIAL_SHARE = 0.2
@@ -42,7 +42,7 @@ def learn_prototypes(
     drawn = top_per_group(labeled, ["group"], [-uniform(seed, "id"), "id"], max_centers * points_per_center)
     starts = materialize(drawn.where((F.col("place") - 1) % points_per_center == 0))
 
-    with cached(pack(labeled.where(~is_trial)).every()) as fitted:
+    with cached_blocks(pack(labeled.where(~is_trial)).every()) as fitted:
         centers = starts
         for _ in range(rounds):
             centers = _means(_member_sums(fitted, centers), ["group", "id"], width)

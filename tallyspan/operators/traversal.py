@@ -35,7 +35,7 @@ from tallyspan.plans.blocks import (
 )
 from tallyspan.plans.groups import group_keys, point_fields, with_group
 from tallyspan.plans.joins import Lookup, union_all
-from tallyspan.plans.reuse import cached, materialize
+from tallyspan.plans.reuse import materialize
 
 _KEEP = ["group", "n_points"]
 _STEP = [T.StructField("step", T.IntegerType()), T.StructField("gap_d2", T.DoubleType())]
@@ -77,7 +77,7 @@ def k_center(
         chosen = from_block(points.sparkSession, guess and take(guess, slice(start, end)), [*fields, *_STEP])
         return chosen.select("step", "id", "v", _gap(rows), F.lit(n_points).cast("long").alias("n_points"))
 
-    with cached(pack_in_place(rows)) as blocks:
+    with cached_blocks(pack_in_place(rows)) as blocks:
         while not settled:
             best = _best_nominees(blocks, partial(nominate, guess=guess, k=k), fields)
             nominees = to_block(best.select("point.*", "n_seen").toArrow())

@@ -4,7 +4,8 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallyspan.operators import clustering, outliers
+from tallyspan.jobs.centers import resume_k_center
+from tallyspan.operators import clustering, diversity, outliers
 from tallyspan.plans.blocks import block_capacity, cached_blocks, pack_in_place
 from tallyspan.plans.groups import with_group
 from tallyspan.settings import BLOCK_BYTES
@@ -70,3 +71,22 @@ def test_cached_blocks_leave_the_batch_size_of_the_session_as_it_was(spark, poin
         with cached_blocks(pack_in_place(points)):
             assert spark.conf.get(key) == (own or str(BLOCK))
         assert spark.conf.get(key, None) == own
+
+
+def test_a_resumed_traversal_reads_a_few_blocks_at_a_time(points, batch_bytes, store_path):
+    resume_k_center(points, 2, store_path, stop_after=1)
+    centers = resume_k_center(points, 2, store_path)
+    assert rows(centers, "step", "id", "gap") == brute_force.steps(brute_force.traversal(GRID, 2))
+    assert max(batch_bytes.value) < 2 * BLOCK
+
+
+def test_k_means_reads_a_few_blocks_at_a_time(points, batch_bytes):
+    means = clustering.k_means(points, points.where("id = 0").selectExpr("1 AS step", "v"), 1)
+    assert rows(means, "n_points") == [(len(GRID),)]
+    assert max(batch_bytes.value) < 2 * BLOCK
+
+
+def test_exchanges_read_a_few_blocks_at_a_time(points, batch_bytes):
+    refined = diversity.refine_by_exchanges(points, points.where("id < 2"))
+    assert rows(refined, "v") == [([0.0, 0.0],), ([6.0, 4.0],)]
+    assert max(batch_bytes.value) < 2 * BLOCK
